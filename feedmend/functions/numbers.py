@@ -19,26 +19,39 @@ HALF_CENT = 0.005
 # Lower-case texts that mean "no number", which even strict parsing lets pass.
 MISSING_NUMBER_TEXTS = ("", "na", "none", "null", "unknown", "#n/a", "nan")
 
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-# Most values have one of these two shapes, which can be cast without cleaning or a range check.
-_SHORT_INTEGER = r"^[0-9]{1,15}\z"
-_SHORT_DECIMAL = r"^[0-9]{1,15}+(?:\.[0-9]++)?\z"
+_NOT_A_DECIMAL = r"(?s)^(?![+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z).*"
+# Most values have one of these two shapes. If they are short too, they need no cleaning or range check.
+_INTEGER, _DECIMAL = r"^[0-9]+\z", r"^[0-9]+\.?[0-9]*\z"
+_EXACT_DIGITS = 15
 _BIGINT_END = 2.0**63
 _BILLION = 1e9
 
 
-def _finite(text: Column, divisor: Column | None = None) -> Column:
-    value = text.cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value if divisor is None else value / divisor)
+def _or_nan(numeral: Column) -> Column:
+    """Cast a decimal; other text gives NaN, which Spark orders above every number."""
+    return F.regexp_replace(numeral, _NOT_A_DECIMAL, "NaN").cast("double")
 
 
-def _without_symbols(text: Column) -> tuple[Column, Column]:
-    """Split text into its bare numeral and the divisor that a percent sign asks for."""
-    return strip(F.translate(text, "$,%", "")), F.when(text.contains("%"), 100.0).otherwise(1.0)
+def _ignoring_symbols(text: Column) -> Column:
+    return _or_nan(strip(F.translate(text, "$,%", ""))) / F.when(text.contains("%"), 100.0).otherwise(1.0)
 
 
-def _without_noise(text: Column) -> Column:
-    return F.regexp_replace(text, "[^0-9.eE-]+", "")
+def _ignoring_noise(text: Column) -> Column:
+    return _or_nan(F.regexp_replace(text, "[^0-9.eE-]+", ""))
+
+
+def _is_short(text: Column, shape: str) -> Column:
+    return (F.octet_length(text) <= _EXACT_DIGITS) & text.rlike(shape)
+
+
+def _double(text: Column, reading: Column) -> Column:
+    """The text as a double if it is a plain one, else its ``reading`` if that is finite."""
+    return F.when(_is_short(text, _DECIMAL), text.cast("double")).when(F.abs(reading) < math.inf, reading)
+
+
+def _bigint(text: Column, reading: Column) -> Column:
+    """The text as a long if it is a plain one, else the whole part of its ``reading`` if that fits."""
+    return F.when(_is_short(text, _INTEGER), text.cast("long")).when(reading < _BIGINT_END, reading.try_cast("long"))
 
 
 def _fail_if_unreadable(value: Column, text: Column) -> Column:
@@ -51,39 +64,29 @@ def parse_number(text: Column, default: float | None = None, *, strict: bool = F
 
     Missing or unreadable text gives ``default``. With ``strict``, unreadable text fails the job.
     """
-    value = F.when(text.rlike(_SHORT_DECIMAL), text.cast("double")).otherwise(_finite(*_without_symbols(text)))
+    value = _double(text, _ignoring_symbols(text))
     return or_default(_fail_if_unreadable(value, text) if strict else value, default)
 
 
 def parse_whole_number(text: Column, default: int | None = None, *, strict: bool = False) -> Column:
     """Read a number as ``parse_number`` does and round it half to even. Beyond 64 bits it is unreadable."""
-    numeral, divisor = _without_symbols(text)
-    number = numeral.cast("double") / divisor
-    value = F.when(text.rlike(_SHORT_INTEGER), text.cast("long")).when(
-        numeral.rlike(_DECIMAL) & (number < _BIGINT_END), F.rint(number).try_cast("long")
-    )
+    value = _bigint(text, F.rint(_ignoring_symbols(text)))
     return or_default(_fail_if_unreadable(value, text) if strict else value, default)
 
 
 def parse_plain_number(text: Column) -> Column:
     """Read text that is a finite decimal and nothing else; symbols and separators give null."""
-    return F.when(text.rlike(_SHORT_DECIMAL), text.cast("double")).otherwise(_finite(strip(text)))
+    return _double(text, _or_nan(strip(text)))
 
 
 def salvage_number(text: Column, default: float | None = None) -> Column:
     """Read a number after deleting every character that cannot be part of one: ``12 USD`` is 12."""
-    value = F.when(text.rlike(_SHORT_DECIMAL), text.cast("double")).otherwise(_finite(_without_noise(text)))
-    return or_default(value, default)
+    return or_default(_double(text, _ignoring_noise(text)), default)
 
 
 def salvage_whole_number(text: Column, default: int | None = None) -> Column:
     """Read a number as ``salvage_number`` does and cut it toward zero."""
-    numeral = _without_noise(text)
-    number = numeral.cast("double")
-    value = F.when(text.rlike(_SHORT_INTEGER), text.cast("long")).when(
-        numeral.rlike(_DECIMAL) & (number < _BIGINT_END), number.try_cast("long")
-    )
-    return or_default(value, default)
+    return or_default(_bigint(text, _ignoring_noise(text)), default)
 
 
 def parse_boolean(

@@ -62,7 +62,7 @@ def clean_text(text: Column, case: Case = None, default: str | None = None) -> C
     Null or blank text gives ``default``. Text that is wholly non-ASCII gives ``''``, which tells
     an unreadable value from a missing one. ``trim_text`` is the lossless alternative.
     """
-    already_clean = text.rlike(r"^[!-~]++(?: [!-~]++)*+\z")
+    already_clean = text.rlike(r"^[!-~](?>[ -~]*)(?<! )\z") & ~text.contains("  ")
     printable = F.regexp_replace(text, r"[^ -~\t\r\n]+", "")
     repaired = F.trim(F.regexp_replace(printable, r"\s+", " "))
     cleaned = F.when(already_clean, text).when(text.rlike(NON_SPACE), repaired)

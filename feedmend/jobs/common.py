@@ -12,6 +12,7 @@ from feedmend.operators.conform import conform
 from feedmend.operators.numbering import largest_id, number_rows
 from feedmend.schemas import SOURCE, UNIFIED_TABLES, Feed, business_columns, record_id_of
 from feedmend.sources.column_rules import OTHER_NAMES, unknown_columns
+from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
 
 log = logging.getLogger(__name__)
@@ -49,12 +50,19 @@ def admit(records: DataFrame, feed: Feed) -> DataFrame:
     return conform(records, feed.schema, OTHER_NAMES.get(feed.entity))
 
 
+def _columns_for(table: str, rows: DataFrame, also: Sequence[str]) -> DataFrame:
+    return rows.select(*dict.fromkeys([*business_columns(UNIFIED_TABLES[table]), *also]))
+
+
+def staged(table: str, rows: DataFrame, *also: str) -> DataFrame:
+    """Checkpoint the columns that a unified table takes from ``rows``, and the columns ``also``."""
+    return checkpoint(_columns_for(table, rows, also))
+
+
 def as_records(table: str, rows: DataFrame, order: Sequence[str], clock: LoadClock, after: int = 0) -> DataFrame:
-    """Fit rows to a unified table: numbered on from ``after`` in ``order``, and stamped with the load time."""
-    schema = UNIFIED_TABLES[table]
-    needed = rows.select(*dict.fromkeys([*business_columns(schema), *order]))
-    numbered = number_rows(needed, order, record_id_of(table), after)
-    return conform(numbered.withColumn("loaded_at", clock.column()), schema)
+    """Fit staged rows to a unified table: numbered on from ``after`` in ``order``, and stamped with the load time."""
+    numbered = number_rows(_columns_for(table, rows, order), order, record_id_of(table), after)
+    return conform(numbered.withColumn("loaded_at", clock.column()), UNIFIED_TABLES[table])
 
 
 def last_record_id(transaction: Transaction, table: str) -> int:
@@ -64,7 +72,7 @@ def last_record_id(transaction: Transaction, table: str) -> int:
 def replace_files(
     transaction: Transaction, table: str, rows: DataFrame, files: DataFrame, order: Sequence[str], clock: LoadClock
 ) -> DataFrame:
-    """Let ``rows`` replace all that the source ``files`` had in a unified table, and return the new records.
+    """Let staged ``rows`` replace all that the source ``files`` had in a unified table, and return the new records.
 
     A file without new rows loses its old ones. The rows of other files are not rewritten.
     """

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from feedmend.jobs.common import CROSSWALK_TABLE, Counts, LoadClock, admit, as_records, reported
+from feedmend.jobs.common import CROSSWALK_TABLE, Counts, LoadClock, admit, as_records, reported, staged
 from feedmend.jobs.masters import write_crosswalk
 from feedmend.jobs.orders import LineIntake, write_all_orders
 from feedmend.plans import customers, products
@@ -72,7 +72,7 @@ def _write_masters(
     customer_feed, product_feed = (admit(feeds[feed.name], feed) for feed in (CUSTOMER_FEED, PRODUCT_FEED))
 
     def write(table: str, rows: DataFrame) -> None:
-        transaction.replace(table, as_records(table, rows, ["row_id"], clock))
+        transaction.replace(table, as_records(table, staged(table, rows, "row_id"), ["row_id"], clock))
 
     concurrently(
         transaction.spark,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from feedmend.jobs.common import CROSSWALK_TABLE, LoadClock, admit, replace_files
+from feedmend.jobs.common import CROSSWALK_TABLE, LoadClock, admit, replace_files, staged
 from feedmend.operators.joins import distinct_keys
 from feedmend.plans import customers, products
 from feedmend.schemas import CUSTOMER_FEED, PRODUCT_FEED, SOURCE
@@ -24,7 +24,7 @@ def load_products(warehouse: Warehouse, product_feed: DataFrame, clock: LoadCloc
 
 def write_customers(transaction: Transaction, feed: DataFrame, files: DataFrame, clock: LoadClock) -> DataFrame:
     """Replace the customers of the source ``files`` by those in ``feed``, and return the new records."""
-    unified = customers.unify(admit(feed, CUSTOMER_FEED), clock.day)
+    unified = staged("customers", customers.unify(admit(feed, CUSTOMER_FEED), clock.day))
     return replace_files(transaction, "customers", unified, files, [SOURCE, "customer_id"], clock)
 
 
@@ -32,12 +32,12 @@ def write_products(transaction: Transaction, feed: DataFrame, files: DataFrame,
     """Replace the products of the source ``files`` by those in ``feed``, and return the new records."""
     feed = admit(feed, PRODUCT_FEED)
     first_load = "products" not in transaction
-    records, _ = concurrently(
+    unified, _ = concurrently(
         transaction.spark,
-        lambda: replace_files(transaction, "products", products.unify(feed), files, [SOURCE, "product_id"], clock),
+        lambda: staged("products", products.unify(feed)),
         lambda: write_crosswalk(transaction, feed, start_anew=first_load),
     )
-    return records
+    return replace_files(transaction, "products", unified, files, [SOURCE, "product_id"], clock)
 
 
 def write_crosswalk(transaction: Transaction, feed: DataFrame, *, start_anew: bool) -> None:

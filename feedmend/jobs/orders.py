@@ -14,6 +14,7 @@ from feedmend.jobs.common import (
     last_record_id,
     replace_files,
     reported,
+    staged,
 )
 from feedmend.operators.joins import with_match
 from feedmend.plans import lines, orders, references
@@ -108,24 +109,30 @@ def write_all_orders(
 ) -> None:
     """Make combined lines the whole of both order tables, with one order per id across files."""
     combined = checkpoint(combined)
-    headers = orders.roll_up(combined, cascade_status=cascade_status)
-    concurrently(
-        transaction.spark,
-        lambda: transaction.replace("orders", as_records("orders", headers, ["first_line"], clock)),
-        lambda: transaction.replace("order_items", as_records("order_items", combined, lines.LINE_ORDER, clock)),
-    )
+
+    def write_headers() -> None:
+        headers = staged("orders", orders.roll_up(combined, cascade_status=cascade_status), "first_line")
+        transaction.replace("orders", as_records("orders", headers, ["first_line"], clock))
+
+    def write_items() -> None:
+        transaction.replace("order_items", as_records("order_items", combined, lines.LINE_ORDER, clock))
+
+    concurrently(transaction.spark, write_headers, write_items)
 
 
 def write_orders_by_file(
     transaction: Transaction, combined: DataFrame, files: DataFrame, clock: LoadClock, per: Sequence[str] = (SOURCE,)
 ) -> None:
     """Replace the orders and items of the source ``files`` by checkpointed lines, rolled up within each file."""
-    headers = orders.roll_up(combined, per)
-    concurrently(
-        transaction.spark,
-        lambda: replace_files(transaction, "orders", headers, files, [*per, "order_id"], clock),
-        lambda: replace_files(transaction, "order_items", combined, files, [*per, *lines.LINE_ORDER], clock),
-    )
+
+    def write_headers() -> None:
+        headers = staged("orders", orders.roll_up(combined, per), *per)
+        replace_files(transaction, "orders", headers, files, [*per, "order_id"], clock)
+
+    def write_items() -> None:
+        replace_files(transaction, "order_items", combined, files, [*per, *lines.LINE_ORDER], clock)
+
+    concurrently(transaction.spark, write_headers, write_items)
 
 
 def drop_orphans(warehouse: Warehouse) -> Counts:

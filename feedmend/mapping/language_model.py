@@ -41,7 +41,7 @@ def model_mappings(
     Where the model is absent, fails, or names no real column, name similarity decides instead;
     ``decided_by`` tells which, and ``problem`` why.
     """
-    headers = profiles.where(F.col("row_count") > 0).groupBy("route", "header").agg(F.count("*").alias("upload_count"))
+    headers = profiles.where(F.size("header") > 0).groupBy("route", "header").agg(F.count("*").alias("upload_count"))
     # The checkpoint keeps later stages, and their retries, from asking again.
     replies = checkpoint(_with_replies(headers, model, parallel_requests, patience))
     parsed = replies.withColumns(

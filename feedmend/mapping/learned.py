@@ -55,7 +55,7 @@ def learn_column_mappings(uploads: DataFrame) -> DataFrame:
 
 def learn_entity_type(uploads: DataFrame) -> DataFrame:
     """Predict which feed every readable upload belongs to from its header, trained on the uploaders' choices."""
-    files = profile(uploads.select("upload_id", "file_name", "entity_type", "content")).where(F.col("row_count") > 0)
+    files = profile(uploads.select("upload_id", "file_name", "entity_type", "content")).where(F.size("header") > 0)
     tokens = F.array_distinct(F.flatten(F.transform("header", lambda name: _trigrams(normalized(name)))))
     examples = files.select("upload_id", stated_feed(F.col("entity_type")).alias("label"), tokens.alias("tokens"))
     predicted = _train_and_predict("entity types", examples, fallback=CUSTOMER_FEED.entity)

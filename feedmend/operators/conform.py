@@ -1,9 +1,9 @@
-"""Fitting DataFrames with differing columns to one schema."""
+"""Projections: fitting DataFrames with differing columns to one schema, and adding parsed columns."""
 
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,16 @@ def conform(
     return rows.toDF(*(f"_{position}" for position in range(len(present)))).select(columns)
 
 
+def with_parsed(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for many large expressions, about twice as fast on large tables.
+
+    Spark compiles a whole projection into one Java method, and the JVM only interprets methods of
+    more than 8,000 bytes. An expression that occurs twice, as in ``least(x, x)``, is evaluated once
+    in a method of its own, which is small enough to become machine code.
+    """
+    return rows.withColumns({name: F.least(value, value) for name, value in fields.items()})
+
+
 def union_all(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null there."""
     return functools.reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)

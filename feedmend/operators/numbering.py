@@ -21,8 +21,8 @@ _PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Columns, name: str, after: int = 0) -> DataFrame:
     """Add a first column ``name`` that counts on from ``after``, without gaps, in a unique ``order``.
 
-    The slices are checkpointed, as their bounds come from a sample and must not move between
-    counting and numbering. The result is therefore cheap to read more than once.
+    ``rows`` are read twice, first to sample the bounds of the slices. These are checkpointed so that
+    they cannot move between counting and numbering, which makes the result cheap to read again.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))

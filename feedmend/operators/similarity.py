@@ -13,7 +13,7 @@ So crowded blocks use deletions, except for long texts, which have too many of t
 long enough to be rare.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmend.operators.joins import lookup
@@ -76,12 +76,12 @@ def _segments(texts: DataFrame, placements: list[tuple[int, int, int]]) -> DataF
 
 
 def _sharing_a_deletion(texts: DataFrame) -> DataFrame:
-    """Join the texts on what is left after deleting up to two characters. Deleting past the end deletes nothing."""
+    """Pair texts by what is left after deleting up to two characters. A cut past the end deletes nothing."""
     shortened = texts.select("block", "text", F.col("text").alias("rest"), F.lit(0).alias("cut"))
     for _ in range(MAX_EDITS):
         cuts = shortened.withColumn("cut", F.explode(F.sequence("cut", F.length("rest"))))
         shortened = cuts.withColumn("rest", F.overlay("rest", F.lit(""), F.col("cut") + 1, 1))
-    signed = shortened.select("block", "text", F.xxhash64("rest").alias("signature"))
-    signed = signed.repartition("block", "signature").distinct()
-    pairs = signed.join(signed.withColumnRenamed("text", "other"), ["block", "signature"])
-    return pairs.where(F.col("text") < F.col("other")).drop("signature")
+    signed = shortened.select("block", "text", F.xxhash64("block", "rest").alias("signature"))
+    neighbours = F.collect_set("text").over(Window.partitionBy("signature", "block"))
+    pairs = signed.withColumn("neighbours", neighbours).select("block", "text", F.explode("neighbours").alias("other"))
+    return pairs.where(F.col("text") < F.col("other"))

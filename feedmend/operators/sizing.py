@@ -35,7 +35,7 @@ def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     cores. Larger tables are returned as they are: they never pay for this shuffle.
     """
     tasks = min(useful_tasks(scan), scan.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 2 or _has_row_groups(scan, at_least=tasks // 2 + 1):
+    if tasks < 2 or _has_row_groups(scan, at_least=max(2, tasks // 4 + 1)):
         return scan
     return scan.repartition(tasks, F.col(unique_id))
 

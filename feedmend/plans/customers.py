@@ -12,6 +12,7 @@ from feedmend.functions.dates import age_on, parse_date
 from feedmend.functions.identifiers import canonical_customer_id, clean_id, placeholder_customer_id
 from feedmend.functions.numbers import parse_whole_number
 from feedmend.functions.text import first_filled
+from feedmend.operators.conform import with_parsed
 from feedmend.operators.joins import lookup
 from feedmend.operators.ranking import first_per_key
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules
@@ -26,10 +27,8 @@ def with_customer_id(records: DataFrame) -> DataFrame:
 
     The raw number is kept as ``source_customer_id_int``.
     """
-    read = records.withColumns(
-        {"cust_id": clean_id(F.col("cust_id")), "source_customer_id_int": parse_whole_number(F.col("customer_id"))}
-    )
-    return read.withColumn("customer_id", canonical_customer_id(F.col("cust_id"), F.col("source_customer_id_int")))
+    forms = {"cust_id": clean_id(F.col("cust_id")), "source_customer_id_int": parse_whole_number(F.col("customer_id"))}
+    return with_parsed(records, forms).withColumn("customer_id", canonical_customer_id(*map(F.col, forms)))
 
 
 def identify(feed: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
@@ -88,7 +87,7 @@ def standardize(records: DataFrame, as_of: date, rules: CleaningRules = STRICT)
     """Add every column of the customers table that ``identify`` does not."""
     groups = (name_fields, phone_fields, address_fields, category_fields, account_fields)
     fields = {name: value for group in groups for name, value in group(rules).items()}
-    return with_age(records.withColumns(fields), as_of, rules)
+    return with_age(with_parsed(records, fields), as_of, rules)
 
 
 def _rank_within_id() -> list[Column]:

@@ -7,7 +7,7 @@ from feedmend.functions.categories import standardize_category
 from feedmend.functions.dates import parse_timestamp
 from feedmend.functions.numbers import round_money
 from feedmend.functions.text import first_filled
-from feedmend.operators.conform import union_all
+from feedmend.operators.conform import union_all, with_parsed
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules
 from feedmend.schemas import SOURCE
 from feedmend.vocabularies import ORDER_STATUSES, PAYMENT_STATUSES, UNKNOWN
@@ -50,44 +50,41 @@ def _amounts(rules: CleaningRules, **sources: str) -> dict[str, Column]:
     return {name: rules.number(F.col(source), 0.0) for name, source in sources.items()}
 
 
-def with_recon_totals(feed: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
-    """Compute each line's total from quantity and price; the stated one is only kept as ``given_total``."""
-    read = feed.withColumns(
-        {
-            "quantity": rules.whole_number(F.col("quantity_ordered"), 1),
-            "unit_price": rules.number(F.col("unit_cost"), 0.0),
-            "given_total": rules.number(F.col("total_value")),
-        }
-    )
-    return read.withColumn("line_item_total_value", F.col("quantity") * F.col("unit_price"))
+def recon_total_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
+    """Quantity and price of a line of the accounts system, and the total it states, which is only checked."""
+    return {
+        "quantity": rules.whole_number(F.col("quantity_ordered"), 1),
+        "unit_price": rules.number(F.col("unit_cost"), 0.0),
+        "given_total": rules.number(F.col("total_value")),
+    }
+
+
+def computed_total() -> Column:
+    return F.col("quantity") * F.col("unit_price")
 
 
 def total_disagrees() -> Column:
-    """Whether a line of ``with_recon_totals`` states another total than the computed one; null if it states none."""
+    """Whether ``given_total`` differs from quantity times price; null if the line states no total."""
     given = F.col("given_total")
-    allowed = TOTAL_ABSOLUTE_TOLERANCE + TOTAL_RELATIVE_TOLERANCE * F.abs(given)
-    return F.abs(F.col("line_item_total_value") - given) > allowed
+    return F.abs(computed_total() - given) > TOTAL_ABSOLUTE_TOLERANCE + TOTAL_RELATIVE_TOLERANCE * F.abs(given)
 
 
 def recon_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """The accepted lines of ``resolve_recon_lines``, with all of ``RECON_LINE_COLUMNS``."""
-    trace = F.concat_ws("_", "transaction_ref", F.lit("RECON"), "item_reference", "row_no")
-    return with_recon_totals(_accepted(resolved), rules).withColumns(
-        {
-            "order_date": parse_timestamp(F.col("transaction_date")),
-            **_amounts(
-                rules,
-                line_item_discount="discount_applied",
-                line_item_tax="tax_amount",
-                line_item_shipping_fee="shipping_fee",
-                amount_paid="amount_paid",
-            ),
-            "payment_status": standardize_category(F.col("payment_status"), PAYMENT_STATUSES),
-            "delivery_status": standardize_category(F.col("delivery_status"), ORDER_STATUSES),
-            "notes": rules.text(F.col("notes_comments")),
-            "original_line_identifier": trace,
-        }
-    )
+    parsed = {
+        "order_date": parse_timestamp(F.col("transaction_date")),
+        **recon_total_fields(rules),
+        **_amounts(rules, line_item_discount="discount_applied", line_item_tax="tax_amount"),
+        **_amounts(rules, line_item_shipping_fee="shipping_fee", amount_paid="amount_paid"),
+        "notes": rules.text(F.col("notes_comments")),
+    }
+    derived = {
+        "line_item_total_value": computed_total(),
+        "payment_status": standardize_category(F.col("payment_status"), PAYMENT_STATUSES),
+        "delivery_status": standardize_category(F.col("delivery_status"), ORDER_STATUSES),
+        "original_line_identifier": F.concat_ws("_", "transaction_ref", F.lit("RECON"), "item_reference", "row_no"),
+    }
+    return with_parsed(_accepted(resolved), parsed).withColumns(derived)
 
 
 def shop_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
@@ -96,32 +93,26 @@ def shop_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     Of two redundant columns one is chosen before parsing, so an unreadable value does not fall back.
     """
     spares = {"order_datetime": "order_date", "quantity": "qty", "unit_price": "price", "order_status": "status"}
-    chosen = _accepted(resolved).withColumns(
-        {name: first_filled(F.col(name), F.col(spare)) for name, spare in spares.items()}
-    )
+    chosen = {name: first_filled(F.col(name), F.col(spare)) for name, spare in spares.items()}
+    parsed = {
+        "order_date": parse_timestamp(F.col("order_datetime")),
+        "quantity": rules.whole_number(F.col("quantity"), 1),
+        "given_total": rules.number(F.col("total_amount")),
+        **_amounts(rules, unit_price="unit_price", line_item_discount="discount"),
+        **_amounts(rules, line_item_tax="tax", line_item_shipping_fee="shipping_cost"),
+        "payment_method": rules.text(F.col("payment_method"), "lower", UNKNOWN),
+        "shipping_address_full": rules.text(F.col("shipping_address")),
+        "tracking_number": rules.text(F.col("tracking_number")),
+        "notes": rules.text(F.col("notes")),
+    }
     item = first_filled(F.col("item_id"), F.lit("NO_ITEM_ID"))
-    typed = chosen.withColumns(
-        {
-            "order_date": parse_timestamp(F.col("order_datetime")),
-            "quantity": rules.whole_number(F.col("quantity"), 1),
-            "given_total": rules.number(F.col("total_amount")),
-            **_amounts(
-                rules,
-                unit_price="unit_price",
-                line_item_discount="discount",
-                line_item_tax="tax",
-                line_item_shipping_fee="shipping_cost",
-            ),
-            "line_status": standardize_category(F.col("order_status"), ORDER_STATUSES),
-            "payment_method": rules.text(F.col("payment_method"), "lower", UNKNOWN),
-            "shipping_address_full": rules.text(F.col("shipping_address")),
-            "tracking_number": rules.text(F.col("tracking_number")),
-            "notes": rules.text(F.col("notes")),
-            "original_line_identifier": F.concat_ws("_", "order_id", F.lit("UNSTR"), "product_id", item, "row_no"),
-        }
-    )
-    total = F.coalesce("given_total", F.col("quantity") * F.col("unit_price"))
-    return typed.withColumn("line_item_total_value", total).withColumn("amount_paid", round_money(amount_due()))
+    derived = {
+        "line_item_total_value": F.coalesce("given_total", computed_total()),
+        "line_status": standardize_category(F.col("order_status"), ORDER_STATUSES),
+        "original_line_identifier": F.concat_ws("_", "order_id", F.lit("UNSTR"), "product_id", item, "row_no"),
+    }
+    typed = with_parsed(_accepted(resolved).withColumns(chosen), parsed).withColumns(derived)
+    return typed.withColumn("amount_paid", round_money(amount_due()))
 
 
 def amount_due() -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedmend.functions.dates import parse_date, parse_timestamp
 from feedmend.functions.identifiers import clean_id
 from feedmend.functions.numbers import parse_whole_number, split_dimensions
-from feedmend.functions.text import first_filled
+from feedmend.functions.text import NON_SPACE, first_filled
+from feedmend.operators.conform import with_parsed
 from feedmend.operators.ranking import first_per_key
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules
 from feedmend.schemas import SOURCE
@@ -20,42 +21,40 @@ DIMENSIONS = ("dim_length_cm", "dim_width_cm", "dim_height_cm")
 def identify(feed: DataFrame) -> DataFrame:
     """Settle ``product_id`` and ``source_item_id_int``. Ids are never invented: records without one go."""
     ids = {"product_id": clean_id(F.col("product_id")), "source_item_id_int": parse_whole_number(F.col("item_id"))}
-    return feed.withColumns(ids).dropna(subset=["product_id"])
+    return feed.where(F.col("product_id").rlike(NON_SPACE)).withColumns(ids)
 
 
 def with_attributes(records: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Split the dimensions, read ``is_active``, and fill brand and manufacturer from each other."""
     brand, manufacturer = F.col("brand"), F.col("manufacturer")
-    return records.withColumn("dimensions", split_dimensions(F.col("dimensions"))).withColumns(
-        {
-            **{name: rules.number(F.col("dimensions")[place]) for place, name in enumerate(DIMENSIONS)},
-            "is_active": rules.boolean(F.col("is_active")),
-            "brand": rules.text(first_filled(brand, manufacturer), "upper", UNKNOWN),
-            "manufacturer": rules.text(first_filled(manufacturer, brand), "upper", UNKNOWN),
-        }
-    )
+    fields = {
+        **{name: rules.number(F.col("dimensions")[place]) for place, name in enumerate(DIMENSIONS)},
+        "is_active": rules.boolean(F.col("is_active")),
+        "brand": rules.text(first_filled(brand, manufacturer), "upper", UNKNOWN),
+        "manufacturer": rules.text(first_filled(manufacturer, brand), "upper", UNKNOWN),
+    }
+    return with_parsed(records.withColumn("dimensions", split_dimensions(F.col("dimensions"))), fields)
 
 
 def standardize(records: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Add every column of the products table that ``identify`` does not."""
-    return with_attributes(records, rules).withColumns(
-        {
-            "product_name": rules.text(rules.with_spare(F.col("product_name"), F.col("item_name")), "title"),
-            "description": rules.text(F.coalesce("description", F.lit(NO_DESCRIPTION))),
-            "category": rules.text(rules.with_spare(F.col("category"), F.col("product_category")), "title", UNKNOWN),
-            "price": rules.number(F.col("price"), 0.0),
-            "cost": rules.number(F.col("cost"), 0.0),
-            "weight_kg": rules.number(F.col("weight")),
-            "rating": rules.number(F.col("rating")),
-            "color": rules.text(F.col("color"), "title", UNKNOWN),
-            "size": rules.text(F.col("size"), "upper", NO_SIZE),
-            "stock_quantity": rules.whole_number(rules.with_spare(F.col("stock_quantity"), F.col("stock_level")), 0),
-            "reorder_level": rules.whole_number(F.col("reorder_level"), 0),
-            "supplier_id": rules.text(F.col("supplier_id"), "upper", UNKNOWN),
-            "product_created_date": parse_date(F.col("created_date")),
-            "product_last_updated_source": parse_timestamp(F.col("last_updated")),
-        }
-    )
+    fields = {
+        "product_name": rules.text(rules.with_spare(F.col("product_name"), F.col("item_name")), "title"),
+        "description": rules.text(F.coalesce("description", F.lit(NO_DESCRIPTION))),
+        "category": rules.text(rules.with_spare(F.col("category"), F.col("product_category")), "title", UNKNOWN),
+        "price": rules.number(F.col("price"), 0.0),
+        "cost": rules.number(F.col("cost"), 0.0),
+        "weight_kg": rules.number(F.col("weight")),
+        "rating": rules.number(F.col("rating")),
+        "color": rules.text(F.col("color"), "title", UNKNOWN),
+        "size": rules.text(F.col("size"), "upper", NO_SIZE),
+        "stock_quantity": rules.whole_number(rules.with_spare(F.col("stock_quantity"), F.col("stock_level")), 0),
+        "reorder_level": rules.whole_number(F.col("reorder_level"), 0),
+        "supplier_id": rules.text(F.col("supplier_id"), "upper", UNKNOWN),
+        "product_created_date": parse_date(F.col("created_date")),
+        "product_last_updated_source": parse_timestamp(F.col("last_updated")),
+    }
+    return with_parsed(with_attributes(records, rules), fields)
 
 
 def unify(feed: DataFrame, per: Sequence[str] = (SOURCE,)) -> DataFrame:

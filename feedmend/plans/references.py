@@ -18,6 +18,7 @@ from feedmend.functions.identifiers import (
     order_number,
 )
 from feedmend.functions.numbers import parse_whole_number
+from feedmend.operators.conform import with_parsed
 from feedmend.operators.joins import chain_lookups, distinct_keys, lookup
 from feedmend.plans.customers import with_customer_id
 
@@ -64,7 +65,7 @@ def _first_known(lines: DataFrame, name: str, *attempts: tuple[Column, DataFrame
     """Add the column ``name``: the id from the first of the ``(key, table)`` attempts that finds one."""
     keys = {f"_key{number}": key for number, (key, _) in enumerate(attempts)}
     hits = [f"_hit{number}" for number in range(len(attempts))]
-    lines = lines.withColumns(keys)
+    lines = with_parsed(lines, keys)
     for key, hit, (_, table) in zip(keys, hits, attempts):
         lines = lookup(lines, table.toDF(key, hit), [key])
     return lines.withColumn(name, F.coalesce(*hits)).drop(*keys, *hits)

@@ -55,7 +55,7 @@ def preflight(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     entity = F.when(stated.isin(CUSTOMER_FEED.entity, PRODUCT_FEED.entity), stated).when(
         stated.contains(ANY_ORDER), ANY_ORDER
     )
-    files = profiles.where(F.col("row_count") > 0).withColumns({"entity": entity, "lowered": _lowered("header")})
+    files = profiles.where(F.size("header") > 0).withColumns({"entity": entity, "lowered": _lowered("header")})
     groups = _accepted_names(rules, CHECK, "entity").withColumn("expected", F.flatten(F.map_values("accepted")))
     missing = F.map_keys(F.map_filter("accepted", lambda _, names: ~F.arrays_overlap(names, "lowered")))
     extra = F.filter("header", lambda name: ~F.array_contains("expected", F.lower(name)).eqNullSafe(True))

@@ -11,8 +11,8 @@ from feedmend.jobs import incremental, masters, orders
 from feedmend.operators.conform import union_labelled
 from feedmend.operators.numbering import largest_id
 from feedmend.queries.common import CLOCK
-from feedmend.schemas import CUSTOMERS, ORDERS, PRODUCTS, SOURCE, business_columns, record_id_of
-from feedmend.sources.landing import land_feeds, read_landed_feeds
+from feedmend.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, SOURCE, business_columns, record_id_of
+from feedmend.sources.landing import land_feeds, read_landed_feed
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.tables import TableFolder
 from feedmend.sources.warehouse import Warehouse
@@ -40,7 +40,8 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
     tables, landing = TableFolder(spark, folder), scratch_folder(spark, "landing")
     land_feeds(spark, tables.feeds(), landing)
     warehouse = tables.trial_warehouse()
-    rebuild.full_load(warehouse, read_landed_feeds(spark, landing), CLOCK)
+    landed = {feed.name: read_landed_feed(spark, f"{landing}/{feed.name}", feed) for feed in FEEDS}
+    rebuild.full_load(warehouse, landed, CLOCK)
     return _orders_with_line_count(warehouse)
 
 

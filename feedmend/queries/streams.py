@@ -16,8 +16,7 @@ from feedmend.streaming.sink import WarehouseSink
 def _backfill(spark: SparkSession, folder: str, table: str, *stored: str) -> tuple[DataFrame, WarehouseSink]:
     """The stream of a table, and a sink whose warehouse starts with the ``stored`` tables."""
     tables = TableFolder(spark, folder)
-    rows = tables.read(table)
-    stream = files.replay(rows, rows.columns[0], scratch_folder(spark, "arrivals"))
+    stream = files.replay(tables.read(table), scratch_folder(spark, "arrivals"))
     return stream, WarehouseSink(tables.trial_warehouse(*stored), table)
 
 

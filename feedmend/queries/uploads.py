@@ -51,8 +51,7 @@ def profile_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreadable_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The uploads that cannot be read, each with what is wrong, to send back to the uploader."""
-    profiles = uploads.profile(_files(TableFolder(spark, folder), "file_path"))
-    return profiles.where(F.col("file_state") != uploads.OK).select("upload_id", "file_path", "file_state", "problem")
+    return uploads.unreadable(uploads.profile(_files(TableFolder(spark, folder), "file_path")))
 
 
 def upload_column_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from feedmend.functions.dates import parse_date
 from feedmend.functions.identifiers import canonical_order_id
 from feedmend.functions.numbers import amounts_differ, parse_number, round_money, sum_money
 from feedmend.functions.text import clean_text
-from feedmend.operators.conform import union_all, union_labelled
+from feedmend.operators.conform import union_all, union_labelled, with_parsed
 from feedmend.operators.joins import lookup, with_match, without_match
 from feedmend.operators.statistics import cells, most_frequent, value_counts
 from feedmend.plans import customers, lines
@@ -76,8 +76,8 @@ def unmatched_references(resolved_recon: DataFrame, limit: int = 5) -> DataFrame
 
 def line_total_audit(recon_feed: DataFrame) -> DataFrame:
     """The raw lines of the accounts system whose stated total is not quantity times price."""
-    flagged = lines.with_recon_totals(recon_feed).where(lines.total_disagrees())
-    computed = F.col("line_item_total_value").alias("computed_total")
+    flagged = recon_feed.withColumns(lines.recon_total_fields()).where(lines.total_disagrees())
+    computed = lines.computed_total().alias("computed_total")
     return flagged.select("row_id", SOURCE, "quantity", "unit_price", computed, "given_total")
 
 
@@ -206,8 +206,9 @@ def _pair_counts(feed: DataFrame, pairs: Sequence[ColumnPair]) -> DataFrame:
             (both - agreeing).alias("conflicting"),
         )
 
-    read = feed.select(*(reader(F.col(name)).alias(name) for *names, reader in pairs for name in names))
-    return read.agg(F.array(*(counts(first, second) for first, second, _ in pairs)).alias("pairs")).select(F.inline("pairs"))
+    read = with_parsed(feed, {name: reader(F.col(name)) for *names, reader in pairs for name in names})
+    all_counts = F.array(*(counts(first, second) for first, second, _ in pairs))
+    return read.agg(all_counts.alias("pairs")).select(F.inline("pairs"))
 
 
 def email_dedupe_losses(customer_feed: DataFrame, order_feed: DataFrame) -> DataFrame:

@@ -16,21 +16,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedmend.operators.conform import conform, pick_alias, union_all
 from feedmend.operators.joins import lookup
 from feedmend.operators.numbering import running_total
-from feedmend.schemas import FEEDS, SOURCE, Feed
+from feedmend.schemas import SOURCE, Feed
 from feedmend.sources.column_rules import accepted_names, unknown_columns
-from feedmend.sources.filesystem import Folder
+from feedmend.sources.filesystem import Folder, path_of_uri
 from feedmend.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_BYTE_ORDER_MARK = "﻿"
-
-
-def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read all feeds from the subfolders of their names. A feed without files is empty."""
-    if not any(Folder(spark, folder).has(feed.name) for feed in FEEDS):
-        raise FileNotFoundError(f"{folder} has no subfolder named after a feed")
-    return {feed.name: read_feed_files(spark, f"{folder}/{feed.name}", feed) for feed in FEEDS}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_feed_files(
@@ -61,7 +54,7 @@ def _text(spark: SparkSession, folder: str, extension: str, whole_files: bool =
 def _origin() -> list[Column]:
     """Where a scanned row stands: its file, the start of its split, and a number that rises by one per row."""
     return [
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("_file"),
+        path_of_uri(F.col("_metadata.file_path")).alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
     ]

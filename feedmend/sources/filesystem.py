@@ -2,17 +2,22 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def path_of_uri(uri: Column) -> Column:
+    """Turn ``file:///a%20b``, as Spark reports a file, into ``file:/a b``, as it reads one."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 class Folder:
     """A local, HDFS or object-store folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(location)
-        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
     @property
@@ -20,9 +25,12 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries that are not hidden, sorted."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))

@@ -16,17 +16,10 @@ from feedmend.session import concurrently
 from feedmend.sources.filesystem import Folder
 
 # Spark's CSV defaults trim values, escape with backslashes and end a record at a quoted line break.
-_OPTIONS = {
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-    "json": {},
-}
+_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
+# With any other null text than '', an empty field is still null, but a quoted empty one stays ''.
+_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff null \uffff"}}
 # CSV with quoted line breaks cannot be split, so its files are kept to about a task's worth.
 RECORDS_PER_FILE = 500_000
 
@@ -36,19 +29,13 @@ def land_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str)
 
     def land(feed: Feed) -> None:
         writer = conform(feeds[feed.name], feed.schema).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-        writer.save(f"{folder}/{feed.name}", feed.file_format, **_OPTIONS[feed.file_format])
+        writer.save(f"{folder}/{feed.name}", feed.file_format, **_WRITE_OPTIONS.get(feed.file_format, {}))
 
     concurrently(spark, *(partial(land, feed) for feed in FEEDS if feed.name in feeds))
 
 
-def read_landed_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read all feeds with their declared text schemas. A feed without a subfolder is empty."""
-    landed = Folder(spark, folder).names()
-    if not any(feed.name in landed for feed in FEEDS):
-        raise FileNotFoundError(f"No feed has landed in {folder}")
-
-    def read(feed: Feed) -> DataFrame:
-        paths = [f"{folder}/{feed.name}"] if feed.name in landed else []
-        return spark.read.load(paths, feed.file_format, feed.schema, mode="FAILFAST", **_OPTIONS[feed.file_format])
-
-    return {feed.name: read(feed) for feed in FEEDS}
+def read_landed_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Read a feed's subfolder with its declared text schema. Without files the feed is empty."""
+    paths = [folder] if Folder(spark, folder).exists() else []
+    options = _READ_OPTIONS.get(feed.file_format, {})
+    return spark.read.load(paths, feed.file_format, feed.schema, mode="FAILFAST", **options)

@@ -1,13 +1,14 @@
 """A folder that holds one Parquet file or folder per table, named ``TABLE.parquet``."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmend import schemas
 from feedmend.operators.sizing import spread
 from feedmend.sources.scratch import scratch_folder
-from feedmend.sources.warehouse import Warehouse
+from feedmend.sources.warehouse import Snapshot, Warehouse
 
 TABLE_SCHEMAS = {
     **{feed.name: feed.schema for feed in schemas.FEEDS},
@@ -25,16 +26,25 @@ def file_name_of(table: str) -> str:
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Read access to raw feeds, upload bookkeeping, and the unified tables (``stored_TABLE.parquet``)."""
+    """Read access to raw feeds, upload bookkeeping, and the unified tables (``stored_TABLE.parquet``).
+
+    If the folder is a warehouse too, its committed tables come first, so reports can follow loads.
+    """
 
     spark: SparkSession
     location: str
 
+    @cached_property
+    def _committed(self) -> Snapshot:
+        return Warehouse(self.spark, self.location).snapshot()
+
     def path(self, table: str) -> str:
         return f"{self.location}/{file_name_of(table)}"
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema: an absent column is null, an unknown one is left out."""
+        if table in self._committed:
+            return self._committed.read(table)
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def read_as_written(self, table: str) -> DataFrame:
@@ -55,7 +65,10 @@ class TableFolder:
         """Start those tables of a warehouse from this folder's files, which are neither copied nor changed."""
         with warehouse.transaction() as transaction:
             for table in tables:
-                transaction.create(table, TABLE_SCHEMAS[table], self.path(table))
+                if table in self._committed:
+                    transaction.adopt(table, self._committed)
+                else:
+                    transaction.create(table, TABLE_SCHEMAS[table], self.path(table))
         return warehouse
 
     def trial_warehouse(self, *tables: str) -> Warehouse:

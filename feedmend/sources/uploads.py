@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmend.sources.file_text import BLOCK_FIELDS, split_files
+from feedmend.sources.filesystem import path_of_uri
 
 FILE_FORMATS = ("csv", "json")
 MISSING, EMPTY, UNSUPPORTED, UNREADABLE, OK = "missing", "empty", "unsupported", "unreadable", "ok"
@@ -51,6 +52,11 @@ def profile(uploads: DataFrame) -> DataFrame:
     return files.withColumn("col_count", F.when(F.col("file_state") == OK, F.size("header").cast("long")))
 
 
+def unreadable(profiles: DataFrame) -> DataFrame:
+    """The profiled uploads that cannot be read, with the parser's complaint if it had one."""
+    return profiles.where(F.col("file_state") != OK).select("upload_id", "file_path", "file_state", "problem")
+
+
 def records(blocks: DataFrame) -> DataFrame:
     """One row per ``record``, with its ``row_no`` in its file."""
     exploded = blocks.select("*", F.posexplode("records").alias("row_no", "record"))
@@ -78,10 +84,13 @@ def column_catalog(blocks: DataFrame) -> DataFrame:
 def read_upload_folder(spark: SparkSession, folder: str, entity_type: str | None = None) -> DataFrame:
     """The files under a folder as uploads, each uploaded when it was last modified.
 
-    Spark skips files of zero bytes. ``upload_id`` is a hash of the path, so it survives rereading.
+    ``upload_id`` is a hash of the path, so it survives rereading. The scan skips files of zero
+    bytes; they are added from its file listing, without a time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = spark.createDataFrame(scan.inputFiles(), "string").select(path_of_uri(F.col("value")).alias("path"))
+    skipped = listed.join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
+    return scan.unionByName(skipped, allowMissingColumns=True).select(
         F.xxhash64("path").alias("upload_id"),
         F.col("path").alias("file_path"),
         F.substring_index("path", "/", -1).alias("file_name"),

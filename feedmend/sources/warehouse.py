@@ -6,6 +6,7 @@ the folders of each table. A load that stops earlier leaves the previous list, a
 previous tables. Nothing is ever deleted; ``Warehouse.unused_folders`` tells what may go.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -86,6 +87,10 @@ class Transaction(Snapshot):
         rows = [Folder(self.spark, location).location for location in existing]
         self._tables.setdefault(table, {"schema": schema.jsonValue(), "layers": [{"rows": rows}]})
 
+    def adopt(self, table: str, other: Snapshot) -> None:
+        """Add a table unless there is one, made of the files that it has in another warehouse."""
+        self._tables.setdefault(table, copy.deepcopy(other._tables[table]))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if need be."""
         self._tables[table] = {"schema": rows.schema.jsonValue(), "layers": [{"rows": [self._write(table, rows)]}]}

@@ -1,9 +1,12 @@
 """File streams: reading a folder as its files arrive, and replaying a table as such a folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmend.operators.sizing import useful_tasks
+from feedmend.sources.filesystem import Folder
 
 
 def arriving_files(
@@ -16,8 +19,9 @@ def arriving_files(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, arrival_order: str, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill: write a table to a new folder and stream it back in about that many batches."""
-    files_per_batch = useful_tasks(table)
-    table.repartitionByRange(batches * files_per_batch, arrival_order).write.parquet(folder)
-    return arriving_files(table.sparkSession, folder, table.schema, files_per_batch)
+def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+    """Backfill: copy a table to a new folder, without a shuffle, and stream it back in about that many batches."""
+    spark = table.sparkSession
+    rows_per_file = math.ceil(table.count() / (batches * useful_tasks(table)))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return arriving_files(spark, folder, table.schema, math.ceil(len(Folder(spark, folder).names()) / batches))
