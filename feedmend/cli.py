@@ -8,13 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmend import schemas
 from feedmend.jobs import full_load, incremental, masters, orders, registry, uploads
 from feedmend.jobs.common import REGISTRY_TABLE, LoadClock
 from feedmend.plans import registry as registry_plans
 from feedmend.plans import routing
 from feedmend.queries import ready_made_queries
 from feedmend.reports import lineage, questions
-from feedmend.schemas import COLUMN_RULES, CUSTOMER_FEED, FEEDS, ORDER_FEED, ORDERS, PRODUCT_FEED, RECON_FEED, UPLOADS, Feed
+from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, Feed
 from feedmend.session import build_session
 from feedmend.sources.column_rules import default_column_rules
 from feedmend.sources.exports import read_feed_files
@@ -34,8 +35,8 @@ STREAMS = {
     "shop-lines": (ORDER_FEED.schema, append_shop_lines),
     "recon-orders": (RECON_FEED.schema, maintain_recon_orders),
     "customers": (CUSTOMER_FEED.schema, lambda stream, sink: maintain_customers(stream, sink, LoadClock().day)),
-    "registry": (UPLOADS, maintain_registry),
-    "monthly-revenue": (ORDERS, maintain_monthly_revenue),
+    "registry": (schemas.UPLOADS, maintain_registry),
+    "monthly-revenue": (schemas.ORDERS, maintain_monthly_revenue),
 }
 
 
@@ -121,8 +122,8 @@ class Commands:
     def sql(self) -> DataFrame:
         """Answer a SQL question over the tables of a warehouse."""
         snapshot = self._warehouse.snapshot()
-        tables = {name: snapshot.read(name) for name in snapshot.table_names()}
-        return questions.ask(self._spark, tables, self._options.question, self._options.parameters)
+        question, parameters = self._options.question, self._options.parameters
+        return questions.ask(self._spark, snapshot.read, question, parameters, snapshot.table_names())
 
     def query(self) -> DataFrame:
         """Run a ready-made query on a folder of Parquet tables, or on a warehouse."""
@@ -139,13 +140,13 @@ class Commands:
     @property
     def _uploads(self) -> DataFrame:
         if self._options.input.endswith(".parquet"):
-            return self._spark.read.schema(UPLOADS).parquet(self._options.input)
+            return self._spark.read.schema(schemas.UPLOADS).parquet(self._options.input)
         return read_upload_folder(self._spark, self._options.input, self._options.entity_type)
 
     @property
     def _column_rules(self) -> DataFrame:
         rules = self._options.column_rules
-        return self._spark.read.schema(COLUMN_RULES).parquet(rules) if rules else default_column_rules(self._spark)
+        return self._spark.read.schema(schemas.COLUMN_RULES).parquet(rules) if rules else default_column_rules(self._spark)
 
     def _feed(self, feed: Feed) -> DataFrame:
         folder = self._options.input
@@ -154,8 +155,10 @@ class Commands:
         # A feed without files is empty, but a mistyped folder must not empty the warehouse.
         if not any(Folder(self._spark, folder).has(known.name) for known in FEEDS):
             raise FileNotFoundError(f"{folder} has no subfolder named after a feed")
-        read = read_landed_feed if self._options.layout == "landed" else read_feed_files
-        return read(self._spark, f"{folder}/{feed.name}", feed)
+        if self._options.layout == "landed":
+            return read_landed_feed(self._spark, f"{folder}/{feed.name}", feed)
+        dialect = {"multi_line": not self._options.single_line, "null_texts": self._options.null_text}
+        return read_feed_files(self._spark, f"{folder}/{feed.name}", feed, **dialect)
 
 
 def _option(name: str, description: str, **details: object) -> tuple[str, dict]:
@@ -169,6 +172,8 @@ _RULES = _option("--column-rules", "a Parquet table of accepted column names (de
 _FEEDS = (
     _option("input", "a folder with a subfolder, or a Parquet table, for each feed"),
     _option("--layout", "what the input holds", choices=("exports", "landed", "parquet"), default="exports"),
+    _option("--single-line", "no CSV field of the exports holds a line break, so split them", action="store_true"),
+    _option("--null-text", "a text that means null in the exports, such as NA", action="append", default=[]),
     _WAREHOUSE,
     _CLOCK,
 )
@@ -190,7 +195,7 @@ _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
     Commands.register: (*_UPLOADS, _WAREHOUSE, *_RESULT),
     Commands.preflight: (*_UPLOADS, _RULES, *_RESULT),
     Commands.process_uploads: (
-        *(*_UPLOADS, _WAREHOUSE, _RULES, _CLOCK, *_RESULT),
+        *_UPLOADS, _WAREHOUSE, _RULES, _CLOCK, *_RESULT,
         _option("--file-path", "load only the upload with this path"),
     ),
     Commands.files: (_WAREHOUSE, _option("--pending", "only those that await loading", action="store_true"), *_RESULT),
@@ -227,7 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmend", description="Reconcile messy exports into unified tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, arguments in _ARGUMENTS.items():
-        command = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
+        command = commands.add_parser(
+            method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__
+        )
         command.set_defaults(run=method)
         for name, details in arguments:
             command.add_argument(name, **details)

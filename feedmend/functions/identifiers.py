@@ -38,7 +38,9 @@ def placeholder_customer_id(row_no: Column) -> Column:
 
 def client_as_customer_id(reference: Column) -> Column:
     """The customer id that a cleaned ``CLI_`` reference stands for; null for other references."""
-    return F.when(reference.startswith(CLIENT_PREFIX), F.replace(reference, F.lit(CLIENT_PREFIX), F.lit(CUSTOMER_PREFIX)))
+    return F.when(
+        reference.startswith(CLIENT_PREFIX), F.replace(reference, F.lit(CLIENT_PREFIX), F.lit(CUSTOMER_PREFIX))
+    )
 
 
 def item_number_of(reference: Column) -> Column:
@@ -54,4 +56,6 @@ def canonical_order_id(text_id: Column, numeric_id: Column) -> Column:
 
 def order_number(text_id: Column, numeric_id: Column) -> Column:
     """The order's number: its raw numeric id, else the digits of its raw text id."""
-    return F.coalesce(parse_whole_number(numeric_id), F.when(text_id.rlike("[0-9]"), digits_of(text_id).try_cast("long")))
+    return F.coalesce(
+        parse_whole_number(numeric_id), F.when(text_id.rlike("[0-9]"), digits_of(text_id).try_cast("long"))
+    )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 Case = Literal["lower", "upper", "title"] | None
 
-# The characters with the Unicode White_Space property, as a list and as regular expressions.
-WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+# Patterns for a character with, and without, the Unicode White_Space property.
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 
@@ -29,7 +28,7 @@ def first_filled(*fields: Column, absent: Sequence[str] = ("",)) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` alone removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)^{SPACE}*+((?:.*{NON_SPACE})?)", 1)
 
 
 def digits_of(text: Column) -> Column:
@@ -52,8 +51,11 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{LC}+", " $0")), r" (?=\p{LC})", "")
 
 
-def _ascii_title_case(text: Column) -> Column:
-    return capitalize_words(text, also_after="[^A-Za-z ](?=[A-Za-z])")
+def fold_case(cleaned: Column, case: Case) -> Column:
+    """Fold the case of text that is clean already. In title case, any non-letter starts a word."""
+    if case == "title":
+        return capitalize_words(cleaned, also_after="[^A-Za-z ](?=[A-Za-z])")
+    return {"lower": F.lower, "upper": F.upper}[case](cleaned) if case else cleaned
 
 
 def clean_text(text: Column, case: Case = None, default: str | None = None) -> Column:
@@ -66,9 +68,7 @@ def clean_text(text: Column, case: Case = None, default: str | None = None) -> C
     printable = F.regexp_replace(text, r"[^ -~\t\r\n]+", "")
     repaired = F.trim(F.regexp_replace(printable, r"\s+", " "))
     cleaned = F.when(already_clean, text).when(text.rlike(NON_SPACE), repaired)
-    if case:
-        cleaned = {"lower": F.lower, "upper": F.upper, "title": _ascii_title_case}[case](cleaned)
-    return or_default(cleaned, default)
+    return or_default(fold_case(cleaned, case), default)
 
 
 def trim_text(text: Column, case: Case = None, default: str | None = None) -> Column:

@@ -50,7 +50,9 @@ def load_pending_orders(warehouse: Warehouse, order_feed: DataFrame, recon_feed:
         concurrently(
             transaction.spark,
             lambda: write_orders_by_file(transaction, lines, files, clock),
-            lambda: _mark(transaction, files, lines, "No line has an order id, a known customer and a known product", clock),
+            lambda: _mark(
+                transaction, files, lines, "No line has an order id, a known customer and a known product", clock
+            ),
         )
     return reported("load_pending_orders", intake.counts())
 

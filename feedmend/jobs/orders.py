@@ -56,12 +56,15 @@ class LineIntake:
         return lines.shop_lines(self._counted("shop", resolved, *references.rejection_counts()), self._rules)
 
     def both(self, order_feed: DataFrame, recon_feed: DataFrame) -> DataFrame:
-        return lines.combine(self.recon(recon_feed), self.shop(order_feed))
+        plans = concurrently(order_feed.sparkSession, lambda: self.recon(recon_feed), lambda: self.shop(order_feed))
+        return lines.combine(*plans)
 
     def counts(self) -> Counts:
         """The counts, once the lines have been written or checkpointed."""
         return {
-            f"{feed}_{name}": count for feed, observation in self._observations for name, count in observation.get.items()
+            f"{feed}_{name}": count
+            for feed, observation in sorted(self._observations, key=lambda counted: counted[0])
+            for name, count in observation.get.items()
         }
 
     def _counted(self, feed: str, rows: DataFrame, *counts: Column) -> DataFrame:
@@ -99,7 +102,9 @@ def append_order_items(warehouse: Warehouse, order_feed: DataFrame, recon_feed:
     with warehouse.transaction() as transaction:
         last_id = last_record_id(transaction, "order_items")
         intake = LineIntake(known_keys(transaction))
-        items = checkpoint(intake.both(order_feed, recon_feed).select(*business_columns(ORDER_ITEMS), *lines.LINE_ORDER))
+        items = checkpoint(
+            intake.both(order_feed, recon_feed).select(*business_columns(ORDER_ITEMS), *lines.LINE_ORDER)
+        )
         transaction.append("order_items", as_records("order_items", items, lines.LINE_ORDER, clock, after=last_id))
     return reported("append_order_items", intake.counts())
 

@@ -52,7 +52,9 @@ def process_uploads(
     if entity_type:
         uploads = uploads.withColumn("entity_type", F.lit(entity_type))
     routed = routing.with_route(routing.latest_uploads(uploads))
-    blocks = checkpoint(read_blocks(routed.select("upload_id", "file_path", "file_name", "entity_type", "route", "content")))
+    blocks = checkpoint(
+        read_blocks(routed.select("upload_id", "file_path", "file_name", "entity_type", "route", "content"))
+    )
     files = distinct_keys(blocks.dropna(subset=["route"]), "file_name").toDF(SOURCE)
     product_feed = routing.as_feed(blocks, column_rules, PRODUCT_FEED)
 
@@ -63,7 +65,9 @@ def process_uploads(
         new_customers, new_products, new_lines = concurrently(
             transaction.spark,
             lambda: checkpoint(_customers(blocks, column_rules, clock)),
-            lambda: checkpoint(products.unify(product_feed, _PER_UPLOAD).select("upload_id", *business_columns(PRODUCTS))),
+            lambda: checkpoint(
+                products.unify(product_feed, _PER_UPLOAD).select("upload_id", *business_columns(PRODUCTS))
+            ),
             lambda: checkpoint(_lines(blocks, column_rules, known_keys(transaction))),
         )
         concurrently(

@@ -55,7 +55,7 @@ def model_mappings(
     answer = F.col("answers")[F.col("column_name")]
     usable = answer.isin(*TARGETS, NO_CLEAR_TARGET).eqNullSafe(True)
     return lookup(columns, suggestions, ["route", "column_name"]).select(
-        *("header_id", "route", "upload_count", "column_no", "column_name"),
+        "header_id", "route", "upload_count", "column_no", "column_name",
         F.when(usable, answer).otherwise(F.coalesce("target", F.lit(NO_CLEAR_TARGET))).alias("target"),
         F.when(usable, "language_model").otherwise("name_similarity").alias("decided_by"),
         F.when(~usable, F.coalesce("problem", F.lit("The reply names no known target"))).alias("problem"),
@@ -66,6 +66,8 @@ def _with_replies(headers: DataFrame, model: Model | None, parallel_requests: in
     if model is None:
         return headers.withColumns({"reply": F.lit(None).cast("string"), "problem": F.lit("No model is configured")})
     file = F.to_json(F.struct(F.col("route").alias("kind"), F.col("header").alias("columns")))
-    prompts = headers.withColumn("prompt", F.concat(F.lit(_INSTRUCTIONS), file)).repartition(parallel_requests, "header")
+    prompts = headers.withColumn(
+        "prompt", F.concat(F.lit(_INSTRUCTIONS), file)
+    ).repartition(parallel_requests, "header")
     schema = StructType(list(headers.schema)).add("reply", "string").add("problem", "string")
     return prompts.mapInArrow(partial(answer_prompts, model=model, patience=patience), schema)

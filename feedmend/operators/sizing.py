@@ -46,6 +46,8 @@ def _has_row_groups(scan: DataFrame, at_least: int) -> bool:
         return True
     jvm = scan.sparkSession._jvm
     settings = scan.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    reader, new_path = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader"), getattr(jvm, "org.apache.hadoop.fs.Path")
+    reader, new_path = getattr(
+        jvm, "org.apache.parquet.hadoop.ParquetFileReader"
+    ), getattr(jvm, "org.apache.hadoop.fs.Path")
     footers = (reader.readFooter(settings, new_path(jvm.java.net.URI(file))) for file in files)
     return sum(footer.getBlocks().size() for footer in footers) >= at_least

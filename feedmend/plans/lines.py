@@ -25,19 +25,19 @@ _TYPED = (
     "amount_paid",
 )
 RECON_LINE_COLUMNS = (
-    *("row_id", SOURCE, "order_id"),
+    "row_id", SOURCE, "order_id",
     *_TYPED,
-    *("payment_status", "delivery_status", "notes", "original_line_identifier"),
+    "payment_status", "delivery_status", "notes", "original_line_identifier",
 )
 SHOP_LINE_COLUMNS = (
-    *("row_id", SOURCE, "order_id", "source_order_id_int"),
+    "row_id", SOURCE, "order_id", "source_order_id_int",
     *_TYPED,
-    *("line_status", "payment_method", "shipping_address_full", "tracking_number", "notes", "original_line_identifier"),
+    "line_status", "payment_method", "shipping_address_full", "tracking_number", "notes", "original_line_identifier",
 )
 # The order in which combined lines count: the accounts system first, then each feed as it arrived.
 LINE_ORDER = ("feed_no", "row_id")
 
-# A stated line total may miss quantity times price by this much, plus this share of itself.
+# Two line totals may differ by this much, plus this share of the trusted one.
 TOTAL_ABSOLUTE_TOLERANCE = 1e-8
 TOTAL_RELATIVE_TOLERANCE = 1e-5
 
@@ -63,10 +63,14 @@ def computed_total() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def strays_from(total: Column, trusted: Column) -> Column:
+    """Whether a line total is further from the ``trusted`` one than rounding explains."""
+    return F.abs(total - trusted) > TOTAL_ABSOLUTE_TOLERANCE + TOTAL_RELATIVE_TOLERANCE * F.abs(trusted)
+
+
 def total_disagrees() -> Column:
-    """Whether ``given_total`` differs from quantity times price; null if the line states no total."""
-    given = F.col("given_total")
-    return F.abs(computed_total() - given) > TOTAL_ABSOLUTE_TOLERANCE + TOTAL_RELATIVE_TOLERANCE * F.abs(given)
+    """Whether quantity times price differs from ``given_total``; null if the line states no total."""
+    return strays_from(computed_total(), F.col("given_total"))
 
 
 def recon_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:

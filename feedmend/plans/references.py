@@ -4,8 +4,7 @@ Both ``resolve_`` functions keep every line. They settle ``order_id``, ``custome
 ``product_id``, and add ``rejection``: why the line cannot be loaded, or null if it can.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ from feedmend.plans.customers import with_customer_id
 MISSING_ORDER, UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT = REJECTIONS = ("missing_order", "unknown_customer", "unknown_product")
 
 
-@dataclass(frozen=True)
-class KnownKeys:
+class KnownKeys(NamedTuple):
     """What a line may refer to. Each table has a unique ``key`` and the ``id`` that it stands for."""
 
     customers: DataFrame
@@ -42,9 +40,6 @@ class KnownKeys:
         item_numbers = _stored_item_numbers(products) if crosswalk is None else _crosswalk_item_numbers(crosswalk)
         return cls(_own_ids(customers, "customer_id"), _own_ids(products, "product_id"), item_numbers)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "KnownKeys":
-        return KnownKeys(change(self.customers), change(self.products), change(self.item_numbers))
-
 
 def _own_ids(table: DataFrame, column: str) -> DataFrame:
     return distinct_keys(table.where(F.col(column) != ""), column).select(column, column).toDF("key", "id")

@@ -30,7 +30,9 @@ def with_route(uploads: DataFrame) -> DataFrame:
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The last upload of each path. It is chosen from ids and times, so that contents are not sorted."""
-    latest = uploads.groupBy("file_path").agg(F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"))
+    latest = uploads.groupBy("file_path").agg(
+        F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id")
+    )
     return with_match(uploads, latest, ["upload_id"])
 
 

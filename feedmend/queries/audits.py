@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmend.plans import lines
-from feedmend.queries.common import resolved_order_feed, resolved_recon_feed
+from feedmend.queries.common import resolved_order_feed, resolved_recon_feed, typed_lines
 from feedmend.reports import audits
 from feedmend.sources.tables import TableFolder
 
@@ -11,7 +11,8 @@ from feedmend.sources.tables import TableFolder
 def resolution_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each file load, and how many are lost to each missing key."""
     tables = TableFolder(spark, folder)
-    return audits.resolution_funnel({"order_feed": resolved_order_feed(tables), "recon_feed": resolved_recon_feed(tables)})
+    resolved = {"order_feed": resolved_order_feed(tables), "recon_feed": resolved_recon_feed(tables)}
+    return audits.resolution_funnel(resolved)
 
 
 def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +30,11 @@ def line_total_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return audits.findings_per_file(line_total_audit(spark, folder))
 
 
+def raw_line_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the accounts system that do not add up as they stand, before any cleaning."""
+    return audits.raw_line_total_audit(TableFolder(spark, folder).read_for_parsing("recon_feed"))
+
+
 CONSTRAINT_VIOLATIONS_SQL = """
 SELECT 'customer_id_repeated' AS rule_name, customer_record_id AS record_id, customer_id AS offending_value
 FROM stored_customers QUALIFY customer_record_id > min(customer_record_id) OVER (PARTITION BY customer_id)
@@ -89,8 +95,7 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The shops' quantities and totals against the accounts system's, for orders that both report."""
-    tables = TableFolder(spark, folder)
-    shop, recon = lines.shop_lines(resolved_order_feed(tables)), lines.recon_lines(resolved_recon_feed(tables))
+    recon, shop = typed_lines(TableFolder(spark, folder))
     return audits.cross_feed_reconciliation(shop, recon)
 
 

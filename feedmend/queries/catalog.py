@@ -68,8 +68,8 @@ def filter_customers(spark: SparkSession, folder: str) -> DataFrame:
     customers = TableFolder(spark, folder).read("customers")
     passing = {name: catalog.filter_customers(customers, *lists) for name, lists in CUSTOMER_FILTERS.items()}
     return union_labelled(passing, "filter_name").select(
-        *("filter_name", "customer_record_id", "customer_id", "customer_name", "email"),
-        *("address_city", "address_state", "segment", "status", "total_spent"),
+        "filter_name", "customer_record_id", "customer_id", "customer_name", "email",
+        "address_city", "address_state", "segment", "status", "total_spent",
     )
 
 

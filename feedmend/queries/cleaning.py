@@ -21,9 +21,9 @@ def _per_row(feed: DataFrame, fields: dict[str, Column]) -> DataFrame:
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every shipping address reduced to printable ASCII, in each case, and merely trimmed."""
     address = F.col("shipping_address")
-    cases = {"cleaned": None, "lower_text": "lower", "upper_text": "upper", "title_text": "title"}
-    fields = {name: text.clean_text(address, case) for name, case in cases.items()}
-    return _per_row(_feed(spark, folder, "order_feed"), {**fields, "trimmed": text.trim_text(address)})
+    feed = _feed(spark, folder, "order_feed").withColumn("cleaned", text.clean_text(address))
+    folded = (text.fold_case(F.col("cleaned"), case).alias(f"{case}_text") for case in ("lower", "upper", "title"))
+    return feed.select("row_id", "cleaned", *folded, text.trim_text(address).alias("trimmed"))
 
 
 def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from feedmend.jobs.common import LoadClock
-from feedmend.plans import references
+from feedmend.plans import lines, references
+from feedmend.session import concurrently
 from feedmend.sources.tables import TableFolder
 
 # The queries never read the clock, so that ages and load times come out the same on every run.
@@ -22,3 +23,12 @@ def resolved_recon_feed(tables: TableFolder) -> DataFrame:
 
 def resolved_order_feed(tables: TableFolder) -> DataFrame:
     return references.resolve_shop_lines(tables.read_for_parsing("order_feed"), stored_keys(tables))
+
+
+def typed_lines(tables: TableFolder) -> list[DataFrame]:
+    """The typed lines of the accounts system and of the shops. The two plans are built side by side."""
+    return concurrently(
+        tables.spark,
+        lambda: lines.recon_lines(resolved_recon_feed(tables)),
+        lambda: lines.shop_lines(resolved_order_feed(tables)),
+    )

@@ -15,7 +15,9 @@ DESCRIBED_ORDER_NUMBERS = (
     "order_total_value_net",
     "amount_paid_total",
 )
-DESCRIBED_ORDER_TEXTS = ("order_id", "customer_id", "order_status", "payment_method", "payment_status", "delivery_status")
+DESCRIBED_ORDER_TEXTS = (
+    "order_id", "customer_id", "order_status", "payment_method", "payment_status", "delivery_status"
+)
 
 ROWS_FROM_SOURCE_SQL = """
 SELECT * EXCLUDE (loaded_at) FROM stored_order_items

@@ -22,7 +22,8 @@ KEY_AND_CATEGORY_COLUMNS = {
     "recon_feed": """client_reference transaction_ref item_reference payment_status delivery_status customer_segment
         region product_line""".split(),
 }
-ITEM_AMOUNTS = "quantity unit_price line_item_total_value line_item_discount line_item_tax line_item_shipping_fee".split()
+ITEM_AMOUNTS = """quantity unit_price line_item_total_value line_item_discount line_item_tax
+    line_item_shipping_fee""".split()
 ORDER_LINE_KEYS = "order_id cust_id customer_id product_id item_id payment_method".split()
 
 
@@ -35,6 +36,12 @@ def _cells_sql(columns: Mapping[str, Sequence[str]]) -> str:
     )
 
 
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five and the last five raw records of each feed."""
+    tables = TableFolder(spark, folder)
+    return profiles.preview_feeds({feed.name: tables.read(feed.name) for feed in FEEDS})
+
+
 PROFILE_RAW_FEEDS_SQL = f"""
 SELECT feed, column_name, sum(n)::BIGINT AS total_rows, sum(n - filled)::BIGINT AS null_count,
        100 * sum(n - filled) / nullif(sum(n), 0) AS null_pct, count(v) AS distinct_count,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.operators.conform import union_labelled
 from feedmend.plans import customers, identity, lines, orders, products
-from feedmend.queries.common import resolved_order_feed, resolved_recon_feed
+from feedmend.queries.common import resolved_order_feed, resolved_recon_feed, stored_keys, typed_lines
 from feedmend.schemas import SOURCE
 from feedmend.sources.tables import TableFolder
 
@@ -25,6 +26,22 @@ def product_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return products.crosswalk(TableFolder(spark, folder).read("product_feed"))
 
 
+DISTINCT_KEYS_SQL = """
+SELECT 'customers' AS kind, customer_id AS key, customer_id AS id FROM stored_customers WHERE customer_id <> ''
+UNION SELECT 'products', product_id, product_id FROM stored_products WHERE product_id <> ''
+UNION SELECT 'item_numbers', source_item_id_int::VARCHAR, arg_max(product_id, product_record_id)
+FROM stored_products WHERE source_item_id_int IS NOT NULL GROUP BY source_item_id_int
+"""
+
+
+def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer id, product id and item number that a line may refer to, with the id that it stands for."""
+    kinds = stored_keys(TableFolder(spark, folder))._asdict()
+    return union_labelled(
+        {kind: keys.withColumn("key", keys.key.cast("string")) for kind, keys in kinds.items()}, "kind"
+    )
+
+
 def resolve_recon_references(spark: SparkSession, folder: str) -> DataFrame:
     """The order, customer and product of every line of the accounts system, null where unknown."""
     return resolved_recon_feed(TableFolder(spark, folder)).select("row_id", "order_id", "customer_id", "product_id")
@@ -33,16 +50,19 @@ def resolve_recon_references(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_order_references(spark: SparkSession, folder: str) -> DataFrame:
     """The order, customer and product of every shop line, and whether the line can be loaded."""
     return resolved_order_feed(TableFolder(spark, folder)).select(
-        *("row_id", "order_id", "source_order_id_int", "customer_id", "customer_known", "product_id"),
+        "row_id", "order_id", "source_order_id_int", "customer_id", "customer_known", "product_id",
         F.col("rejection").isNull().alias("accepted"),
     )
 
 
+def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed lines of both feeds in one set of columns, as they enter the roll-up into orders."""
+    return lines.combine(*typed_lines(TableFolder(spark, folder)))
+
+
 def order_status_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The status of every order when lines of the accounts system vote with their delivery status."""
-    tables = TableFolder(spark, folder)
-    recon, shop = lines.recon_lines(resolved_recon_feed(tables)), lines.shop_lines(resolved_order_feed(tables))
-    return orders.status_cascade(lines.combine(recon, shop))
+    return orders.status_cascade(union_feeds(spark, folder))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

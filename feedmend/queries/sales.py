@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmend.plans import orders
 from feedmend.reports import questions, sales
 from feedmend.sources.tables import TableFolder
 
@@ -11,7 +12,7 @@ _VALID_ORDERS = "(SELECT * FROM stored_orders WHERE coalesce(order_status, '') N
 
 
 def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [TableFolder(spark, folder).read(name) for name in names]
+    return list(map(TableFolder(spark, folder).read, names))
 
 
 SALES_KPIS_SQL = f"""
@@ -115,6 +116,26 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_method_mix(*_read(spark, folder, "orders", "order_items"))
 
 
+RECENT_ORDER_MIX_SQL = f"""
+SELECT facet, facet_value, count(*) AS order_count
+FROM (SELECT DISTINCT order_id, order_source_file, order_status, payment_method FROM ({RECENT_ORDER_ITEMS_SQL}))
+UNPIVOT (facet_value FOR facet IN (order_status, payment_method)) GROUP BY facet, facet_value
+"""
+
+
+def recent_order_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How the orders behind the 1,000 newest items divide by status and by payment method."""
+    return sales.order_mix_of(recent_order_items(spark, folder))
+
+
+VALID_ORDERS_SQL = f"SELECT * FROM {_VALID_ORDERS}"
+
+
+def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored orders that count as sales: all but the cancelled and the returned."""
+    return orders.valid_orders(*_read(spark, folder, "orders"))
+
+
 QUERY_UNIFIED_TABLES_SQL = f"""
 SELECT customer_id, count(DISTINCT order_id) AS order_count, sum(coalesce(order_total_value_net, 0)) AS revenue,
        max(order_date) AS last_order
@@ -139,4 +160,4 @@ GROUP BY customer_id
 def query_unified_tables(spark: SparkSession, folder: str) -> DataFrame:
     """An ad hoc question with bound parameters: revenue per customer in the first half of 2023."""
     period = {"start": datetime(2023, 1, 1), "end": datetime(2023, 7, 1)}
-    return questions.ask(spark, {"orders": TableFolder(spark, folder).read("orders")}, CUSTOMER_REVENUE_QUESTION, period)
+    return questions.ask(spark, TableFolder(spark, folder).read, CUSTOMER_REVENUE_QUESTION, period)

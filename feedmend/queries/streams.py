@@ -16,7 +16,7 @@ from feedmend.streaming.sink import WarehouseSink
 def _backfill(spark: SparkSession, folder: str, table: str, *stored: str) -> tuple[DataFrame, WarehouseSink]:
     """The stream of a table, and a sink whose warehouse starts with the ``stored`` tables."""
     tables = TableFolder(spark, folder)
-    stream = files.replay(tables.read(table), scratch_folder(spark, "arrivals"))
+    stream = files.replay(tables.read_for_parsing(table), scratch_folder(spark, "arrivals"))
     return stream, WarehouseSink(tables.trial_warehouse(*stored), table)
 
 
@@ -25,9 +25,9 @@ def stream_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     stream, sink = _backfill(spark, folder, "order_feed", "customers", "products")
     orders.append_shop_lines(stream, sink).awaitTermination()
     return sink.warehouse.read(SHOP_LINES_TABLE).select(
-        *("row_id", SOURCE, "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price"),
-        *("line_item_total_value", "line_item_discount", "line_item_tax", "line_item_shipping_fee"),
-        *("line_status", "original_line_identifier"),
+        "row_id", SOURCE, "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
+        "line_item_total_value", "line_item_discount", "line_item_tax", "line_item_shipping_fee",
+        "line_status", "original_line_identifier",
     )
 
 
@@ -36,8 +36,8 @@ def stream_recon_orders(spark: SparkSession, folder: str) -> DataFrame:
     stream, sink = _backfill(spark, folder, "recon_feed", "customers", "products")
     orders.maintain_recon_orders(stream, sink).awaitTermination()
     return sink.warehouse.read(orders.RECON_ORDERS_TABLE).select(
-        *("order_id", "customer_id", "order_date", "payment_status", "delivery_status", "line_count"),
-        *("order_total_value_gross", "discount_total", "order_total_value_net", "amount_paid_total"),
+        "order_id", "customer_id", "order_date", "payment_status", "delivery_status", "line_count",
+        "order_total_value_gross", "discount_total", "order_total_value_net", "amount_paid_total",
     )
 
 
@@ -46,8 +46,8 @@ def stream_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     stream, sink = _backfill(spark, folder, "customer_feed")
     customers.maintain_customers(stream, sink, CLOCK.day).awaitTermination()
     return sink.warehouse.read(customers.CURRENT_CUSTOMERS_TABLE).select(
-        *(SOURCE, "customer_id", "source_customer_id_int", "customer_name"),
-        *("email", "phone", "status", "segment", "total_spent"),
+        SOURCE, "customer_id", "source_customer_id_int", "customer_name",
+        "email", "phone", "status", "segment", "total_spent",
     )
 
 

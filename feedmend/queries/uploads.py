@@ -17,9 +17,9 @@ MODEL_URL_SETTING = "spark.feedmend.model.url"
 MODEL_NAME_SETTING = "spark.feedmend.model.name"
 
 REGISTRY_LISTING = (
-    *("file_path", "file_id", "file_name", "upload_timestamp", "processing_status", "entity_type_guess"),
-    *("file_size_bytes", "row_count", "col_count"),
-    *("last_processed_timestamp", "last_profiled_timestamp", "error_message"),
+    "file_path", "file_id", "file_name", "upload_timestamp", "processing_status", "entity_type_guess",
+    "file_size_bytes", "row_count", "col_count",
+    "last_processed_timestamp", "last_profiled_timestamp", "error_message",
 )
 
 
@@ -125,7 +125,9 @@ WHERE processing_status IN
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """The registered files that await loading or need attention, numbered from the newest."""
-    details = ("file_name", "file_path", "upload_timestamp", "processing_status", "entity_type_guess", "row_count", "col_count")
+    details = (
+        "file_name", "file_path", "upload_timestamp", "processing_status", "entity_type_guess", "row_count", "col_count"
+    )
     waiting = registry.pending(TableFolder(spark, folder).read(REGISTRY_TABLE)).select("file_id", *details)
     return registry.newest_first(waiting).select("file_id", "queue_position", *details)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmend.functions.dates import parse_date
 from feedmend.functions.identifiers import canonical_order_id
-from feedmend.functions.numbers import amounts_differ, parse_number, round_money, sum_money
+from feedmend.functions.numbers import amounts_differ, parse_number, parse_plain_number, round_money, sum_money
 from feedmend.functions.text import clean_text
 from feedmend.operators.conform import union_all, union_labelled, with_parsed
 from feedmend.operators.joins import lookup, with_match, without_match
@@ -76,7 +76,17 @@ def unmatched_references(resolved_recon: DataFrame, limit: int = 5) -> DataFrame
 
 def line_total_audit(recon_feed: DataFrame) -> DataFrame:
     """The raw lines of the accounts system whose stated total is not quantity times price."""
-    flagged = recon_feed.withColumns(lines.recon_total_fields()).where(lines.total_disagrees())
+    return _with_totals(recon_feed.withColumns(lines.recon_total_fields()).where(lines.total_disagrees()))
+
+
+def raw_line_total_audit(recon_feed: DataFrame) -> DataFrame:
+    """A harsher ``line_total_audit`` for a first look at a feed: whatever is no plain decimal counts as 0."""
+    sources = {"quantity": "quantity_ordered", "unit_price": "unit_cost", "given_total": "total_value"}
+    read = recon_feed.withColumns({name: F.zeroifnull(parse_plain_number(F.col(raw))) for name, raw in sources.items()})
+    return _with_totals(read.where(lines.strays_from(F.col("given_total"), lines.computed_total())))
+
+
+def _with_totals(flagged: DataFrame) -> DataFrame:
     computed = lines.computed_total().alias("computed_total")
     return flagged.select("row_id", SOURCE, "quantity", "unit_price", computed, "given_total")
 
@@ -141,10 +151,14 @@ def repeated_charge_audit(order_feed: DataFrame) -> DataFrame:
     def spread_of(name: str) -> Column:
         charged = F.when(F.col(name) != 0, F.col(name))
         amount, highest = round_money(F.min(charged)), round_money(F.max(charged))
-        return F.struct(F.count(charged).alias("line_count"), F.when(amount == highest, amount).alias("amount")).alias(name)
+        return F.struct(
+            F.count(charged).alias("line_count"), F.when(amount == highest, amount).alias("amount")
+        ).alias(name)
 
     per_order = amounts.groupBy("order_id").agg(*map(spread_of, ORDER_CHARGES))
-    charges = per_order.unpivot("order_id", list(ORDER_CHARGES), "charge", "lines").select("order_id", "charge", "lines.*")
+    charges = per_order.unpivot(
+        "order_id", list(ORDER_CHARGES), "charge", "lines"
+    ).select("order_id", "charge", "lines.*")
     copied = charges.dropna().where(F.col("line_count") > 1)
     return copied.withColumn("overstated_by", round_money(F.col("amount") * (F.col("line_count") - 1)))
 

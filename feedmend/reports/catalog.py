@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from feedmend.operators.conform import union_labelled
 from feedmend.operators.numbering import running_total
 from feedmend.operators.ranking import top
-from feedmend.operators.statistics import cells, value_counts
-from feedmend.reports.sales import with_share
+from feedmend.operators.statistics import cells, value_counts, with_share
 
 ALL_CATEGORIES = "All"
 CUSTOMER_FACETS = ("segment", "status")
@@ -18,7 +17,9 @@ PRODUCT_FACETS = ("category",)
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of records in each table."""
-    return union_labelled({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, "table_name")
+    return union_labelled(
+        {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, "table_name"
+    )
 
 
 def customer_mix(customers: DataFrame) -> DataFrame:

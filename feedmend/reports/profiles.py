@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmend.functions.numbers import parse_plain_number
 from feedmend.operators.conform import union_all, union_labelled
+from feedmend.operators.ranking import top
 from feedmend.operators.statistics import (
     QUARTILES,
     cells,
@@ -45,20 +46,33 @@ def _column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 def _counts_for_every_column(feeds: Tables, columns: ColumnsByTable) -> DataFrame:
     """The value counts and a count of zero per column, so that an empty feed is described too."""
     counts = _feed_value_counts(feeds, columns)
-    listed = union_labelled({name: _column_names(counts.sparkSession, names) for name, names in columns.items()}, "feed")
+    listed = union_labelled(
+        {name: _column_names(counts.sparkSession, names) for name, names in columns.items()}, "feed"
+    )
     return union_all([counts, listed.withColumn("frequency", F.lit(0))])
 
 
+def preview_feeds(feeds: Tables, rows: int = 5) -> DataFrame:
+    """The first and the last raw records of each feed, as JSON, with their ``place`` from that end."""
+
+    def ends(feed: DataFrame) -> DataFrame:
+        record = F.to_json(F.struct(*data_columns(feed)), {"ignoreNullFields": "false"}).alias("record")
+        sides = {"head": top(feed, [F.asc("row_id")], rows), "tail": top(feed, [F.desc("row_id")], rows)}
+        return union_labelled(sides, "side").select("side", "place", *POSITION.names, record)
+
+    return union_labelled({name: ends(feed) for name, feed in feeds.items()}, "feed")
+
+
 def profile_feeds(feeds: Tables) -> DataFrame:
     """Nulls, distinct values and the commonest value of every data column, as written."""
     columns = {name: data_columns(feed) for name, feed in feeds.items()}
     described = describe_categories(_counts_for_every_column(feeds, columns))
     nulls = F.col("total_rows") - F.col("value_count")
     return described.select(
-        *("feed", "column_name", "total_rows"),
+        "feed", "column_name", "total_rows",
         nulls.alias("null_count"),
         _percent(nulls, "total_rows").alias("null_pct"),
-        *("distinct_count", "top_value", "top_count"),
+        "distinct_count", "top_value", "top_count",
     )
 
 
@@ -92,7 +106,7 @@ def null_report(tables: Tables) -> DataFrame:
     with_nulls = counts.withColumn("null_count", F.col("_rows") - F.col("value")).where(F.col("null_count") > 0)
     worst_first = Window.partitionBy("table_name").orderBy(F.desc("null_count"), "column_name")
     return with_nulls.select(
-        *("table_name", "column_name", "null_count"),
+        "table_name", "column_name", "null_count",
         _percent(F.col("null_count"), "_rows").alias("null_pct"),
         F.row_number().over(worst_first).alias("place"),
     )
@@ -165,7 +179,9 @@ def approx_frequent_values(table: DataFrame, columns: Sequence[str], min_share:
         .groupBy("column_name")
         .agg(
             F.count("*").alias("value_count"),
-            F.call_function("approx_top_k", "value", F.lit(int(2 / threshold)), F.lit(FREQUENT_VALUES_TRACKED)).alias("top"),
+            F.call_function(
+                "approx_top_k", "value", F.lit(int(2 / threshold)), F.lit(FREQUENT_VALUES_TRACKED)
+            ).alias("top"),
         )
     )
     candidates = sketched.select("column_name", F.inline("top").alias("raw_value", "approx_count"), "value_count")

@@ -1,24 +1,35 @@
 """Ad hoc SQL over the unified tables."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmend.schemas import UNIFIED_TABLES
+
 
 def ask(
-    spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, parameters: Mapping[str, object] | None = None
+    spark: SparkSession,
+    read: Callable[[str], DataFrame],
+    question: str,
+    parameters: Mapping[str, object] | None = None,
+    table_names: Iterable[str] = tuple(UNIFIED_TABLES),
 ) -> DataFrame:
-    """Run ``sql``, in which the ``tables`` go by their names and ``:name`` marks a parameter.
+    """Answer a SQL query in which tables go by their names and ``:name`` marks a parameter.
 
-    Parameters are bound as values and never read as SQL. A ``datetime`` is taken as a zone-less
-    timestamp, like those in the tables. The names stay registered as temporary views.
+    The tables that it mentions are fetched with ``read`` and named for this query only, so the
+    session's own views are left alone. Parameters are bound as values and never read as SQL; a
+    ``datetime`` is taken as a zone-less timestamp, like those in the tables.
     """
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
+    tables = {name: read(name) for name in table_names if re.search(rf"\b{name}\b", question, re.IGNORECASE)}
+    if tables:
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        body = question.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+        question = f"WITH {definitions} (\n{body}\n)"
     bound = {
         name: F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'") if isinstance(value, datetime) else value
         for name, value in (parameters or {}).items()
     }
-    return spark.sql(sql, args=bound)
+    return spark.sql(question, args=bound, **tables)

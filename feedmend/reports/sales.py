@@ -3,14 +3,13 @@
 Business ids may recur across files. As in a plain SQL join, a record then counts once per partner.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.functions.numbers import sum_money
 from feedmend.operators.joins import lookup, with_match
 from feedmend.operators.ranking import top, top_per_group
+from feedmend.operators.statistics import cells, value_counts, with_share
 from feedmend.plans.orders import valid_orders
 from feedmend.schemas import SOURCE
 from feedmend.sources.scratch import checkpoint
@@ -74,7 +73,7 @@ def _partners(orders: DataFrame, products: DataFrame, customers: DataFrame) -> l
 
 def _as_details(joined: DataFrame) -> DataFrame:
     return joined.select(
-        *("order_item_record_id", "order_id", "product_id", "product_name", "customer_id", "customer_name"),
+        "order_item_record_id", "order_id", "product_id", "product_name", "customer_id", "customer_name",
         *_ITEM_DETAILS,
         *_HEADER_DETAILS,
         F.col(SOURCE).alias("item_source_file"),
@@ -111,6 +110,13 @@ def recent_order_items(
     return _as_details(rows)
 
 
+def order_mix_of(details: DataFrame) -> DataFrame:
+    """Count the distinct orders among some rows of ``order_item_details`` by status and by payment method."""
+    facets = ["order_status", "payment_method"]
+    headers = details.select("order_id", "order_source_file", *facets).distinct()
+    return value_counts(cells(headers, facets).dropna()).toDF("facet", "facet_value", "order_count")
+
+
 def _order_counts(orders: DataFrame, items: DataFrame, column: str) -> DataFrame:
     """Count the orders that have items in their file by a column of their first header, leaving out null."""
     headers = orders.groupBy(*HEADER_KEY).agg(F.min_by(column, "order_record_id").alias(column))
@@ -118,14 +124,6 @@ def _order_counts(orders: DataFrame, items: DataFrame, column: str) -> DataFrame
     return with_items.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("order_count"))
 
 
-def with_share(counts: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add each count's ``share`` of the total, overall or ``within`` its group."""
-    if not within:
-        return counts.withColumn("share", F.col(count) / counts.agg(F.sum(count)).scalar())
-    totals = counts.groupBy(*within).agg(F.sum(count).alias("_total"))
-    return lookup(counts, totals, within).withColumn("share", F.col(count) / F.col("_total")).drop("_total")
-
-
 def order_status_mix(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How many orders are in each status, counting each order of a file once."""
     return with_share(_order_counts(orders, items, "order_status"), "order_count")

@@ -6,9 +6,11 @@ as a whole. Uploads have a header each, and must be refused whole, so the standa
 
 import csv
 import io
+import itertools
 import json
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -20,6 +22,7 @@ ship_with_tasks(__name__)
 Record = list[tuple[int, str | None]]
 
 RECORDS_PER_BLOCK = 500
+BLOCKS_PER_BATCH = 100
 BLOCK_FIELDS = pa.schema(
     {
         "problem": pa.string(),
@@ -32,11 +35,18 @@ BLOCK_FIELDS = pa.schema(
 
 # Decoded UTF-8 never holds a surrogate, so one can stand in for a carriage return that ends no line.
 _LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
-_ESCAPED_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
-def split_csv(text: str) -> tuple[list[str], list[Record]]:
-    """The header and records of CSV text. Empty lines are skipped and empty cells are null."""
+class SplitFile(NamedTuple):
+    """A file that has been found readable. Its records are only built if they are asked for."""
+
+    header: list[str]
+    row_count: int
+    records: Iterator[Record]
+
+
+def split_csv(text: str) -> SplitFile:
+    """Split CSV text with a header. Empty lines are skipped and empty cells are null."""
     csv.field_size_limit(2**31 - 1)
     masked, lone_returns = _LONE_RETURN.subn(_STAND_IN, text)
     rows = [row for row in csv.reader(io.StringIO(masked, newline="\n"), strict=True) if row]
@@ -45,11 +55,12 @@ def split_csv(text: str) -> tuple[list[str], list[Record]]:
     header, *body = rows or [[]]
     if any(len(row) > len(header) for row in body):
         raise ValueError("a record has more fields than the header")
-    return header, [[(number, cell or None) for number, cell in enumerate(row)] for row in body]
+    records = ([(number, cell or None) for number, cell in enumerate(row)] for row in body)
+    return SplitFile(header if body else [], len(body), records)
 
 
-class _Numeral(str):
-    """A JSON number as it was written."""
+class _Verbatim(str):
+    """JSON text that is written out as it is, such as a number in the spelling that it was read in."""
 
 
 def _refuse_constant(name: str) -> None:
@@ -57,37 +68,45 @@ def _refuse_constant(name: str) -> None:
 
 
 def _json_text(value: object) -> str:
-    if isinstance(value, _Numeral):
-        return value
-    if isinstance(value, list):
-        return f"[{','.join(map(_json_text, value))}]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_json_text(key)}:{_json_text(member)}" for key, member in value.items()) + "}"
-    return json.dumps(value, ensure_ascii=False)
-
-
-def _encodable(text: str | None) -> str | None:
-    return text if text is None or text.isascii() else text.encode(errors="replace").decode()
-
-
-def split_json(text: str) -> tuple[list[str], list[Record]]:
-    """The keys, in order of appearance, and the records of a JSON array of objects or of JSON Lines."""
-    decode = json.JSONDecoder(parse_int=_Numeral, parse_float=_Numeral, parse_constant=_refuse_constant).decode
+    """Write a value back as JSON. A stack replaces recursion, which deep nesting would exhaust."""
+    pieces, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, list | dict):
+            pending += reversed(_opened(value))
+        else:
+            pieces.append(value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False))
+    return "".join(pieces)
+
+
+def _opened(container: list | dict) -> list:
+    """The members of an array or object, between their punctuation."""
+    if isinstance(container, list):
+        brackets, members = "[]", [[member] for member in container]
+    else:
+        brackets, members = "{}", [[key, _Verbatim(":"), member] for key, member in container.items()]
+    separated = [piece for member in members for piece in (_Verbatim(","), *member)][1:]
+    return [_Verbatim(brackets[0]), *separated, _Verbatim(brackets[1])]
+
+
+def _as_cell(value: object) -> str | None:
+    """A JSON value as text that can be encoded: an escape may have left half a surrogate pair in it."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else _json_text(value)
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def split_json(text: str) -> SplitFile:
+    """Split a JSON array of objects, or JSON Lines. The header lists the keys in order of appearance."""
+    decode = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant).decode
     is_array = text.lstrip().startswith("[")
     objects = decode(text) if is_array else [decode(line) for line in text.split("\n") if line.strip()]
     if not all(isinstance(member, dict) for member in objects):
         raise ValueError("a record is not an object")
-    numbers: dict[str, int] = {}
-    records = [
-        [
-            (numbers.setdefault(key, len(numbers)), value if value is None or isinstance(value, str) else _json_text(value))
-            for key, value in member.items()
-        ]
-        for member in objects
-    ]
-    if _ESCAPED_SURROGATE.search(text):
-        records = [[(number, _encodable(cell)) for number, cell in record] for record in records]
-    return [_encodable(key) for key in numbers], records
+    numbers = {key: number for number, key in enumerate(dict.fromkeys(itertools.chain.from_iterable(objects)))}
+    records = ([(numbers[key], _as_cell(value)) for key, value in member.items()] for member in objects)
+    return SplitFile([_as_cell(key) for key in numbers], len(objects), records)
 
 
 def _blocks(content: bytes | None, file_format: str | None, with_records: bool) -> Iterator[tuple]:
@@ -96,24 +115,24 @@ def _blocks(content: bytes | None, file_format: str | None, with_records: bool)
         yield None, None, [], 0, []
         return
     try:
-        header, records = {"csv": split_csv, "json": split_json}[file_format](content.decode("utf-8-sig"))
+        file = {"csv": split_csv, "json": split_json}[file_format](content.decode("utf-8-sig"))
     except (ValueError, csv.Error, RecursionError) as error:
         yield str(error), None, [], 0, []
         return
-    if not (records and with_records):
-        yield None, len(records), header if records else [], 0, []
+    if not (file.row_count and with_records):
+        yield None, file.row_count, file.header, 0, []
         return
-    for start in range(0, len(records), RECORDS_PER_BLOCK):
-        yield None, len(records), header, start, records[start : start + RECORDS_PER_BLOCK]
+    for start in range(0, file.row_count, RECORDS_PER_BLOCK):
+        yield None, file.row_count, file.header, start, list(itertools.islice(file.records, RECORDS_PER_BLOCK))
 
 
 def split_files(batches: Iterator[pa.RecordBatch], with_records: bool) -> Iterator[pa.RecordBatch]:
     """Replace the binary ``content`` of each file by blocks of records, by its ``file_format``."""
     for batch in batches:
         files = zip(batch["content"].to_pylist(), batch["file_format"].to_pylist())
-        blocks = [(place, *block) for place, file in enumerate(files) for block in _blocks(*file, with_records)]
-        if blocks:
-            places, *fields = zip(*blocks)
+        blocks = ((place, *block) for place, file in enumerate(files) for block in _blocks(*file, with_records))
+        while some_blocks := list(itertools.islice(blocks, BLOCKS_PER_BATCH)):
+            places, *fields = zip(*some_blocks)
             result = batch.drop_columns("content").take(pa.array(places))
             for field, values in zip(BLOCK_FIELDS, fields):
                 result = result.append_column(field, pa.array(values, field.type))

@@ -22,7 +22,11 @@ def file_format_of(file_name: Column) -> Column:
 def _split(uploads: DataFrame, with_records: bool) -> DataFrame:
     content = F.col("content").cast("binary")
     files = uploads.withColumns(
-        {"content": content, "file_format": file_format_of(F.col("file_name")), "file_size_bytes": F.length(content).cast("long")}
+        {
+            "content": content,
+            "file_format": file_format_of(F.col("file_name")),
+            "file_size_bytes": F.length(content).cast("long"),
+        }
     )
     schema = StructType(files.drop("content").schema.fields + from_arrow_schema(BLOCK_FIELDS).fields)
     state = (

@@ -11,12 +11,14 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmend.operators.conform import conform, union_all
 from feedmend.operators.joins import without_match
+from feedmend.session import concurrently
 from feedmend.sources.filesystem import Folder
 
 # Each upsert adds an anti join to reading its table. Beyond this many they are merged into one.
@@ -105,9 +107,9 @@ class Transaction(Snapshot):
 
         ``keys`` defaults to those of ``rows``; a key without rows is a deletion. Only the change is written.
         """
-        folder = self._write(table, conform(rows, self.schema(table)))
-        key_folder = folder if keys is None else self._write(table, keys.select(*on))
-        self._add_layer(table, {"rows": [folder], "keys": key_folder, "on": list(on)})
+        changes = [conform(rows, self.schema(table))] + ([] if keys is None else [keys.select(*on)])
+        folders = concurrently(self.spark, *(partial(self._write, table, change) for change in changes))
+        self._add_layer(table, {"rows": [folders[0]], "keys": folders[-1], "on": list(on)})
 
     def delete(self, table: str, keys: DataFrame) -> int:
         """Delete the rows that match ``keys`` in all its columns, and return the number of keys."""

@@ -4,6 +4,8 @@ No stream here has a watermark: lines can be years late and must still count. On
 the state of ``maintain_recon_orders`` in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmend.jobs.orders import SHOP_LINES_TABLE, known_keys
 from feedmend.plans import lines, orders, references
 from feedmend.reports import sales
+from feedmend.session import concurrently
 from feedmend.sources.scratch import scratch_table
 from feedmend.sources.warehouse import Transaction
 from feedmend.streaming.sink import WarehouseSink
@@ -21,7 +24,8 @@ MONTHLY_REVENUE_TABLE = "monthly_revenue"
 
 def _keys_at_start(sink: WarehouseSink) -> references.KnownKeys:
     """The known keys, reduced once instead of in every batch. Restart a stream to let it see new ones."""
-    return known_keys(sink.warehouse.snapshot()).transform(scratch_table)
+    writes = (partial(scratch_table, keys) for keys in known_keys(sink.warehouse.snapshot()))
+    return references.KnownKeys(*concurrently(sink.warehouse.spark, *writes))
 
 
 def append_shop_lines(order_feed: DataFrame, sink: WarehouseSink) -> StreamingQuery:
@@ -38,7 +42,9 @@ def append_shop_lines(order_feed: DataFrame, sink: WarehouseSink) -> StreamingQu
 def maintain_recon_orders(recon_feed: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Keep the totals of each order of the accounts system in ``recon_orders``, writing only those that change."""
     typed = lines.recon_lines(references.resolve_recon_lines(recon_feed, _keys_at_start(sink)))
-    first_values = (F.min_by(name, "row_id").alias(name) for name in ("customer_id", "payment_status", "delivery_status"))
+    first_values = (
+        F.min_by(name, "row_id").alias(name) for name in ("customer_id", "payment_status", "delivery_status")
+    )
 
     def upsert(transaction: Transaction, changed: DataFrame) -> None:
         transaction.create(RECON_ORDERS_TABLE, changed.schema)

@@ -15,33 +15,36 @@ from feedmend.sources.column_rules import ESSENTIAL_GROUPS, accepted_names
 BLANKS = [None, "", " ", "\t\n", "\xa0", "\u3000 "]
 TEXTS = [
     *BLANKS,
-    *["plain", "Two  Words", " o'velm 3RD st. ", "a\tb\r\nc", "ends in newline\n", "Zoé Ørn", "霧町", "霧 町", "a\xa0b"],
-    *["bell\x07", "a \x07 b", "zero\u200bwidth", "\u200b", 'say "hi", twice', "back\\slash", "new_york-city", "🙂 ok"],
-    *["a\vb", "\x85a\u2028", "lone\rreturn", "#hash", '"', "word " * 3000],
+    "plain", "Two  Words", " o'velm 3RD st. ", "a\tb\r\nc", "ends in newline\n", "Zoé Ørn", "霧町", "霧 町", "a\xa0b",
+    "bell\x07", "a \x07 b", "zero\u200bwidth", "\u200b", 'say "hi", twice', "back\\slash", "new_york-city", "🙂 ok",
+    "a\vb", "\x85a\u2028", "lone\rreturn", "#hash", '"', "word " * 3000,
 ]
 NUMBERS = [
     *BLANKS,
-    *["1", "2", "007", "2.5", "3.5", "-2.5", "19.99", "0", "0.00", "-0", ".5", "5.", "+4", "1e3", "1E-2", "$1,234.50"],
-    *["15 %", "12.5%", "$ 7", "\xa08\u3000", "9\n", "1 2", "12 USD", "€3.7", "NaN", "inf", "Infinity", "1d", "0x1F"],
-    *["1e999", "1.2.3", "-", ".", "e", "1e", "%", "#N/A", "１２", "1_000"],
+    "1", "2", "007", "2.5", "3.5", "-2.5", "19.99", "0", "0.00", "-0", ".5", "5.", "+4", "1e3", "1E-2", "$1,234.50",
+    "15 %", "12.5%", "$ 7", "\xa08\u3000", "9\n", "1 2", "12 USD", "€3.7", "NaN", "inf", "Infinity", "1d", "0x1F",
+    "1e999", "1.2.3", "-", ".", "e", "1e", "%", "#N/A", "１２", "1_000",
 ]
 HUGE_NUMBERS = ["9223372036854775807", "-9223372036854775808", "9007199254740993", "1e19", "-1e19", "9" * 400]
 DATES = [
     *BLANKS,
-    *["2023-03-04", "2023-3-4", "2023/03/04 7:5", "03/04/2023", "13.04.2023 23:59:59", "12-13-2023", "13/13/2023"],
-    *["2023-03-04T10:00", "2023-03-04T10:00:59.999Z", "2023-03-04T23:30:00-08:00", "2023-03-04T10:00Z", "2023-03-04T10"],
-    *["20230105", "20230105123456", "202301051234", "March 4, 2023", "mar 14, 2023", "4 MAY 2023", "31 June 2023"],
-    *["4 Sept 2023", "2023-02-29", "2000-02-29", "2024-03-10 02:30:00", "2023-01-01 24:00", "2023-01-01 10:00:60"],
-    *["0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "3/4/23", "2023", "today", " 2023-03-04\xa0", "2023-03-04\n"],
-    *["2023-03-04  10:00", "2023-03-04 10:00:00.5", "00/05/2023", "2023.03-04", "2030-01-01"],
+    "2023-03-04", "2023-3-4", "2023/03/04 7:5", "03/04/2023", "13.04.2023 23:59:59", "12-13-2023", "13/13/2023",
+    "2023-03-04T10:00", "2023-03-04T10:00:59.999Z", "2023-03-04T23:30:00-08:00", "2023-03-04T10:00Z", "2023-03-04T10",
+    "20230105", "20230105123456", "202301051234", "March 4, 2023", "mar 14, 2023", "4 MAY 2023", "31 June 2023",
+    "4 Sept 2023", "2023-02-29", "2000-02-29", "2024-03-10 02:30:00", "2023-01-01 24:00", "2023-01-01 10:00:60",
+    "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "3/4/23",
+    "2023", "today", " 2023-03-04\xa0", "2023-03-04\n",
+    "2023-03-04  10:00", "2023-03-04 10:00:00.5", "00/05/2023", "2023.03-04", "2030-01-01",
 ]
 NAMES = [
     *BLANKS,
-    *["Tavo Fex", "tavo.fex42@example.com", "tfex42", "mary-jo o'velm", "RON MCKAY iii", "bob orsk-jr", "bob.SR", "macy"],
-    *["Mac Mc O'", "mcmac donald", "x", "é", "@", "a @b c", "@only", "Hal iv2", "Hal IV 2", "Hal Q. Orv", "j.r_r.-tol."],
-    *["ÉLO d'ør", "ana\xa0mcørn phd", "Mdina Ivers", "Jr Md", "ミカ ゾン", "вел ма", "a1b22", "__", "Tavo Fex\n", "42"],
+    "Tavo Fex", "tavo.fex42@example.com", "tfex42", "mary-jo o'velm", "RON MCKAY iii", "bob orsk-jr", "bob.SR", "macy",
+    "Mac Mc O'", "mcmac donald", "x", "é", "@", "a @b c", "@only", "Hal iv2", "Hal IV 2", "Hal Q. Orv", "j.r_r.-tol.",
+    "ÉLO d'ør", "ana\xa0mcørn phd", "Mdina Ivers", "Jr Md", "ミカ ゾン", "вел ма", "a1b22", "__", "Tavo Fex\n", "42",
+]
+PHONES = [
+    *BLANKS, "100.555.0100", "1-100-555-0100", "+1 (100) 555-0101", "2100555010 0", "555-0100", "none", "1005550102 x"
 ]
-PHONES = [*BLANKS, "100.555.0100", "1-100-555-0100", "+1 (100) 555-0101", "2100555010 0", "555-0100", "none", "1005550102 x"]
 POSTAL_CODES = [*BLANKS, "02134", "123456789", "12345-6789", "12345.0", " 12345.\nx", "1234", "K1A 0B1", "1-2-3-4-5"]
 EMAILS = [*BLANKS, "霧", " A@Example.com", *(f"user{number}@example.com" for number in range(25))]
 BOOLEANS = [*BLANKS, "Y", " active ", "OFF", "True", "1.00", "0.0", "-0", "$1", "2", "maybe", "delivered"]
@@ -63,8 +66,12 @@ FEED_VALUES = {
     "product_id": PRODUCT_TEXT_IDS,
     "item_id": ITEM_IDS,
     "ord_id": [*BLANKS, "5", "6.0", "n7", *HUGE_NUMBERS],
-    "client_reference": [*BLANKS, *(name.replace("CUST", "cli") for name in CUSTOMER_IDS), "CLI_2", "CLI_X", "CLI_CLI_1"],
-    "item_reference": [*BLANKS, *PRODUCT_IDS, "ITM_007", "itm_3", "ITM_77", "4", "ITM_", "ITM_ITM_3", "ITM_" + "9" * 25],
+    "client_reference": [
+        *BLANKS, *(name.replace("CUST", "cli") for name in CUSTOMER_IDS), "CLI_2", "CLI_X", "CLI_CLI_1"
+    ],
+    "item_reference": [
+        *BLANKS, *PRODUCT_IDS, "ITM_007", "itm_3", "ITM_77", "4", "ITM_", "ITM_ITM_3", "ITM_" + "9" * 25
+    ],
     "city": [*TEXTS, "la", " NYC ", "new_york", "Phila", "chgo", "san  jose"],
     "state": [*TEXTS, "texas", "New  York", "ohio", "ca"],
     "gender": [*BLANKS, "m", " Female", "o", "x", "Fé"],
@@ -97,15 +104,15 @@ HOT_VALUES = {
 }
 
 BROKEN_CSV = [
-    *[None, "", "\ufeff", "\n\n", "a,b", "a,b\n", "\ufeffa,b\r\n1,2\r\n\r\n3\r\n", '\na,a,A\n"",NA, 007 \n', 'a\n""\n \n'],
-    *['a,b\n"x\r\ny","q""q"', 'a,b\n"open,1\n', 'a,b\n"x"y,1', "a,b\n1,2,3", "a,b\n1,2,", 'a,b\n5" disk, "x"', ",\n1,2"],
-    *["a,b\nlone\rreturn,2\r", 'a\n"x"\ry', "id,NAME,e-mail\n7,nul\x00led,x\u2028y"],
+    None, "", "\ufeff", "\n\n", "a,b", "a,b\n", "\ufeffa,b\r\n1,2\r\n\r\n3\r\n", '\na,a,A\n"",NA, 007 \n', 'a\n""\n \n',
+    'a,b\n"x\r\ny","q""q"', 'a,b\n"open,1\n', 'a,b\n"x"y,1', "a,b\n1,2,3", "a,b\n1,2,", 'a,b\n5" disk, "x"', ",\n1,2",
+    "a,b\nlone\rreturn,2\r", 'a\n"x"\ry', "id,NAME,e-mail\n7,nul\x00led,x\u2028y",
 ]
 BROKEN_JSON = [
-    *[None, "", " \n", "[]", "[{}]", '\ufeff[{"a": 1.50, "b": true}, {"c": null, "a": -1E+3, "a": ""}]', "[1, 2]"],
-    *['{"a": 1}\r\n\r\n{"A": "\\u00e9"}\n', '{"a": 1}\nnope', '[{"a": 1}', '{\n"a": 1\n}', '[{"a": NaN}]', "[{'a': 1}]"],
-    *['[{"a": 1},]', '[{"a": 01}]', '[{"a": 1}] x', '{"a": 1} {"a": 2}', '[{"a": "tab\there"}]', '"text"', "null"],
-    *['{"id": 12345678901234567890123, "name": "a\u2028b"}', '[{"id": 3, "a": {"b": [1.0, "x", null, false]}}]'],
+    None, "", " \n", "[]", "[{}]", '\ufeff[{"a": 1.50, "b": true}, {"c": null, "a": -1E+3, "a": ""}]', "[1, 2]",
+    '{"a": 1}\r\n\r\n{"A": "\\u00e9"}\n', '{"a": 1}\nnope', '[{"a": 1}', '{\n"a": 1\n}', '[{"a": NaN}]', "[{'a': 1}]",
+    '[{"a": 1},]', '[{"a": 01}]', '[{"a": 1}] x', '{"a": 1} {"a": 2}', '[{"a": "tab\there"}]', '"text"', "null",
+    '{"id": 12345678901234567890123, "name": "a\u2028b"}', '[{"id": 3, "a": {"b": [1.0, "x", null, false]}}]',
 ]
 ENTITY_TYPES = [None, "", "unknown", "order", "Order", "back_order", " customer", "CUSTOMER"]
 
@@ -153,7 +160,9 @@ def _unified_tables(dice: random.Random) -> dict[str, list[dict]]:
     words = [None, "", "UNKNOWN", "VIP", "PREMIUM", "vip", "Kitchen", "é", "🙂", "\uffee"]
     days = [None, date(2020, 2, 29), date(1999, 1, 1), date(2021, 5, 5)]
     order_ids = ORDER_IDS + ["ORD_001"] * 30
-    similar_names = ["Tavo Fex", "tavo fex", "Tavo Fexx", "Tavo Féx", "Avo Fe", "Tavo  Fix", "Otav Fex", "A", "Bc", "🙂🙂d"]
+    similar_names = [
+        "Tavo Fex", "tavo fex", "Tavo Fexx", "Tavo Féx", "Avo Fe", "Tavo  Fix", "Otav Fex", "A", "Bc", "🙂🙂d"
+    ]
     customers = _table(
         dice,
         "customer_record_id",
@@ -176,7 +185,9 @@ def _unified_tables(dice: random.Random) -> dict[str, list[dict]]:
         60,
         product_id=[*PRODUCT_IDS, "PROD_001", ""],
         source_file_name=files,
-        product_name=[*words, "Desk LAMP", "folding cup", "a folding cup", "Steel\npan 2", "steel\rpan 2", "x\nFolding"],
+        product_name=[
+            *words, "Desk LAMP", "folding cup", "a folding cup", "Steel\npan 2", "steel\rpan 2", "x\nFolding"
+        ],
         category=words,
         brand=words,
         price=amounts,
@@ -259,7 +270,9 @@ def _uploads(dice: random.Random) -> list[dict]:
     files = [(f"broken{number}.CSV", "customer", text) for number, text in enumerate(BROKEN_CSV)]
     files += [(f"broken{number}.json", "Customer", text) for number, text in enumerate(BROKEN_JSON)]
     files += [("sheet.xlsx", "product", "x"), ("csv", "product", "a\n1"), ("none.txt", "product", None)]
-    files += [("long.csv", "product", "item_code,id\n" + "".join(f"P{number % 700},{number}\n" for number in range(1201)))]
+    files += [
+        ("long.csv", "product", "item_code,id\n" + "".join(f"P{number % 700},{number}\n" for number in range(1201)))
+    ]
     for number in range(48):
         feed, extension = FEEDS[number % 4], dice.choice(["csv", "json"])
         entity_type = feed.entity if number < 32 else ENTITY_TYPES[number // 2 % 8]
@@ -280,7 +293,13 @@ def _rules() -> list[dict]:
     rule_sets = [("check", entity, ESSENTIAL_GROUPS[entity]) for entity in ("customer", "order")]
     rule_sets += [("load", feed.entity, accepted_names(feed)) for feed in FEEDS]
     rules = [
-        {"kind": kind, "entity": entity, "field": field, "variant": name, "target": None if "z" in field else f"t.{field}"}
+        {
+            "kind": kind,
+            "entity": entity,
+            "field": field,
+            "variant": name,
+            "target": None if "z" in field else f"t.{field}",
+        }
         for kind, entity, fields in rule_sets
         for field, names in fields.items()
         for name in names

@@ -65,7 +65,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Compare in any order, in the columns of ``actual``."""
     assert len(actual) == len(expected)
     columns = list(actual[0]) if actual else []
-    got, wanted = (sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key) for rows in (actual, expected))
+    got, wanted = (
+        sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for left, right in zip(got, wanted):
         differences = {name: pair for name, *pair in zip(columns, left, right) if not _same(*pair)}
         assert not differences, f"(actual, expected) {differences} in {left}"

@@ -1,10 +1,12 @@
 """The expected rows of the ready-made queries that have no SQL statement. Each public method is named after one."""
 
+import json
 from collections import Counter
 from functools import cache, cached_property
 
 import regex
 
+from feedmend.schemas import FEEDS
 from tests.helpers import read_table
 from tests.model import files, loads
 from tests.model import values as v
@@ -19,7 +21,9 @@ class Tables:
         self._table = cache(lambda name: read_table(folder, name))
 
     def _each(self, feed, **fields):
-        return [{"row_id": raw["row_id"], **{name: read(raw) for name, read in fields.items()}} for raw in self._table(feed)]
+        return [
+            {"row_id": raw["row_id"], **{name: read(raw) for name, read in fields.items()}} for raw in self._table(feed)
+        ]
 
     @cached_property
     def _keys(self):
@@ -46,7 +50,9 @@ class Cleaning(Tables):
         return self._each("order_feed", **fields, trimmed=lambda raw: v.trimmed(raw["shipping_address"]))
 
     def parse_numbers(self):
-        readers = dict.fromkeys(["quantity", "qty"], v.whole) | dict.fromkeys(["unit_price", "total_amount", "discount"], v.number)
+        readers = dict.fromkeys(["quantity", "qty"], v.whole) | dict.fromkeys(
+            ["unit_price", "total_amount", "discount"], v.number
+        )
         return [raw | {name: read(raw[name]) for name, read in readers.items()} for raw in self._table("order_feed")]
 
     def parse_dates(self):
@@ -105,7 +111,9 @@ class Loads(Tables):
         records = loads.identified_products(self._table("product_feed"))
         entries = {record["product_id"]: (record["product_id"], "product_id") for record in records}
         entries |= {key: (product, "item_number") for key, product in loads.item_numbers(records, "row_id").items()}
-        return [{"source_key": key, "product_id": product, "key_kind": kind} for key, (product, kind) in entries.items()]
+        return [
+            {"source_key": key, "product_id": product, "key_kind": kind} for key, (product, kind) in entries.items()
+        ]
 
     def resolve_recon_references(self):
         return [loads.recon_references(raw, self._keys) for raw in self._table("recon_feed")]
@@ -121,6 +129,12 @@ class Loads(Tables):
 
     stream_order_lines = load_order_lines
 
+    def union_feeds(self):
+        shop_only = "source_order_id_int line_status payment_method shipping_address_full tracking_number".split()
+        absent = dict.fromkeys([*shop_only, "payment_status", "delivery_status"])
+        feeds = enumerate([self._recon_lines, self._shop_lines])
+        return [absent | line | {"feed_no": feed_no} for feed_no, lines in feeds for line in lines]
+
     def build_orders(self):
         return loads.orders(self._recon_lines + self._shop_lines)
 
@@ -138,7 +152,9 @@ class Loads(Tables):
 
     def keyed_full_load(self):
         records = [
-            loads.customer(raw) | {"email": v.trimmed(raw["email"], str.lower) or v.trimmed(raw["email_address"], str.lower)}
+            loads.customer(raw) | {
+                "email": v.trimmed(raw["email"], str.lower) or v.trimmed(raw["email_address"], str.lower)
+            }
             for raw in self._table("customer_feed")
         ]
         customers = loads.first_seen(loads.first_seen(records, "customer_id"), "email")
@@ -163,7 +179,10 @@ class Loads(Tables):
         return self._after_pending("orders", ["order_feed", "recon_feed"], orders, "order_record_id", "order_id")
 
     def incremental_master_load(self):
-        kinds = (("customer", self.load_customers(), "source_customer_id_int"), ("product", self.load_products(), "source_item_id_int"))
+        kinds = (
+            ("customer", self.load_customers(), "source_customer_id_int"),
+            ("product", self.load_products(), "source_item_id_int"),
+        )
         return [
             row
             | {"table_name": f"{kind}s", "record_id": row[f"{kind}_record_id"], "business_id": row[f"{kind}_id"]}
@@ -176,7 +195,9 @@ class Loads(Tables):
         rows = []
         for order_id, lines in grouped(self._recon_lines + self._shop_lines, "order_id").items():
             status, votes = loads.cascaded_status(lines)
-            facts = {"votes": votes, "line_count": len(lines), "counts_as_revenue": status not in ("CANCELLED", "RETURNED")}
+            facts = {
+                "votes": votes, "line_count": len(lines), "counts_as_revenue": status not in ("CANCELLED", "RETURNED")
+            }
             rows.append({"order_id": order_id, "order_status": status, **facts})
         return rows
 
@@ -186,7 +207,9 @@ class Audits(Loads):
         no_lines = dict.fromkeys(["missing_order", "unknown_customer", "unknown_product", "resolved"], 0)
         return [
             {"feed": feed, FILE: file, "total_rows": len(lines), **no_lines, **Counter(line["fate"] for line in lines)}
-            for feed, resolved in (("order_feed", self.resolve_order_references()), ("recon_feed", self.resolve_recon_references()))
+            for feed, resolved in (
+                ("order_feed", self.resolve_order_references()), ("recon_feed", self.resolve_recon_references())
+            )
             for file, lines in grouped(resolved, FILE).items()
         ]
 
@@ -195,7 +218,9 @@ class Audits(Loads):
         for kind, target in (("client", "customer_id"), ("item", "product_id")):
             counts = Counter(filter(None, (raw[f"{kind}_reference"] for raw, ids in lines if ids[target] is None)))
             ranked = sorted(counts, key=lambda reference: (-counts[reference], reference))[:5]
-            rows += numbered([{"kind": kind, "raw_reference": text, "line_count": counts[text]} for text in ranked], "place")
+            rows += numbered(
+                [{"kind": kind, "raw_reference": text, "line_count": counts[text]} for text in ranked], "place"
+            )
         return rows
 
     def line_total_audit(self):
@@ -204,12 +229,50 @@ class Audits(Loads):
             quantity, price = default(v.whole(raw["quantity_ordered"]), 1), v.number(raw["unit_cost"]) or 0.0
             given = v.number(raw["total_value"])
             if given is not None and abs(quantity * price - given) > 1e-8 + 1e-5 * abs(given):
-                rows.append(raw | {"quantity": quantity, "unit_price": price, "computed_total": quantity * price, "given_total": given})
+                rows.append(
+                    raw | {
+                        "quantity": quantity,
+                        "unit_price": price,
+                        "computed_total": quantity * price,
+                        "given_total": given,
+                    }
+                )
+        return rows
+
+    def line_total_audit_by_file(self):
+        return [
+            {FILE: file, "flagged_lines": len(rows)} for file, rows in grouped(self.line_total_audit(), FILE).items()
+        ]
+
+    def raw_line_total_audit(self):
+        rows = []
+        for raw in self._table("recon_feed"):
+            texts = (raw[name] or "" for name in ("quantity_ordered", "unit_cost", "total_value"))
+            quantity, price, given = (v.decimal(text.strip()) or 0.0 for text in texts)
+            if abs(quantity * price - given) > 1e-8 + 1e-5 * abs(quantity * price):
+                totals = {"computed_total": quantity * price, "given_total": given}
+                rows.append(raw | {"quantity": quantity, "unit_price": price, **totals})
         return rows
 
+    def preview_rows(self):
+        def as_json(feed, raw):
+            text = json.dumps({name: raw[name] for name in feed.columns}, ensure_ascii=False, separators=(",", ":"))
+            return text.replace("\\u000b", "\\u000B")
+
+        return [
+            raw | {"feed": feed.name, "side": side, "record": as_json(feed, raw)}
+            for feed in FEEDS
+            for side, step in (("head", 1), ("tail", -1))
+            for raw in numbered(by(self._table(feed.name), "row_id")[::step][:5], "place")
+        ]
+
     def repeated_charge_audit(self):
         charges = [
-            {"order_id": v.upper(raw["order_id"] or raw["ord_id"]), "charge": charge, "amount": round(v.number(raw[charge]), 6)}
+            {
+                "order_id": v.upper(raw["order_id"] or raw["ord_id"]),
+                "charge": charge,
+                "amount": round(v.number(raw[charge]), 6),
+            }
             for raw in self._table("order_feed")
             for charge in ("shipping_cost", "tax", "discount")
             if v.number(raw[charge])
@@ -229,7 +292,10 @@ class Audits(Loads):
         return rows
 
     def cross_feed_reconciliation(self):
-        sides = {"order": grouped(self._shop_lines, "order_id", "product_id"), "recon": grouped(self._recon_lines, "order_id", "product_id")}
+        sides = {
+            "order": grouped(self._shop_lines, "order_id", "product_id"),
+            "recon": grouped(self._recon_lines, "order_id", "product_id"),
+        }
         shared = {order_id for order_id, _ in sides["order"]} & {order_id for order_id, _ in sides["recon"]}
         rows = []
         for key in {key for side in sides.values() for key in side if key[0] in shared}:
@@ -242,7 +308,9 @@ class Audits(Loads):
             elif row["order_quantity"] != row["recon_quantity"]:
                 finding = "quantity_differs"
             else:
-                finding = "value_differs" if round(abs(row["order_value"] - row["recon_value"]), 6) > 0.005 else "matched"
+                finding = "value_differs" if round(
+                    abs(row["order_value"] - row["recon_value"]), 6
+                ) > 0.005 else "matched"
             rows.append(row | {"finding": finding})
         return rows
 
@@ -279,7 +347,12 @@ class Audits(Loads):
             outcomes = grouped(records, "outcome")
             if "duplicate_email" in outcomes and "kept" not in outcomes:
                 loss = outcomes["duplicate_email"][0]
-                rows.append(loss | {"surviving_customer_id": by_row[loss["beaten_by"]]["customer_id"], "lost_lines": ordered[customer_id]})
+                rows.append(
+                    loss | {
+                        "surviving_customer_id": by_row[loss["beaten_by"]]["customer_id"],
+                        "lost_lines": ordered[customer_id],
+                    }
+                )
         return rows
 
 
@@ -288,9 +361,13 @@ class Identity(Tables):
     def _persons(self):
         def keys(record):
             email, phone = (record["email"] or "").strip(" ").lower(), v.digits(record["phone"])[-10:]
-            return [("id", record["customer_id"])] + [("email", email)] * bool(email) + [("phone", phone)] * (len(phone) == 10)
+            return [
+                ("id", record["customer_id"])
+            ] + [("email", email)] * bool(email) + [("phone", phone)] * (len(phone) == 10)
 
-        holders = grouped([{"key": key, "record": record} for record in self._table("customers") for key in keys(record)], "key")
+        holders = grouped(
+            [{"key": key, "record": record} for record in self._table("customers") for key in keys(record)], "key"
+        )
         persons = []
         while holders:
             person, frontier = {}, holders.popitem()[1]
@@ -332,7 +409,13 @@ class Uploads(Tables):
 
     def _cells(self, file_format, columns_of):
         return [
-            {"upload_id": upload["upload_id"], "row_no": row_no, "column_no": no, "column_name": file.header[no], "cell": record.get(no)}
+            {
+                "upload_id": upload["upload_id"],
+                "row_no": row_no,
+                "column_no": no,
+                "column_name": file.header[no],
+                "cell": record.get(no),
+            }
             for upload, file in self._files
             if files.file_format(upload) == file_format
             for row_no, record in enumerate(file.records)
@@ -359,11 +442,19 @@ class Uploads(Tables):
         ]
 
     def unreadable_uploads(self):
-        return [file | {"problem": file["file_state"] == "unreadable"} for file in self.profile_uploads() if file["file_state"] != "ok"]
+        return [
+            file | {"problem": file["file_state"] == "unreadable"}
+            for file in self.profile_uploads()
+            if file["file_state"] != "ok"
+        ]
 
     def upload_column_catalog(self):
         return [
-            upload | {"column_no": no, "column_name": name, "filled_cells": sum(record.get(no) is not None for record in file.records)}
+            upload | {
+                "column_no": no,
+                "column_name": name,
+                "filled_cells": sum(record.get(no) is not None for record in file.records),
+            }
             for upload, file in self._files
             for no, name in enumerate(file.header)
         ]
@@ -377,8 +468,14 @@ class Uploads(Tables):
                 rules = files.rules_for(self._table("column_rules"), "check", entity)
                 met = {rule["field"] for rule in rules if rule["variant"] in map(str.lower, file.header)}
                 missing = sorted({rule["field"] for rule in rules} - met)
-                extra = sorted({name for name in file.header if name.lower() not in {rule["variant"] for rule in rules}})
-                rows.append(upload | {"entity": entity, "missing_groups": missing, "extra_columns": extra, "passed": not missing})
+                extra = sorted(
+                    {name for name in file.header if name.lower() not in {rule["variant"] for rule in rules}}
+                )
+                rows.append(
+                    upload | {
+                        "entity": entity, "missing_groups": missing, "extra_columns": extra, "passed": not missing
+                    }
+                )
         return rows
 
     def conform_uploads(self):
@@ -406,7 +503,9 @@ class Uploads(Tables):
                 for row_no, record in enumerate(file.records)
             ]
             loaded = loaders[files.route(upload)](feed)
-            status = "error_entity_unknown" if not upload["entity_type"] else "processed" if loaded else "error_processing"
+            status = "error_entity_unknown" if not upload[
+                "entity_type"
+            ] else "processed" if loaded else "error_processing"
             latest[upload["file_path"]] = upload | {
                 "route": files.route(upload),
                 "rows_loaded": len(loaded),
@@ -418,13 +517,18 @@ class Uploads(Tables):
 
     def register_uploads(self):
         registry = {file["file_path"]: dict(file) for file in self._table("file_registry")}
-        new_paths = [path for path in grouped(by(self._table("uploads"), "upload_id"), "file_path") if path not in registry]
+        new_paths = [
+            path for path in grouped(by(self._table("uploads"), "upload_id"), "file_path") if path not in registry
+        ]
         for file_id, path in enumerate(new_paths, start=largest(registry.values(), "file_id") + 1):
             registry[path] = {"file_id": file_id, "last_processed_timestamp": None, "last_profiled_timestamp": None}
         for upload in self.profile_uploads():
             file = registry[upload["file_path"]]
             file |= upload | {"processing_status": "raw_uploaded", "error_message": None}
-            file |= {"upload_timestamp": upload["uploaded_at"], "entity_type_guess": default(upload["entity_type"], "unknown")}
+            file |= {
+                "upload_timestamp": upload["uploaded_at"],
+                "entity_type_guess": default(upload["entity_type"], "unknown"),
+            }
             if upload["row_count"] is not None:
                 file["last_profiled_timestamp"] = upload["uploaded_at"]
         return list(registry.values())
@@ -444,7 +548,15 @@ class Uploads(Tables):
                 distance, best = min(distances), rules[distances.index(min(distances))]
                 near = 3 * distance <= max(len(plain(name)), len(plain(best["variant"])))
                 target = near and best["target"] or "NO_CLEAR_TARGET"
-                rows.append({"route": route, "column_name": name, "best_variant": best["variant"], "distance": distance, "target": target})
+                rows.append(
+                    {
+                        "route": route,
+                        "column_name": name,
+                        "best_variant": best["variant"],
+                        "distance": distance,
+                        "target": target,
+                    }
+                )
         return rows
 
 

@@ -40,7 +40,9 @@ def _csv(text):
 def _json_value(text):
     """Parse strict JSON; numbers come back as strings that start with ``NUMERAL_MARK``."""
     json.loads(JSON_TOKEN.sub(lambda token: "?" if token["invalid"] else token[0], text))
-    return json.loads(JSON_TOKEN.sub(lambda token: f'"{NUMERAL_MARK}{token[0]}"' if token["numeral"] else token[0], text))
+    return json.loads(
+        JSON_TOKEN.sub(lambda token: f'"{NUMERAL_MARK}{token[0]}"' if token["numeral"] else token[0], text)
+    )
 
 
 def _cell(value):
@@ -58,7 +60,9 @@ def _json(text):
     if any(type(member) is not dict for member in objects):
         return File("unreadable")
     header = list({key: None for member in objects for key in member})
-    return File("ok", header, [{header.index(key): _cell(value) for key, value in member.items()} for member in objects])
+    return File(
+        "ok", header, [{header.index(key): _cell(value) for key, value in member.items()} for member in objects]
+    )
 
 
 def file_format(upload):
@@ -88,6 +92,8 @@ def sources(upload, header, rules):
     """The column number, or None, that serves each field of the upload's route."""
     fields = grouped(rules_for(rules, "load", route(upload)), "field")
     return {
-        name: next((no for rule in group for no, column in enumerate(header) if column.lower() == rule["variant"]), None)
+        name: next(
+            (no for rule in group for no, column in enumerate(header) if column.lower() == rule["variant"]), None
+        )
         for name, group in fields.items()
     }

@@ -13,7 +13,9 @@ CITIES |= dict.fromkeys(["NYC", "NEW YORK CITY", "NEW_YORK"], "New York")
 STATE_NAMES = "CALIFORNIA,NEW YORK,ILLINOIS,TEXAS,PENNSYLVANIA,ARIZONA,FLORIDA,GEORGIA".split(",")
 STATES = dict(zip(STATE_NAMES, "CA NY IL TX PA AZ FL GA".split()))
 GENDERS = {spelling: gender for gender in ("MALE", "FEMALE", "OTHER") for spelling in (gender, gender[0])}
-PAYMENTS = {"PAID": "COMPLETED", "UNPAID": "PENDING"} | {status: status for status in ("COMPLETED", "PENDING", "FAILED")}
+PAYMENTS = {"PAID": "COMPLETED", "UNPAID": "PENDING"} | {
+    status: status for status in ("COMPLETED", "PENDING", "FAILED")
+}
 
 
 def grouped(rows, *columns):
@@ -213,14 +215,18 @@ def recon_lines(feed, keys, number=v.number, whole=v.whole, text=v.cleaned):
 
 
 def amount_due(line):
-    return line["line_item_total_value"] - line["line_item_discount"] + line["line_item_tax"] + line["line_item_shipping_fee"]
+    return line["line_item_total_value"] - line["line_item_discount"] + line["line_item_tax"] + line[
+        "line_item_shipping_fee"
+    ]
 
 
 def shop_lines(feed, keys, number=v.number, whole=v.whole, text=v.cleaned):
     lines = []
     for raw in by(feed, "row_id"):
         line = shop_references(raw, keys)
-        quantity, price = default(whole(raw["quantity"] or raw["qty"]), 1), number(raw["unit_price"] or raw["price"]) or 0.0
+        quantity, price = default(
+            whole(raw["quantity"] or raw["qty"]), 1
+        ), number(raw["unit_price"] or raw["price"]) or 0.0
         trace = line["order_id"], "UNSTR", line["product_id"], raw["item_id"] or "NO_ITEM_ID", raw["row_no"]
         line |= {
             "order_date": v.timestamp(raw["order_datetime"] or raw["order_date"]),

@@ -63,7 +63,9 @@ def salvaged_whole(text):
 
 def boolean(text):
     word = (text or "").strip().lower()
-    words = dict.fromkeys("true yes t y on active".split(), True) | dict.fromkeys("false no f n off inactive".split(), False)
+    words = dict.fromkeys("true yes t y on active".split(), True) | dict.fromkeys(
+        "false no f n off inactive".split(), False
+    )
     return words.get(word, {1: True, 0: False}.get(decimal(word)))
 
 
@@ -102,7 +104,9 @@ def _separate(text, mark, also_stays=lambda rest: False):
     def stays(rest):
         return rest.lower() in ("jr", "sr") or also_stays(rest)
 
-    return "".join(" " if letter == mark and not stays(text[place + 1 :]) else letter for place, letter in enumerate(text))
+    return "".join(
+        " " if letter == mark and not stays(text[place + 1 :]) else letter for place, letter in enumerate(text)
+    )
 
 
 def _name_word(word):

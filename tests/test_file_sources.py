@@ -76,7 +76,13 @@ def test_a_broken_export_fails_the_job(spark, tmp_path):
 
 
 def test_uploads_in_a_folder_are_read_or_reported(spark, tmp_path):
-    files = {"a b.csv": "a,b\n1,2\n", "b.csv": "b,a\n3,4\n", "c.json": '{"a": 1.50}', "cut.json": "[{", "latin.csv": b"a\n\xe9"}
+    files = {
+        "a b.csv": "a,b\n1,2\n",
+        "b.csv": "b,a\n3,4\n",
+        "c.json": '{"a": 1.50}',
+        "cut.json": "[{",
+        "latin.csv": b"a\n\xe9",
+    }
     found = uploads.read_upload_folder(spark, write_files(tmp_path, {**files, "zero.csv": ""}))
     cells = uploads.present_cells(uploads.read_blocks(found)).where(F.col("column_name") == "a")
     assert tuples_of(cells, "file_name", "cell") == [("a b.csv", "1"), ("b.csv", "4"), ("c.json", "1.50")]
@@ -86,7 +92,13 @@ def test_uploads_in_a_folder_are_read_or_reported(spark, tmp_path):
 
 
 def test_half_a_surrogate_pair_in_json_is_replaced():
-    assert split_json(r'[{"a\ud800": "x\udc00", "b": "🙂"}]') == (["a?", "b"], [[(0, "x?"), (1, "🙂")]])
+    file = split_json(r'[{"a\ud800": "x\udc00", "b": "🙂"}]')
+    assert (file.header, list(file.records)) == (["a?", "b"], [[(0, "x?"), (1, "🙂")]])
+
+
+def test_deeply_nested_json_is_kept_as_text():
+    nested = '{"k":[' * 900 + "1.50,{},[]" + "]}" * 900
+    assert list(split_json(f'{{"a": {nested}}}').records) == [[(0, nested)]]
 
 
 def test_the_built_in_column_rules_equal_the_configured_ones(spark, test_data):

@@ -92,8 +92,12 @@ def test_full_load_replaces_the_four_tables_and_reports_what_it_dropped(stocked,
     for table, schema in UNIFIED_TABLES.items():
         assert stocked.read(table).schema.simpleString() == schema.simpleString()
         assert set(tuples_of(stocked.read(table), "loaded_at")) == {(CLOCK.loaded_at,)}
-    assert tuples_of(stocked.read("customers"), "customer_record_id", "customer_id") == [(1, "CUST_0001"), (2, "CUST_0003")]
-    headers = tuples_of(stocked.read("orders"), "order_record_id", "order_id", "order_status", "order_total_value_net", "notes")
+    assert tuples_of(
+        stocked.read("customers"), "customer_record_id", "customer_id"
+    ) == [(1, "CUST_0001"), (2, "CUST_0003")]
+    headers = tuples_of(
+        stocked.read("orders"), "order_record_id", "order_id", "order_status", "order_total_value_net", "notes"
+    )
     assert headers == [(1, "T", None, 5.0, None), (2, "A", "UNKNOWN", 48.0, "a; b")]
     items = tuples_of(stocked.read("order_items"), "order_item_record_id", "original_line_identifier")
     assert items == [(1, "T_RECON_ITM_001_0"), (2, "A_UNSTR_P_2_0"), (3, "A_UNSTR_P_NO_ITEM_ID_1")]
@@ -118,7 +122,9 @@ def test_keyed_load_salvages_values_and_makes_ids_unique_across_files(spark, war
 
 
 def test_broken_constraints_stop_the_commit(stocked):
-    with pytest.raises(full_load.ConstraintError, match="'order_without_customer': 1"), stocked.transaction() as changes:
+    with pytest.raises(
+        full_load.ConstraintError, match="'order_without_customer': 1"
+    ), stocked.transaction() as changes:
         full_load.enforce_constraints(changes)
 
 
@@ -158,7 +164,9 @@ def test_pending_order_files_are_loaded_once_even_after_a_stop(spark, stocked, m
         records = tuples_of(stocked.read(table), schemas.record_id_of(table), SOURCE, "order_id")
         assert records == [(30, "done", "done"), (31, "again", "A")]
     files = stocked.read("file_registry")
-    assert tuples_of(files, "file_name", "processing_status", "last_processed_timestamp", files.error_message.isNotNull()) == [
+    assert tuples_of(
+        files, "file_name", "processing_status", "last_processed_timestamp", files.error_message.isNotNull()
+    ) == [
         ("again", "processed", CLOCK.loaded_at, False),
         ("done", "processed", None, False),
         ("useless", "error_processing", CLOCK.loaded_at, True),
@@ -208,7 +216,9 @@ def test_registering_and_recording_twice_changes_nothing(spark, stocked):
         registry.record_load_outcomes(stocked, frame(spark, schemas.LOAD_OUTCOMES, [outcome]))
         states.append(tuples_of(stocked.read("file_registry")))
     assert states[0] == states[1]
-    assert [(file[0], file[4]) for file in states[0]] == [(1, "raw_uploaded"), (2, "processed"), (3, "processed"), (4, "raw_uploaded")]
+    assert [(file[0], file[4]) for file in states[0]] == [
+        (1, "raw_uploaded"), (2, "processed"), (3, "processed"), (4, "raw_uploaded")
+    ]
 
 
 def test_an_upload_can_be_processed_again_under_another_entity_type(spark, stocked):
@@ -218,7 +228,9 @@ def test_an_upload_can_be_processed_again_under_another_entity_type(spark, stock
     uploads.process_uploads(stocked, files, default_column_rules(spark), CLOCK)
     assert ("lines.csv",) in tuples_of(stocked.read("customers"), SOURCE)
 
-    uploads.process_uploads(stocked, files, default_column_rules(spark), CLOCK, file_path="/in/lines.csv", entity_type="order")
+    uploads.process_uploads(
+        stocked, files, default_column_rules(spark), CLOCK, file_path="/in/lines.csv", entity_type="order"
+    )
     assert ("lines.csv",) not in tuples_of(stocked.read("customers"), SOURCE)
     assert ("lines.csv", "N", 5.0) in tuples_of(stocked.read("orders"), SOURCE, "order_id", "order_total_value_gross")
     assert stocked.read("order_items").count() == 5

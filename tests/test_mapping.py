@@ -30,8 +30,13 @@ def test_column_mappings_are_right_on_held_out_uploads(spark, labelled_folder, c
         for upload in read_table(labelled_folder, "uploads")
         for mapping in upload["confirmed_mappings"] or []
     }
-    predictions = {(row["upload_id"], row["column_name"]): row for row in rows_of(queries.learn_column_mappings(spark, labelled_folder))}
-    right = [row["predicted_target"] == labels[key] for key, row in predictions.items() if row["held_out"] and key in labels]
+    predictions = {
+        (row["upload_id"], row["column_name"]): row
+        for row in rows_of(queries.learn_column_mappings(spark, labelled_folder))
+    }
+    right = [
+        row["predicted_target"] == labels[key] for key, row in predictions.items() if row["held_out"] and key in labels
+    ]
     assert len(right) > 3000 and sum(right) / len(right) >= 0.95
     assert all(0 <= row["confidence"] <= 1 for row in predictions.values())
     assert f"accuracy {sum(right) / len(right):.1%} on {len(right)} held-out labels" in caplog.text
@@ -44,7 +49,9 @@ def test_entity_types_are_right_on_held_out_uploads(spark, labelled_folder):
 
 
 @pytest.mark.parametrize(
-    ("learn", "label"), [(learned.learn_column_mappings, "confirmed_mappings"), (learned.learn_entity_type, "entity_type")]
+    ("learn", "label"), [
+        (learned.learn_column_mappings, "confirmed_mappings"), (learned.learn_entity_type, "entity_type")
+    ]
 )
 def test_neither_held_out_labels_nor_the_partitioning_change_a_prediction(spark, test_data, learn, label):
     uploads = TableFolder(spark, str(test_data / "sf0.01")).read("uploads")
@@ -54,7 +61,9 @@ def test_neither_held_out_labels_nor_the_partitioning_change_a_prediction(spark,
 
 def test_without_labels_every_column_has_no_clear_target(spark, awkward_folder):
     columns = {(row["upload_id"], row["column_name"]) for row in Expected(awkward_folder).upload_column_catalog()}
-    predictions = tuples_of(queries.learn_column_mappings(spark, awkward_folder), "upload_id", "column_name", "predicted_target")
+    predictions = tuples_of(
+        queries.learn_column_mappings(spark, awkward_folder), "upload_id", "column_name", "predicted_target"
+    )
     assert predictions == sorted((*column, "NO_CLEAR_TARGET") for column in columns)
     files = tuples_of(queries.learn_entity_type(spark, awkward_folder), "upload_id")
     assert files == sorted({(upload_id,) for upload_id, _ in columns})
@@ -79,7 +88,14 @@ def test_each_header_is_asked_once_and_failures_fall_back(spark):
 
     headers = [["courriel", "emial"]] * 3 + [["outage", "emial"], ["riddle"]]
     profiles = spark.createDataFrame([("customer", header) for header in headers], ["route", "header"])
-    rule = {"rule_id": 1, "kind": "load", "entity": "customer", "field": "email", "variant": "email", "target": "customers.email"}
+    rule = {
+        "rule_id": 1,
+        "kind": "load",
+        "entity": "customer",
+        "field": "email",
+        "variant": "email",
+        "target": "customers.email",
+    }
     rules = frame(spark, COLUMN_RULES, [rule, rule | {"rule_id": 2, "variant": "emial1"}])
     mappings = model_mappings(profiles, rules, model, patience=Patience(attempts=2, first_pause_seconds=0))
     assert tuples_of(mappings, "upload_count", "column_name", "target", "decided_by", "problem") == [

@@ -26,7 +26,9 @@ def table(spark, **columns):
 
 
 def test_conform_takes_the_first_existing_alias_and_fills_absent_columns(spark):
-    rows = spark.createDataFrame([(None, "later", "7", "8", "x")], "ZIP string, postcode string, n string, n string, z string")
+    rows = spark.createDataFrame(
+        [(None, "later", "7", "8", "x")], "ZIP string, postcode string, n string, n string, z string"
+    )
     schema = StructType.fromDDL("code string, n long, size string, note string")
     fitted = conform(rows, schema, aliases={"code": ["zip", "postcode"]}, defaults={"size": "N/A"})
     assert rows_of(fitted) == [{"code": None, "n": 7, "size": "N/A", "note": None}]
@@ -77,7 +79,9 @@ def test_quartiles_are_exact_when_a_column_spans_many_slices(spark, like_a_clust
     values = [dice.choice([None, 1e9, 1e9 + dice.random(), 1e9 - dice.randrange(50)]) for _ in range(2002)]
     [summary] = rows_of(describe_numbers(value_counts(cells(table(spark, x=values), ["x"]))))
     present = [value for value in values if value is not None]
-    assert [summary[name] for name in ("q1", "median_value", "q3")] == pytest.approx(np.percentile(present, [25, 50, 75]), abs=1e-6)
+    assert [
+        summary[name] for name in ("q1", "median_value", "q3")
+    ] == pytest.approx(np.percentile(present, [25, 50, 75]), abs=1e-6)
     assert summary["std_dev"] == pytest.approx(statistics.stdev(present))
 
 

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement or the brute-force model, on whole data sets."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -17,7 +18,9 @@ QUERIES = ready_made_queries()
 WITH_SQL = [name for name in QUERIES if sql_statement_of(QUERIES[name])]
 MODELLED = [name for name in QUERIES if hasattr(Expected, name)]
 # Columns whose exact value is open. The model only says whether they are filled.
-OPEN_COLUMNS = {"process_uploads": "error_message", "unreadable_uploads": "problem", "stream_upload_registry": "file_id"}
+OPEN_COLUMNS = {
+    "process_uploads": "error_message", "unreadable_uploads": "problem", "stream_upload_registry": "file_id"
+}
 
 
 @pytest.fixture(scope="session")
@@ -29,28 +32,49 @@ def database(folder):
     return connection
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, folder):
+    """The outcome of each selected query. They run side by side, as planning takes most of their time."""
+    parameters = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in dict.fromkeys(chosen["name"] for chosen in parameters)
+        }
+
+
 @pytest.fixture(scope="session")
 def expected(folder):
     return Expected(folder)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, folder, database, name):
-    result = QUERIES[name](spark, folder)
+def test_query_matches_its_sql(results, database, name):
+    result = results[name].result()
     cursor = database.execute(sql_statement_of(QUERIES[name]))
     columns = [column[0] for column in cursor.description]
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), [dict(zip(columns, row)) for row in cursor.fetchall()])
+    assert result.column_names == columns
+    assert_same_rows(result.to_pylist(), [dict(zip(columns, row)) for row in cursor.fetchall()])
 
 
 @pytest.mark.parametrize("name", MODELLED)
-def test_query_matches_the_model(spark, folder, expected, name):
-    actual = rows_of(QUERIES[name](spark, folder))
+def test_query_matches_the_model(results, expected, name):
+    actual = results[name].result().to_pylist()
     if column := OPEN_COLUMNS.get(name):
         actual = [row | {column: row[column] is not None} for row in actual]
     assert_same_rows(actual, getattr(expected, name)())
 
 
+@pytest.mark.parametrize("name", ["full_load", "incremental_order_load", "customer_identity_clusters"])
+def test_plans_for_large_tables_give_the_same_rows(spark, like_a_cluster, awkward_folder, name):
+    assert_same_rows(rows_of(QUERIES[name](spark, awkward_folder)), getattr(Expected(awkward_folder), name)())
+
+
+def test_every_query_is_checked_somewhere():
+    checked_by_property = {name for name in QUERIES if name.startswith(("approx_", "learn_", "language_model_"))}
+    assert {*WITH_SQL, *MODELLED, *checked_by_property} == set(QUERIES)
+
+
 def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, folder):
     items = read_table(folder, "order_items")
     summaries = rows_of(QUERIES["approx_numeric_summary"](spark, folder))
@@ -67,7 +91,9 @@ def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, folder
 
 
 def test_approximate_cardinalities_are_within_five_percent(spark, folder):
-    estimates = {(row["feed"], row["column_name"]): row for row in rows_of(QUERIES["approx_cardinality"](spark, folder))}
+    estimates = {
+        (row["feed"], row["column_name"]): row for row in rows_of(QUERIES["approx_cardinality"](spark, folder))
+    }
     for feed in FEEDS:
         records = read_table(folder, feed.name)
         for column in feed.columns:

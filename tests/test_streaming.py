@@ -65,10 +65,14 @@ def test_shop_lines_are_appended_exactly_once(run, with_masters):
 
 def test_a_late_first_line_corrects_its_order(run, with_masters):
     line = {"transaction_ref": "T", "client_reference": "A", "item_reference": "P", "unit_cost": "0.1"}
-    first, late = feed_rows([line, line | {"transaction_ref": "U"}], first_row_id=5), feed_rows([line | {"client_reference": "B"}, line])
+    first, late = feed_rows(
+        [line, line | {"transaction_ref": "U"}], first_row_id=5
+    ), feed_rows([line | {"client_reference": "B"}, line])
     run(orders.maintain_recon_orders, schemas.RECON_FEED.schema, first, crash_first=True)
     run(orders.maintain_recon_orders, schemas.RECON_FEED.schema, late)
-    totals = tuples_of(with_masters.read("recon_orders"), "order_id", "customer_id", "line_count", "order_total_value_net")
+    totals = tuples_of(
+        with_masters.read("recon_orders"), "order_id", "customer_id", "line_count", "order_total_value_net"
+    )
     assert totals == [("T", "B", 3, 0.3), ("U", "A", 1, 0.1)]
 
 
@@ -87,11 +91,19 @@ def test_a_later_record_displaces_a_customer_and_brings_another_back(run, wareho
 
 def test_an_older_upload_that_arrives_late_changes_neither_id_nor_values(run, warehouse):
     def upload(upload_id, path, day, content):
-        return {"upload_id": upload_id, "file_path": path, "file_name": "f.csv", "uploaded_at": datetime(2024, 1, day), "content": content}
+        return {
+            "upload_id": upload_id,
+            "file_path": path,
+            "file_name": "f.csv",
+            "uploaded_at": datetime(2024, 1, day),
+            "content": content,
+        }
 
     run(registry.maintain_registry, schemas.UPLOADS, [upload(5, "/b", 9, None)], crash_first=True)
     run(registry.maintain_registry, schemas.UPLOADS, [upload(1, "/a", 1, "x\n1"), upload(2, "/b", 2, "x\n1\n2")])
-    assert tuples_of(warehouse.read("file_registry"), "file_id", "file_path", "row_count", "last_profiled_timestamp") == [
+    assert tuples_of(
+        warehouse.read("file_registry"), "file_id", "file_path", "row_count", "last_profiled_timestamp"
+    ) == [
         (1, "/b", None, datetime(2024, 1, 2)),
         (2, "/a", 1, datetime(2024, 1, 1)),
     ]
