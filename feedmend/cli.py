@@ -145,8 +145,9 @@ class Commands:
 
     @property
     def _column_rules(self) -> DataFrame:
-        rules = self._options.column_rules
-        return self._spark.read.schema(schemas.COLUMN_RULES).parquet(rules) if rules else default_column_rules(self._spark)
+        if not self._options.column_rules:
+            return default_column_rules(self._spark)
+        return self._spark.read.schema(schemas.COLUMN_RULES).parquet(self._options.column_rules)
 
     def _feed(self, feed: Feed) -> DataFrame:
         folder = self._options.input

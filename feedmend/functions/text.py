@@ -26,6 +26,11 @@ def first_filled(*fields: Column, absent: Sequence[str] = ("",)) -> Column:
     return chosen
 
 
+def is_blank(text: Column) -> Column:
+    """Whether text is null, empty or only white space: the cases that clean to null."""
+    return text.isNull() | ~text.rlike(NON_SPACE)
+
+
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` alone removes only U+0020."""
     return F.regexp_extract(text, f"(?s)^{SPACE}*+((?:.*{NON_SPACE})?)", 1)

@@ -55,9 +55,10 @@ class LineIntake:
         resolved = references.resolve_shop_lines(admit(order_feed, ORDER_FEED), self._known)
         return lines.shop_lines(self._counted("shop", resolved, *references.rejection_counts()), self._rules)
 
-    def both(self, order_feed: DataFrame, recon_feed: DataFrame) -> DataFrame:
+    def both(self, order_feed: DataFrame, recon_feed: DataFrame, *also: str) -> DataFrame:
+        """The combined lines of both feeds, keeping the columns ``also``."""
         plans = concurrently(order_feed.sparkSession, lambda: self.recon(recon_feed), lambda: self.shop(order_feed))
-        return lines.combine(*plans)
+        return lines.combine(*plans, *also)
 
     def counts(self) -> Counts:
         """The counts, once the lines have been written or checkpointed."""

@@ -1,26 +1,18 @@
 """Loading hand-made uploads, whatever their format and header, all in one pass."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.jobs.common import REGISTRY_TABLE, LoadClock, replace_files
+from feedmend.jobs.common import REGISTRY_TABLE, Counts, LoadClock, replace_files, reported, staged
 from feedmend.jobs.masters import write_crosswalk
-from feedmend.jobs.orders import known_keys, write_orders_by_file
+from feedmend.jobs.orders import LineIntake, known_keys, write_orders_by_file
 from feedmend.jobs.registry import write_outcomes
 from feedmend.operators.conform import union_all
 from feedmend.operators.joins import distinct_keys
-from feedmend.plans import customers, lines, products, references, registry, routing
-from feedmend.plans.references import KnownKeys
-from feedmend.schemas import (
-    CUSTOMER_FEED,
-    CUSTOMERS,
-    ORDER_FEED,
-    PRODUCT_FEED,
-    PRODUCTS,
-    RECON_FEED,
-    SOURCE,
-    business_columns,
-)
+from feedmend.plans import customers, products, registry, routing
+from feedmend.schemas import CUSTOMERS, FEEDS, PRODUCTS, SOURCE
 from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.uploads import OK, read_blocks
@@ -40,7 +32,7 @@ def process_uploads(
     *,
     file_path: str | None = None,
     entity_type: str | None = None,
-) -> None:
+) -> Counts:
     """Load the latest upload of every path, or of ``file_path`` only, and record how each ended.
 
     ``entity_type`` overrides the uploaders' choice. A file with a route replaces all rows stored
@@ -51,44 +43,38 @@ def process_uploads(
         uploads = uploads.where(F.col("file_path") == file_path)
     if entity_type:
         uploads = uploads.withColumn("entity_type", F.lit(entity_type))
-    routed = routing.with_route(routing.latest_uploads(uploads))
-    blocks = checkpoint(
-        read_blocks(routed.select("upload_id", "file_path", "file_name", "entity_type", "route", "content"))
-    )
+    blocks = _read(routing.with_route(routing.latest_uploads(uploads)))
     files = distinct_keys(blocks.dropna(subset=["route"]), "file_name").toDF(SOURCE)
-    product_feed = routing.as_feed(blocks, column_rules, PRODUCT_FEED)
+    customer_feed, product_feed, order_feed, recon_feed = concurrently(
+        warehouse.spark, *(partial(routing.as_feed, blocks, column_rules, feed) for feed in FEEDS)
+    )
 
     with warehouse.transaction() as transaction:
         first_products = "products" not in transaction
         transaction.create("customers", CUSTOMERS)
         transaction.create("products", PRODUCTS)
+        intake = LineIntake(known_keys(transaction))
         new_customers, new_products, new_lines = concurrently(
-            transaction.spark,
-            lambda: checkpoint(_customers(blocks, column_rules, clock)),
-            lambda: checkpoint(
-                products.unify(product_feed, _PER_UPLOAD).select("upload_id", *business_columns(PRODUCTS))
-            ),
-            lambda: checkpoint(_lines(blocks, column_rules, known_keys(transaction))),
+            warehouse.spark,
+            lambda: staged("customers", customers.unify(customer_feed, clock.day, _PER_UPLOAD), "upload_id"),
+            lambda: staged("products", products.unify(product_feed, _PER_UPLOAD), "upload_id"),
+            lambda: checkpoint(intake.both(order_feed, recon_feed, "upload_id")),
         )
         concurrently(
-            transaction.spark,
+            warehouse.spark,
             lambda: replace_files(transaction, "customers", new_customers, files, [*_PER_UPLOAD, "customer_id"], clock),
             lambda: replace_files(transaction, "products", new_products, files, [*_PER_UPLOAD, "product_id"], clock),
             lambda: write_crosswalk(transaction, _in_upload_order(product_feed), start_anew=first_products),
             lambda: write_orders_by_file(transaction, new_lines, files, clock, _PER_UPLOAD),
             lambda: _record(transaction, _results(blocks, new_customers, new_products, new_lines), clock),
         )
+    return reported("process_uploads", intake.counts())
 
 
-def _customers(blocks: DataFrame, column_rules: DataFrame, clock: LoadClock) -> DataFrame:
-    unified = customers.unify(routing.as_feed(blocks, column_rules, CUSTOMER_FEED), clock.day, _PER_UPLOAD)
-    return unified.select("upload_id", *business_columns(CUSTOMERS))
-
-
-def _lines(blocks: DataFrame, column_rules: DataFrame, known: KnownKeys) -> DataFrame:
-    recon = references.resolve_recon_lines(routing.as_feed(blocks, column_rules, RECON_FEED), known)
-    shop = references.resolve_shop_lines(routing.as_feed(blocks, column_rules, ORDER_FEED), known)
-    return lines.combine(lines.recon_lines(recon), lines.shop_lines(shop), "upload_id")
+def _read(routed: DataFrame) -> DataFrame:
+    """Split the files once for all four feeds. The blocks are dealt out anew, so many tasks clean a huge file."""
+    needed = routed.select("upload_id", "file_path", "file_name", "entity_type", "route", "content")
+    return checkpoint(read_blocks(needed).repartition("upload_id", "first_row_no"))
 
 
 def _in_upload_order(feed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.mapping.name_similarity import NO_CLEAR_TARGET, normalized
+from feedmend.operators.joins import lookup
 from feedmend.operators.ranking import first_per_key
 from feedmend.plans.routing import stated_feed
 from feedmend.schemas import CUSTOMER_FEED
@@ -42,23 +43,25 @@ def learn_column_mappings(uploads: DataFrame) -> DataFrame:
     columns = first_per_key(shapes, key, [F.col("shape") == "", F.desc("count"), "shape"])
     confirmed = uploads.select("upload_id", F.inline("confirmed_mappings")).dropna()
     labels = confirmed.groupBy(*key).agg(F.min("target").alias("label"))
-    tokens = F.concat(
-        _trigrams(normalized(F.col("column_name"))),
-        _clue("shape", F.col("shape")),
-        _clue("entity", F.lower("entity_type")),
-        _clue("file", F.regexp_replace(F.lower("file_name"), r"\.[a-z]+\z|[^a-z]", "")),
-    )
-    examples = columns.join(labels, key, "left").select(*key, "label", tokens.alias("tokens"))
-    predicted = _train_and_predict("column mappings", examples, fallback=NO_CLEAR_TARGET)
+    context = {
+        "shape": F.col("shape"),
+        "entity": F.lower("entity_type"),
+        "file_stem": F.regexp_replace(F.lower("file_name"), r"\.[a-z]+\z|[^a-z]", ""),
+    }
+    clues = {"name": normalized(F.col("column_name")), **context}
+    tokens = F.concat(_trigrams(F.col("name")), *map(_repeated_token, context))
+    examples = columns.join(labels, key, "left").withColumns(clues).select(*key, "label", *clues)
+    predicted = _train_and_predict("column mappings", examples, list(clues), tokens, fallback=NO_CLEAR_TARGET)
     return predicted.select(*key, "held_out", F.col("predicted").alias("predicted_target"), "confidence")
 
 
 def learn_entity_type(uploads: DataFrame) -> DataFrame:
     """Predict which feed every readable upload belongs to from its header, trained on the uploaders' choices."""
     files = profile(uploads.select("upload_id", "file_name", "entity_type", "content")).where(F.size("header") > 0)
-    tokens = F.array_distinct(F.flatten(F.transform("header", lambda name: _trigrams(normalized(name)))))
-    examples = files.select("upload_id", stated_feed(F.col("entity_type")).alias("label"), tokens.alias("tokens"))
-    predicted = _train_and_predict("entity types", examples, fallback=CUSTOMER_FEED.entity)
+    names = F.array_join(F.transform("header", lambda name: normalized(name)), "$^").alias("names")
+    examples = files.select("upload_id", stated_feed(F.col("entity_type")).alias("label"), names)
+    tokens = F.array_distinct(_trigrams(F.col("names")))
+    predicted = _train_and_predict("entity types", examples, ["names"], tokens, fallback=CUSTOMER_FEED.entity)
     return predicted.select("upload_id", "label", "held_out", F.col("predicted").alias("predicted_type"), "confidence")
 
 
@@ -72,41 +75,45 @@ def _shape(cell: Column) -> Column:
     return F.regexp_replace(lettered, "[0-8]", "9")
 
 
-def _clue(kind: str, value: Column) -> Column:
-    return F.array_repeat(F.concat_ws(":", F.lit(kind), value), CLUE_WEIGHT)
+def _repeated_token(clue: str) -> Column:
+    return F.array_repeat(F.concat_ws(":", F.lit(clue), clue), CLUE_WEIGHT)
 
 
-def _train_and_predict(task: str, examples: DataFrame, fallback: str) -> DataFrame:
-    """Add ``held_out``, ``predicted`` and ``confidence`` to rows of ``upload_id``, ``tokens`` and a nullable ``label``.
+def _train_and_predict(task: str, examples: DataFrame, clues: list[str], tokens: Column, fallback: str) -> DataFrame:
+    """Add ``held_out``, ``predicted`` and ``confidence`` to rows of ``upload_id``, ``clues`` and a nullable ``label``.
 
+    Examples with equal clues form one weighted case, so tokens are made and scored once per case.
     With nothing to learn from, every row gets ``fallback`` with a confidence of 0.
     """
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS).transform(examples)
-    examples = checkpoint(hashed.drop("tokens").withColumn("held_out", F.col("upload_id") % HOLD_OUT_EVERY == 0))
-    training = examples.where(~F.col("held_out") & F.col("label").isNotNull())
+    examples = checkpoint(examples.withColumn("held_out", F.col("upload_id") % HOLD_OUT_EVERY == 0))
+    case = [*clues, "label", "held_out"]
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS)
+    cases = checkpoint(hashing.transform(examples.groupBy(*case).count().withColumn("tokens", tokens)).drop("tokens"))
+    predicted = checkpoint(_predictions(cases, fallback).select(*case, "count", "predicted", "confidence"))
+    _log_accuracy(task, predicted)
+    return lookup(examples, predicted, case)
+
+
+def _predictions(cases: DataFrame, fallback: str) -> DataFrame:
+    training = cases.where(~F.col("held_out") & F.col("label").isNotNull())
     labels = sorted(row.label for row in training.select("label").distinct().limit(MAX_LABELS + 1).collect())
     if len(labels) > MAX_LABELS:
-        raise ValueError(f"The {task} have more than {MAX_LABELS} different labels")
+        raise ValueError(f"Cannot learn more than {MAX_LABELS} different labels")
     if not labels:
-        return examples.withColumns({"predicted": F.lit(fallback), "confidence": F.lit(0.0)})
-
+        return cases.withColumns({"predicted": F.lit(fallback), "confidence": F.lit(0.0)})
     choices = F.lit(labels)
     indexed = training.withColumn("label_no", F.array_position(choices, F.col("label")) - 1)
-    scored = NaiveBayes(labelCol="label_no", smoothing=SMOOTHING).fit(indexed).transform(examples)
-    predicted = checkpoint(
-        scored.select(
-            *examples.drop("features").columns,
-            F.get(choices, F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
-    )
-    _log_accuracy(task, predicted)
-    return predicted
+    model = NaiveBayes(labelCol="label_no", weightCol="count", smoothing=SMOOTHING).fit(indexed)
+    verdict = {
+        "predicted": F.get(choices, F.col("prediction").cast("int")),
+        "confidence": F.array_max(vector_to_array("probability")),
+    }
+    return model.transform(cases).withColumns(verdict)
 
 
-def _log_accuracy(task: str, predicted: DataFrame) -> None:
-    right = F.col("predicted") == F.col("label")
-    correct, tested = predicted.where("held_out").agg(F.count_if(right), F.count(right)).first()
+def _log_accuracy(task: str, cases: DataFrame) -> None:
+    right = F.when(F.col("predicted") == F.col("label"), F.col("count")).otherwise(0)
+    correct, tested = cases.where("held_out AND label IS NOT NULL").agg(F.sum(right), F.sum("count")).first()
     if tested:
         log.info("%s: accuracy %.1f%% on %d held-out labels", task, 100 * correct / tested, tested)
     else:

@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,11 @@ def conform(
     return rows.toDF(*(f"_{position}" for position in range(len(present)))).select(columns)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def with_parsed(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for many large expressions, about twice as fast on large tables.
 

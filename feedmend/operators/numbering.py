@@ -8,7 +8,7 @@ of the slices before it.
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmend.operators.ranking import Columns
@@ -33,18 +33,22 @@ def number_rows(rows: DataFrame, order: Columns, name: str, after: int = 0) -> D
     return sliced.select((F.col("_place") + F.get(shifts, slice_no)).alias(name), "*").drop("_place")
 
 
-def running_total(rows: DataFrame, group: Sequence[str], order: Columns, weight: str) -> DataFrame:
-    """Add ``running_total``, the group's ``weight`` up to and including each row, and ``group_total``."""
+def running_total(rows: DataFrame, group: Sequence[str], order: Columns, weight: str, **totals: Column) -> DataFrame:
+    """Add ``running_total``, the group's ``weight`` up to and including each row, and ``group_total``.
+
+    Each of ``totals`` is summed over the whole group too. The columns of ``group`` must not be null.
+    """
     sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    totals = {"group_total": F.col(weight), **totals}
     whole_group = Window.partitionBy(*group)
     slices = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select(
             *group,
             "_slice",
-            (F.sum("_weight").over(whole_group.orderBy("_slice")) - F.col("_weight")).alias("_before"),
-            F.sum("_weight").over(whole_group).alias("group_total"),
+            (F.sum("group_total").over(whole_group.orderBy("_slice")) - F.col("group_total")).alias("_before"),
+            *(F.sum(name).over(whole_group).alias(name) for name in totals),
         )
     )
     so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -67,28 +67,21 @@ def describe_numbers(counts: DataFrame) -> DataFrame:
     Nulls are skipped; a column of only nulls has a count of 0 and no other figure.
     """
     group = _group_of(counts)
-    value, frequency, size = F.col("value"), F.col("frequency"), F.col("group_total")
+    value, frequency = F.col("value"), F.col("frequency")
     weighed = counts.withColumn("frequency", F.when(value.isNotNull(), frequency).otherwise(0))
-    ranked = running_total(weighed, group, ["value"], "frequency")
-    means = weighed.groupBy(*group).agg(_weighted_mean(value, frequency).alias("mean"))
-    squares = F.sum(frequency * F.pow(value - F.col("mean"), 2))
-    return (
-        lookup(ranked, means, group)
-        .groupBy(*group)
-        .agg(
-            F.max(size).alias("value_count"),
-            F.max("mean").alias("mean_value"),
-            F.when(F.max(size) > 1, F.sqrt(squares / (F.max(size) - 1))).alias("std_dev"),
-            F.min(value).alias("min_value"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max(value).alias("max_value"),
-        )
-    )
-
-
-def _weighted_mean(value: Column, frequency: Column) -> Column:
+    ranked = running_total(weighed, group, ["value"], "frequency", group_sum=value * frequency)
+    size, mean = F.max("group_total"), F.try_divide("group_sum", "group_total")
+    # Rounding must not give a constant column a spread.
     constant = F.min(value) == F.max(value)
-    return F.when(constant, F.min(value)).otherwise(F.try_divide(F.sum(value * frequency), F.sum(frequency)))
+    squares = F.when(constant, 0.0).otherwise(F.sum(frequency * F.pow(value - mean, 2)))
+    return ranked.groupBy(*group).agg(
+        size.alias("value_count"),
+        F.when(constant, F.min(value)).otherwise(F.max(mean)).alias("mean_value"),
+        F.when(size > 1, F.sqrt(squares / (size - 1))).alias("std_dev"),
+        F.min(value).alias("min_value"),
+        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        F.max(value).alias("max_value"),
+    )
 
 
 def _quantile(share: float) -> Column:

@@ -33,12 +33,11 @@ def with_customer_id(records: DataFrame) -> DataFrame:
 
 def identify(feed: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Settle the two columns that tell customers apart: ``customer_id``, never null, and ``email``."""
-    return with_customer_id(feed).withColumns(
-        {
-            "customer_id": F.coalesce("customer_id", placeholder_customer_id(F.col("row_no"))),
-            "email": standardize_email(F.col("email"), F.col("email_address"), rules.text),
-        }
-    )
+    keys = {
+        "customer_id": F.coalesce("customer_id", placeholder_customer_id(F.col("row_no"))),
+        "email": standardize_email(F.col("email"), F.col("email_address"), rules.text),
+    }
+    return with_customer_id(feed).withColumns(keys)
 
 
 def name_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
@@ -79,8 +78,8 @@ def account_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
 
 def with_age(records: DataFrame, as_of: date, rules: CleaningRules = STRICT) -> DataFrame:
     """Parse ``birth_date`` and derive ``age`` on the day ``as_of``; without a birth date the stated age counts."""
-    dated = records.withColumn("birth_date", parse_date(F.col("birth_date")))
-    return dated.withColumn("age", F.coalesce(age_on(F.col("birth_date"), as_of), rules.whole_number(F.col("age"))))
+    stated = {"birth_date": parse_date(F.col("birth_date")), "age": rules.whole_number(F.col("age"))}
+    return with_parsed(records, stated).withColumn("age", F.coalesce(age_on(F.col("birth_date"), as_of), "age"))
 
 
 def standardize(records: DataFrame, as_of: date, rules: CleaningRules = STRICT) -> DataFrame:

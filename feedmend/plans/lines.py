@@ -115,7 +115,9 @@ def shop_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
         "line_status": standardize_category(F.col("order_status"), ORDER_STATUSES),
         "original_line_identifier": F.concat_ws("_", "order_id", F.lit("UNSTR"), "product_id", item, "row_no"),
     }
-    typed = with_parsed(_accepted(resolved).withColumns(chosen), parsed).withColumns(derived)
+    typed = _accepted(resolved)
+    for step in (chosen, parsed, derived):
+        typed = with_parsed(typed, step)
     return typed.withColumn("amount_paid", round_money(amount_due()))
 
 

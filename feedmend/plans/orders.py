@@ -53,18 +53,10 @@ def _winner(tally: Column) -> Column:
     return F.element_at(F.lit(list(_CANDIDATES)), F.array_position(tally, F.array_max(tally)).cast("int"))
 
 
-def order_totals() -> list[Column]:
-    """Aggregates over an order's lines: its date, its number of lines and its amounts.
-
-    Net is gross less discount, so it leaves out tax and shipping.
-    """
-    sums = {total: sum_money(F.col(amount)) for total, amount in _TOTALS.items()}
-    sums["order_total_value_net"] = sums["order_total_value_gross"] - sums["discount_total"]
-    return [
-        F.min("order_date").alias("order_date"),
-        F.count("*").alias("line_count"),
-        *(round_money(total).alias(name) for name, total in sums.items()),
-    ]
+def _rounded_with_net(totals: dict[str, Column]) -> dict[str, Column]:
+    """Net is gross less discount, so it leaves out tax and shipping."""
+    net = totals["order_total_value_gross"] - totals["discount_total"]
+    return {name: round_money(total) for name, total in {**totals, "order_total_value_net": net}.items()}
 
 
 def _cascaded_status() -> Column:
@@ -84,9 +76,12 @@ def roll_up(lines: DataFrame, per: Sequence[str] = (), *, cascade_status: bool =
         for name, default in _FIRST_VALUES.items()
         if name not in per
     )
+    totals = _rounded_with_net({total: sum_money(F.col(amount)) for total, amount in _TOTALS.items()})
     orders = lines.groupBy(*per, "order_id").agg(
         *first_values,
-        *order_totals(),
+        *(total.alias(name) for name, total in totals.items()),
+        F.min("order_date").alias("order_date"),
+        F.count("*").alias("line_count"),
         F.min(position).alias("first_line"),
         _tally(_cascaded_status() if cascade_status else F.col("line_status")).alias("tally"),
         F.array_join(F.sort_array(F.collect_set("notes")), "; ").alias("notes"),
@@ -95,6 +90,23 @@ def roll_up(lines: DataFrame, per: Sequence[str] = (), *, cascade_status: bool =
     return orders.withColumns(finished).drop("tally")
 
 
+def running_orders(parts: DataFrame) -> DataFrame:
+    """Sum up lines of the accounts system, each with a ``line_count``, into orders that can take more lines.
+
+    An order keeps its first ``row_id`` and its unrounded sums under the names they have on a line,
+    so it can be passed in again together with later lines.
+    """
+    amounts = ("line_item_total_value", "line_item_discount", "amount_paid")
+    summed = parts.groupBy("order_id").agg(
+        *(F.min_by(name, "row_id").alias(name) for name in ("customer_id", "payment_status", "delivery_status")),
+        *(F.min(name).alias(name) for name in ("row_id", "order_date")),
+        F.sum("line_count").alias("line_count"),
+        *(sum_money(F.col(name)).alias(name) for name in amounts),
+    )
+    totals = {total: F.col(amount) for total, amount in _TOTALS.items() if amount in amounts}
+    return summed.withColumns(_rounded_with_net(totals))
+
+
 def status_cascade(lines: DataFrame) -> DataFrame:
     """Each order's status when all lines vote, so that cancelled deliveries stop counting as revenue."""
     tallies = lines.groupBy("order_id").agg(_tally(_cascaded_status()).alias("tally"), F.count("*").alias("line_count"))

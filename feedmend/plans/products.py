@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmend.functions.dates import parse_date, parse_timestamp
 from feedmend.functions.identifiers import clean_id
 from feedmend.functions.numbers import parse_whole_number, split_dimensions
-from feedmend.functions.text import NON_SPACE, first_filled
+from feedmend.functions.text import first_filled, is_blank
 from feedmend.operators.conform import with_parsed
 from feedmend.operators.ranking import first_per_key
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules
@@ -21,7 +21,7 @@ DIMENSIONS = ("dim_length_cm", "dim_width_cm", "dim_height_cm")
 def identify(feed: DataFrame) -> DataFrame:
     """Settle ``product_id`` and ``source_item_id_int``. Ids are never invented: records without one go."""
     ids = {"product_id": clean_id(F.col("product_id")), "source_item_id_int": parse_whole_number(F.col("item_id"))}
-    return feed.where(F.col("product_id").rlike(NON_SPACE)).withColumns(ids)
+    return feed.where(~is_blank(F.col("product_id"))).withColumns(ids)
 
 
 def with_attributes(records: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:

@@ -17,6 +17,7 @@ from feedmend.functions.identifiers import (
     order_number,
 )
 from feedmend.functions.numbers import parse_whole_number
+from feedmend.functions.text import first_filled, is_blank
 from feedmend.operators.conform import with_parsed
 from feedmend.operators.joins import chain_lookups, distinct_keys, lookup
 from feedmend.plans.customers import with_customer_id
@@ -66,11 +67,12 @@ def _first_known(lines: DataFrame, name: str, *attempts: tuple[Column, DataFrame
     return lines.withColumn(name, F.coalesce(*hits)).drop(*keys, *hits)
 
 
-def _rejection(customer_known: Column) -> Column:
+def _rejection(raw_order_id: Column, customer: str, product: str) -> Column:
+    """The raw order id is tested, so that a filter on the result need not clean it a second time."""
     return (
-        F.when(F.col("order_id").isNull(), MISSING_ORDER)
-        .when(~customer_known, UNKNOWN_CUSTOMER)
-        .when(F.col("product_id").isNull(), UNKNOWN_PRODUCT)
+        F.when(is_blank(raw_order_id), MISSING_ORDER)
+        .when(F.isnull(customer), UNKNOWN_CUSTOMER)
+        .when(F.isnull(product), UNKNOWN_PRODUCT)
     )
 
 
@@ -97,8 +99,8 @@ def resolve_recon_lines(feed: DataFrame, known: KnownKeys) -> DataFrame:
         (["client_reference"], find_customer, [known.customers]),
         (["item_reference"], find_product, [known.products, known.item_numbers]),
     )
-    lines = lines.withColumn("order_id", clean_id(F.col("transaction_ref")))
-    return lines.withColumn("rejection", _rejection(F.col("customer_id").isNotNull()))
+    order = F.col("transaction_ref")
+    return lines.withColumns({"order_id": clean_id(order), "rejection": _rejection(order, "customer_id", "product_id")})
 
 
 def resolve_shop_lines(feed: DataFrame, known: KnownKeys) -> DataFrame:
@@ -119,14 +121,14 @@ def resolve_shop_lines(feed: DataFrame, known: KnownKeys) -> DataFrame:
 
     lines = chain_lookups(feed, (["product_id", "item_id"], find_product, [known.products, known.item_numbers]))
     lines = _first_known(with_customer_id(lines), "_customer", (F.col("customer_id"), known.customers))
-    settled = {
-        "order_id": canonical_order_id(F.col("order_id"), F.col("ord_id")),
-        "source_order_id_int": order_number(F.col("order_id"), F.col("ord_id")),
+    order_forms = F.col("order_id"), F.col("ord_id")
+    verdict = {
         "customer_known": F.col("_customer").isNotNull(),
         "product_id": F.col("_product"),
+        "rejection": _rejection(first_filled(*order_forms), "_customer", "_product"),
     }
-    lines = lines.withColumns(settled).drop("_customer", "_product")
-    return lines.withColumn("rejection", _rejection(F.col("customer_known")))
+    order = {"order_id": canonical_order_id(*order_forms), "source_order_id_int": order_number(*order_forms)}
+    return with_parsed(lines.withColumns(verdict).drop("_customer", "_product"), order)
 
 
 def rejection_counts() -> list[Column]:

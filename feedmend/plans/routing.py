@@ -9,6 +9,7 @@ all those of an entity fit in one row, and a file is matched against them withou
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmend.operators.conform import with_parsed
 from feedmend.operators.joins import lookup, with_match
 from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, Feed
 from feedmend.sources.column_rules import ANY_ORDER, CHECK, LOAD
@@ -101,10 +102,6 @@ def as_feed(blocks: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame:
     """The records routed to ``feed``, in its columns. ``row_id`` counts within each ``upload_id``."""
     sourced = _with_sources(blocks.where(F.col("route") == feed.entity), rules)
     column_nos = sourced.withColumns({name: F.col("sources")[name] for name in feed.columns})
-    return records(column_nos).select(
-        "upload_id",
-        F.col("row_no").alias("row_id"),
-        F.col("file_name").alias(SOURCE),
-        "row_no",
-        *(F.col("record")[F.col(name)].alias(name) for name in feed.columns),
-    )
+    cells = with_parsed(records(column_nos), {name: F.col("record")[F.col(name)] for name in feed.columns})
+    position = F.col("row_no").alias("row_id"), F.col("file_name").alias(SOURCE), "row_no"
+    return cells.select("upload_id", *position, *feed.columns)

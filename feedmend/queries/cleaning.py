@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.functions import dates, names, numbers, text
+from feedmend.operators.conform import with_parsed
 from feedmend.plans import customers, products
 from feedmend.plans.cleaning_rules import TOLERANT
 from feedmend.queries.common import CLOCK
@@ -15,7 +16,7 @@ def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _per_row(feed: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    return feed.select("row_id", *(value.alias(name) for name, value in fields.items()))
+    return with_parsed(feed, fields).select("row_id", *fields)
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,8 @@ VALUE_FREQUENCIES_SQL = f"""
 SELECT feed, column_name,
        row_number() OVER (PARTITION BY feed, column_name ORDER BY count(*) DESC, v NULLS LAST)::INTEGER AS place,
        v AS raw_value, count(*) AS value_count, count(*) OVER (PARTITION BY feed, column_name) AS cardinality
-FROM ({_cells_sql(KEY_AND_CATEGORY_COLUMNS)}) GROUP BY feed, column_name, v QUALIFY place <= 10
+FROM ({_cells_sql(KEY_AND_CATEGORY_COLUMNS)}) WHERE row_id IS NOT NULL
+GROUP BY feed, column_name, v QUALIFY place <= 10
 """
 
 

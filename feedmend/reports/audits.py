@@ -234,8 +234,5 @@ def email_dedupe_losses(customer_feed: DataFrame, order_feed: DataFrame) -> Data
         F.bool_or(keeps_email).alias("kept"), F.min_by(successor, "row_id").alias("first_loss")
     )
     ordered = customers.with_customer_id(order_feed).groupBy("customer_id").agg(F.count("*").alias("lost_lines"))
-    return (
-        fates.where(~F.col("kept"))
-        .join(ordered, "customer_id", "left")
-        .select("customer_id", "first_loss.*", F.zeroifnull("lost_lines").alias("lost_lines"))
-    )
+    losses = lookup(fates.where(~F.col("kept")), ordered, ["customer_id"])
+    return losses.select("customer_id", "first_loss.*", F.zeroifnull("lost_lines").alias("lost_lines"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedmend.operators.conform import conform, pick_alias, union_all
+from feedmend.operators.conform import conform, no_rows, pick_alias, union_all
 from feedmend.operators.joins import lookup
 from feedmend.operators.numbering import running_total
 from feedmend.schemas import SOURCE, Feed
@@ -39,7 +39,7 @@ def read_feed_files(
     scans = _scan_csv(spark, folder, feed, multi_line) if "csv" in extensions else []
     scans += [_scan_json(spark, folder, feed, extension) for extension in ("json", "jsonl") if extension in extensions]
     if not scans:
-        return conform(spark.range(0), feed.schema)
+        return no_rows(spark, feed.schema)
     records = _with_positions(checkpoint(union_all(scans)))
     if null_texts:
         records = records.replace(list(null_texts), None, list(feed.columns))

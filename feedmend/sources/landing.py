@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmend.operators.conform import conform
+from feedmend.operators.conform import conform, no_rows
 from feedmend.schemas import FEEDS, Feed
 from feedmend.session import concurrently
 from feedmend.sources.filesystem import Folder
@@ -36,6 +36,7 @@ def land_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str)
 
 def read_landed_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read a feed's subfolder with its declared text schema. Without files the feed is empty."""
-    paths = [folder] if Folder(spark, folder).exists() else []
+    if not Folder(spark, folder).exists():
+        return no_rows(spark, feed.schema)
     options = _READ_OPTIONS.get(feed.file_format, {})
-    return spark.read.load(paths, feed.file_format, feed.schema, mode="FAILFAST", **options)
+    return spark.read.load(folder, feed.file_format, feed.schema, mode="FAILFAST", **options)

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedmend.operators.conform import conform, union_all
+from feedmend.operators.conform import conform, no_rows, union_all
 from feedmend.operators.joins import without_match
 from feedmend.session import concurrently
 from feedmend.sources.filesystem import Folder
@@ -67,14 +67,17 @@ class Snapshot:
 
     def _read_layers(self, schema: StructType, layers: list[dict]) -> DataFrame:
         oldest, *newer = layers
-        rows = self.spark.read.schema(schema).parquet(*oldest["rows"])
+        rows = self._scan(schema, oldest["rows"])
         for layer in newer:
             kept = without_match(rows, self._read_keys(schema, layer), layer["on"])
-            rows = kept.unionByName(self.spark.read.schema(schema).parquet(*layer["rows"]))
+            rows = kept.unionByName(self._scan(schema, layer["rows"]))
         return rows
 
     def _read_keys(self, schema: StructType, layer: dict) -> DataFrame:
-        return self.spark.read.schema(StructType([schema[name] for name in layer["on"]])).parquet(layer["keys"])
+        return self._scan(StructType([schema[name] for name in layer["on"]]), [layer["keys"]])
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
 
 class Transaction(Snapshot):

@@ -1,7 +1,6 @@
 """Order lines, order totals and revenue, kept current as files arrive.
 
-No stream here has a watermark: lines can be years late and must still count. On a cluster, keep
-the state of ``maintain_recon_orders`` in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+No stream here has a watermark: lines can be years late and must still count.
 """
 
 from functools import partial
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmend.jobs.orders import SHOP_LINES_TABLE, known_keys
+from feedmend.operators.joins import with_match
 from feedmend.plans import lines, orders, references
 from feedmend.reports import sales
 from feedmend.session import concurrently
-from feedmend.sources.scratch import scratch_table
+from feedmend.sources.scratch import checkpoint, scratch_table
 from feedmend.sources.warehouse import Transaction
 from feedmend.streaming.sink import WarehouseSink
 
@@ -40,17 +40,21 @@ def append_shop_lines(order_feed: DataFrame, sink: WarehouseSink) -> StreamingQu
 
 
 def maintain_recon_orders(recon_feed: DataFrame, sink: WarehouseSink) -> StreamingQuery:
-    """Keep the totals of each order of the accounts system in ``recon_orders``, writing only those that change."""
-    typed = lines.recon_lines(references.resolve_recon_lines(recon_feed, _keys_at_start(sink)))
-    first_values = (
-        F.min_by(name, "row_id").alias(name) for name in ("customer_id", "payment_status", "delivery_status")
-    )
+    """Keep the totals of each order of the accounts system in ``recon_orders``, writing only those that change.
 
-    def upsert(transaction: Transaction, changed: DataFrame) -> None:
+    The table itself is the state. A stateful stream would hold every order for ever, and would run
+    without adaptive execution, which the lookups need to split a hot customer.
+    """
+    known = _keys_at_start(sink)
+
+    def upsert(transaction: Transaction, batch: DataFrame) -> None:
+        typed = lines.recon_lines(references.resolve_recon_lines(batch, known))
+        changed = checkpoint(orders.running_orders(typed.withColumn("line_count", F.lit(1))))
         transaction.create(RECON_ORDERS_TABLE, changed.schema)
-        transaction.upsert(RECON_ORDERS_TABLE, changed, ["order_id"])
+        so_far = with_match(transaction.read(RECON_ORDERS_TABLE), changed, ["order_id"])
+        transaction.upsert(RECON_ORDERS_TABLE, orders.running_orders(so_far.unionByName(changed)), ["order_id"])
 
-    return sink.start(typed.groupBy("order_id").agg(*first_values, *orders.order_totals()), upsert, "update")
+    return sink.start(recon_feed, upsert)
 
 
 def maintain_monthly_revenue(stored_orders: DataFrame, sink: WarehouseSink) -> StreamingQuery:

@@ -13,7 +13,7 @@ def maintain_registry(uploads: DataFrame, sink: WarehouseSink) -> StreamingQuery
     """Profile a stream of uploads and upsert them into ``file_registry``.
 
     The stream's state holds the latest upload of each path, so one that arrives late never
-    overwrites a newer one.
+    overwrites a newer one. For very many paths, choose RocksDB as the state store.
     """
 
     def upsert(transaction: Transaction, changed_paths: DataFrame) -> None:
