@@ -20,7 +20,7 @@ from feedmend.session import build_session
 from feedmend.sources.column_rules import default_column_rules
 from feedmend.sources.exports import read_feed_files
 from feedmend.sources.filesystem import Folder
-from feedmend.sources.landing import read_landed_feed
+from feedmend.sources.landing import land_feeds, read_landed_feed
 from feedmend.sources.tables import TABLE_SCHEMAS, TableFolder
 from feedmend.sources.uploads import profile, read_upload_folder, unreadable
 from feedmend.sources.warehouse import Warehouse
@@ -52,6 +52,10 @@ class Commands:
         job = full_load.keyed_full_load if self._options.keyed else full_load.full_load
         job(self._warehouse, {feed.name: self._feed(feed) for feed in FEEDS}, self._clock)
 
+    def land(self) -> None:
+        """Write Parquet feeds as JSON and CSV files that keep each record's position."""
+        land_feeds(self._spark, TableFolder(self._spark, self._options.input).feeds(), self._options.landing)
+
     def load_customers(self) -> None:
         """Load customer files, replacing any earlier rows of theirs."""
         masters.load_customers(self._warehouse, self._feed(CUSTOMER_FEED), self._clock)
@@ -188,6 +192,7 @@ _RESULT = (
 )
 _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
     Commands.full_load: (*_FEEDS, _option("--keyed", "use the tolerant rules and enforce keys", action="store_true")),
+    Commands.land: (_option("input", "a folder of Parquet tables"), _option("landing", "a new folder for the files")),
     Commands.load_customers: _FEEDS,
     Commands.load_products: _FEEDS,
     Commands.refresh_orders: _FEEDS,

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from feedmend.functions.dates import wall_clock
 from feedmend.operators.conform import conform
@@ -43,11 +44,15 @@ def reported(job: str, counts: Counts) -> Counts:
     return counts
 
 
-def admit(records: DataFrame, feed: Feed) -> DataFrame:
-    """Bring raw records to the feed's columns. Absent ones become null; unknown ones are logged and dropped."""
-    if unknown := unknown_columns(records.columns, feed):
+def admit(records: DataFrame, feed: Feed, *also: str) -> DataFrame:
+    """Bring raw records to the feed's columns and the columns ``also``.
+
+    Absent columns become null; unknown ones are logged and dropped.
+    """
+    if unknown := unknown_columns((name for name in records.columns if name not in also), feed):
         log.warning("%s: ignoring unknown columns %s", feed.name, unknown)
-    return conform(records, feed.schema, OTHER_NAMES.get(feed.entity))
+    schema = StructType([*feed.schema, *(records.schema[name] for name in also)])
+    return conform(records, schema, OTHER_NAMES.get(feed.entity))
 
 
 def _columns_for(table: str, rows: DataFrame, also: Sequence[str]) -> DataFrame:
@@ -62,7 +67,7 @@ def staged(table: str, rows: DataFrame, *also: str) -> DataFrame:
 def as_records(table: str, rows: DataFrame, order: Sequence[str], clock: LoadClock, after: int = 0) -> DataFrame:
     """Fit staged rows to a unified table: numbered on from ``after`` in ``order``, and stamped with the load time."""
     numbered = number_rows(_columns_for(table, rows, order), order, record_id_of(table), after)
-    return conform(numbered.withColumn("loaded_at", clock.column()), UNIFIED_TABLES[table])
+    return numbered.withColumn("loaded_at", clock.column()).to(UNIFIED_TABLES[table])
 
 
 def last_record_id(transaction: Transaction, table: str) -> int:

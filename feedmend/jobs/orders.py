@@ -1,6 +1,7 @@
 """Loading order lines against the customers and products that a warehouse holds."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -46,19 +47,19 @@ class LineIntake:
         self._rules = rules
         self._observations: list[tuple[str, Observation]] = []
 
-    def recon(self, recon_feed: DataFrame) -> DataFrame:
-        resolved = references.resolve_recon_lines(admit(recon_feed, RECON_FEED), self._known)
+    def recon(self, recon_feed: DataFrame, *also: str) -> DataFrame:
+        resolved = references.resolve_recon_lines(admit(recon_feed, RECON_FEED, *also), self._known)
         typed = lines.recon_lines(self._counted("recon", resolved, *references.rejection_counts()), self._rules)
         return self._counted("recon", typed, F.count_if(lines.total_disagrees()).alias("totals_disagreeing"))
 
-    def shop(self, order_feed: DataFrame) -> DataFrame:
-        resolved = references.resolve_shop_lines(admit(order_feed, ORDER_FEED), self._known)
+    def shop(self, order_feed: DataFrame, *also: str) -> DataFrame:
+        resolved = references.resolve_shop_lines(admit(order_feed, ORDER_FEED, *also), self._known)
         return lines.shop_lines(self._counted("shop", resolved, *references.rejection_counts()), self._rules)
 
     def both(self, order_feed: DataFrame, recon_feed: DataFrame, *also: str) -> DataFrame:
         """The combined lines of both feeds, keeping the columns ``also``."""
-        plans = concurrently(order_feed.sparkSession, lambda: self.recon(recon_feed), lambda: self.shop(order_feed))
-        return lines.combine(*plans, *also)
+        plans = partial(self.recon, recon_feed, *also), partial(self.shop, order_feed, *also)
+        return lines.combine(*concurrently(order_feed.sparkSession, *plans), *also)
 
     def counts(self) -> Counts:
         """The counts, once the lines have been written or checkpointed."""

@@ -26,13 +26,11 @@ def conform(
     nulls are not filled from later ones. Of repeated names the first counts. A column that is
     absent gets its value in ``defaults``, or null.
     """
-    present = rows.schema
-    if all(present.names.count(field.name) == 1 and present[field.name].dataType == field.dataType for field in schema):
-        if len({name.lower() for name in present.names}) == len(present):
-            return rows.select(*schema.names)
-    columns = []
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    present, columns = rows.columns, []
     for field in schema:
-        position = pick_alias(present.names, (field.name, *(aliases or {}).get(field.name, ())))
+        position = pick_alias(present, (field.name, *(aliases or {}).get(field.name, ())))
         value = F.lit((defaults or {}).get(field.name)) if position is None else F.col(f"_{position}")
         columns.append(value.cast(field.dataType).alias(field.name))
     return rows.toDF(*(f"_{position}" for position in range(len(present)))).select(columns)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.operators.conform import conform
 from feedmend.operators.joins import lookup
 from feedmend.operators.numbering import largest_id, number_rows
 from feedmend.schemas import FILE_REGISTRY
@@ -31,10 +30,21 @@ def newest_first(files: DataFrame) -> DataFrame:
 
 def arrivals(profiles: DataFrame) -> DataFrame:
     """Sum up profiled uploads per path: the ``latest`` one, the first id and the last successful profile."""
-    return profiles.groupBy("file_path").agg(
-        F.max(F.struct(*_LATEST)).alias("latest"),
-        F.min("upload_id").alias("first_upload_id"),
-        F.max(F.when(F.col("row_count").isNotNull(), F.col("uploaded_at"))).alias("profiled_at"),
+    single_uploads = profiles.select(
+        "file_path",
+        F.struct(*_LATEST).alias("latest"),
+        F.col("upload_id").alias("first_upload_id"),
+        F.when(F.col("row_count").isNotNull(), F.col("uploaded_at")).alias("profiled_at"),
+    )
+    return merge_arrivals(single_uploads)
+
+
+def merge_arrivals(parts: DataFrame) -> DataFrame:
+    """Merge rows of ``arrivals`` that share a path. The order in which they came does not matter."""
+    return parts.groupBy("file_path").agg(
+        F.max("latest").alias("latest"),
+        F.min("first_upload_id").alias("first_upload_id"),
+        F.max("profiled_at").alias("profiled_at"),
     )
 
 
@@ -56,7 +66,7 @@ def registered(registry: DataFrame, arrived: DataFrame) -> DataFrame:
         "last_profiled_timestamp": F.coalesce("profiled_at", "last_profiled_timestamp"),
         "error_message": F.lit(None).cast("string"),
     }
-    return conform(numbered.withColumns(changes), FILE_REGISTRY)
+    return numbered.withColumns(changes).to(FILE_REGISTRY)
 
 
 def has_entity() -> Column:
@@ -85,7 +95,7 @@ def after_outcomes(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
         "error_message": F.col("latest.message"),
         "last_processed_timestamp": F.coalesce("attempted_at", "last_processed_timestamp"),
     }
-    return conform(registry.join(summaries, "file_id").withColumns(changes), FILE_REGISTRY)
+    return registry.join(summaries, "file_id").withColumns(changes).to(FILE_REGISTRY)
 
 
 def outcomes_by_name(files: DataFrame, results: DataFrame, finished_at: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from feedmend.queries.uploads import REGISTRY_LISTING
 from feedmend.schemas import SOURCE
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.tables import TableFolder
+from feedmend.sources.warehouse import Warehouse
 from feedmend.streaming import customers, files, orders, registry
 from feedmend.streaming.sink import WarehouseSink
 
@@ -68,6 +69,9 @@ GROUP BY sale_month
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue per month, corrected as orders arrive."""
-    stream, sink = _backfill(spark, folder, "orders")
+    # A stream keeps one state store per shuffle partition, and a row per month needs only a few.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    stream, sink = _backfill(session, folder, "orders")
     orders.maintain_monthly_revenue(stream, sink).awaitTermination()
-    return sink.warehouse.read(orders.MONTHLY_REVENUE_TABLE)
+    return Warehouse(spark, sink.warehouse.location).read(orders.MONTHLY_REVENUE_TABLE)

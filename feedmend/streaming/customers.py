@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmend.operators.joins import distinct_keys, with_match
+from feedmend.operators.joins import distinct_keys, with_match, without_match
 from feedmend.plans import customers
 from feedmend.schemas import CUSTOMERS, SOURCE, business_columns
+from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
 from feedmend.streaming.sink import WarehouseSink
@@ -35,9 +36,13 @@ def _merge(transaction: Transaction, batch: DataFrame) -> None:
     for table in (CANDIDATES_TABLE, CURRENT_CUSTOMERS_TABLE):
         transaction.create(table, batch.schema)
     batch = checkpoint(batch)
-    contenders = checkpoint(with_match(transaction.read(CANDIDATES_TABLE), batch, _ID).unionByName(batch))
-    transaction.upsert(CANDIDATES_TABLE, customers.best_per_id(contenders), _ID)
-
-    contested = distinct_keys(contenders, *_RIVALRY)
-    rivals = with_match(transaction.read(CANDIDATES_TABLE), contested, _RIVALRY)
-    transaction.upsert(CURRENT_CUSTOMERS_TABLE, customers.best_per_email(rivals), _RIVALRY, keys=contested)
+    candidates = transaction.read(CANDIDATES_TABLE)
+    contenders = checkpoint(with_match(candidates, batch, _ID).unionByName(batch))
+    winners, contested = customers.best_per_id(contenders), distinct_keys(contenders, *_RIVALRY)
+    bystanders = without_match(with_match(candidates, contested, _RIVALRY), batch, _ID)
+    current = customers.best_per_email(bystanders.unionByName(winners))
+    concurrently(
+        transaction.spark,
+        lambda: transaction.upsert(CANDIDATES_TABLE, winners, _ID),
+        lambda: transaction.upsert(CURRENT_CUSTOMERS_TABLE, current, _RIVALRY, keys=contested),
+    )

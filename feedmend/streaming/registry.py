@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmend.jobs.registry import profiled_arrivals, write_arrivals
+from feedmend.operators.joins import with_match
+from feedmend.plans import registry
+from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
 from feedmend.streaming.sink import WarehouseSink
 
+ARRIVALS_TABLE = "upload_arrivals"
+
 
 def maintain_registry(uploads: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Profile a stream of uploads and upsert them into ``file_registry``.
 
-    The stream's state holds the latest upload of each path, so one that arrives late never
-    overwrites a newer one. For very many paths, choose RocksDB as the state store.
+    A second table remembers the latest upload of each path, so that one which arrives late never
+    overwrites a newer one.
     """
+    return sink.start(uploads, _merge)
 
-    def upsert(transaction: Transaction, changed_paths: DataFrame) -> None:
-        write_arrivals(transaction, checkpoint(changed_paths))
 
-    return sink.start(profiled_arrivals(uploads), upsert, "update")
+def _merge(transaction: Transaction, batch: DataFrame) -> None:
+    arrived = checkpoint(profiled_arrivals(batch))
+    transaction.create(ARRIVALS_TABLE, arrived.schema)
+    earlier = with_match(transaction.read(ARRIVALS_TABLE), arrived, ["file_path"])
+    merged = checkpoint(registry.merge_arrivals(earlier.unionByName(arrived)))
+    concurrently(
+        transaction.spark,
+        lambda: transaction.upsert(ARRIVALS_TABLE, merged, ["file_path"]),
+        lambda: write_arrivals(transaction, merged),
+    )

@@ -24,7 +24,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The zone has daylight saving time, so that any dependence on it shows.
+    # The zone has daylight saving time, so that any dependence on it shows. A failed task is tried once more.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
