@@ -18,7 +18,7 @@ from feedmend.operators.joins import lookup
 from feedmend.operators.ranking import first_per_key
 from feedmend.plans.routing import stated_feed
 from feedmend.schemas import CUSTOMER_FEED
-from feedmend.sources.scratch import checkpoint
+from feedmend.sources.scratch import checkpoint, scratch_table
 from feedmend.sources.uploads import header_cells, profile, read_blocks
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def _train_and_predict(task: str, examples: DataFrame, clues: list[str], tokens:
     case = [*clues, "label", "held_out"]
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS)
     cases = checkpoint(hashing.transform(examples.groupBy(*case).count().withColumn("tokens", tokens)).drop("tokens"))
-    predicted = checkpoint(_predictions(cases, fallback).select(*case, "count", "predicted", "confidence"))
+    predicted = scratch_table(_predictions(cases, fallback).select(*case, "count", "predicted", "confidence"))
     _log_accuracy(task, predicted)
     return lookup(examples, predicted, case)
 

@@ -1,10 +1,11 @@
 """Decisions that depend on how large a DataFrame is, taken without running it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Below this much compressed input per task, starting the task costs more than it saves.
-MIN_TASK_BYTES = 256 << 10
+MIN_TASK_BYTES = 320 << 10
+# A shuffle pays for itself only if it puts at least this many times more cores to work.
+MIN_SPREAD_GAIN = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,19 +36,17 @@ def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     cores. Larger tables are returned as they are: they never pay for this shuffle.
     """
     tasks = min(useful_tasks(scan), scan.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 2 or _has_row_groups(scan, at_least=max(2, tasks // 4 + 1)):
+    if tasks < MIN_SPREAD_GAIN or _has_more_row_groups(scan, than=tasks // MIN_SPREAD_GAIN):
         return scan
-    return scan.repartition(tasks, F.col(unique_id))
+    return scan.repartition(tasks, unique_id)
 
 
-def _has_row_groups(scan: DataFrame, at_least: int) -> bool:
+def _has_more_row_groups(scan: DataFrame, than: int) -> bool:
+    """Footers are read only if there are so few files that the answer is open."""
     files = scan._jdf.inputFiles()
-    if len(files) >= at_least:
+    if len(files) > than:
         return True
-    jvm = scan.sparkSession._jvm
-    settings = scan.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    reader, new_path = getattr(
-        jvm, "org.apache.parquet.hadoop.ParquetFileReader"
-    ), getattr(jvm, "org.apache.hadoop.fs.Path")
-    footers = (reader.readFooter(settings, new_path(jvm.java.net.URI(file))) for file in files)
-    return sum(footer.getBlocks().size() for footer in footers) >= at_least
+    jvm, settings = scan.sparkSession._jvm, scan.sparkSession._jsc.hadoopConfiguration()
+    paths = (jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in files)
+    footers = (jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, path) for path in paths)
+    return sum(footer.getBlocks().size() for footer in footers) > than

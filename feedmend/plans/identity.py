@@ -10,6 +10,7 @@ from feedmend.operators.similarity import CROWDED_BLOCK_TEXTS, similar_texts
 from feedmend.vocabularies import UNKNOWN
 
 PHONE_DIGITS = 10
+NAME_SALTS = 128
 
 
 def _is_stated(text: Column) -> Column:
@@ -98,21 +99,17 @@ def fuzzy_matches(customers: DataFrame, crowded_block_texts: int = CROWDED_BLOCK
     Distinct names are matched first, then widened to accounts and only then to records, so that
     many copies of one account cost nothing unless they are part of the answer.
     """
-    records = customers.where(
-        _is_stated(F.col("customer_name")) & F.col("address_postal_code").rlike("^[0-9]{5}")
-    ).select(
+    usable = _is_stated(F.col("customer_name")) & F.col("address_postal_code").rlike("^[0-9]{5}")
+    records = customers.where(usable).select(
         F.substring("address_postal_code", 1, 5).alias("block"),
         F.lower("customer_name").alias("text"),
         "customer_id",
         F.col("customer_record_id").alias("record_id"),
     )
-    accounts = records.drop("record_id").distinct()
-    shared_names = accounts.groupBy("block", "text").count().where(F.col("count") > 1)
-    pairs = similar_texts(accounts, crowded_block_texts).union(shared_names.select("block", "text", "text", F.lit(0)))
-    pairs = _widen(pairs, accounts, on=["text"])
-    same_name, left_id, right_id = F.col("distance") == 0, F.col("left_customer_id"), F.col("right_customer_id")
-    pairs = pairs.where(F.when(same_name, left_id < right_id).otherwise(left_id != right_id))
-    pairs = _widen(pairs, records, on=["text", "customer_id"])
+    pairs = _similar_accounts(records.drop("record_id").distinct(), crowded_block_texts)
+    for side in ("left", "right"):
+        pairs = _widen(pairs, side, records, on=["text", "customer_id"])
+    left_id, right_id = F.col("left_customer_id"), F.col("right_customer_id")
     in_order = F.col("left_record_id") < F.col("right_record_id")
     return pairs.select(
         F.least("left_record_id", "right_record_id").alias("left_record_id"),
@@ -124,9 +121,19 @@ def fuzzy_matches(customers: DataFrame, crowded_block_texts: int = CROWDED_BLOCK
     )
 
 
-def _widen(pairs: DataFrame, members: DataFrame, on: list[str]) -> DataFrame:
-    """Join both sides of each pair to their members in the same block."""
-    for side in ("left", "right"):
-        sided = members.withColumnsRenamed({name: f"{side}_{name}" for name in members.columns if name != "block"})
-        pairs = pairs.join(sided, ["block", *(f"{side}_{name}" for name in on)])
-    return pairs
+def _similar_accounts(accounts: DataFrame, crowded_block_texts: int) -> DataFrame:
+    """Each pair of accounts with equal or similar names. A salt spreads the pairs of a common name over many tasks."""
+    shared_names = accounts.groupBy("block", "text").count().where(F.col("count") > 1)
+    names = similar_texts(accounts, crowded_block_texts).union(shared_names.select("block", "text", "text", F.lit(0)))
+    salted = accounts.withColumn("salt", F.pmod(F.xxhash64("customer_id"), F.lit(NAME_SALTS)))
+    pairs = _widen(names, "left", accounts, on=["text"])
+    pairs = _widen(pairs, "right", salted.drop("customer_id").distinct(), on=["text"])
+    pairs = _widen(pairs.repartition("block", "right_text", "right_salt"), "right", salted, on=["text", "salt"])
+    left_id, right_id = F.col("left_customer_id"), F.col("right_customer_id")
+    return pairs.where(F.when(F.col("distance") == 0, left_id < right_id).otherwise(left_id != right_id))
+
+
+def _widen(pairs: DataFrame, side: str, members: DataFrame, on: list[str]) -> DataFrame:
+    """Join one side of each pair to its members in the same block."""
+    sided = members.withColumnsRenamed({name: f"{side}_{name}" for name in members.columns if name != "block"})
+    return pairs.join(sided, ["block", *(f"{side}_{name}" for name in on)])

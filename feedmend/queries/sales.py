@@ -118,7 +118,10 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 RECENT_ORDER_MIX_SQL = f"""
 SELECT facet, facet_value, count(*) AS order_count
-FROM (SELECT DISTINCT order_id, order_source_file, order_status, payment_method FROM ({RECENT_ORDER_ITEMS_SQL}))
+FROM (
+    SELECT DISTINCT ON (order_id, order_source_file) order_status, payment_method FROM ({RECENT_ORDER_ITEMS_SQL})
+    ORDER BY order_date DESC NULLS LAST, order_status NULLS LAST, payment_method NULLS LAST
+)
 UNPIVOT (facet_value FOR facet IN (order_status, payment_method)) GROUP BY facet, facet_value
 """
 

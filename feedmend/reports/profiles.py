@@ -123,7 +123,7 @@ def duplicate_rows(feeds: Tables) -> DataFrame:
         return feed.select(SOURCE, "row_id", digest.alias("digest"))
 
     records = union_labelled({name: digests(feed) for name, feed in feeds.items()}, "feed")
-    in_file, in_feed = ["feed", "digest", "file"], ["feed", "digest"]
+    in_file, in_feed = ["digest", "feed", "file"], ["digest", "feed"]
     originals = (
         records.withColumn("file", F.col(SOURCE))
         .groupingSets([in_file, in_feed], *in_file)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmend.functions.numbers import sum_money
 from feedmend.operators.joins import lookup, with_match
-from feedmend.operators.ranking import top, top_per_group
+from feedmend.operators.ranking import first_per_key, top, top_per_group
 from feedmend.operators.statistics import cells, value_counts, with_share
 from feedmend.plans.orders import valid_orders
 from feedmend.schemas import SOURCE
@@ -111,9 +111,10 @@ def recent_order_items(
 
 
 def order_mix_of(details: DataFrame) -> DataFrame:
-    """Count the distinct orders among some rows of ``order_item_details`` by status and by payment method."""
+    """Count the orders among some rows of ``order_item_details``, once per file, by status and payment method."""
     facets = ["order_status", "payment_method"]
-    headers = details.select("order_id", "order_source_file", *facets).distinct()
+    newest_first = [F.desc_nulls_last("order_date"), *map(F.asc_nulls_last, facets)]
+    headers = first_per_key(details, ["order_id", "order_source_file"], newest_first)
     return value_counts(cells(headers, facets).dropna()).toDF("facet", "facet_value", "order_count")
 
 

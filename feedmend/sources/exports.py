@@ -19,7 +19,7 @@ from feedmend.operators.numbering import running_total
 from feedmend.schemas import SOURCE, Feed
 from feedmend.sources.column_rules import accepted_names, unknown_columns
 from feedmend.sources.filesystem import Folder, path_of_uri
-from feedmend.sources.scratch import checkpoint
+from feedmend.sources.scratch import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def _text(spark: SparkSession, folder: str, extension: str, whole_files: bool =
 def _origin() -> list[Column]:
     """Where a scanned row stands: its file, the start of its split, and a number that rises by one per row."""
     return [
-        path_of_uri(F.col("_metadata.file_path")).alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
     ]
@@ -67,7 +67,7 @@ def _scan_csv(spark: SparkSession, folder: str, feed: Feed, multi_line: bool) ->
     """
     lines = _text(spark, folder, "csv").where(F.col("_metadata.file_block_start") == 0).select(*_origin(), "value")
     headers = lines.where(F.trim("value") != "").groupBy("_file").agg(F.min_by("value", "_place").alias("header"))
-    literal_path = F.regexp_replace("_file", r"[*?\[\]{}\\]", r"\\$0")
+    literal_path = F.regexp_replace(path_of_uri(F.col("_file")), r"[*?\[\]{}\\]", r"\\$0")
     scans = []
     for header, paths in headers.groupBy("header").agg(F.collect_list(literal_path)).collect():
         names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
@@ -94,7 +94,7 @@ def _scan_json(spark: SparkSession, folder: str, feed: Feed, extension: str) ->
     keys = records.select("_file", F.explode(F.map_keys("record")).alias("key")).distinct()
     chosen_keys = keys.groupBy("_file").agg(*(_best_key(names).alias(column) for column, names in accepted.items()))
     values = {column: F.col("record")[F.col(column)] for column in accepted}
-    return lookup(records, chosen_keys, ["_file"]).withColumns(values).drop("record")
+    return lookup(records, scratch_table(chosen_keys), ["_file"]).withColumns(values).drop("record")
 
 
 def _best_key(accepted: Sequence[str]) -> Column:
@@ -110,10 +110,10 @@ def _with_positions(records: DataFrame) -> DataFrame:
     shifts = counted.select(
         "_file",
         "_split",
+        F.substring_index(path_of_uri(F.col("_file")), "/", -1).alias(SOURCE),
         (before - F.col("first_place")).alias("_shift"),
         F.min(before).over(Window.partitionBy("_file")).alias("_file_start"),
     )
     row_id = F.col("_place") + F.col("_shift")
-    return lookup(records, shifts, ["_file", "_split"]).withColumns(
-        {"row_id": row_id, SOURCE: F.substring_index("_file", "/", -1), "row_no": row_id - F.col("_file_start")}
-    )
+    placed = lookup(records, scratch_table(shifts), ["_file", "_split"])
+    return placed.withColumns({"row_id": row_id, "row_no": row_id - F.col("_file_start")})

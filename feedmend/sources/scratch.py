@@ -17,10 +17,14 @@ _SETUP = threading.Lock()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
+    """Spark's checkpoint folder, which is first pointed at the configured one if it lies elsewhere."""
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _single_machine_folder(spark))
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(Folder(spark, configured).location):
+            context.setCheckpointDir(configured)
+        elif not current:
+            context.setCheckpointDir(_single_machine_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -49,7 +53,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, so that later joins are planned from the true size.
 
-    Loops need this: a checkpoint inherits the size estimate of its plan, which explodes from join to join.
+    A checkpoint inherits the size estimate of its plan. That explodes from join to join in a loop,
+    and makes Spark shuffle a large table to join it with a small summary of itself.
     """
     location = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(location)

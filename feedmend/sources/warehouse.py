@@ -6,7 +6,9 @@ the folders of each table. A load that stops earlier leaves the previous list, a
 previous tables. Nothing is ever deleted; ``Warehouse.unused_folders`` tells what may go.
 """
 
+import bisect
 import copy
+import itertools
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -174,7 +176,13 @@ class Warehouse:
         return sorted(present - self.snapshot().folders())
 
     def _latest_version(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
+        """Versions count from 1 without gaps, so a few probes find the last among the many of a long stream."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        missing = next(filter(is_missing, (1 << power for power in itertools.count())))
+        return bisect.bisect_left(range(missing), True, lo=missing // 2 + 1, key=is_missing) - 1
 
     def _contents(self, version: int) -> dict:
         return json.loads(self._commits.read_text(_commit_name(version))) if version else {}

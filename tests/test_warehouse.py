@@ -38,6 +38,14 @@ def test_the_slower_of_two_writers_fails(spark, stocked):
     assert tuples_of(stocked.read("t")) == [("fast", 0)]
 
 
+def test_the_latest_of_many_commits_is_read(warehouse):
+    for batch_id in range(20):
+        assert not warehouse.snapshot().has_batch("stream", batch_id)
+        with warehouse.transaction() as transaction:
+            transaction.record_batch("stream", batch_id)
+        assert warehouse.snapshot().has_batch("stream", batch_id)
+
+
 def test_append_fits_the_columns_and_keeps_the_old_files(spark, stocked):
     old_files = set(stocked.read("t").inputFiles())
     with stocked.transaction() as transaction:
