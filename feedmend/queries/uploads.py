@@ -89,14 +89,14 @@ def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECORD_LOAD_OUTCOMES_SQL = """
-WITH judged AS (
+WITH attempts AS (
     SELECT *, CASE WHEN coalesce(entity_type, '') = '' THEN 'error_entity_unknown'
                    WHEN succeeded THEN 'processed' ELSE 'error_processing' END AS status
     FROM load_outcomes
 ), latest AS (
     SELECT file_id, status, message,
            max(finished_at) FILTER (status <> 'error_entity_unknown') OVER (PARTITION BY file_id) AS attempted_at
-    FROM judged QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY finished_at DESC, outcome_id DESC) = 1
+    FROM attempts QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY finished_at DESC, outcome_id DESC) = 1
 )
 SELECT file_id, file_path, coalesce(status, processing_status) AS processing_status,
        coalesce(attempted_at, last_processed_timestamp) AS last_processed_timestamp,

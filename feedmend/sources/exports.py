@@ -63,7 +63,7 @@ def _origin() -> list[Column]:
 def _scan_csv(spark: SparkSession, folder: str, feed: Feed, multi_line: bool) -> list[DataFrame]:
     """One scan per distinct header, as a single scan would assign all files' columns by position.
 
-    The paths come to the driver, where Spark's own file listing holds them anyway.
+    Only paths are collected, which Spark's own file listing holds in one place anyway.
     """
     lines = _text(spark, folder, "csv").where(F.col("_metadata.file_block_start") == 0).select(*_origin(), "value")
     headers = lines.where(F.trim("value") != "").groupBy("_file").agg(F.min_by("value", "_place").alias("header"))

@@ -39,8 +39,8 @@ class Tables:
         return loads.shop_lines(self._table("order_feed"), self._keys)
 
     @cached_property
-    def _judged_customers(self):
-        return loads.judged_customers(self._table("customer_feed"))
+    def _customer_outcomes(self):
+        return loads.customer_outcomes(self._table("customer_feed"))
 
 
 class Cleaning(Tables):
@@ -63,7 +63,7 @@ class Cleaning(Tables):
         )
 
     def dedupe_customers(self):
-        return self._judged_customers
+        return self._customer_outcomes
 
     standardize_names = standardize_categories = standardize_addresses = dedupe_customers
     standardize_contacts = derive_age = canonical_customer_ids = dedupe_customers
@@ -97,12 +97,12 @@ class Cleaning(Tables):
 
 class Loads(Tables):
     def load_customers(self):
-        return [record for record in self._judged_customers if record["outcome"] == "kept"]
+        return [record for record in self._customer_outcomes if record["outcome"] == "kept"]
 
     stream_customer_load = load_customers
 
     def first_seen_customers(self):
-        return loads.first_seen(loads.first_seen(self._judged_customers, "customer_id"), "email")
+        return loads.first_seen(loads.first_seen(self._customer_outcomes, "customer_id"), "email")
 
     def load_products(self):
         return loads.products(self._table("product_feed"))
@@ -340,10 +340,10 @@ class Audits(Loads):
         return rows
 
     def email_dedupe_losses(self):
-        by_row = {record["row_id"]: record for record in self._judged_customers}
+        by_row = {record["row_id"]: record for record in self._customer_outcomes}
         ordered = Counter(map(loads.customer_id, self._table("order_feed")))
         rows = []
-        for customer_id, records in grouped(by(self._judged_customers, "row_id"), "customer_id").items():
+        for customer_id, records in grouped(by(self._customer_outcomes, "row_id"), "customer_id").items():
             outcomes = grouped(records, "outcome")
             if "duplicate_email" in outcomes and "kept" not in outcomes:
                 loss = outcomes["duplicate_email"][0]

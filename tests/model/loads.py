@@ -77,7 +77,7 @@ def customer(raw):
     }
 
 
-def judged_customers(feed):
+def customer_outcomes(feed):
     records = [{**customer(raw), "outcome": "kept", "beaten_by": None} for raw in feed]
 
     def defeat(group, winner, outcome):
@@ -94,7 +94,7 @@ def judged_customers(feed):
 
 
 def customers(feed):
-    return [record for record in judged_customers(feed) if record["outcome"] == "kept"]
+    return [record for record in customer_outcomes(feed) if record["outcome"] == "kept"]
 
 
 def first_seen(records, column):
@@ -165,7 +165,7 @@ def recon_references(raw, keys):
         "customer_id": next(filter(keys.customers.__contains__, spellings), None),
         "product_id": item if item in keys.products else by_number,
     }
-    return _judged(raw, ids, customer_known=ids["customer_id"] is not None)
+    return _with_fate(raw, ids, customer_known=ids["customer_id"] is not None)
 
 
 def shop_references(raw, keys):
@@ -177,10 +177,10 @@ def shop_references(raw, keys):
         "customer_id": customer_id(raw),
         "product_id": first_present(by_id, keys.numbers.get(str(v.whole(raw["item_id"]))), by_raw_item),
     }
-    return _judged(raw, ids, customer_known=ids["customer_id"] in keys.customers)
+    return _with_fate(raw, ids, customer_known=ids["customer_id"] in keys.customers)
 
 
-def _judged(raw, ids, customer_known):
+def _with_fate(raw, ids, customer_known):
     checks = {
         "missing_order": ids["order_id"] is None,
         "unknown_customer": not customer_known,
