@@ -227,7 +227,7 @@ _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
         *_RESULT,
     ),
     Commands.query: (
-        _option("name", "one of: %(choices)s", choices=list(ready_made_queries()), metavar="name"),
+        _option("name", "one of the queries below", choices=list(ready_made_queries()), metavar="name"),
         _option("input", "a folder of Parquet tables, or a warehouse"),
         *_RESULT,
     ),
@@ -239,11 +239,17 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, arguments in _ARGUMENTS.items():
         command = commands.add_parser(
-            method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__
+            method.__name__.replace("_", "-"),
+            help=method.__doc__,
+            description=method.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=method)
         for name, details in arguments:
             command.add_argument(name, **details)
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}: {query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items()
+    )
     return parser
 
 

@@ -4,6 +4,8 @@ The new rows and the files' new statuses are committed together, so a stopped lo
 run again. Feed files that are processed already, or not registered, are skipped.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,57 +13,59 @@ from feedmend.jobs.common import REGISTRY_TABLE, Counts, LoadClock, reported
 from feedmend.jobs.masters import write_customers, write_products
 from feedmend.jobs.orders import LineIntake, known_keys, write_orders_by_file
 from feedmend.jobs.registry import write_outcomes
-from feedmend.operators.conform import union_all
+from feedmend.operators.conform import union_all, union_labelled
 from feedmend.operators.joins import distinct_keys, with_match
 from feedmend.plans import registry
 from feedmend.schemas import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, Feed
 from feedmend.session import concurrently
-from feedmend.sources.scratch import checkpoint
+from feedmend.sources.scratch import checkpoint, scratch_table
 from feedmend.sources.warehouse import Transaction, Warehouse
 
+_NO_MASTER_RECORD = "No record has a usable id"
+_NO_LINE = "No line has an order id, a known customer and a known product"
+
 
 def load_pending_masters(
     warehouse: Warehouse, customer_feed: DataFrame, product_feed: DataFrame, clock: LoadClock
 ) -> None:
     """Replace the customers and products of the pending files. Ids are not merged across files."""
     with warehouse.transaction() as transaction:
-        customer_rows, customer_files = _pending_part(transaction, customer_feed, CUSTOMER_FEED)
-        product_rows, product_files = _pending_part(transaction, product_feed, PRODUCT_FEED)
-        written = concurrently(
+        files = _pending_files(transaction, {CUSTOMER_FEED: customer_feed, PRODUCT_FEED: product_feed})
+
+        def load(write: Callable[..., DataFrame], records: DataFrame, feed: Feed) -> DataFrame:
+            own_files = files.where(F.col("entity_type") == feed.entity)
+            return write(transaction, with_match(records, own_files, [SOURCE]), own_files, clock).select(SOURCE)
+
+        survivors = concurrently(
             transaction.spark,
-            lambda: write_customers(transaction, customer_rows, customer_files, clock),
-            lambda: write_products(transaction, product_rows, product_files, clock),
+            lambda: load(write_customers, customer_feed, CUSTOMER_FEED),
+            lambda: load(write_products, product_feed, PRODUCT_FEED),
         )
-        survivors = union_all(records.select(SOURCE) for records in written)
-        _mark(transaction, customer_files.union(product_files), survivors, "No record has a usable id", clock)
+        _mark(transaction, files, union_all(survivors), _NO_MASTER_RECORD, clock)
 
 
 def load_pending_orders(warehouse: Warehouse, order_feed: DataFrame, recon_feed: DataFrame, clock: LoadClock) -> Counts:
     """Replace the orders and items of the pending files. An order that spans files gets a header in each."""
     with warehouse.transaction() as transaction:
-        shop_rows, shop_files = _pending_part(transaction, order_feed, ORDER_FEED)
-        recon_rows, recon_files = _pending_part(transaction, recon_feed, RECON_FEED)
+        files = _pending_files(transaction, {ORDER_FEED: order_feed, RECON_FEED: recon_feed})
         intake = LineIntake(known_keys(transaction))
-        files, lines = concurrently(
-            transaction.spark,
-            lambda: checkpoint(shop_files.union(recon_files)),
-            lambda: checkpoint(intake.both(shop_rows, recon_rows)),
-        )
+        lines = checkpoint(intake.both(*(with_match(feed, files, [SOURCE]) for feed in (order_feed, recon_feed))))
         concurrently(
             transaction.spark,
             lambda: write_orders_by_file(transaction, lines, files, clock),
-            lambda: _mark(
-                transaction, files, lines, "No line has an order id, a known customer and a known product", clock
-            ),
+            lambda: _mark(transaction, files, lines, _NO_LINE, clock),
         )
     return reported("load_pending_orders", intake.counts())
 
 
-def _pending_part(transaction: Transaction, records: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """The records of the feed's pending files, and those files with their ``entity_type``."""
+def _pending_files(transaction: Transaction, feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The pending files that the feeds hold, each with its feed's ``entity_type``.
+
+    They are written out, so that Spark sees how few they are and filters the feeds without a shuffle.
+    """
     names = registry.pending(transaction.read(REGISTRY_TABLE)).select(F.col("file_name").alias(SOURCE))
-    files = with_match(distinct_keys(records, SOURCE), names, [SOURCE])
-    return with_match(records, names, [SOURCE]), files.withColumn("entity_type", F.lit(feed.entity))
+    held = {feed.entity: distinct_keys(records, SOURCE) for feed, records in feeds.items()}
+    return scratch_table(with_match(union_labelled(held, "entity_type"), names, [SOURCE]))
 
 
 def _mark(transaction: Transaction, files: DataFrame, survivors: DataFrame, failure: str, clock: LoadClock) -> None:

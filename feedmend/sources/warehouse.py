@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,16 +32,27 @@ class UnknownTableError(LookupError):
     """The warehouse has no table of that name."""
 
 
-class Snapshot:
-    """The tables as one commit left them.
+class Layer(TypedDict, total=False):
+    """Parquet folders of ``rows``. They replace the older rows that match the folder ``keys`` in the columns ``on``."""
+
+    rows: list[str]
+    keys: str
+    on: list[str]
+
+
+class Table(TypedDict):
+    """A schema in Spark's JSON form, and the layers from the oldest, which alone has no keys."""
 
-    A table is a list of layers, oldest first. A layer has Parquet folders of ``rows``, and may have
-    a folder of ``keys`` (in the columns ``on``) whose rows in older layers it replaces.
-    """
+    schema: dict
+    layers: list[Layer]
+
+
+class Snapshot:
+    """The tables as one commit left them."""
 
     def __init__(self, spark: SparkSession, contents: dict):
         self.spark = spark
-        self._tables: dict[str, dict] = contents.get("tables", {})
+        self._tables: dict[str, Table] = contents.get("tables", {})
         self._last_batches: dict[str, int] = contents.get("last_batches", {})
 
     def __contains__(self, table: str) -> bool:
@@ -67,7 +79,7 @@ class Snapshot:
         layers = [layer for table in self._tables.values() for layer in table["layers"]]
         return {folder for layer in layers for folder in (*layer["rows"], layer.get("keys")) if folder}
 
-    def _read_layers(self, schema: StructType, layers: list[dict]) -> DataFrame:
+    def _read_layers(self, schema: StructType, layers: list[Layer]) -> DataFrame:
         oldest, *newer = layers
         rows = self._scan(schema, oldest["rows"])
         for layer in newer:
@@ -75,7 +87,7 @@ class Snapshot:
             rows = kept.unionByName(self._scan(schema, layer["rows"]))
         return rows
 
-    def _read_keys(self, schema: StructType, layer: dict) -> DataFrame:
+    def _read_keys(self, schema: StructType, layer: Layer) -> DataFrame:
         return self._scan(StructType([schema[name] for name in layer["on"]]), [layer["keys"]])
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
@@ -92,7 +104,7 @@ class Transaction(Snapshot):
     def create(self, table: str, schema: StructType, *existing: str) -> None:
         """Add a table unless there is one: empty, or made of ``existing`` Parquet files, which are not copied."""
         rows = [Folder(self.spark, location).location for location in existing]
-        self._tables.setdefault(table, {"schema": schema.jsonValue(), "layers": [{"rows": rows}]})
+        self._tables.setdefault(table, Table(schema=schema.jsonValue(), layers=[Layer(rows=rows)]))
 
     def adopt(self, table: str, other: Snapshot) -> None:
         """Add a table unless there is one, made of the files that it has in another warehouse."""
@@ -100,7 +112,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if need be."""
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "layers": [{"rows": [self._write(table, rows)]}]}
+        self._tables[table] = Table(schema=rows.schema.jsonValue(), layers=[Layer(rows=[self._write(table, rows)])])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, fitted to the table's columns, without rewriting the old ones."""
@@ -114,11 +126,11 @@ class Transaction(Snapshot):
         """
         changes = [conform(rows, self.schema(table))] + ([] if keys is None else [keys.select(*on)])
         folders = concurrently(self.spark, *(partial(self._write, table, change) for change in changes))
-        self._add_layer(table, {"rows": [folders[0]], "keys": folders[-1], "on": list(on)})
+        self._add_layer(table, Layer(rows=[folders[0]], keys=folders[-1], on=list(on)))
 
     def delete(self, table: str, keys: DataFrame) -> int:
         """Delete the rows that match ``keys`` in all its columns, and return the number of keys."""
-        layer = {"rows": [], "keys": self._write(table, keys), "on": keys.columns}
+        layer = Layer(rows=[], keys=self._write(table, keys), on=keys.columns)
         self._add_layer(table, layer)
         return self._read_keys(self.schema(table), layer).count()
 
@@ -128,7 +140,7 @@ class Transaction(Snapshot):
     def to_json(self) -> str:
         return json.dumps({"tables": self._tables, "last_batches": self._last_batches})
 
-    def _add_layer(self, table: str, layer: dict) -> None:
+    def _add_layer(self, table: str, layer: Layer) -> None:
         schema, layers = self.schema(table), self._tables[table]["layers"]
         layers.append(layer)
         recent = layers[-MAX_UPSERT_LAYERS - 1 :]
@@ -144,7 +156,7 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """A folder of tables, meant for one writer at a time and any number of readers."""
+    """A folder of tables for one writer at a time and any number of readers. It records absolute paths."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

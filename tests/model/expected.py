@@ -308,9 +308,8 @@ class Audits(Loads):
             elif row["order_quantity"] != row["recon_quantity"]:
                 finding = "quantity_differs"
             else:
-                finding = "value_differs" if round(
-                    abs(row["order_value"] - row["recon_value"]), 6
-                ) > 0.005 else "matched"
+                gap = round(abs(row["order_value"] - row["recon_value"]), 6)
+                finding = "value_differs" if gap > 0.005 else "matched"
             rows.append(row | {"finding": finding})
         return rows
 
@@ -361,9 +360,8 @@ class Identity(Tables):
     def _persons(self):
         def keys(record):
             email, phone = (record["email"] or "").strip(" ").lower(), v.digits(record["phone"])[-10:]
-            return [
-                ("id", record["customer_id"])
-            ] + [("email", email)] * bool(email) + [("phone", phone)] * (len(phone) == 10)
+            usable = {("id", record["customer_id"]): True, ("email", email): email, ("phone", phone): len(phone) == 10}
+            return list(filter(usable.get, usable))
 
         holders = grouped(
             [{"key": key, "record": record} for record in self._table("customers") for key in keys(record)], "key"

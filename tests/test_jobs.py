@@ -92,9 +92,8 @@ def test_full_load_replaces_the_four_tables_and_reports_what_it_dropped(stocked,
     for table, schema in UNIFIED_TABLES.items():
         assert stocked.read(table).schema.simpleString() == schema.simpleString()
         assert set(tuples_of(stocked.read(table), "loaded_at")) == {(CLOCK.loaded_at,)}
-    assert tuples_of(
-        stocked.read("customers"), "customer_record_id", "customer_id"
-    ) == [(1, "CUST_0001"), (2, "CUST_0003")]
+    customers = tuples_of(stocked.read("customers"), "customer_record_id", "customer_id")
+    assert customers == [(1, "CUST_0001"), (2, "CUST_0003")]
     headers = tuples_of(
         stocked.read("orders"), "order_record_id", "order_id", "order_status", "order_total_value_net", "notes"
     )
@@ -163,10 +162,8 @@ def test_pending_order_files_are_loaded_once_even_after_a_stop(spark, stocked, m
     for table in ("orders", "order_items"):
         records = tuples_of(stocked.read(table), schemas.record_id_of(table), SOURCE, "order_id")
         assert records == [(30, "done", "done"), (31, "again", "A")]
-    files = stocked.read("file_registry")
-    assert tuples_of(
-        files, "file_name", "processing_status", "last_processed_timestamp", files.error_message.isNotNull()
-    ) == [
+    files = stocked.read("file_registry").selectExpr("*", "error_message IS NOT NULL AS has_reason")
+    assert tuples_of(files, "file_name", "processing_status", "last_processed_timestamp", "has_reason") == [
         ("again", "processed", CLOCK.loaded_at, False),
         ("done", "processed", None, False),
         ("useless", "error_processing", CLOCK.loaded_at, True),

@@ -79,9 +79,8 @@ def test_quartiles_are_exact_when_a_column_spans_many_slices(spark, like_a_clust
     values = [dice.choice([None, 1e9, 1e9 + dice.random(), 1e9 - dice.randrange(50)]) for _ in range(2002)]
     [summary] = rows_of(describe_numbers(value_counts(cells(table(spark, x=values), ["x"]))))
     present = [value for value in values if value is not None]
-    assert [
-        summary[name] for name in ("q1", "median_value", "q3")
-    ] == pytest.approx(np.percentile(present, [25, 50, 75]), abs=1e-6)
+    quartiles = [summary[name] for name in ("q1", "median_value", "q3")]
+    assert quartiles == pytest.approx(np.percentile(present, [25, 50, 75]), abs=1e-6)
     assert summary["std_dev"] == pytest.approx(statistics.stdev(present))
 
 

@@ -101,9 +101,8 @@ def test_an_older_upload_that_arrives_late_changes_neither_id_nor_values(run, wa
 
     run(registry.maintain_registry, schemas.UPLOADS, [upload(5, "/b", 9, None)], crash_first=True)
     run(registry.maintain_registry, schemas.UPLOADS, [upload(1, "/a", 1, "x\n1"), upload(2, "/b", 2, "x\n1\n2")])
-    assert tuples_of(
-        warehouse.read("file_registry"), "file_id", "file_path", "row_count", "last_profiled_timestamp"
-    ) == [
+    files = warehouse.read("file_registry")
+    assert tuples_of(files, "file_id", "file_path", "row_count", "last_profiled_timestamp") == [
         (1, "/b", None, datetime(2024, 1, 2)),
         (2, "/a", 1, datetime(2024, 1, 1)),
     ]
