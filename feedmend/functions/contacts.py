@@ -30,10 +30,15 @@ def salvage_phone(text: Column) -> Column:
     return F.coalesce(standardize_phone(text), F.when(text.rlike("[0-9]"), digits_of(text)))
 
 
-def standardize_postal_code(text: Column, default: str | None = None) -> Column:
-    """Format five or nine digits, wherever they stand in the text, as a US postal code."""
-    five_or_nine_digits = text.rlike(r"^(?:\D*+\d){5}(?:(?:\D*+\d){4})?\D*+\z")
-    return or_default(F.when(five_or_nine_digits, F.regexp_replace(digits_of(text), r"^\d{5}(?=\d)", "$0-")), default)
+def standardize_postal_code(text: Column, default: str | None = None, country: Column | None = None) -> Column:
+    """Format five or nine digits, wherever they stand in the text, as a US postal code.
+
+    If ``country`` is given, rows where it is not ``US`` get ``default`` like any other misfit.
+    """
+    fits = text.rlike(r"^(?:\D*+\d){5}(?:(?:\D*+\d){4})?\D*+\z")
+    if country is not None:
+        fits &= F.upper(country) == "US"
+    return or_default(F.when(fits, F.regexp_replace(digits_of(text), r"^\d{5}(?=\d)", "$0-")), default)
 
 
 def salvage_postal_code(text: Column) -> Column:

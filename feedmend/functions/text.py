@@ -72,8 +72,13 @@ def clean_text(text: Column, case: Case = None, default: str | None = None) -> C
     already_clean = text.rlike(r"^[!-~](?>[ -~]*)(?<! )\z") & ~text.contains("  ")
     printable = F.regexp_replace(text, r"[^ -~\t\r\n]+", "")
     repaired = F.trim(F.regexp_replace(printable, r"\s+", " "))
-    cleaned = F.when(already_clean, text).when(text.rlike(NON_SPACE), repaired)
-    return or_default(fold_case(cleaned, case), default)
+    if case == "title":
+        # initcap is by far the slowest step, so text that is right already skips it.
+        already_titled = already_clean & ~text.rlike("[A-Za-z][A-Z]|(?<![A-Za-z])[a-z]")
+        cleaned = F.when(already_titled, text).when(text.rlike(NON_SPACE), fold_case(repaired, case))
+    else:
+        cleaned = fold_case(F.when(already_clean, text).when(text.rlike(NON_SPACE), repaired), case)
+    return or_default(cleaned, default)
 
 
 def trim_text(text: Column, case: Case = None, default: str | None = None) -> Column:

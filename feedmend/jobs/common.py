@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from feedmend.functions.dates import wall_clock
 from feedmend.operators.conform import conform
 from feedmend.operators.numbering import largest_id, number_rows
-from feedmend.schemas import SOURCE, UNIFIED_TABLES, Feed, business_columns, record_id_of
+from feedmend.schemas import POSITION, SOURCE, UNIFIED_TABLES, Feed, business_columns, record_id_of
 from feedmend.sources.column_rules import OTHER_NAMES, unknown_columns
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
@@ -47,8 +47,11 @@ def reported(job: str, counts: Counts) -> Counts:
 def admit(records: DataFrame, feed: Feed, *also: str) -> DataFrame:
     """Bring raw records to the feed's columns and the columns ``also``.
 
-    Absent columns become null; unknown ones are logged and dropped.
+    Absent data columns become null; unknown ones are logged and dropped. The position columns
+    decide which record wins, so they must be there.
     """
+    if absent := [name for name in POSITION.names if name not in records.columns]:
+        raise ValueError(f"{feed.name} lacks the position columns {absent}; read_feed_files adds them")
     if unknown := unknown_columns((name for name in records.columns if name not in also), feed):
         log.warning("%s: ignoring unknown columns %s", feed.name, unknown)
     schema = StructType([*feed.schema, *(records.schema[name] for name in also)])

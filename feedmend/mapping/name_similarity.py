@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmend.operators.joins import without_match
+from feedmend.operators.numbering import largest_id, number_rows
+from feedmend.schemas import COLUMN_RULES
 from feedmend.sources.column_rules import LOAD
+from feedmend.sources.scratch import checkpoint
 
 NO_CLEAR_TARGET = "NO_CLEAR_TARGET"
 
@@ -21,23 +25,37 @@ def routed_column_names(profiles: DataFrame) -> DataFrame:
     return profiles.select("route", F.explode("header").alias("column_name")).dropna().distinct()
 
 
-def suggest_mappings(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each of ``routed_column_names``, the nearest accepted name of its route, and the target if it is near.
+def _nearest_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each name with the load rule of its route that is nearest, its ``distance``, and whether that is ``near``.
 
-    Each distinct name meets only the few dozen configured names of its own route.
+    A distinct name meets only the few dozen configured names of its own route.
     """
-    candidates = rules.where(F.col("kind") == LOAD).select(
-        F.col("entity").alias("route"), "rule_id", "variant", "target", normalized(F.col("variant")).alias("known")
-    )
-    compared = names.withColumn("seen", normalized(F.col("column_name"))).join(candidates, "route", "left")
+    candidates = rules.where(F.col("kind") == LOAD).withColumn("known", normalized(F.col("variant")))
+    seen = names.withColumn("seen", normalized(F.col("column_name")))
+    compared = seen.join(candidates.withColumnRenamed("entity", "route"), "route", "left")
     longer = F.greatest(F.length("seen"), F.length("known")).alias("longer")
-    match = F.struct(F.levenshtein("seen", "known").alias("distance"), "rule_id", "variant", "target", longer)
+    match = F.struct(F.levenshtein("seen", "known").alias("distance"), "rule_id", "field", "variant", "target", longer)
     best = compared.groupBy("route", "column_name").agg(F.min(match).alias("best"))
     near = F.col("best.distance") * CHARACTERS_PER_EDIT <= F.col("best.longer")
-    return best.select(
-        "route",
-        "column_name",
-        F.col("best.variant").alias("best_variant"),
-        "best.distance",
-        F.coalesce(F.when(near, F.col("best.target")), F.lit(NO_CLEAR_TARGET)).alias("target"),
-    )
+    return best.select("route", "column_name", "best.*", near.alias("near"))
+
+
+def suggest_mappings(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each of ``routed_column_names``, the nearest accepted name of its route, and the target if it is near."""
+    target = F.coalesce(F.when(F.col("near"), F.col("target")), F.lit(NO_CLEAR_TARGET)).alias("target")
+    best_variant = F.col("variant").alias("best_variant")
+    return _nearest_rules(names, rules).select("route", "column_name", best_variant, "distance", target)
+
+
+def suggest_column_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """New load rules for those of ``routed_column_names`` that are near an accepted name but are none.
+
+    Once reviewed and added to the rules table, they make the loads rename those columns instead of
+    dropping them. Their ids rank them after all existing rules.
+    """
+    accepted = rules.where(F.col("kind") == LOAD).select("entity", "variant").toDF("route", "column_name")
+    lowered = names.withColumn("column_name", F.lower("column_name"))
+    nearest = _nearest_rules(without_match(lowered, accepted, accepted.columns), rules).where("near")
+    as_rule = {"kind": F.lit(LOAD), "entity": F.col("route"), "variant": F.col("column_name")}
+    suggested = checkpoint(nearest.withColumns(as_rule).to(COLUMN_RULES).drop("rule_id"))
+    return number_rows(suggested, ["entity", "variant"], "rule_id", after=largest_id(rules, "rule_id"))

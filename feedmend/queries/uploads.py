@@ -132,11 +132,20 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return registry.newest_first(waiting).select("file_id", "queue_position", *details)
 
 
+def _column_names(tables: TableFolder) -> DataFrame:
+    return name_similarity.routed_column_names(uploads.profile(_files(tables, "route").dropna(subset=["route"])))
+
+
 def suggest_mappings(spark: SparkSession, folder: str) -> DataFrame:
     """A unified column for every column name found in routed uploads, by edit distance."""
     tables = TableFolder(spark, folder)
-    names = name_similarity.routed_column_names(uploads.profile(_files(tables, "route").dropna(subset=["route"])))
-    return name_similarity.suggest_mappings(names, tables.read("column_rules"))
+    return name_similarity.suggest_mappings(_column_names(tables), tables.read("column_rules"))
+
+
+def suggest_column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules to add so that the loads accept the misspelt column names found in uploads."""
+    tables = TableFolder(spark, folder)
+    return name_similarity.suggest_column_rules(_column_names(tables), tables.read("column_rules"))
 
 
 def language_model_mappings(spark: SparkSession, folder: str) -> DataFrame:

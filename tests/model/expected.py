@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from functools import cache, cached_property
+from operator import itemgetter
 
 import regex
 
@@ -534,29 +535,34 @@ class Uploads(Tables):
     def stream_upload_registry(self):
         return [file | {"file_id": True} for file in self.register_uploads()]
 
-    def suggest_mappings(self):
+    @cached_property
+    def _nearest_rules(self):
         def plain(name):
             return regex.sub("[^A-Za-z0-9]", "", name).lower()
 
+        names = {(files.route(upload), name) for upload, file in self._files for name in file.header}
         rows = []
-        for route, name in {(files.route(upload), name) for upload, file in self._files for name in file.header}:
-            if route:
-                rules = files.rules_for(self._table("column_rules"), "load", route)
-                distances = [v.edit_distance(plain(name), plain(rule["variant"])) for rule in rules]
-                distance, best = min(distances), rules[distances.index(min(distances))]
-                near = 3 * distance <= max(len(plain(name)), len(plain(best["variant"])))
-                target = near and best["target"] or "NO_CLEAR_TARGET"
-                rows.append(
-                    {
-                        "route": route,
-                        "column_name": name,
-                        "best_variant": best["variant"],
-                        "distance": distance,
-                        "target": target,
-                    }
-                )
+        for route, name in filter(itemgetter(0), names):
+            rules = files.rules_for(self._table("column_rules"), "load", route)
+            distances = [v.edit_distance(plain(name), plain(rule["variant"])) for rule in rules]
+            distance, best = min(distances), rules[distances.index(min(distances))]
+            near = 3 * distance <= max(len(plain(name)), len(plain(best["variant"])))
+            new = name.lower() not in grouped(rules, "variant")
+            rows.append(best | {"route": route, "column_name": name, "distance": distance, "near": near, "new": new})
         return rows
 
+    def suggest_mappings(self):
+        return [
+            row | {"best_variant": row["variant"], "target": row["near"] and row["target"] or "NO_CLEAR_TARGET"}
+            for row in self._nearest_rules
+        ]
+
+    def suggest_column_rules(self):
+        rules = [row | {"variant": row["column_name"].lower()} for row in self._nearest_rules]
+        distinct = {(rule["entity"], rule["variant"]): rule for rule in rules if rule["near"] and rule["new"]}
+        last_id = largest(self._table("column_rules"), "rule_id")
+        return numbered(by(distinct.values(), "entity", "variant"), "rule_id", last_id)
+
 
 class Expected(Cleaning, Audits, Identity, Uploads):
     """All expectations for one folder of tables."""

@@ -139,6 +139,11 @@ def test_loading_customers_again_replaces_only_that_file(spark, warehouse, caplo
     assert "['shoe_size']" in caplog.text
 
 
+def test_a_feed_without_positions_is_refused(warehouse, feeds):
+    with pytest.raises(ValueError, match="row_id"):
+        masters.load_customers(warehouse, feeds[CUSTOMER_FEED.name].drop("row_id"), CLOCK)
+
+
 def test_item_numbers_of_duplicates_resolve_until_their_product_is_gone(spark, warehouse, feeds):
     masters.load_customers(warehouse, feeds[CUSTOMER_FEED.name], CLOCK)
     masters.load_products(warehouse, feed_frame(spark, PRODUCT_FEED, PRODUCTS), CLOCK)
