@@ -35,16 +35,18 @@ def process_uploads(
 ) -> Counts:
     """Load the latest upload of every path, or of ``file_path`` only, and record how each ended.
 
-    ``entity_type`` overrides the uploaders' choice. A file with a route replaces all rows stored
-    under its name. Lines resolve against the customers and products from before this load. The
-    results go to the table ``upload_results``, and to the file registry if there is one.
+    ``entity_type`` overrides the uploaders' choice. A readable file with a route replaces all rows
+    stored under its name; a broken one leaves them. Lines resolve against the customers and products
+    from before this load. The results go to the table ``upload_results``, and to the file registry
+    if there is one.
     """
     if file_path is not None:
         uploads = uploads.where(F.col("file_path") == file_path)
     if entity_type:
         uploads = uploads.withColumn("entity_type", F.lit(entity_type))
     blocks = _read(routing.with_route(routing.latest_uploads(uploads)))
-    files = distinct_keys(blocks.dropna(subset=["route"]), "file_name").toDF(SOURCE)
+    loadable = blocks.where(F.col("route").isNotNull() & (F.col("file_state") == OK))
+    files = distinct_keys(loadable, "file_name").toDF(SOURCE)
     customer_feed, product_feed, order_feed, recon_feed = concurrently(
         warehouse.spark, *(partial(routing.as_feed, blocks, column_rules, feed) for feed in FEEDS)
     )

@@ -26,6 +26,11 @@ def cells(rows: DataFrame, values: Mapping[str, Column] | Sequence[str], by: Seq
     return rows.unpivot(list(by), list(values), "column_name", "value")
 
 
+def column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``column_name``, to stand in for the cells that an empty table lacks."""
+    return rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+
+
 def value_counts(examined: DataFrame) -> DataFrame:
     """The distinct rows of ``cells`` with their ``frequency``. Null is a value."""
     return examined.groupBy(*examined.columns).agg(F.count("*").alias("frequency"))

@@ -31,10 +31,8 @@ def with_route(uploads: DataFrame) -> DataFrame:
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The last upload of each path. It is chosen from ids and times, so that contents are not sorted."""
-    latest = uploads.groupBy("file_path").agg(
-        F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id")
-    )
-    return with_match(uploads, latest, ["upload_id"])
+    latest_id = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
+    return with_match(uploads, uploads.groupBy("file_path").agg(latest_id), ["upload_id"])
 
 
 def _accepted_names(rules: DataFrame, kind: str, key: str) -> DataFrame:
@@ -55,9 +53,8 @@ def preflight(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     This is advice: a file that fails can still be loaded, and extra columns never fail it.
     """
     stated = F.lower("entity_type")
-    entity = F.when(stated.isin(CUSTOMER_FEED.entity, PRODUCT_FEED.entity), stated).when(
-        stated.contains(ANY_ORDER), ANY_ORDER
-    )
+    is_master = stated.isin(CUSTOMER_FEED.entity, PRODUCT_FEED.entity)
+    entity = F.when(is_master, stated).when(stated.contains(ANY_ORDER), ANY_ORDER)
     files = profiles.where(F.size("header") > 0).withColumns({"entity": entity, "lowered": _lowered("header")})
     groups = _accepted_names(rules, CHECK, "entity").withColumn("expected", F.flatten(F.map_values("accepted")))
     missing = F.map_keys(F.map_filter("accepted", lambda _, names: ~F.arrays_overlap(names, "lowered")))

@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmend.reports import profiles
+from feedmend.operators.conform import union_labelled
+from feedmend.reports import profiles, sketches
 from feedmend.schemas import FEEDS, UNIFIED_TABLES
 from feedmend.sources.tables import TableFolder
 
@@ -133,14 +134,16 @@ def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of the amounts of the stored order items."""
-    return profiles.approx_numeric_summary(TableFolder(spark, folder).read("order_items"), ITEM_AMOUNTS)
+    return sketches.approx_numeric_summary(TableFolder(spark, folder).read("order_items"), ITEM_AMOUNTS)
 
 
 def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the distinct values in every column of the four feeds."""
-    return profiles.approx_cardinality(TableFolder(spark, folder).feeds())
+    tables = TableFolder(spark, folder)
+    estimates = {feed.name: sketches.approx_cardinality(tables.read(feed.name), feed.columns) for feed in FEEDS}
+    return union_labelled(estimates, "feed")
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """The values that make up about 1% or more of a key column of the shop lines."""
-    return profiles.approx_frequent_values(TableFolder(spark, folder).read_for_parsing("order_feed"), ORDER_LINE_KEYS)
+    return sketches.approx_frequent_values(TableFolder(spark, folder).read_for_parsing("order_feed"), ORDER_LINE_KEYS)

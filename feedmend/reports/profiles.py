@@ -1,16 +1,16 @@
-"""Column profiles, exact and approximate. The number of scans does not grow with the number of columns."""
+"""Exact profiles of tables. The number of scans does not grow with the number of columns."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmend.functions.numbers import parse_plain_number
 from feedmend.operators.conform import union_all, union_labelled
 from feedmend.operators.ranking import top
 from feedmend.operators.statistics import (
-    QUARTILES,
     cells,
+    column_names,
     describe_categories,
     describe_numbers,
     most_frequent,
@@ -21,11 +21,6 @@ from feedmend.schemas import POSITION, SOURCE
 Tables = Mapping[str, DataFrame]
 ColumnsByTable = Mapping[str, Sequence[str]]
 
-# Sketch sizes. Their errors are 0.01% of the rank, about 0.6% of the distinct count, and 0.09% of the rows.
-QUANTILE_ACCURACY = 10_000
-CARDINALITY_LOG2_BUCKETS = 15
-FREQUENT_VALUES_TRACKED = 3_000
-
 
 def data_columns(feed: DataFrame) -> list[str]:
     return [name for name in feed.columns if name not in POSITION.names]
@@ -39,17 +34,10 @@ def _feed_value_counts(feeds: Tables, columns: ColumnsByTable) -> DataFrame:
     return value_counts(union_labelled({name: cells(feeds[name], chosen) for name, chosen in columns.items()}, "feed"))
 
 
-def _column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-
-
 def _counts_for_every_column(feeds: Tables, columns: ColumnsByTable) -> DataFrame:
     """The value counts and a count of zero per column, so that an empty feed is described too."""
-    counts = _feed_value_counts(feeds, columns)
-    listed = union_labelled(
-        {name: _column_names(counts.sparkSession, names) for name, names in columns.items()}, "feed"
-    )
-    return union_all([counts, listed.withColumn("frequency", F.lit(0))])
+    listed = union_labelled({name: column_names(feeds[name], chosen) for name, chosen in columns.items()}, "feed")
+    return union_all([_feed_value_counts(feeds, columns), listed.withColumn("frequency", F.lit(0))])
 
 
 def preview_feeds(feeds: Tables, rows: int = 5) -> DataFrame:
@@ -136,53 +124,3 @@ def duplicate_rows(feeds: Tables) -> DataFrame:
         (total - F.count_if(first_in_file)).alias("repeats_in_file"),
         (total - F.count_if(~first_in_file)).alias("repeats_in_feed"),
     )
-
-
-def approx_numeric_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and range with approximate quartiles, in one pass and without shuffling the values."""
-    numbers = cells(table, {name: F.col(name).cast("double") for name in columns})
-    sketched = union_all([numbers, _column_names(table.sparkSession, columns)]).groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY).alias("quartiles"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = (F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES))
-    return sketched.select("column_name", "value_count", "min_value", *quartiles, "max_value")
-
-
-def approx_cardinality(feeds: Tables) -> DataFrame:
-    """A HyperLogLog estimate of the distinct values in every data column, to spot keys and categories."""
-
-    def estimate(name: str) -> Column:
-        # The sketch skips empty strings, so it is given hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), CARDINALITY_LOG2_BUCKETS)
-        return F.array(F.count(name), F.hll_sketch_estimate(sketch)).alias(name)
-
-    def estimates(feed: DataFrame) -> DataFrame:
-        return cells(feed.agg(*map(estimate, data_columns(feed))), data_columns(feed))
-
-    return union_labelled({name: estimates(feed) for name, feed in feeds.items()}, "feed").select(
-        "feed", "column_name", F.col("value")[0].alias("value_count"), F.array_min("value").alias("approx_distinct")
-    )
-
-
-def approx_frequent_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
-    """Every value that makes up ``min_share`` of its column, with an estimated count.
-
-    To be sure of those, values down to three quarters of that share may be reported too.
-    """
-    threshold = 0.75 * min_share
-    sketched = (
-        cells(table, columns)
-        .dropna()
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.call_function(
-                "approx_top_k", "value", F.lit(int(2 / threshold)), F.lit(FREQUENT_VALUES_TRACKED)
-            ).alias("top"),
-        )
-    )
-    candidates = sketched.select("column_name", F.inline("top").alias("raw_value", "approx_count"), "value_count")
-    return candidates.where(F.col("approx_count") >= threshold * F.col("value_count"))

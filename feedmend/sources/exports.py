@@ -35,7 +35,7 @@ def read_feed_files(
     is read by one task, and so is a CSV file unless ``multi_line`` is off, which promises that no
     field holds a line break.
     """
-    extensions = {name.rpartition(".")[2].lower() for name in Folder(spark, folder).names()}
+    extensions = {name for name in ("csv", "json", "jsonl") if Folder(spark, folder).count(_glob(name))}
     scans = _scan_csv(spark, folder, feed, multi_line) if "csv" in extensions else []
     scans += [_scan_json(spark, folder, feed, extension) for extension in ("json", "jsonl") if extension in extensions]
     if not scans:
@@ -46,9 +46,12 @@ def read_feed_files(
     return conform(records, feed.schema)
 
 
+def _glob(extension: str) -> str:
+    return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+
+
 def _text(spark: SparkSession, folder: str, extension: str, whole_files: bool = False) -> DataFrame:
-    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    return spark.read.text(folder, wholetext=whole_files, pathGlobFilter=f"*.{any_case}")
+    return spark.read.text(folder, wholetext=whole_files, pathGlobFilter=_glob(extension))
 
 
 def _origin() -> list[Column]:

@@ -35,6 +35,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern. Unlike ``names``, this is one call however many there are."""
+        return len(self._files.globStatus(self._new_path(self._path, pattern)) or ())
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

@@ -24,4 +24,4 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     rows_per_file = math.ceil(table.count() / (batches * useful_tasks(table)))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return arriving_files(spark, folder, table.schema, math.ceil(len(Folder(spark, folder).names()) / batches))
+    return arriving_files(spark, folder, table.schema, math.ceil(Folder(spark, folder).count("part-*") / batches))

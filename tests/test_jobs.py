@@ -223,6 +223,13 @@ def test_registering_and_recording_twice_changes_nothing(spark, stocked):
     ]
 
 
+def test_only_a_readable_upload_replaces_the_rows_of_its_name(spark, warehouse):
+    for content in ("id\n1", 'id\n"cut off'):
+        files = upload_frame(spark, ("people.csv", "customer", content))
+        uploads.process_uploads(warehouse, files, default_column_rules(spark), CLOCK)
+        assert tuples_of(warehouse.read("customers"), "customer_id") == [("CUST_0001",)]
+
+
 def test_an_upload_can_be_processed_again_under_another_entity_type(spark, stocked):
     lines = "order_id,cust_id,product_id,price\nN,1,P,2\nN,1,P,3\n"
     files = upload_frame(spark, ("lines.csv", "customer", lines), ("cut.json", "product", "[{"))
