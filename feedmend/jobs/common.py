@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from feedmend.functions.dates import wall_clock
 from feedmend.operators.conform import conform
 from feedmend.operators.numbering import largest_id, number_rows
-from feedmend.schemas import POSITION, SOURCE, UNIFIED_TABLES, Feed, business_columns, record_id_of
+from feedmend.schemas import POSITION, SOURCE, WRITTEN_TABLES, Feed, business_columns, record_id_of
 from feedmend.sources.column_rules import OTHER_NAMES, unknown_columns
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
@@ -59,7 +59,7 @@ def admit(records: DataFrame, feed: Feed, *also: str) -> DataFrame:
 
 
 def _columns_for(table: str, rows: DataFrame, also: Sequence[str]) -> DataFrame:
-    return rows.select(*dict.fromkeys([*business_columns(UNIFIED_TABLES[table]), *also]))
+    return rows.select(*dict.fromkeys([*business_columns(WRITTEN_TABLES[table]), *also]))
 
 
 def staged(table: str, rows: DataFrame, *also: str) -> DataFrame:
@@ -70,7 +70,7 @@ def staged(table: str, rows: DataFrame, *also: str) -> DataFrame:
 def as_records(table: str, rows: DataFrame, order: Sequence[str], clock: LoadClock, after: int = 0) -> DataFrame:
     """Fit staged rows to a unified table: numbered on from ``after`` in ``order``, and stamped with the load time."""
     numbered = number_rows(_columns_for(table, rows, order), order, record_id_of(table), after)
-    return numbered.withColumn("loaded_at", clock.column()).to(UNIFIED_TABLES[table])
+    return numbered.withColumn("loaded_at", clock.column()).to(WRITTEN_TABLES[table])
 
 
 def last_record_id(transaction: Transaction, table: str) -> int:

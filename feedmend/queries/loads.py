@@ -11,20 +11,13 @@ from feedmend.jobs import incremental, masters, orders
 from feedmend.operators.conform import union_labelled
 from feedmend.operators.numbering import largest_id
 from feedmend.queries.common import CLOCK
-from feedmend.schemas import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, SOURCE, business_columns, record_id_of
+from feedmend.schemas import CUSTOMERS, FEEDS, PRODUCTS, SOURCE, business_columns, record_id_of
 from feedmend.sources.landing import land_feeds, read_landed_feed
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.tables import TableFolder
 from feedmend.sources.warehouse import Warehouse
 
 
-def _orders_with_line_count(warehouse: Warehouse) -> DataFrame:
-    snapshot = warehouse.snapshot()
-    line_counts = snapshot.read("order_items").groupBy("order_id").agg(F.count("*").alias("line_count"))
-    counted = snapshot.read("orders").join(line_counts, "order_id", "left")
-    return counted.select("order_record_id", *business_columns(ORDERS), "line_count")
-
-
 def _with_is_new(tables: TableFolder, warehouse: Warehouse, table: str) -> DataFrame:
     record_id = record_id_of(table)
     is_new = F.col(record_id) > largest_id(tables.read(table), record_id)
@@ -42,7 +35,7 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = tables.trial_warehouse()
     landed = {feed.name: read_landed_feed(spark, f"{landing}/{feed.name}", feed) for feed in FEEDS}
     rebuild.full_load(warehouse, landed, CLOCK)
-    return _orders_with_line_count(warehouse)
+    return warehouse.read("orders").drop("loaded_at")
 
 
 def keyed_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +43,7 @@ def keyed_full_load(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     warehouse = tables.trial_warehouse()
     rebuild.keyed_full_load(warehouse, tables.feeds(), CLOCK)
-    return _orders_with_line_count(warehouse)
+    return warehouse.read("orders").drop("loaded_at")
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +83,7 @@ def build_orders(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     warehouse = tables.trial_warehouse("customers", "products", "orders", "order_items")
     orders.refresh_orders(warehouse, *_line_feeds(tables), CLOCK)
-    return _orders_with_line_count(warehouse).drop("order_record_id")
+    return warehouse.read("orders").drop("order_record_id", "loaded_at")
 
 
 def append_order_items(spark: SparkSession, folder: str) -> DataFrame:

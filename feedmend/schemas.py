@@ -172,6 +172,11 @@ ORDER_ITEMS = _schema(
     loaded_at=MOMENT,
 )
 UNIFIED_TABLES = {"customers": CUSTOMERS, "products": PRODUCTS, "orders": ORDERS, "order_items": ORDER_ITEMS}
+# What the loads write. The orders that they build also tell their number of items, which adopted tables may lack.
+WRITTEN_TABLES = {
+    **UNIFIED_TABLES,
+    "orders": T.StructType([*ORDERS.fields[:-1], T.StructField("line_count", WHOLE), ORDERS["loaded_at"]]),
+}
 
 FILE_REGISTRY = _schema(
     file_id=WHOLE,

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmend import schemas
+from feedmend.operators.conform import conform
 from feedmend.operators.sizing import spread
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.warehouse import Snapshot, Warehouse
@@ -44,7 +45,7 @@ class TableFolder:
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema: an absent column is null, an unknown one is left out."""
         if table in self._committed:
-            return self._committed.read(table)
+            return conform(self._committed.read(table), TABLE_SCHEMAS[table])
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def read_as_written(self, table: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmend import schemas
 from feedmend.jobs import full_load, incremental, masters, orders, registry, uploads
 from feedmend.jobs.common import LoadClock
-from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, UNIFIED_TABLES
+from feedmend.reports import audits
+from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, WRITTEN_TABLES
 from feedmend.sources.column_rules import default_column_rules
 from feedmend.sources.tables import TableFolder
 from feedmend.sources.warehouse import Transaction, UnknownTableError
-from tests.helpers import feed_frame, feed_rows, frame, tuples_of, write_tables
+from tests.helpers import assert_same_rows, feed_frame, feed_rows, frame, rows_of, tuples_of, write_tables
 
 CLOCK = LoadClock(datetime(2024, 3, 10, 2, 30))
 CUSTOMERS = [
@@ -89,7 +91,7 @@ def test_full_load_replaces_the_four_tables_and_reports_what_it_dropped(stocked,
         **{"shop_total_rows": 5, "shop_resolved": 2},
         **{"shop_missing_order": 1, "shop_unknown_customer": 1, "shop_unknown_product": 1},
     }
-    for table, schema in UNIFIED_TABLES.items():
+    for table, schema in WRITTEN_TABLES.items():
         assert stocked.read(table).schema.simpleString() == schema.simpleString()
         assert set(tuples_of(stocked.read(table), "loaded_at")) == {(CLOCK.loaded_at,)}
     customers = tuples_of(stocked.read("customers"), "customer_record_id", "customer_id")
@@ -103,6 +105,16 @@ def test_full_load_replaces_the_four_tables_and_reports_what_it_dropped(stocked,
     assert contents(stocked)["file_registry"] == before["file_registry"]
 
 
+def test_written_orders_agree_with_their_items_and_no_reference_dangles(spark, warehouse, awkward_folder):
+    full_load.full_load(warehouse, TableFolder(spark, awkward_folder).feeds(), CLOCK)
+    tables = {table: warehouse.read(table) for table in WRITTEN_TABLES}
+    gross = F.sum("line_item_total_value").alias("order_total_value_gross")
+    from_items = tables["order_items"].groupBy("order_id").agg(F.count("*").alias("line_count"), gross)
+    assert_same_rows(rows_of(from_items), rows_of(tables["orders"]))
+    broken_rules = {rule for rule, *_ in tuples_of(audits.constraint_violations(tables))}
+    assert broken_rules.isdisjoint({"order_id_repeated", *audits.REFERENCE_RULES})
+
+
 def test_an_empty_feed_does_not_fail_a_full_load(warehouse, feeds):
     counts = full_load.full_load(warehouse, feeds | {ORDER_FEED.name: feeds[ORDER_FEED.name].limit(0)}, CLOCK)
     assert (counts["shop_total_rows"], counts["recon_resolved"]) == (0, 1)
