@@ -9,6 +9,7 @@ import io
 import itertools
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -45,18 +46,25 @@ class SplitFile(NamedTuple):
     records: Iterator[Record]
 
 
-def split_csv(text: str) -> SplitFile:
-    """Split CSV text with a header. Empty lines are skipped and empty cells are null."""
+def _csv_rows(text: str) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
     masked, lone_returns = _LONE_RETURN.subn(_STAND_IN, text)
-    rows = [row for row in csv.reader(io.StringIO(masked, newline="\n"), strict=True) if row]
-    if lone_returns:
-        rows = [[cell.replace(_STAND_IN, "\r") for cell in row] for row in rows]
-    header, *body = rows or [[]]
-    if any(len(row) > len(header) for row in body):
+    for row in filter(None, csv.reader(io.StringIO(masked, newline="\n"), strict=True)):
+        yield [cell.replace(_STAND_IN, "\r") for cell in row] if lone_returns else row
+
+
+def split_csv(text: str) -> SplitFile:
+    """Split CSV text with a header. Empty lines are skipped and empty cells are null.
+
+    The text is read once to check it and once for its records, so these are never all in memory.
+    """
+    rows = _csv_rows(text)
+    header, widths = next(rows, []), Counter(map(len, rows))
+    if max(widths, default=0) > len(header):
         raise ValueError("a record has more fields than the header")
+    body = itertools.islice(_csv_rows(text), 1, None)
     records = ([(number, cell or None) for number, cell in enumerate(row)] for row in body)
-    return SplitFile(header if body else [], len(body), records)
+    return SplitFile(header if widths else [], widths.total(), records)
 
 
 class _Verbatim(str):

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from feedmend.cli import main
-from tests.helpers import tuples_of
+from tests.helpers import read_table, tuples_of
+from tests.model.expected import Expected
 
 EXPORTS = {
     "customer_feed/crm.json": '[{"ID": 1, "Name": "tavo.fex"}]',
@@ -35,6 +36,18 @@ def test_exports_are_loaded_and_can_be_questioned(spark, warehouse, tmp_path, ca
         assert ("Desk Lamp" in capsys.readouterr().out) == found
 
 
+def test_adopted_tables_can_be_tidied_and_streamed_against(spark, warehouse, awkward_folder, tmp_path):
+    main(["adopt", awkward_folder, warehouse.location, "customers", "products", "orders", "order_items"])
+    main(["drop-orphans", warehouse.location])
+    assert ("NOBODY",) not in tuples_of(warehouse.read("orders"), "customer_id")
+    assert "NOBODY" in {order["customer_id"] for order in read_table(awkward_folder, "orders")}
+
+    spark.read.parquet(f"{awkward_folder}/order_feed.parquet").write.parquet(str(tmp_path / "in"))
+    for _ in range(2):
+        main(["stream", "shop-lines", str(tmp_path / "in"), warehouse.location])
+    assert warehouse.read("shop_lines").count() == len(Expected(awkward_folder).load_order_lines())
+
+
 def test_a_mistyped_input_folder_does_not_empty_the_warehouse(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["full-load", str(tmp_path / "typo"), warehouse.location])

@@ -1,5 +1,6 @@
-"""The column functions against the model, on thousands of texts strung together at random from telling pieces."""
+"""The text readers against the model, on thousands of texts strung together at random from telling pieces."""
 
+import csv
 import random
 from functools import partial
 
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmend.functions import contacts, dates, names, numbers, text
+from feedmend.sources.file_text import split_csv
 from tests.helpers import rows_of
-from tests.model import values
+from tests.model import files, values
 
 SPACES = [" ", " ", "\t", "\n", "\r", "\xa0", "\u2028", "\x85"]
 WORDS = [*SPACES, *"aBé霧'-_3\x07\x7f\v", "Elm", "ST"]
@@ -54,6 +56,21 @@ def test_random_texts(spark, case):
     assert not disagreements(spark, function, model, texts)
 
 
+def test_random_csv_files():
+    dice, readable = random.Random(0), 0
+    for _ in range(20_000):
+        content = "".join(dice.choices([*',,\n\n\r""a ', "\r\n", '"x,y"'], k=dice.randrange(1, 12)))
+        expected = files.read({"file_name": "random.csv", "content": content})
+        if expected.state == "unreadable":
+            with pytest.raises((csv.Error, ValueError)):
+                split_csv(content)
+        else:
+            file = split_csv(content)
+            assert (file.header, list(map(dict, file.records))) == (expected.header, expected.records), repr(content)
+            readable += bool(file.row_count)
+    assert readable > 1000
+
+
 def test_random_dates(spark):
     dice = random.Random(0)
     shapes = dice.choices([*DATE_SHAPES, "M N, Y", "N M Y", " N-N-Y\n"], k=20_000)
