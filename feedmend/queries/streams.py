@@ -9,7 +9,6 @@ from feedmend.queries.uploads import REGISTRY_LISTING
 from feedmend.schemas import SOURCE
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.tables import TableFolder
-from feedmend.sources.warehouse import Warehouse
 from feedmend.streaming import customers, files, orders, registry
 from feedmend.streaming.sink import WarehouseSink
 
@@ -72,6 +71,8 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     # A stream keeps one state store per shuffle partition, and a row per month needs only a few.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    stream, sink = _backfill(session, folder, "orders")
+    sales = TableFolder(session, folder).read("orders").select("order_date", "order_status", "order_total_value_net")
+    stream = files.replay(sales, scratch_folder(spark, "arrivals"))
+    sink = WarehouseSink(TableFolder(spark, folder).trial_warehouse(), "orders")
     orders.maintain_monthly_revenue(stream, sink).awaitTermination()
-    return Warehouse(spark, sink.warehouse.location).read(orders.MONTHLY_REVENUE_TABLE)
+    return sink.warehouse.read(orders.MONTHLY_REVENUE_TABLE)
