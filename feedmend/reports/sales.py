@@ -127,7 +127,7 @@ def _order_counts(orders: DataFrame, items: DataFrame, column: str) -> DataFrame
 
 def order_status_mix(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How many orders are in each status, counting each order of a file once."""
-    return with_share(_order_counts(orders, items, "order_status"), "order_count")
+    return with_share(checkpoint(_order_counts(orders, items, "order_status")), "order_count")
 
 
 def payment_method_mix(orders: DataFrame, items: DataFrame, limit: int = 10) -> DataFrame:
