@@ -91,7 +91,10 @@ class Commands:
     def process_uploads(self) -> DataFrame:
         """Load uploaded files, each by its own format and header, and list how each ended."""
         choice = {"file_path": self._options.file_path, "entity_type": self._options.entity_type}
-        uploads.process_uploads(self._warehouse, self._uploads, self._column_rules, self._clock, **choice)
+        files, snapshot = self._uploads, self._warehouse.snapshot()
+        if REGISTRY_TABLE in snapshot:
+            files = registry_plans.with_registered_entity(files, snapshot.read(REGISTRY_TABLE))
+        uploads.process_uploads(self._warehouse, files, self._column_rules, self._clock, **choice)
         return self._warehouse.read(uploads.RESULTS_TABLE)
 
     def files(self) -> DataFrame:
@@ -114,10 +117,11 @@ class Commands:
         print(*self._warehouse.unused_folders(), sep="\n")
 
     def stream(self) -> None:
-        """Process the Parquet files that arrive in a folder, resuming where the stream last stopped."""
-        schema, start = STREAMS[self._options.name]
-        arrivals = arriving_files(self._spark, self._options.input, schema, self._options.files_per_batch)
-        start(arrivals, WarehouseSink(self._warehouse, self._options.name, self._options.interval)).awaitTermination()
+        """Process the files that arrive in a folder, resuming where the stream last stopped."""
+        options = self._options
+        schema, start = STREAMS[options.name]
+        arrivals = arriving_files(self._spark, options.input, schema, options.files_per_batch, options.format)
+        start(arrivals, WarehouseSink(self._warehouse, options.name, options.interval)).awaitTermination()
 
     def rows(self) -> DataFrame:
         """Fetch the rows that one source file contributed to a table."""
@@ -216,6 +220,7 @@ _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
         _option("name", "the stream to run", choices=list(STREAMS)),
         _option("input", "the folder in which files arrive"),
         _WAREHOUSE,
+        _option("--format", "the files' format", choices=("parquet", "csv", "json"), default="parquet"),
         _option("--interval", "keep running with a batch this often, such as '1 minute'"),
         _option("--files-per-batch", "the most files in one batch", type=int),
     ),

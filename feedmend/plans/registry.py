@@ -69,6 +69,12 @@ def registered(registry: DataFrame, arrived: DataFrame) -> DataFrame:
     return numbered.withColumns(changes).to(FILE_REGISTRY)
 
 
+def with_registered_entity(uploads: DataFrame, registry: DataFrame) -> DataFrame:
+    """Give the uploads that have no ``entity_type`` the one that their path was registered with."""
+    guessed = lookup(uploads, registry.select("file_path", "entity_type_guess"), ["file_path"])
+    return guessed.withColumn("entity_type", F.coalesce("entity_type", "entity_type_guess")).drop("entity_type_guess")
+
+
 def has_entity() -> Column:
     """Whether an ``entity_type`` was chosen. Without one a load is not even attempted."""
     return F.coalesce("entity_type", F.lit("")) != ""

@@ -19,7 +19,8 @@ from feedmend.sources.filesystem import Folder
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
 # With any other null text than '', an empty field is still null, but a quoted empty one stays ''.
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff null \uffff"}}
+# Without enforceSchema, a header that differs from the declared columns is an error instead of being ignored.
+_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\uffff null \uffff"}}
 # CSV with quoted line breaks cannot be split, so its files are kept to about a task's worth.
 RECORDS_PER_FILE = 500_000
 
@@ -38,5 +39,9 @@ def read_landed_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read a feed's subfolder with its declared text schema. Without files the feed is empty."""
     if not Folder(spark, folder).exists():
         return no_rows(spark, feed.schema)
-    options = _READ_OPTIONS.get(feed.file_format, {})
-    return spark.read.load(folder, feed.file_format, feed.schema, mode="FAILFAST", **options)
+    return spark.read.load(folder, feed.file_format, feed.schema, **read_options(feed.file_format))
+
+
+def read_options(file_format: str) -> dict[str, object]:
+    """How landed files are read. They are written by machine, so a malformed one fails the job."""
+    return {"mode": "FAILFAST", **_READ_OPTIONS.get(file_format, {})}

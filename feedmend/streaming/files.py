@@ -7,16 +7,24 @@ from pyspark.sql.types import StructType
 
 from feedmend.operators.sizing import useful_tasks
 from feedmend.sources.filesystem import Folder
+from feedmend.sources.landing import read_options
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the files that arrive in a folder, read with a declared schema.
+
+    They are Parquet, or ``csv`` or ``json`` as in a landing folder.
+    """
+    reader = spark.readStream.options(**read_options(file_format))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.load(folder, file_format, schema)
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:

@@ -36,15 +36,15 @@ def test_exports_are_loaded_and_can_be_questioned(spark, warehouse, tmp_path, ca
         assert ("Desk Lamp" in capsys.readouterr().out) == found
 
 
-def test_adopted_tables_can_be_tidied_and_streamed_against(spark, warehouse, awkward_folder, tmp_path):
+def test_adopted_tables_can_be_tidied_and_streamed_against(warehouse, awkward_folder, tmp_path):
     main(["adopt", awkward_folder, warehouse.location, "customers", "products", "orders", "order_items"])
     main(["drop-orphans", warehouse.location])
     assert ("NOBODY",) not in tuples_of(warehouse.read("orders"), "customer_id")
     assert "NOBODY" in {order["customer_id"] for order in read_table(awkward_folder, "orders")}
 
-    spark.read.parquet(f"{awkward_folder}/order_feed.parquet").write.parquet(str(tmp_path / "in"))
+    main(["land", awkward_folder, str(tmp_path / "in")])
     for _ in range(2):
-        main(["stream", "shop-lines", str(tmp_path / "in"), warehouse.location])
+        main(["stream", "shop-lines", str(tmp_path / "in/order_feed"), warehouse.location, "--format", "csv"])
     assert warehouse.read("shop_lines").count() == len(Expected(awkward_folder).load_order_lines())
 
 
@@ -57,9 +57,9 @@ def test_uploads_are_checked_registered_and_processed(warehouse, tmp_path, capsy
     inbox = write(tmp_path / "in", {"good.csv": "item_code,title,mood\np1,lamp,ok\n", "bad.csv": 'a\n"open'})
     main(["preflight", inbox, "--entity-type", "product"])
     assert "[mood]" in capsys.readouterr().out
-    main(["register", inbox, warehouse.location])
+    main(["register", inbox, warehouse.location, "--entity-type", "product"])
     assert "bad.csv" in capsys.readouterr().out
-    main(["process-uploads", f"{inbox}/good.csv", warehouse.location, "--entity-type", "product"])
+    main(["process-uploads", f"{inbox}/good.csv", warehouse.location])
     main(["compact", warehouse.location, "products"])
     assert tuples_of(warehouse.read("products"), "product_record_id", "product_id") == [(1, "P1")]
     capsys.readouterr()

@@ -28,6 +28,13 @@ def test_landed_feeds_read_back_exactly(spark, awkward_folder, tmp_path):
         assert_same_rows(rows_of(landed), read_table(awkward_folder, feed.name))
 
 
+def test_a_landed_file_with_swapped_columns_is_refused(spark, tmp_path):
+    names = ORDER_FEED.schema.names
+    swapped = f"{','.join([*names[:-2], names[-1], names[-2]])}\n{','.join('1' * len(names))}\n"
+    with pytest.raises(Exception, match="header does not conform"):
+        read_landed_feed(spark, write_files(tmp_path, {"swapped.csv": swapped}), ORDER_FEED).collect()
+
+
 def test_exports_are_each_read_by_their_own_header_or_keys(spark, tmp_path, caplog):
     files = {
         "a [1]+ü.csv": '\ufeffcust_id,ZIP,city,mood\r\n1,02134,"two\nlines, ""quoted""",good\r\n2,NA\r\n',
