@@ -19,6 +19,7 @@ from feedmend.operators.numbering import running_total
 from feedmend.schemas import SOURCE, Feed
 from feedmend.sources.column_rules import accepted_names, unknown_columns
 from feedmend.sources.filesystem import Folder, path_of_uri
+from feedmend.sources.landing import CSV_QUOTING
 from feedmend.sources.scratch import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def _scan_csv(spark: SparkSession, folder: str, feed: Feed, multi_line: bool) ->
         schema = StructType([StructField(f"_{position}", StringType()) for position in range(len(names))])
         positions = {column: pick_alias(names, accepted) for column, accepted in accepted_names(feed).items()}
         found = (F.col(f"_{position}").alias(column) for column, position in positions.items() if position is not None)
-        rows = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multi_line)
+        rows = spark.read.csv(paths, schema, header=True, multiLine=multi_line, **CSV_QUOTING)
         scans.append(rows.select(*_origin(), *found))
     return scans
 

@@ -15,8 +15,10 @@ from feedmend.schemas import FEEDS, Feed
 from feedmend.session import concurrently
 from feedmend.sources.filesystem import Folder
 
-# Spark's CSV defaults trim values, escape with backslashes and end a record at a quoted line break.
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# A quote is escaped by doubling it, and no other character is special: neither the backslash nor NUL.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Spark's CSV defaults also trim values and end a record at a quoted line break.
+_CSV_DIALECT = {**CSV_QUOTING, "header": True, "lineSep": "\n"}
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
 # With any other null text than '', an empty field is still null, but a quoted empty one stays ''.
 # Without enforceSchema, a header that differs from the declared columns is an error instead of being ignored.

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmend.functions import contacts, dates, names, numbers, text
+from feedmend.schemas import CUSTOMER_FEED, ORDER_FEED
 from feedmend.sources.file_text import split_csv
-from tests.helpers import rows_of
+from feedmend.sources.landing import land_feeds, read_landed_feed
+from tests.helpers import assert_same_rows, feed_rows, frame, rows_of
 from tests.model import files, values
 
 SPACES = [" ", " ", "\t", "\n", "\r", "\xa0", "\u2028", "\x85"]
@@ -71,6 +73,19 @@ def test_random_csv_files():
     assert readable > 1000
 
 
+@pytest.mark.parametrize("feed", [ORDER_FEED, CUSTOMER_FEED], ids=lambda feed: feed.file_format)
+def test_random_texts_survive_landing(spark, tmp_path, feed):
+    dice = random.Random(0)
+    pieces = [*SPACES, *'"",\\\'#a\x00\x1a\ufeff', "\r\n", "null"]
+
+    def cell():
+        return dice.choice([None, "".join(dice.choices(pieces, k=dice.randrange(5)))])
+
+    records = feed_rows({name: cell() for name in feed.columns} for _ in range(3000))
+    land_feeds(spark, {feed.name: frame(spark, feed.schema, records)}, str(tmp_path))
+    assert_same_rows(rows_of(read_landed_feed(spark, str(tmp_path / feed.name), feed)), records)
+
+
 def test_random_dates(spark):
     dice = random.Random(0)
     shapes = dice.choices([*DATE_SHAPES, "M N, Y", "N M Y", " N-N-Y\n"], k=20_000)
