@@ -240,6 +240,7 @@ _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per method of ``Commands``, described by its docstring."""
     parser = argparse.ArgumentParser(prog="feedmend", description="Reconcile messy exports into unified tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, arguments in _ARGUMENTS.items():
@@ -259,6 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

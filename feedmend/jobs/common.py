@@ -74,6 +74,7 @@ def as_records(table: str, rows: DataFrame, order: Sequence[str], clock: LoadClo
 
 
 def last_record_id(transaction: Transaction, table: str) -> int:
+    """The record id after which new rows of a unified table count on."""
     return largest_id(transaction.read(table), record_id_of(table))
 
 

@@ -22,14 +22,17 @@ def record_load_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> None:
 
 
 def profiled_arrivals(uploads: DataFrame) -> DataFrame:
+    """Profile uploads and sum them up per path."""
     return registry.arrivals(profile(uploads.drop("confirmed_mappings")))
 
 
 def write_arrivals(transaction: Transaction, arrived: DataFrame) -> None:
+    """Upsert arrived paths into the registry, creating it if need be."""
     transaction.create(REGISTRY_TABLE, FILE_REGISTRY)
     transaction.upsert(REGISTRY_TABLE, registry.registered(transaction.read(REGISTRY_TABLE), arrived), ["file_path"])
 
 
 def write_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
+    """Rewrite the registry rows of just those files that have outcomes."""
     changed = registry.after_outcomes(transaction.read(REGISTRY_TABLE), outcomes)
     transaction.upsert(REGISTRY_TABLE, changed, ["file_path"])

@@ -41,14 +41,17 @@ def identify(feed: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
 
 
 def name_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
+    """The display name, from ``customer_name`` or ``full_name``."""
     return {"customer_name": rules.person_name(F.col("customer_name"), F.col("full_name"))}
 
 
 def phone_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
+    """The phone, from ``phone_number`` unless that is null or empty, else from ``phone``."""
     return {"phone": rules.phone(first_filled(F.col("phone_number"), F.col("phone")))}
 
 
 def address_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
+    """Street, city, state and postal code. Only the tolerant rules fall back on ``zip_code``."""
     return {
         "address_street": rules.text(F.col("address"), "title"),
         "address_city": standardize_city(F.col("city"), rules.text),
@@ -58,6 +61,7 @@ def address_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
 
 
 def category_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
+    """Status and gender from closed vocabularies, and the open segment and payment method. None is null."""
     status = first_filled(F.col("customer_status"), F.col("status"), absent=ABSENT_STATUS_TEXTS)
     return {
         "status": standardize_category(rules.text(status), CUSTOMER_STATUSES),
@@ -68,6 +72,7 @@ def category_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
 
 
 def account_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
+    """The registration date, and the totals that the export claims, each 0 if unreadable."""
     return {
         "registration_date": parse_date(first_filled(F.col("registration_date"), F.col("reg_date"))),
         "total_spent": rules.number(F.col("total_spent"), 0.0),

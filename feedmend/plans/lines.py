@@ -60,6 +60,7 @@ def recon_total_fields(rules: CleaningRules = STRICT) -> dict[str, Column]:
 
 
 def computed_total() -> Column:
+    """Quantity times price of a typed line."""
     return F.col("quantity") * F.col("unit_price")
 
 

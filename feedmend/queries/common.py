@@ -14,14 +14,17 @@ CLOCK = LoadClock(datetime(2025, 2, 28))
 
 
 def stored_keys(tables: TableFolder) -> references.KnownKeys:
+    """The keys of the stored customers and products."""
     return references.KnownKeys.of(tables.read("customers"), tables.read("products"))
 
 
 def resolved_recon_feed(tables: TableFolder) -> DataFrame:
+    """Every line of the accounts system, resolved against the stored keys."""
     return references.resolve_recon_lines(tables.read_for_parsing("recon_feed"), stored_keys(tables))
 
 
 def resolved_order_feed(tables: TableFolder) -> DataFrame:
+    """Every shop line, resolved against the stored keys."""
     return references.resolve_shop_lines(tables.read_for_parsing("order_feed"), stored_keys(tables))
 
 

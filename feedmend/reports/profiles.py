@@ -23,6 +23,7 @@ ColumnsByTable = Mapping[str, Sequence[str]]
 
 
 def data_columns(feed: DataFrame) -> list[str]:
+    """The columns that came from the files, without the records' positions."""
     return [name for name in feed.columns if name not in POSITION.names]
 
 

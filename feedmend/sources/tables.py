@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
 
 
 def file_name_of(table: str) -> str:
+    """What a table is called in the folder."""
     return f"stored_{table}.parquet" if table in schemas.UNIFIED_TABLES else f"{table}.parquet"
 
 
