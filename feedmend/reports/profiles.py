@@ -32,7 +32,8 @@ def _percent(part: Column, whole: str) -> Column:
 
 
 def _feed_value_counts(feeds: Tables, columns: ColumnsByTable) -> DataFrame:
-    return value_counts(union_labelled({name: cells(feeds[name], chosen) for name, chosen in columns.items()}, "feed"))
+    """Each feed is counted before the union, so that its scan, unpivot and count compile into one loop."""
+    return union_labelled({name: value_counts(cells(feeds[name], chosen)) for name, chosen in columns.items()}, "feed")
 
 
 def _counts_for_every_column(feeds: Tables, columns: ColumnsByTable) -> DataFrame:
