@@ -1,29 +1,19 @@
 """Connected components by randomised contraction.
 
-Each pass merges every node into the member of its neighbourhood with the lowest hash, which shrinks
-every component by a constant factor, so even a chain of n links needs O(log n) passes (Boegeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020). A pass is one aggregation
-and two lookups, so a node with very many links is no bottleneck.
+Each pass points every node at the member of its neighbourhood with the lowest hash, and merges it into
+the node that this one points at. That shrinks every component by a constant factor, so even a chain of
+n links needs O(log n) passes (Boegeholz, Brand and Todor, "In-database connected component analysis",
+ICDE 2020). A pass is made of aggregations and lookups, so a node with very many links is no bottleneck.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.operators.joins import lookup
-from feedmend.session import ship_with_tasks
 from feedmend.sources.scratch import scratch_table
 
-# Contraction stops once this few links (16 bytes each) remain: one task merges them faster than another pass.
-REMAINDER_LINKS = 500_000
-
-ship_with_tasks(__name__)
-
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the ``links`` between the long columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, which is some node of the same component. Nodes that link
@@ -31,13 +21,14 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     """
     links = scratch_table(_simplified(links))
     merges = []
-    while links.count() > remainder_links:
-        merges.append(scratch_table(_merge_targets(links, seed=len(merges))))
+    while not merges or not links.isEmpty():
+        targets = _merge_targets(links, seed=len(merges))
+        merges.append(scratch_table(_relabelled(targets, "component", targets)))
         links = scratch_table(_simplified(_relabelled(_relabelled(links, "a", merges[-1]), "b", merges[-1])))
-    labels = scratch_table(links.coalesce(1).mapInArrow(_merge_remainder, "node long, component long"))
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = scratch_table(_relabelled(merge, "component", labels))
-    return labels
+        labels = _relabelled(merge, "component", labels)
+    return scratch_table(labels) if merges else labels
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -59,20 +50,3 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = lookup(rows, labels.toDF(column, "_label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hook the larger root of each link under the smaller, then shorten all paths."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, links = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    links = links.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while links.size:
-        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        links = root[links]
-        links = links[:, links[0] != links[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

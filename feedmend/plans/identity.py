@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.functions.text import digits_of
-from feedmend.operators.components import REMAINDER_LINKS, connected_components
+from feedmend.operators.components import connected_components
 from feedmend.operators.joins import lookup
 from feedmend.operators.similarity import CROWDED_BLOCK_TEXTS, similar_texts
 from feedmend.vocabularies import UNKNOWN
@@ -36,12 +36,12 @@ def _with_person(customers: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("person", F.coalesce("person", "customer_record_id"))
 
 
-def identity_clusters(customers: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Group records into persons by following shared ids, emails and phones, however long the chain.
 
     Adds ``cluster_id``, the person's lowest record id, and ``cluster_size``.
     """
-    components = connected_components(_identity_links(customers), remainder_links)
+    components = connected_components(_identity_links(customers))
     clusters = components.groupBy(F.col("component").alias("person")).agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -84,8 +84,7 @@ def test_quartiles_are_exact_when_a_column_spans_many_slices(spark, like_a_clust
     assert summary["std_dev"] == pytest.approx(statistics.stdev(present))
 
 
-@pytest.mark.parametrize("remainder_links", [10**6, 20])
-def test_components_of_a_long_chain_a_star_and_random_links(spark, remainder_links):
+def test_components_of_a_long_chain_a_star_and_random_links(spark):
     dice = random.Random(2)
     nodes = dice.sample(range(-(2**62), 2**62 - 1), 1500)
     links = list(zip(nodes[:400], nodes[1:400])) + [(nodes[400], leaf) for leaf in nodes[400:900]]
@@ -93,7 +92,7 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, remainder_lin
     members = {node: frozenset([node]) for node in nodes}
     for a, b in links:
         members.update(dict.fromkeys(members[a] | members[b], members[a] | members[b]))
-    labels = connected_components(table(spark, a=[a for a, _ in links], b=[b for _, b in links]), remainder_links)
+    labels = connected_components(table(spark, a=[a for a, _ in links], b=[b for _, b in links]))
     found = {row[0]: frozenset(row[1]) for row in labels.groupBy("component").agg(F.collect_list("node")).collect()}
     assert set(found.values()) == {group for group in members.values() if len(group) > 1}
     assert all(label in group for label, group in found.items())

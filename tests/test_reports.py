@@ -55,8 +55,8 @@ def test_a_question_may_join_tables_and_use_braces_but_not_change_anything(spark
         questions.ask(spark, tables.read, "DROP TABLE orders")
 
 
-def test_persons_are_the_same_when_found_by_contraction_alone(tables, awkward_folder):
-    clusters = identity.identity_clusters(tables.read("customers"), remainder_links=0)
+def test_persons_are_the_same_when_nothing_is_broadcast(tables, awkward_folder, like_a_cluster):
+    clusters = identity.identity_clusters(tables.read("customers"))
     assert_same_rows(rows_of(clusters), Expected(awkward_folder).customer_identity_clusters())
 
 
