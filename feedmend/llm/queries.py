@@ -13,6 +13,7 @@ from feedmend.llm.personal_data import DISCOVERED, SEED_KINDS, find_personal_dat
 from feedmend.llm.pieces import decode_pieces, encode_pieces
 from feedmend.llm.quality import judge_quality
 from feedmend.llm.repeats import remove_repeats
+from feedmend.llm.toxicity import score_toxicity, train_toxicity_model
 from feedmend.operators.sizing import spread
 
 
@@ -45,6 +46,14 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the fifth that is held out."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    model = train_toxicity_model(documents, read_table(spark, folder, "labels").where(~_in_fold(5, 0)))
+    scored = score_toxicity(documents.withColumn("held_out", _in_fold(5, 0)), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data of each kind every document holds, a digest of its places, and all spans."""
 
