@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.llm.frames import materialize, restore, set_aside, sieve
-from feedmend.operators.joins import lookup, with_match
+from feedmend.operators.joins import lookup
 
 # The HTML elements that start a new line, and the character references that are spelt out.
 _BLOCK_ELEMENTS = "p|li|br|div|h[1-6]|ul|ol|tr|td|th|nav|title|article|section|header|footer|aside|blockquote|pre"
@@ -57,7 +57,7 @@ def drop_boilerplate(
     boilerplate = materialize(_frequent_lines(distinct_pages, ratio, min_pages))
 
     numbered = distinct_pages.select("host", "digest", F.posexplode("keys").alias("line_no", "line_key"))
-    found = with_match(sieve(numbered, boilerplate, "line_key"), boilerplate, ["host", "line_key"])
+    found = lookup(sieve(numbered, boilerplate, "line_key"), boilerplate, ["host", "line_key"], "left_semi")
     dropped = found.groupBy("host", "digest").agg(F.collect_list("line_no").alias("dropped"))
 
     marked = lookup(rows, dropped, ["host", "digest"]).withColumn("lines", F.when(F.col("dropped").isNotNull(), lines))

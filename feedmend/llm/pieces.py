@@ -5,8 +5,6 @@ the search together as the rows of a matrix. The ``sentencepiece`` library only
 normalises the text. Neither direction needs a shuffle.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import sentencepiece
