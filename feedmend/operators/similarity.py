@@ -9,13 +9,15 @@ every pair within two edits:
   texts become equal once at most two characters are deleted from each. This takes many
   signatures, but only texts within four edits share one, however crowded the block.
 
-So crowded blocks use deletions, except for long texts, which have too many of them and segments
-long enough to be rare.
+So crowded blocks use deletions, except for long texts, which have too many of them. If two long texts
+share a segment, what is left of them without it is within two edits too. So each of their segments
+opens a smaller scope, in which the rests are matched in the same way. No join key is ever crowded.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmend.operators.conform import union_all
 from feedmend.operators.joins import lookup
 from feedmend.sources.scratch import checkpoint
 
@@ -23,7 +25,18 @@ MAX_EDITS = 2
 CROWDED_BLOCK_TEXTS = 500
 LONG_TEXT_LENGTH = 48
 
+_SCOPE = ("block", "scope")
 _SEGMENTS = MAX_EDITS + 1
+# A placement is how much shorter the segmented text is, the segment's number, and its shift. Segment
+# ``no`` can have at most ``no`` edits before it and the remaining ones after it, which limits the shift.
+_OWN = [(0, no, 0) for no in range(_SEGMENTS)]
+_SOUGHT = [
+    (shorter_by, no, shift)
+    for shorter_by in range(MAX_EDITS + 1)
+    for no in range(_SEGMENTS)
+    for shift in range(-no, no + 1)
+    if abs(shorter_by - shift) <= MAX_EDITS - no
+]
 
 
 def similar_texts(texts: DataFrame, crowded_block_texts: int = CROWDED_BLOCK_TEXTS) -> DataFrame:
@@ -31,14 +44,16 @@ def similar_texts(texts: DataFrame, crowded_block_texts: int = CROWDED_BLOCK_TEX
 
     Returns ``block``, ``left_text``, ``right_text`` and ``distance``, with the smaller text on the left.
     """
-    distinct = texts.select("block", "text").distinct()
-    crowded = distinct.groupBy("block").count().where(F.col("count") > crowded_block_texts)
-    marked = checkpoint(lookup(distinct, crowded.select("block", F.lit(True).alias("crowded")), ["block"]))
-    in_crowd, length = F.col("crowded").isNotNull(), F.length("text")
-    candidates = _sharing_a_segment(marked.where(~in_crowd | (length > LONG_TEXT_LENGTH))).unionByName(
-        _sharing_a_deletion(marked.where(in_crowd & (length <= LONG_TEXT_LENGTH + MAX_EDITS)))
-    )
-    pairs = candidates.select(
+    entries = texts.select("block", "text", F.lit(0).cast("long").alias("scope"), F.col("text").alias("rest"))
+    in_crowd, length, candidates = F.col("crowded").isNotNull(), F.length("rest"), []
+    while not candidates or not entries.isEmpty():
+        entries = entries.distinct()
+        crowded = entries.groupBy(*_SCOPE).count().where(F.col("count") > crowded_block_texts)
+        marked = checkpoint(lookup(entries, crowded.select(*_SCOPE, F.lit(True).alias("crowded")), _SCOPE))
+        candidates.append(_sharing_a_segment(marked.where(~in_crowd)))
+        candidates.append(_sharing_a_deletion(marked.where(in_crowd & (length <= LONG_TEXT_LENGTH + MAX_EDITS))))
+        entries = _segments(marked.where(in_crowd & (length > LONG_TEXT_LENGTH)), _SOUGHT)
+    pairs = union_all(candidates).select(
         "block",
         F.least("text", "other").alias("left_text"),
         F.greatest("text", "other").alias("right_text"),
@@ -48,40 +63,29 @@ def similar_texts(texts: DataFrame, crowded_block_texts: int = CROWDED_BLOCK_TEX
 
 
 def _sharing_a_segment(texts: DataFrame) -> DataFrame:
-    """Join each text's own segments to the places where they could stand in a text as long or longer.
-
-    Segment ``no`` can have at most ``no`` edits before it and the remaining ones after it, which
-    limits how far it can have shifted.
-    """
-    own = [(0, no, 0) for no in range(_SEGMENTS)]
-    sought = [
-        (shorter_by, no, shift)
-        for shorter_by in range(MAX_EDITS + 1)
-        for no in range(_SEGMENTS)
-        for shift in range(-no, no + 1)
-        if abs(shorter_by - shift) <= MAX_EDITS - no
-    ]
-    others = _segments(texts, own).withColumnRenamed("text", "other")
-    return _segments(texts, sought).join(others, ["block", "signature"]).drop("signature")
+    """Join each text's own segments to the places where they could stand in a text as long or longer."""
+    others = _segments(texts, _OWN).select(*_SCOPE, F.col("text").alias("other"))
+    return _segments(texts, _SOUGHT).join(others, list(_SCOPE)).select("block", "text", "other")
 
 
 def _segments(texts: DataFrame, placements: list[tuple[int, int, int]]) -> DataFrame:
-    """Sign each text once per placement: how much shorter the segmented text is, the segment's number, its shift."""
+    """For each placement, the narrower ``scope`` that its segment opens, and the ``rest`` without the segment."""
     placed = texts.withColumn("placement", F.explode(F.array(*(F.lit(list(placement)) for placement in placements))))
     shorter_by, no, shift = (F.col("placement")[place] for place in range(3))
-    length = F.length("text") - shorter_by
+    length = F.length("rest") - shorter_by
     start, end = ((length * cut / _SEGMENTS).cast("int") for cut in (no, no + 1))
-    segment = F.col("text").substr(start + shift + 1, end - start)
-    return placed.select("block", "text", F.xxhash64(length, no, segment).alias("signature"))
+    scope = F.xxhash64("scope", length, no, F.col("rest").substr(start + shift + 1, end - start))
+    rest = F.overlay("rest", F.lit(""), start + shift + 1, end - start)
+    return placed.select("block", "text", scope.alias("scope"), rest.alias("rest"))
 
 
 def _sharing_a_deletion(texts: DataFrame) -> DataFrame:
     """Pair texts by what is left after deleting up to two characters. A cut past the end deletes nothing."""
-    shortened = texts.select("block", "text", F.col("text").alias("rest"), F.lit(0).alias("cut"))
+    shortened = texts.select(*_SCOPE, "text", "rest", F.lit(0).alias("cut"))
     for _ in range(MAX_EDITS):
         cuts = shortened.withColumn("cut", F.explode(F.sequence("cut", F.length("rest"))))
         shortened = cuts.withColumn("rest", F.overlay("rest", F.lit(""), F.col("cut") + 1, 1))
-    signed = shortened.select("block", "text", F.xxhash64("block", "rest").alias("signature"))
+    signed = shortened.select("block", "text", F.xxhash64(*_SCOPE, "rest").alias("signature"))
     neighbours = F.collect_set("text").over(Window.partitionBy("signature", "block"))
     pairs = signed.withColumn("neighbours", neighbours).select("block", "text", F.explode("neighbours").alias("other"))
     return pairs.where(F.col("text") < F.col("other"))
