@@ -1,33 +1,29 @@
 """Learning from people's earlier choices what a file holds and where its columns belong.
 
-Both tasks train a naive Bayes classifier on hashed tokens. Training is one pass of integer counts,
-so the same input gives the same model, and the model's size does not depend on the data's. One
-upload in five is held out of training, to measure the accuracy; all uploads get a prediction.
+Both tasks use a naive Bayes classifier whose model is a table of counts, so it takes any number of
+labels and tokens. All sums are exact, so the same input gives the same predictions. One upload in five
+is held out of training, to measure the accuracy; all uploads get a prediction.
 """
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmend.mapping.name_similarity import NO_CLEAR_TARGET, normalized
-from feedmend.operators.joins import lookup
+from feedmend.operators.joins import lookup, with_match
 from feedmend.operators.ranking import first_per_key
 from feedmend.plans.routing import stated_feed
 from feedmend.schemas import CUSTOMER_FEED
 from feedmend.sources.scratch import checkpoint, scratch_table
-from feedmend.sources.uploads import header_cells, profile, read_blocks
+from feedmend.sources.uploads import file_format_of, header_cells, profile, read_blocks
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-HASHED_TOKENS = 1 << 13
+# Each label is taken to have seen each of this many tokens a little, so that none is impossible.
+SMOOTHED_TOKENS = 1 << 13
 SMOOTHING = 0.01
-# The model holds HASHED_TOKENS numbers per label. The unified tables have under 100 columns to choose from.
-MAX_LABELS = 2_000
 # A name yields about ten trigrams, so each other clue is repeated to weigh in against them.
 CLUE_WEIGHT = 3
 
@@ -57,7 +53,7 @@ def learn_column_mappings(uploads: DataFrame) -> DataFrame:
 
 def learn_entity_type(uploads: DataFrame) -> DataFrame:
     """Predict which feed every readable upload belongs to from its header, trained on the uploaders' choices."""
-    files = profile(uploads.select("upload_id", "file_name", "entity_type", "content")).where(F.size("header") > 0)
+    files = _headers_by_content(uploads.select("upload_id", "file_name", "entity_type", "content"))
     names = F.array_join(F.transform("header", lambda name: normalized(name)), "$^").alias("names")
     examples = files.select("upload_id", stated_feed(F.col("entity_type")).alias("label"), names)
     tokens = F.array_distinct(_trigrams(F.col("names")))
@@ -65,6 +61,16 @@ def learn_entity_type(uploads: DataFrame) -> DataFrame:
     return predicted.select("upload_id", "label", "held_out", F.col("predicted").alias("predicted_type"), "confidence")
 
 
+def _headers_by_content(uploads: DataFrame) -> DataFrame:
+    """The uploads that have columns, each with the header that its content shows whatever its name ends in."""
+    looks_like_json = F.col("content").cast("string").rlike(r"^\ufeff?\s*[\[{]")
+    looks_like, has_columns = F.when(looks_like_json, "json").otherwise("csv"), F.size("header") > 0
+    well_named, misnamed = (uploads.where((looks_like == file_format_of(F.col("file_name"))) == so) for so in (True, False))
+    reread = profile(misnamed.withColumn("file_format", looks_like))
+    readable = with_match(reread, profile(misnamed).where(has_columns), ["upload_id"])
+    return profile(well_named).where(has_columns).unionByName(readable)
+
+
 def _trigrams(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit("^"), text, F.lit("$")), F.lit("(?=(...))"), 1)
 
@@ -83,32 +89,39 @@ def _train_and_predict(task: str, examples: DataFrame, clues: list[str], tokens:
     """Add ``held_out``, ``predicted`` and ``confidence`` to rows of ``upload_id``, ``clues`` and a nullable ``label``.
 
     Examples with equal clues form one weighted case, so tokens are made and scored once per case.
-    With nothing to learn from, every row gets ``fallback`` with a confidence of 0.
+    A row none of whose tokens was seen in training gets ``fallback`` with a confidence of 0.
     """
     examples = checkpoint(examples.withColumn("held_out", F.col("upload_id") % HOLD_OUT_EVERY == 0))
     case = [*clues, "label", "held_out"]
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS)
-    cases = checkpoint(hashing.transform(examples.groupBy(*case).count().withColumn("tokens", tokens)).drop("tokens"))
-    predicted = scratch_table(_predictions(cases, fallback).select(*case, "count", "predicted", "confidence"))
+    distinct = examples.groupBy(*case).count()
+    cases = scratch_table(distinct.withColumns({"tokens": tokens, "case_id": F.monotonically_increasing_id()}))
+    verdict = F.coalesce("predicted", F.lit(fallback)).alias("predicted"), F.zeroifnull("confidence").alias("confidence")
+    predicted = scratch_table(lookup(cases, _predictions(cases), ["case_id"]).select(*case, "count", *verdict))
     _log_accuracy(task, predicted)
     return lookup(examples, predicted, case)
 
 
-def _predictions(cases: DataFrame, fallback: str) -> DataFrame:
+def _predictions(cases: DataFrame) -> DataFrame:
+    """The likeliest label of each case, among the labels that have seen one of its tokens."""
+
+    def exact_sum(values: Column) -> Column:
+        return F.sum((values * 1e9).cast("long")) / 1e9
+
     training = cases.where(~F.col("held_out") & F.col("label").isNotNull())
-    labels = sorted(row.label for row in training.select("label").distinct().limit(MAX_LABELS + 1).collect())
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"Cannot learn more than {MAX_LABELS} different labels")
-    if not labels:
-        return cases.withColumns({"predicted": F.lit(fallback), "confidence": F.lit(0.0)})
-    choices = F.lit(labels)
-    indexed = training.withColumn("label_no", F.array_position(choices, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="label_no", weightCol="count", smoothing=SMOOTHING).fit(indexed)
-    verdict = {
-        "predicted": F.get(choices, F.col("prediction").cast("int")),
-        "confidence": F.array_max(vector_to_array("probability")),
-    }
-    return model.transform(cases).withColumns(verdict)
+    seen = training.select("label", "count", F.explode("tokens").alias("token")).groupBy("label", "token")
+    evidence = seen.agg(F.log1p(F.sum("count") / SMOOTHING).alias("evidence"))
+    all_tokens = F.sum(F.col("count") * F.size("tokens")) + SMOOTHING * SMOOTHED_TOKENS
+    labels = training.groupBy("label").agg(F.ln(F.sum("count")).alias("prior"), F.ln(SMOOTHING / all_tokens).alias("unseen"))
+
+    tokens = cases.select("case_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    summed = lookup(tokens, evidence, ["token"], "inner").groupBy("case_id", "size", "label")
+    scored = lookup(summed.agg(exact_sum(F.col("evidence")).alias("evidence")), labels, ["label"], "inner")
+    score = F.col("prior") + F.col("size") * F.col("unseen") + F.col("evidence")
+    behind = scored.withColumn("behind", F.max(score).over(Window.partitionBy("case_id")) - score)
+    return behind.groupBy("case_id").agg(
+        F.min(F.struct("behind", "label"))["label"].alias("predicted"),
+        (1 / exact_sum(F.exp(-F.col("behind")))).alias("confidence"),
+    )
 
 
 def _log_accuracy(task: str, cases: DataFrame) -> None:

@@ -41,35 +41,35 @@ class ChatCompletionsModel:
 
 @dataclass(frozen=True)
 class Patience:
-    """How long a task keeps asking: attempts per prompt, with doubling pauses, and failed prompts in a row."""
+    """Every prompt gets its attempts. The pause before one doubles with each failure in a row, up to a longest."""
 
     attempts: int = 3
     first_pause_seconds: float = 1.0
-    failures_in_a_row: int = 5
+    longest_pause_seconds: float = 30.0
 
 
-def _ask(model: Model, prompt: str, patience: Patience) -> tuple[str | None, str | None]:
-    problem = None
-    for attempt in range(patience.attempts):
-        if attempt:
-            time.sleep(patience.first_pause_seconds * 2 ** (attempt - 1))
-        try:
-            return str(model(prompt)), None
-        except Exception as error:
-            problem = f"{type(error).__name__}: {error}"
-    return None, problem
+class _PatientAsker:
+    def __init__(self, model: Model, patience: Patience):
+        self._model, self._patience, self._pause = model, patience, 0.0
+
+    def ask(self, prompt: str) -> tuple[str | None, str | None]:
+        """The reply, or else the last problem."""
+        problem, patience = None, self._patience
+        for _ in range(patience.attempts):
+            time.sleep(self._pause)
+            try:
+                reply, self._pause = str(self._model(prompt)), 0.0
+                return reply, None
+            except Exception as error:
+                problem = f"{type(error).__name__}: {error}"
+                self._pause = min(2 * self._pause or patience.first_pause_seconds, patience.longest_pause_seconds)
+        return None, problem
 
 
 def answer_prompts(batches: Iterator[pa.RecordBatch], model: Model, patience: Patience) -> Iterator[pa.RecordBatch]:
     """Replace each ``prompt`` by its ``reply`` and ``problem``. No failure of the model fails the task."""
-    failures = 0
+    asker = _PatientAsker(model, patience)
     for batch in batches:
-        replies, problems = [], []
-        for prompt in batch["prompt"].to_pylist():
-            gave_up = failures >= patience.failures_in_a_row
-            reply, problem = (None, "The model keeps failing") if gave_up else _ask(model, prompt, patience)
-            failures = failures + 1 if problem else 0
-            replies.append(reply)
-            problems.append(problem)
-        answered = batch.drop_columns("prompt").append_column("reply", pa.array(replies, pa.string()))
-        yield answered.append_column("problem", pa.array(problems, pa.string()))
+        answers = [asker.ask(prompt) for prompt in batch["prompt"].to_pylist()]
+        replies, problems = (pa.array([answer[side] for answer in answers], pa.string()) for side in (0, 1))
+        yield batch.drop_columns("prompt").append_column("reply", replies).append_column("problem", problems)
