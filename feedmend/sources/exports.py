@@ -2,122 +2,149 @@
 
 Each file is read by its own header or keys, which may be any of the feed's accepted names in any
 order and case. Files count in the order of their paths. Unlike an upload, an export that cannot be
-read fails the job.
+read, or that would be passed over, fails the job: a load must not mistake it for an empty one.
 """
 
-import csv
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedmend.operators.conform import conform, no_rows, pick_alias, union_all
+from feedmend.operators.conform import no_rows, union_all
 from feedmend.operators.joins import lookup
 from feedmend.operators.numbering import running_total
-from feedmend.schemas import SOURCE, Feed
-from feedmend.sources.column_rules import accepted_names, unknown_columns
-from feedmend.sources.filesystem import Folder, path_of_uri
-from feedmend.sources.landing import CSV_QUOTING
-from feedmend.sources.scratch import checkpoint, scratch_table
+from feedmend.schemas import POSITION, SOURCE, Feed
+from feedmend.sources.column_rules import accepted_names
+from feedmend.sources.export_text import CHUNK_FIELDS, RECORD_FIELDS, glue_pieces, parse_chunks
+from feedmend.sources.filesystem import Folder, listed_files, path_of_uri
+from feedmend.sources.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
-_BYTE_ORDER_MARK = "\ufeff"
+EXPORT_FORMATS = ("csv", "tsv", "json", "jsonl")
+# The endings of the files that Spark decompresses as it reads them.
+_COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
+_NAMES_IN_A_MESSAGE = 50
+
+
+class ExportError(ValueError):
+    """A feed's folder holds a file that cannot be loaded as it is."""
 
 
 def read_feed_files(
-    spark: SparkSession, folder: str, feed: Feed, *, multi_line: bool = True, null_texts: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    *,
+    multi_line: bool = True,
+    null_texts: Sequence[str] = (),
+    file_format: str | None = None,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """Read the ``.csv``, ``.json`` (an array of objects) and ``.jsonl`` files of a folder in the feed's schema.
+    """Read the files in and under a folder, or ``only`` those of some names, in the feed's schema.
+
+    A file's format is ``file_format``, else its ending, one of ``EXPORT_FORMATS``, which that of a
+    compression may follow. ``json`` is an array of objects or one object after another. Rows are
+    replaced by file name, so no name may occur twice.
 
-    All values stay text, so leading zeros survive; those in ``null_texts`` become null. A JSON array
-    is read by one task, and so is a CSV file unless ``multi_line`` is off, which promises that no
-    field holds a line break.
+    All values stay text as it was written; those in ``null_texts`` become null, as do the cells that a
+    short record lacks. ``jsonl`` files are split among tasks, and so are delimited ones if ``multi_line``
+    is off, which promises that no field holds a line break. Any other file streams through one task.
     """
-    extensions = {name for name in ("csv", "json", "jsonl") if Folder(spark, folder).count(_glob(name))}
-    scans = _scan_csv(spark, folder, feed, multi_line) if "csv" in extensions else []
-    scans += [_scan_json(spark, folder, feed, extension) for extension in ("json", "jsonl") if extension in extensions]
-    if not scans:
+    if not Folder(spark, folder).exists():
         return no_rows(spark, feed.schema)
-    records = _with_positions(checkpoint(union_all(scans)))
-    if null_texts:
-        records = records.replace(list(null_texts), None, list(feed.columns))
-    return conform(records, feed.schema)
-
-
-def _glob(extension: str) -> str:
-    return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-
+    hidden = [path for path in Folder(spark, folder).hidden_data() if only is None or path.rpartition("/")[2] in only]
+    if hidden:
+        raise ExportError(f"Spark passes over names that start with _ or a dot: {hidden[:_NAMES_IN_A_MESSAGE]}")
 
-def _text(spark: SparkSession, folder: str, extension: str, whole_files: bool = False) -> DataFrame:
-    return spark.read.text(folder, wholetext=whole_files, pathGlobFilter=_glob(extension))
+    def is_wanted(name: Column) -> Column:
+        return F.lit(True) if only is None else name.isin(list(only))
 
+    def scan(separator: str) -> DataFrame:
+        return spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
 
-def _origin() -> list[Column]:
-    """Where a scanned row stands: its file, the start of its split, and a number that rises by one per row."""
-    return [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
-    ]
+    def chunks(chosen: str) -> DataFrame:
+        # A JSON document may be one line, but it has a colon in every record.
+        separator, name = ":" if chosen == "json" else "\n", _name_of(path_of_uri(F.col("_metadata.file_path")))
+        own = scan(separator).where(is_wanted(name) & (_format_of(name, file_format) == chosen))
+        return _ordered_chunks(own, chosen, separator, chosen == "jsonl" or chosen != "json" and not multi_line)
 
-
-def _scan_csv(spark: SparkSession, folder: str, feed: Feed, multi_line: bool) -> list[DataFrame]:
-    """One scan per distinct header, as a single scan would assign all files' columns by position.
-
-    Only paths are collected, which Spark's own file listing holds in one place anyway.
-    """
-    lines = _text(spark, folder, "csv").where(F.col("_metadata.file_block_start") == 0).select(*_origin(), "value")
-    headers = lines.where(F.trim("value") != "").groupBy("_file").agg(F.min_by("value", "_place").alias("header"))
-    literal_path = F.regexp_replace(path_of_uri(F.col("_file")), r"[*?\[\]{}\\]", r"\\$0")
-    scans = []
-    for header, paths in headers.groupBy("header").agg(F.collect_list(literal_path)).collect():
-        names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
-        if unknown := unknown_columns(names, feed):
-            log.warning("%s: ignoring unknown columns %s in %d files", feed.name, unknown, len(paths))
-        schema = StructType([StructField(f"_{position}", StringType()) for position in range(len(names))])
-        positions = {column: pick_alias(names, accepted) for column, accepted in accepted_names(feed).items()}
-        found = (F.col(f"_{position}").alias(column) for column, position in positions.items() if position is not None)
-        rows = spark.read.csv(paths, schema, header=True, multiLine=multi_line, **CSV_QUOTING)
-        scans.append(rows.select(*_origin(), *found))
-    return scans
-
-
-def _scan_json(spark: SparkSession, folder: str, feed: Feed, extension: str) -> DataFrame:
-    """Read records as maps of texts, and pick each column by the keys that its file has anywhere."""
-    text = F.btrim("value", F.lit(_BYTE_ORDER_MARK + " \t\r\n"))
-    one_per_line = F.concat(F.lit("["), F.regexp_replace(text, r"(?<=\})\s*\n\s*(?=\{)", ","), F.lit("]"))
-    array = F.when(text.startswith("["), text).otherwise(one_per_line)
-    objects = F.explode(F.from_json(array, "array<map<string,string>>", {"mode": "FAILFAST"})).alias("record")
-    scanned = _text(spark, folder, extension, whole_files=extension == "json").select("_metadata", objects)
-    records = scanned.select(*_origin(), "record")
-
-    accepted = accepted_names(feed)
-    keys = records.select("_file", F.explode(F.map_keys("record")).alias("key")).distinct()
-    chosen_keys = keys.groupBy("_file").agg(*(_best_key(names).alias(column) for column, names in accepted.items()))
-    values = {column: F.col("record")[F.col(column)] for column in accepted}
-    return lookup(records, scratch_table(chosen_keys), ["_file"]).withColumns(values).drop("record")
-
-
-def _best_key(accepted: Sequence[str]) -> Column:
-    preference = F.array_position(F.lit(list(accepted)), F.lower("key"))
-    return F.min(F.when(preference > 0, F.struct(preference, "key")))["key"]
-
-
-def _with_positions(records: DataFrame) -> DataFrame:
-    """Turn each record's origin into its position, by adding up the sizes of the splits before its own."""
-    splits = records.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    counted = running_total(splits, [], ["_file", "_split"], "size")
-    before = F.col("running_total") - F.col("size")
-    shifts = counted.select(
-        "_file",
-        "_split",
-        F.substring_index(path_of_uri(F.col("_file")), "/", -1).alias(SOURCE),
-        (before - F.col("first_place")).alias("_shift"),
-        F.min(before).over(Window.partitionBy("_file")).alias("_file_start"),
+    names = listed_files(scan("\n")).select(_name_of(F.col("path")).alias("name")).where(is_wanted(F.col("name")))
+    if not (formats := _formats_among(names, file_format)):
+        return no_rows(spark, feed.schema)
+    known = sorted(set().union(*accepted_names(feed).values()))
+    parse, fields = partial(parse_chunks, json_keys=known), from_arrow_schema(RECORD_FIELDS)
+    parsed = scratch_table(union_all(chunks(chosen).mapInArrow(parse, fields) for chosen in formats))
+
+    summaries = parsed.where(F.col("width").isNotNull())
+    _warn_of_unknown_columns(summaries, feed, [*known, *POSITION.names])
+    placed = lookup(parsed.where(F.col("width").isNull()), _layouts(summaries, feed), ["file", "split"])
+    row_id = F.col("place") + F.col("split_start")
+    cells = (F.get("cells", F.col(column)).alias(column) for column in feed.columns)
+    records = placed.select(row_id.alias("row_id"), SOURCE, (row_id - F.col("file_start")).alias("row_no"), *cells)
+    return records.replace(list(null_texts), None, list(feed.columns)) if null_texts else records
+
+
+def _name_of(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def _format_of(name: Column, stated: str | None) -> Column:
+    ending = rf"\.((?i:{'|'.join(EXPORT_FORMATS)}))(?:\.(?:{'|'.join(_COMPRESSIONS)}))?\z"
+    return F.lower(F.regexp_extract(F.lit(f".{stated}") if stated else name, ending, 1))
+
+
+def _formats_among(files: DataFrame, stated: str | None) -> list[str]:
+    """The formats that occur. Every file must have one, and a name of its own."""
+    names = files.groupBy("name").count().groupBy(_format_of(F.col("name"), stated).alias("file_format"))
+    found = names.agg(F.min("name"), F.min(F.when(F.col("count") > 1, F.col("name")))).collect()
+    for file_format, example, repeated in found:
+        if not file_format:
+            raise ExportError(f"{example} is none of {EXPORT_FORMATS}: move it away, or state the format")
+        if repeated:
+            raise ExportError(f"Several files are called {repeated}, so each would replace the other's rows")
+    return sorted(row.file_format for row in found)
+
+
+def _ordered_chunks(pieces: DataFrame, file_format: str, separator: str, splittable: bool) -> DataFrame:
+    """The text of each split in order. A file that cannot be split is brought together again as one."""
+    origins = pieces.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.lit(file_format).alias("file_format"),
+        F.col("value").cast("binary").alias("text"),
+    )
+    chunks = origins.mapInArrow(partial(glue_pieces, separator=separator.encode()), from_arrow_schema(CHUNK_FIELDS))
+    if splittable:
+        return chunks
+    return chunks.repartition("file").sortWithinPartitions("file", "split", "place").withColumn("split", F.lit(0))
+
+
+def _warn_of_unknown_columns(summaries: DataFrame, feed: Feed, known: list[str]) -> None:
+    names = summaries.select(F.explode(F.map_keys("header")).alias("name")).where(~F.col("name").isin(known))
+    if unknown := [name for (name,) in names.distinct().orderBy("name").take(_NAMES_IN_A_MESSAGE)]:
+        log.warning("%s: ignoring unknown columns %s", feed.name, unknown)
+
+
+def _layouts(summaries: DataFrame, feed: Feed) -> DataFrame:
+    """For each split, how many records precede it and its file, and which cell serves each column in that file."""
+    file = Window.partitionBy("file")
+    header_width = F.max(F.when(F.col("split") == 0, F.col("width"))).over(file)
+    too_long = F.concat(F.lit("MALFORMED_RECORD in "), "file", F.lit(": a record has more fields than the header"))
+    start = F.col("running_total") - F.col("place")
+    sources = (
+        F.coalesce(*(F.min(F.col("header")[name]).over(file) for name in accepted)).alias(column)
+        for column, accepted in accepted_names(feed).items()
+    )
+    layouts = running_total(summaries, [], ["file", "split"], "place").select(
+        "file",
+        "split",
+        _name_of(path_of_uri(F.col("file"))).alias(SOURCE),
+        F.when(F.col("width") > header_width, F.raise_error(too_long)).otherwise(start).alias("split_start"),
+        F.min(start).over(file).alias("file_start"),
+        *sources,
     )
-    row_id = F.col("_place") + F.col("_shift")
-    placed = lookup(records, scratch_table(shifts), ["_file", "_split"])
-    return placed.withColumns({"row_id": row_id, "row_no": row_id - F.col("_file_start")})
+    return scratch_table(layouts)

@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 # A record maps column numbers to cells. Columns that it does not reach are absent.
 Record = list[tuple[int, str | None]]
 
+DELIMITERS = {"csv": ",", "tsv": "\t"}
 RECORDS_PER_BLOCK = 500
 BLOCKS_PER_BATCH = 100
 BLOCK_FIELDS = pa.schema(
@@ -46,23 +47,23 @@ class SplitFile(NamedTuple):
     records: Iterator[Record]
 
 
-def _csv_rows(text: str) -> Iterator[list[str]]:
+def _csv_rows(text: str, delimiter: str) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
     masked, lone_returns = _LONE_RETURN.subn(_STAND_IN, text)
-    for row in filter(None, csv.reader(io.StringIO(masked, newline="\n"), strict=True)):
+    for row in filter(None, csv.reader(io.StringIO(masked, newline="\n"), delimiter=delimiter, strict=True)):
         yield [cell.replace(_STAND_IN, "\r") for cell in row] if lone_returns else row
 
 
-def split_csv(text: str) -> SplitFile:
+def split_csv(text: str, delimiter: str = ",") -> SplitFile:
     """Split CSV text with a header. Empty lines are skipped and empty cells are null.
 
     The text is read once to check it and once for its records, so these are never all in memory.
     """
-    rows = _csv_rows(text)
+    rows = _csv_rows(text, delimiter)
     header, widths = next(rows, []), Counter(map(len, rows))
     if max(widths, default=0) > len(header):
         raise ValueError("a record has more fields than the header")
-    body = itertools.islice(_csv_rows(text), 1, None)
+    body = itertools.islice(_csv_rows(text, delimiter), 1, None)
     records = ([(number, cell or None) for number, cell in enumerate(row)] for row in body)
     return SplitFile(header if widths else [], widths.total(), records)
 
@@ -75,6 +76,11 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def json_decoder() -> json.JSONDecoder:
+    """A strict decoder that leaves numbers as they were written."""
+    return json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant)
+
+
 def _json_text(value: object) -> str:
     """Write a value back as JSON. A stack replaces recursion, which deep nesting would exhaust."""
     pieces, pending = [], [value]
@@ -97,7 +103,7 @@ def _opened(container: list | dict) -> list:
     return [_Verbatim(brackets[0]), *separated, _Verbatim(brackets[1])]
 
 
-def _as_cell(value: object) -> str | None:
+def as_cell(value: object) -> str | None:
     """A JSON value as text that can be encoded: an escape may have left half a surrogate pair in it."""
     if value is None:
         return None
@@ -107,14 +113,14 @@ def _as_cell(value: object) -> str | None:
 
 def split_json(text: str) -> SplitFile:
     """Split a JSON array of objects, or JSON Lines. The header lists the keys in order of appearance."""
-    decode = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant).decode
+    decode = json_decoder().decode
     is_array = text.lstrip().startswith("[")
     objects = decode(text) if is_array else [decode(line) for line in text.split("\n") if line.strip()]
     if not all(isinstance(member, dict) for member in objects):
         raise ValueError("a record is not an object")
     numbers = {key: number for number, key in enumerate(dict.fromkeys(itertools.chain.from_iterable(objects)))}
-    records = ([(numbers[key], _as_cell(value)) for key, value in member.items()] for member in objects)
-    return SplitFile([_as_cell(key) for key in numbers], len(objects), records)
+    records = ([(numbers[key], as_cell(value)) for key, value in member.items()] for member in objects)
+    return SplitFile([as_cell(key) for key in numbers], len(objects), records)
 
 
 def _blocks(content: bytes | None, file_format: str | None, with_records: bool) -> Iterator[tuple]:
@@ -123,7 +129,8 @@ def _blocks(content: bytes | None, file_format: str | None, with_records: bool)
         yield None, None, [], 0, []
         return
     try:
-        file = {"csv": split_csv, "json": split_json}[file_format](content.decode("utf-8-sig"))
+        text = content.decode("utf-8-sig")
+        file = split_json(text) if file_format == "json" else split_csv(text, DELIMITERS[file_format])
     except (ValueError, csv.Error, RecursionError) as error:
         yield str(error), None, [], 0, []
         return

@@ -1,16 +1,34 @@
 """The few file operations that DataFrames lack, on any file system Hadoop can reach."""
 
+import itertools
+import re
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The hidden entries that writers and desktops leave in a folder, which hold no data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(?:started|committed)_\d+|\..*\.crc|\.DS_Store|\.git\w*")
+
 
 def path_of_uri(uri: Column) -> Column:
     """Turn ``file:///a%20b``, as Spark reports a file, into ``file:/a b``, as it reads one."""
     return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind a scan, empty ones too. Spark's listing is used where it is, in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(rows, spark).select(path_of_uri(F.col("value")).alias("path"))
+
+
 class Folder:
     """A local, HDFS or object-store folder, which need not exist yet."""
 
@@ -39,6 +57,16 @@ class Folder:
         """How many entries match a glob pattern. Unlike ``names``, this is one call however many there are."""
         return len(self._files.globStatus(self._new_path(self._path, pattern)) or ())
 
+    def hidden_data(self) -> list[str]:
+        """The entries at any depth that Spark's readers pass over for their names, except mere markers."""
+        levels = itertools.takewhile(lambda above: self.count(f"{above}*"), ("*/" * no for no in itertools.count()))
+        found = (entry for above in levels for entry in self._files.globStatus(self._new_path(self._path, f"{above}[_.]*")))
+        paths = (entry.getPath().toString() for entry in found)
+        return [path for path in paths if not any(map(_MARKER.fullmatch, path.removeprefix(self.location).split("/")))]
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

@@ -1,5 +1,7 @@
 """Reading any number of uploaded files, each by its own format and header, without a shuffle."""
 
+import itertools
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedmend.operators.conform import no_rows, union_all
 from feedmend.sources.file_text import BLOCK_FIELDS, split_files
-from feedmend.sources.filesystem import path_of_uri
+from feedmend.sources.filesystem import Folder, listed_files, literal_path
 
 FILE_FORMATS = ("csv", "json")
+PATHS_PER_SCAN = 50_000
 MISSING, EMPTY, UNSUPPORTED, UNREADABLE, OK = "missing", "empty", "unsupported", "unreadable", "ok"
 
 
@@ -21,10 +25,11 @@ def file_format_of(file_name: Column) -> Column:
 
 def _split(uploads: DataFrame, with_records: bool) -> DataFrame:
     content = F.col("content").cast("binary")
+    stated = F.col("file_format") if "file_format" in uploads.columns else F.lit(None)
     files = uploads.withColumns(
         {
             "content": content,
-            "file_format": file_format_of(F.col("file_name")),
+            "file_format": F.coalesce(stated, file_format_of(F.col("file_name"))),
             "file_size_bytes": F.length(content).cast("long"),
         }
     )
@@ -45,7 +50,8 @@ def read_blocks(uploads: DataFrame) -> DataFrame:
     A block has the file's ``file_format``, ``file_size_bytes``, ``file_state``, ``row_count`` and
     ``header``, and some ``records`` starting at ``first_row_no``. A record maps column numbers to text
     cells. A file that cannot be read fails nothing: it has one block without records, and a
-    ``problem``. Other columns pass through Python, so select only those that are needed.
+    ``problem``. A ``file_format`` that an upload comes with (``csv``, ``tsv`` or ``json``) beats the ending
+    of its name. Other columns pass through Python, so select only those that are needed.
     """
     return _split(uploads, with_records=True)
 
@@ -89,12 +95,13 @@ def read_upload_folder(spark: SparkSession, folder: str, entity_type: str | None
     """The files under a folder as uploads, each uploaded when it was last modified.
 
     ``upload_id`` is a hash of the path, so it survives rereading. The scan skips files of zero
-    bytes; they are added from its file listing, without a time.
+    bytes; they are added from its file listing, without a time. Spark cannot open a file whose name
+    starts with ``_`` or a dot, so such a file is added without content, and is reported as missing.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = spark.createDataFrame(scan.inputFiles(), "string").select(path_of_uri(F.col("value")).alias("path"))
-    skipped = listed.join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
-    return scan.unionByName(skipped, allowMissingColumns=True).select(
+    empty = listed_files(scan).join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
+    hidden = spark.range(1).select(F.explode(F.lit(Folder(spark, folder).hidden_data()).cast("array<string>")).alias("path"))
+    return union_all([scan, empty, hidden]).select(
         F.xxhash64("path").alias("upload_id"),
         F.col("path").alias("file_path"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -102,3 +109,22 @@ def read_upload_folder(spark: SparkSession, folder: str, entity_type: str | None
         F.lit(entity_type).cast("string").alias("entity_type"),
         "content",
     )
+
+
+def read_paths(files: DataFrame) -> DataFrame:
+    """The ``content`` at each ``file_path`` where a file lies. No other file is opened, and no folder is listed.
+
+    A scan takes its paths from the application, so these are fetched, a partition at a time.
+    """
+    spark = files.sparkSession
+    wanted = ((path, Folder(spark, path)) for (path,) in files.select("file_path").toLocalIterator())
+    present = ((path, file.location) for path, file in wanted if file.is_file())
+
+    def scans() -> Iterator[DataFrame]:
+        yield no_rows(spark, StructType().add("file_path", "string").add("content", "binary"))
+        while some := list(itertools.islice(present, PATHS_PER_SCAN)):
+            scan = spark.read.format("binaryFile").load(sorted({literal_path(location) for _, location in some}))
+            named = F.broadcast(spark.createDataFrame(some, "file_path string, path string"))
+            yield scan.join(named, "path").select("file_path", "content")
+
+    return union_all(scans())
