@@ -3,22 +3,23 @@
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmend import schemas
-from feedmend.jobs import full_load, incremental, masters, orders, registry, uploads
+from feedmend.jobs import full_load, incremental, masters, orders, quarantine, registry, uploads
 from feedmend.jobs.common import REGISTRY_TABLE, LoadClock
+from feedmend.mapping import language_model, name_similarity
 from feedmend.plans import registry as registry_plans
 from feedmend.plans import routing
 from feedmend.queries import ready_made_queries
-from feedmend.reports import lineage, questions
+from feedmend.reports import questions
 from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, Feed
 from feedmend.session import build_session
 from feedmend.sources.column_rules import default_column_rules
-from feedmend.sources.exports import read_feed_files
+from feedmend.sources.exports import EXPORT_FORMATS, read_feed_files
 from feedmend.sources.filesystem import Folder
 from feedmend.sources.landing import land_feeds, read_landed_feed
 from feedmend.sources.tables import TABLE_SCHEMAS, TableFolder
@@ -29,6 +30,7 @@ from feedmend.streaming.files import arriving_files
 from feedmend.streaming.orders import append_shop_lines, maintain_monthly_revenue, maintain_recon_orders
 from feedmend.streaming.registry import maintain_registry
 from feedmend.streaming.sink import WarehouseSink
+from feedmend.streaming.unified import stream_unified_load
 
 # Each stream: the schema of the files that it reads, and the function that starts it.
 STREAMS = {
@@ -74,9 +76,23 @@ class Commands:
 
     def load_pending(self) -> None:
         """Load the feed files that the registry lists as pending, customers and products first."""
-        warehouse, clock = self._warehouse, self._clock
-        incremental.load_pending_masters(warehouse, self._feed(CUSTOMER_FEED), self._feed(PRODUCT_FEED), clock)
-        incremental.load_pending_orders(warehouse, self._feed(ORDER_FEED), self._feed(RECON_FEED), clock)
+        warehouse, clock, names = self._warehouse, self._clock, incremental.pending_names(self._warehouse)
+        customer_feed, product_feed, order_feed, recon_feed = (self._feed(feed, only=names) for feed in FEEDS)
+        incremental.load_pending_masters(warehouse, customer_feed, product_feed, clock)
+        incremental.load_pending_orders(warehouse, order_feed, recon_feed, clock)
+
+    def load_files(self) -> None:
+        """Load registered files, by id or all pending ones, from the paths that the registry holds."""
+        choice = {"entity_type": self._options.entity_type, "file_format": self._options.format}
+        uploads.load_registered_files(self._warehouse, self._column_rules, self._clock, self._options.file_id, **choice)
+
+    def load_lines(self) -> None:
+        """Load the files of the two line feeds, and quarantine the lines that cannot be loaded yet."""
+        quarantine.load_with_quarantine(self._warehouse, self._feed(ORDER_FEED), self._feed(RECON_FEED), self._clock)
+
+    def replay_rejected(self) -> DataFrame:
+        """Try the quarantined lines against the current customers and products, and list how each fared."""
+        return quarantine.replay_rejected_lines(self._warehouse, self._clock)
 
     def register(self) -> DataFrame:
         """Profile and register the files of a folder, and list those that cannot be read."""
@@ -88,6 +104,13 @@ class Commands:
         checked = routing.preflight(profile(self._uploads), self._column_rules)
         return self._uploads.select("upload_id", "file_path").join(checked, "upload_id").drop("upload_id")
 
+    def suggest(self) -> DataFrame:
+        """Suggest a column of the unified tables, or of your own schema, for each column of the files of a folder."""
+        spark, targets = self._spark, self._options.target
+        rules = name_similarity.rules_for_targets(spark, targets) if targets else self._column_rules
+        profiles, model = profile(routing.with_route(self._uploads)), language_model.configured_model(spark)
+        return language_model.model_mappings(profiles, rules, **model, targets=targets or language_model.TARGETS)
+
     def process_uploads(self) -> DataFrame:
         """Load uploaded files, each by its own format and header, and list how each ended."""
         choice = {"file_path": self._options.file_path, "entity_type": self._options.entity_type}
@@ -100,6 +123,8 @@ class Commands:
     def files(self) -> DataFrame:
         """List the registered files, newest first."""
         files = self._warehouse.read(REGISTRY_TABLE)
+        if self._options.file_id:
+            files = registry_plans.with_ids(files, self._options.file_id)
         return registry_plans.newest_first(registry_plans.pending(files) if self._options.pending else files)
 
     def adopt(self) -> None:
@@ -111,9 +136,9 @@ class Commands:
         orders.drop_orphans(self._warehouse)
 
     def compact(self) -> None:
-        """Rewrite a table in one piece, and print the folders that no table uses any more."""
+        """Merge the small files of a table, and print the folders that no table uses any more."""
         with self._warehouse.transaction() as transaction:
-            transaction.replace(self._options.table, transaction.read(self._options.table))
+            transaction.compact(self._options.table)
         print(*self._warehouse.unused_folders(), sep="\n")
 
     def stream(self) -> None:
@@ -123,9 +148,21 @@ class Commands:
         arrivals = arriving_files(self._spark, options.input, schema, options.files_per_batch, options.format)
         start(arrivals, WarehouseSink(self._warehouse, options.name, options.interval)).awaitTermination()
 
+    def stream_load(self) -> None:
+        """Load what has arrived in the landing folder of each feed into the unified tables, and stop."""
+        options = self._options
+
+        def arrivals(feed: Feed) -> DataFrame:
+            folder = f"{options.input}/{feed.name}"
+            if options.parquet:
+                return arriving_files(self._spark, folder, self._spark.read.parquet(folder).schema, options.files_per_batch)
+            return arriving_files(self._spark, folder, feed.schema, options.files_per_batch, feed.file_format)
+
+        stream_unified_load(self._warehouse, {feed.name: arrivals(feed) for feed in self._present_feeds()}, self._clock)
+
     def rows(self) -> DataFrame:
         """Fetch the rows that one source file contributed to a table."""
-        return lineage.rows_from_source(self._warehouse.read(self._options.table), self._options.file_name)
+        return self._warehouse.snapshot().read_key(self._options.table, self._options.file_name)
 
     def sql(self) -> DataFrame:
         """Answer a SQL question over the tables of a warehouse."""
@@ -157,17 +194,21 @@ class Commands:
             return default_column_rules(self._spark)
         return self._spark.read.schema(schemas.COLUMN_RULES).parquet(self._options.column_rules)
 
-    def _feed(self, feed: Feed) -> DataFrame:
+    def _present_feeds(self) -> list[Feed]:
+        """A feed without files is empty, but a mistyped folder must not empty the warehouse."""
+        if present := [feed for feed in FEEDS if Folder(self._spark, self._options.input).has(feed.name)]:
+            return present
+        raise FileNotFoundError(f"{self._options.input} has no subfolder named after a feed")
+
+    def _feed(self, feed: Feed, only: Collection[str] | None = None) -> DataFrame:
         folder = self._options.input
         if self._options.layout == "parquet":
             return TableFolder(self._spark, folder).read_as_written(feed.name)
-        # A feed without files is empty, but a mistyped folder must not empty the warehouse.
-        if not any(Folder(self._spark, folder).has(known.name) for known in FEEDS):
-            raise FileNotFoundError(f"{folder} has no subfolder named after a feed")
+        self._present_feeds()
         if self._options.layout == "landed":
             return read_landed_feed(self._spark, f"{folder}/{feed.name}", feed)
         dialect = {"multi_line": not self._options.single_line, "null_texts": self._options.null_text}
-        return read_feed_files(self._spark, f"{folder}/{feed.name}", feed, **dialect)
+        return read_feed_files(self._spark, f"{folder}/{feed.name}", feed, **dialect, file_format=self._options.format, only=only)
 
 
 def _option(name: str, description: str, **details: object) -> tuple[str, dict]:
@@ -178,9 +219,12 @@ _WAREHOUSE = _option("warehouse", "the folder of the written tables")
 _TABLE = _option("table", "the name of a table in the warehouse")
 _CLOCK = _option("--loaded-at", "the load time, which also dates ages (default: now)", type=datetime.fromisoformat)
 _RULES = _option("--column-rules", "a Parquet table of accepted column names (default: the built-in ones)")
+_FILE_IDS = _option("--file-id", "only the registered file of this id; may be repeated", type=int, action="append")
+_BATCH_SIZE = _option("--files-per-batch", "the most files in one batch", type=int)
 _FEEDS = (
     _option("input", "a folder with a subfolder, or a Parquet table, for each feed"),
     _option("--layout", "what the input holds", choices=("exports", "landed", "parquet"), default="exports"),
+    _option("--format", "the format of all exports, whatever their names end in", choices=EXPORT_FORMATS),
     _option("--single-line", "no CSV field of the exports holds a line break, so split them", action="store_true"),
     _option("--null-text", "a text that means null in the exports, such as NA", action="append", default=[]),
     _WAREHOUSE,
@@ -194,7 +238,7 @@ _RESULT = (
     _option("--output", "write all rows to this new Parquet folder instead of printing some"),
     _option("--show", "how many rows to print", type=int, default=20),
 )
-_ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
+_ARGUMENTS: dict[Callable, Collection, Sequence[tuple[str, dict]]] = {
     Commands.full_load: (*_FEEDS, _option("--keyed", "use the tolerant rules and enforce keys", action="store_true")),
     Commands.land: (_option("input", "a folder of Parquet tables"), _option("landing", "a new folder for the files")),
     Commands.load_customers: _FEEDS,
@@ -202,13 +246,25 @@ _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
     Commands.refresh_orders: _FEEDS,
     Commands.append_items: _FEEDS,
     Commands.load_pending: _FEEDS,
+    Commands.load_files: (
+        _WAREHOUSE, _FILE_IDS, _UPLOADS[1], _RULES, _CLOCK,
+        _option("--format", "the files' format, whatever their names end in", choices=("csv", "tsv", "json")),
+    ),
+    Commands.load_lines: _FEEDS,
+    Commands.replay_rejected: (_WAREHOUSE, _CLOCK, *_RESULT),
     Commands.register: (*_UPLOADS, _WAREHOUSE, *_RESULT),
     Commands.preflight: (*_UPLOADS, _RULES, *_RESULT),
+    Commands.suggest: (
+        *_UPLOADS, _RULES, *_RESULT,
+        _option("--target", "a table.column of your own schema; may be repeated", action="append"),
+    ),
     Commands.process_uploads: (
         *_UPLOADS, _WAREHOUSE, _RULES, _CLOCK, *_RESULT,
         _option("--file-path", "load only the upload with this path"),
     ),
-    Commands.files: (_WAREHOUSE, _option("--pending", "only those that await loading", action="store_true"), *_RESULT),
+    Commands.files: (
+        _WAREHOUSE, _FILE_IDS, _option("--pending", "only those that await loading", action="store_true"), *_RESULT
+    ),
     Commands.adopt: (
         _option("input", "a folder of Parquet tables"),
         _WAREHOUSE,
@@ -222,7 +278,12 @@ _ARGUMENTS: dict[Callable, Sequence[tuple[str, dict]]] = {
         _WAREHOUSE,
         _option("--format", "the files' format", choices=("parquet", "csv", "json"), default="parquet"),
         _option("--interval", "keep running with a batch this often, such as '1 minute'"),
-        _option("--files-per-batch", "the most files in one batch", type=int),
+        _BATCH_SIZE,
+    ),
+    Commands.stream_load: (
+        _option("input", "a landing folder with a subfolder for each feed"),
+        _WAREHOUSE, _CLOCK, _BATCH_SIZE,
+        _option("--parquet", "the files are Parquet, not JSON and CSV", action="store_true"),
     ),
     Commands.rows: (_WAREHOUSE, _TABLE, _option("file_name", "the name of a source file"), *_RESULT),
     Commands.sql: (

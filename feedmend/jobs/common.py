@@ -6,13 +6,13 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructType
 
 from feedmend.functions.dates import wall_clock
 from feedmend.operators.conform import conform
-from feedmend.operators.numbering import largest_id, number_rows
-from feedmend.schemas import POSITION, SOURCE, WRITTEN_TABLES, Feed, business_columns, record_id_of
-from feedmend.sources.column_rules import OTHER_NAMES, unknown_columns
+from feedmend.operators.numbering import number_rows
+from feedmend.schemas import OWNER, POSITION, WHOLE_NUMBER_COLUMNS, WRITTEN_TABLES, Feed, business_columns, record_id_of
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
 
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 REGISTRY_TABLE = "file_registry"
 CROSSWALK_TABLE = "product_crosswalk"
+CLAIMS_TABLE = "item_number_claims"
 
 Counts = dict[str, int]
 
@@ -48,14 +49,17 @@ def admit(records: DataFrame, feed: Feed, *also: str) -> DataFrame:
     """Bring raw records to the feed's columns and the columns ``also``.
 
     Absent data columns become null; unknown ones are logged and dropped. The position columns
-    decide which record wins, so they must be there.
+    decide which record wins, so they must be there. A column of a numeric type is cut toward zero
+    where a whole number is needed, whereas text is rounded later: 2.7 gives 2, and "2.7" gives 3.
     """
     if absent := [name for name in POSITION.names if name not in records.columns]:
         raise ValueError(f"{feed.name} lacks the position columns {absent}; read_feed_files adds them")
-    if unknown := unknown_columns((name for name in records.columns if name not in also), feed):
-        log.warning("%s: ignoring unknown columns %s", feed.name, unknown)
     schema = StructType([*feed.schema, *(records.schema[name] for name in also)])
-    return conform(records, schema, OTHER_NAMES.get(feed.entity))
+    if unknown := [name for name in records.columns if name.lower() not in schema.names]:
+        log.warning("%s: ignoring unknown columns %s", feed.name, unknown)
+    fractional = (field.name for field in records.schema if isinstance(field.dataType, FractionalType))
+    whole = {name: F.col(name).try_cast("long") for name in fractional if name.lower() in WHOLE_NUMBER_COLUMNS}
+    return conform(records.withColumns(whole) if whole else records, schema)
 
 
 def _columns_for(table: str, rows: DataFrame, also: Sequence[str]) -> DataFrame:
@@ -69,26 +73,21 @@ def staged(table: str, rows: DataFrame, *also: str) -> DataFrame:
 
 def as_records(table: str, rows: DataFrame, order: Sequence[str], clock: LoadClock, after: int = 0) -> DataFrame:
     """Fit staged rows to a unified table: numbered on from ``after`` in ``order``, and stamped with the load time."""
-    numbered = number_rows(_columns_for(table, rows, order), order, record_id_of(table), after)
-    return numbered.withColumn("loaded_at", clock.column()).to(WRITTEN_TABLES[table])
-
-
-def last_record_id(transaction: Transaction, table: str) -> int:
-    """The record id after which new rows of a unified table count on."""
-    return largest_id(transaction.read(table), record_id_of(table))
+    owner = [rows.schema[OWNER]] if OWNER in rows.columns else []
+    columns = _columns_for(table, rows, [*order, *(field.name for field in owner)])
+    numbered = number_rows(columns, order, record_id_of(table), after)
+    return numbered.withColumn("loaded_at", clock.column()).to(StructType([*WRITTEN_TABLES[table], *owner]))
 
 
-def replace_files(
-    transaction: Transaction, table: str, rows: DataFrame, files: DataFrame, order: Sequence[str], clock: LoadClock
-) -> DataFrame:
-    """Let staged ``rows`` replace all that the source ``files`` had in a unified table, and return the new records.
+def replace_records(
+    transaction: Transaction, table: str, rows: DataFrame, keys: DataFrame, order: Sequence[str], clock: LoadClock
+) -> None:
+    """Let staged ``rows`` replace the records of a unified table that match ``keys``, such as names of source files.
 
-    A file without new rows loses its old ones. The rows of other files are not rewritten.
+    A key without new rows loses its old ones. The new records count on from the largest id, in ``order``.
     """
     if table not in transaction:
-        records = as_records(table, rows, order, clock)
-        transaction.replace(table, records)
+        transaction.replace(table, as_records(table, rows, order, clock))
     else:
-        records = as_records(table, rows, order, clock, after=last_record_id(transaction, table))
-        transaction.upsert(table, records, [SOURCE], keys=files)
-    return records
+        records = as_records(table, rows, order, clock, after=transaction.last_id(table))
+        transaction.upsert(table, records, keys.columns, keys)

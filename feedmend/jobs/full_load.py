@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from feedmend.jobs.common import CROSSWALK_TABLE, Counts, LoadClock, admit, as_records, reported, staged
-from feedmend.jobs.masters import write_crosswalk
+from feedmend.jobs.masters import write_claims
 from feedmend.jobs.orders import LineIntake, write_all_orders
 from feedmend.plans import customers, products
 from feedmend.plans.cleaning_rules import TOLERANT
@@ -78,6 +78,6 @@ def _write_masters(
         transaction.spark,
         lambda: write("customers", unify_customers(customer_feed)),
         lambda: write("products", unify_products(product_feed)),
-        lambda: write_crosswalk(transaction, product_feed, start_anew=True),
+        lambda: write_claims(transaction, product_feed, files=None),
     )
     return KnownKeys.of(*(transaction.read(table) for table in ("customers", "products", CROSSWALK_TABLE)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmend.jobs.common import REGISTRY_TABLE, Counts, LoadClock, reported
 from feedmend.jobs.masters import write_customers, write_products
-from feedmend.jobs.orders import LineIntake, known_keys, write_orders_by_file
+from feedmend.jobs.orders import LineIntake, forget_files, known_keys, write_orders_by_file
 from feedmend.jobs.registry import write_outcomes
 from feedmend.operators.conform import union_all, union_labelled
 from feedmend.operators.joins import distinct_keys, with_match
@@ -25,6 +25,12 @@ _NO_MASTER_RECORD = "No record has a usable id"
 _NO_LINE = "No line has an order id, a known customer and a known product"
 
 
+def pending_names(warehouse: Warehouse) -> list[str]:
+    """The names of the pending files, with which a reader can leave all other exports unopened."""
+    names = registry.pending(warehouse.read(REGISTRY_TABLE)).select("file_name").distinct()
+    return [name for (name,) in names.toLocalIterator()]
+
+
 def load_pending_masters(
     warehouse: Warehouse, customer_feed: DataFrame, product_feed: DataFrame, clock: LoadClock
 ) -> None:
@@ -52,7 +58,8 @@ def load_pending_orders(warehouse: Warehouse, order_feed: DataFrame, recon_feed:
         lines = checkpoint(intake.both(*(with_match(feed, files, [SOURCE]) for feed in (order_feed, recon_feed))))
         concurrently(
             transaction.spark,
-            lambda: write_orders_by_file(transaction, lines, files, clock),
+            lambda: write_orders_by_file(transaction, lines, files.select(SOURCE), clock),
+            lambda: forget_files(transaction, files.select(SOURCE)),
             lambda: _mark(transaction, files, lines, _NO_LINE, clock),
         )
     return reported("load_pending_orders", intake.counts())

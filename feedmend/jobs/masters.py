@@ -1,8 +1,11 @@
 """Loading customer and product files. Loading a file again replaces its rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedmend.jobs.common import CROSSWALK_TABLE, LoadClock, admit, replace_files, staged
+from feedmend.jobs.common import CLAIMS_TABLE, CROSSWALK_TABLE, LoadClock, admit, replace_records, staged
 from feedmend.operators.joins import distinct_keys
 from feedmend.plans import customers, products
 from feedmend.schemas import CUSTOMER_FEED, PRODUCT_FEED, SOURCE
@@ -23,29 +26,38 @@ def load_products(warehouse: Warehouse, product_feed: DataFrame, clock: LoadCloc
 
 
 def write_customers(transaction: Transaction, feed: DataFrame, files: DataFrame, clock: LoadClock) -> DataFrame:
-    """Replace the customers of the source ``files`` by those in ``feed``, and return the new records."""
+    """Replace the customers of the source ``files`` by those in ``feed``, and return these."""
     unified = staged("customers", customers.unify(admit(feed, CUSTOMER_FEED), clock.day))
-    return replace_files(transaction, "customers", unified, files, [SOURCE, "customer_id"], clock)
+    replace_records(transaction, "customers", unified, files.select(SOURCE), [SOURCE, "customer_id"], clock)
+    return unified
 
 
 def write_products(transaction: Transaction, feed: DataFrame, files: DataFrame, clock: LoadClock) -> DataFrame:
-    """Replace the products of the source ``files`` by those in ``feed``, and return the new records."""
-    feed = admit(feed, PRODUCT_FEED)
-    first_load = "products" not in transaction
-    unified, _ = concurrently(
-        transaction.spark,
-        lambda: staged("products", products.unify(feed)),
-        lambda: write_crosswalk(transaction, feed, start_anew=first_load),
-    )
-    return replace_files(transaction, "products", unified, files, [SOURCE, "product_id"], clock)
+    """Replace the products of the source ``files`` by those in ``feed``, and return these."""
+    feed, files = admit(feed, PRODUCT_FEED), files.select(SOURCE)
+
+    def write_records() -> DataFrame:
+        unified = staged("products", products.unify(feed))
+        replace_records(transaction, "products", unified, files, [SOURCE, "product_id"], clock)
+        return unified
+
+    return concurrently(transaction.spark, write_records, lambda: write_claims(transaction, feed, files))[0]
 
 
-def write_crosswalk(transaction: Transaction, feed: DataFrame, *, start_anew: bool) -> None:
-    """Record the item numbers of a product feed; they override those of earlier loads.
+def write_claims(transaction: Transaction, feed: DataFrame, files: DataFrame | None, per: Sequence[str] = ()) -> None:
+    """Let the item numbers of a feed replace those that the ``files``, or else all files, claimed before.
 
-    A warehouse that adopted its products from elsewhere gets no crosswalk, as it would be incomplete.
+    The claims of every file are kept, so one that a later load overrode holds again once that load's
+    file withdraws its own. ``per`` names further columns that tell files apart.
     """
-    if start_anew:
-        transaction.replace(CROSSWALK_TABLE, products.crosswalk(feed))
-    elif CROSSWALK_TABLE in transaction:
-        transaction.upsert(CROSSWALK_TABLE, products.crosswalk(feed), ["source_key"])
+    claims = products.claims(feed, F.lit(transaction.version), [SOURCE, *per])
+    if files is None or CLAIMS_TABLE not in transaction:
+        transaction.replace(CLAIMS_TABLE, claims)
+    else:
+        transaction.upsert(CLAIMS_TABLE, claims, files.columns, keys=files)
+    write_crosswalk(transaction)
+
+
+def write_crosswalk(transaction: Transaction) -> None:
+    """Derive the crosswalk from the stored claims."""
+    transaction.replace(CROSSWALK_TABLE, products.winning_claims(transaction.read(CLAIMS_TABLE)))

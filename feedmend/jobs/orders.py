@@ -6,17 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedmend.jobs.common import (
-    CROSSWALK_TABLE,
-    Counts,
-    LoadClock,
-    admit,
-    as_records,
-    last_record_id,
-    replace_files,
-    reported,
-    staged,
-)
+from feedmend.jobs.common import CROSSWALK_TABLE, Counts, LoadClock, admit, as_records, replace_records, reported, staged
 from feedmend.operators.joins import with_match
 from feedmend.plans import lines, orders, references
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules
@@ -28,15 +18,32 @@ from feedmend.sources.warehouse import Snapshot, Transaction, Warehouse
 
 RECON_LINES_TABLE = "recon_lines"
 SHOP_LINES_TABLE = "shop_lines"
+# What loads with a quarantine keep beside the two order tables.
+LINES_TABLE = "order_lines"
+QUARANTINE_TABLES = {feed: f"rejected_{feed.name}" for feed in (RECON_FEED, ORDER_FEED)}
+_SIDE_TABLES = (LINES_TABLE, *QUARANTINE_TABLES.values())
 
 
 def known_keys(snapshot: Snapshot) -> KnownKeys:
-    """The keys that lines may refer to. Crosswalk entries of products that are gone do not count."""
-    products = snapshot.read("products")
-    crosswalk = None
-    if CROSSWALK_TABLE in snapshot:
-        crosswalk = with_match(snapshot.read(CROSSWALK_TABLE), products, ["product_id"])
-    return KnownKeys.of(snapshot.read("customers"), products, crosswalk)
+    """The keys that lines may refer to.
+
+    Item numbers resolve through the crosswalk, unless their product is gone. Those that it lacks, as of
+    products adopted from elsewhere, resolve through the product records.
+    """
+    customers, products = snapshot.read("customers"), snapshot.read("products")
+    if CROSSWALK_TABLE not in snapshot:
+        return KnownKeys.of(customers, products)
+    crosswalk = with_match(snapshot.read(CROSSWALK_TABLE), products, ["product_id"])
+    return KnownKeys.of(customers, products, crosswalk).with_stored_item_numbers(products)
+
+
+def forget_files(transaction: Transaction, files: DataFrame, *also: str) -> None:
+    """Delete the kept lines and quarantined rows of source files, and their rows in the tables ``also``.
+
+    A file that is loaded anew must not get its old rejects replayed into it.
+    """
+    if tables := [table for table in (*_SIDE_TABLES, *also) if table in transaction]:
+        concurrently(transaction.spark, *(partial(transaction.delete, table, files) for table in tables))
 
 
 class LineIntake:
@@ -102,7 +109,7 @@ def refresh_orders(warehouse: Warehouse, order_feed: DataFrame, recon_feed: Data
 def append_order_items(warehouse: Warehouse, order_feed: DataFrame, recon_feed: DataFrame, clock: LoadClock) -> Counts:
     """Append the lines of both feeds to ``order_items``, which must exist. Nothing is replaced."""
     with warehouse.transaction() as transaction:
-        last_id = last_record_id(transaction, "order_items")
+        last_id = transaction.last_id("order_items")
         intake = LineIntake(known_keys(transaction))
         items = checkpoint(
             intake.both(order_feed, recon_feed).select(*business_columns(ORDER_ITEMS), *lines.LINE_ORDER)
@@ -116,6 +123,7 @@ def write_all_orders(
 ) -> None:
     """Make combined lines the whole of both order tables, with one order per id across files."""
     combined = checkpoint(combined)
+    transaction.drop(*_SIDE_TABLES)
 
     def write_headers() -> None:
         headers = staged("orders", orders.roll_up(combined, cascade_status=cascade_status), "first_line")
@@ -134,10 +142,10 @@ def write_orders_by_file(
 
     def write_headers() -> None:
         headers = staged("orders", orders.roll_up(combined, per), *per)
-        replace_files(transaction, "orders", headers, files, [*per, "order_id"], clock)
+        replace_records(transaction, "orders", headers, files, [*per, "order_id"], clock)
 
     def write_items() -> None:
-        replace_files(transaction, "order_items", combined, files, [*per, *lines.LINE_ORDER], clock)
+        replace_records(transaction, "order_items", combined, files, [*per, *lines.LINE_ORDER], clock)
 
     concurrently(transaction.spark, write_headers, write_items)
 

@@ -29,7 +29,8 @@ def profiled_arrivals(uploads: DataFrame) -> DataFrame:
 def write_arrivals(transaction: Transaction, arrived: DataFrame) -> None:
     """Upsert arrived paths into the registry, creating it if need be."""
     transaction.create(REGISTRY_TABLE, FILE_REGISTRY)
-    transaction.upsert(REGISTRY_TABLE, registry.registered(transaction.read(REGISTRY_TABLE), arrived), ["file_path"])
+    changed = registry.registered(transaction.read(REGISTRY_TABLE), arrived, transaction.last_id(REGISTRY_TABLE))
+    transaction.upsert(REGISTRY_TABLE, changed, ["file_path"])
 
 
 def write_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:

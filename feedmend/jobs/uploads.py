@@ -1,27 +1,32 @@
 """Loading hand-made uploads, whatever their format and header, all in one pass."""
 
+import logging
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.jobs.common import REGISTRY_TABLE, Counts, LoadClock, replace_files, reported, staged
-from feedmend.jobs.masters import write_crosswalk
+from feedmend.jobs.common import REGISTRY_TABLE, Counts, LoadClock, replace_records, reported, staged
+from feedmend.jobs.masters import write_claims
 from feedmend.jobs.orders import LineIntake, known_keys, write_orders_by_file
 from feedmend.jobs.registry import write_outcomes
 from feedmend.operators.conform import union_all
-from feedmend.operators.joins import distinct_keys
+from feedmend.operators.joins import distinct_keys, lookup
 from feedmend.plans import customers, products, registry, routing
-from feedmend.schemas import CUSTOMERS, FEEDS, PRODUCTS, SOURCE
+from feedmend.plans.references import KnownKeys
+from feedmend.schemas import CUSTOMER_FEED, CUSTOMERS, ORDER_FEED, OWNER, PRODUCT_FEED, PRODUCTS, RECON_FEED, SOURCE
 from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint
-from feedmend.sources.uploads import OK, read_blocks
+from feedmend.sources.uploads import OK, read_blocks, read_paths
 from feedmend.sources.warehouse import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 RESULTS_TABLE = "upload_results"
 
 # Two paths may end in the same file name; each upload is still loaded on its own.
-_PER_UPLOAD = (SOURCE, "upload_id")
+_PER_UPLOAD = (SOURCE, "upload_id", OWNER)
 
 
 def process_uploads(
@@ -35,8 +40,8 @@ def process_uploads(
 ) -> Counts:
     """Load the latest upload of every path, or of ``file_path`` only, and record how each ended.
 
-    ``entity_type`` overrides the uploaders' choice. A readable file with a route replaces all rows
-    stored under its name; a broken one leaves them. Lines resolve against the customers and products
+    ``entity_type`` overrides the uploaders' choice. A readable file with a route replaces the rows
+    that its path gave before; a broken one leaves them. Lines resolve against the customers and products
     from before this load. The results go to the table ``upload_results``, and to the file registry
     if there is one.
     """
@@ -44,44 +49,101 @@ def process_uploads(
         uploads = uploads.where(F.col("file_path") == file_path)
     if entity_type:
         uploads = uploads.withColumn("entity_type", F.lit(entity_type))
-    blocks = _read(routing.with_route(routing.latest_uploads(uploads)))
-    loadable = blocks.where(F.col("route").isNotNull() & (F.col("file_state") == OK))
-    files = distinct_keys(loadable, "file_name").toDF(SOURCE)
-    customer_feed, product_feed, order_feed, recon_feed = concurrently(
-        warehouse.spark, *(partial(routing.as_feed, blocks, column_rules, feed) for feed in FEEDS)
-    )
-
     with warehouse.transaction() as transaction:
-        first_products = "products" not in transaction
-        transaction.create("customers", CUSTOMERS)
-        transaction.create("products", PRODUCTS)
+        load = _UploadLoad(transaction, routing.latest_uploads(uploads), column_rules, clock)
         intake = LineIntake(known_keys(transaction))
-        new_customers, new_products, new_lines = concurrently(
-            warehouse.spark,
-            lambda: staged("customers", customers.unify(customer_feed, clock.day, _PER_UPLOAD), "upload_id"),
-            lambda: staged("products", products.unify(product_feed, _PER_UPLOAD), "upload_id"),
-            lambda: checkpoint(intake.both(order_feed, recon_feed, "upload_id")),
-        )
-        concurrently(
-            warehouse.spark,
-            lambda: replace_files(transaction, "customers", new_customers, files, [*_PER_UPLOAD, "customer_id"], clock),
-            lambda: replace_files(transaction, "products", new_products, files, [*_PER_UPLOAD, "product_id"], clock),
-            lambda: write_crosswalk(transaction, _in_upload_order(product_feed), start_anew=first_products),
-            lambda: write_orders_by_file(transaction, new_lines, files, clock, _PER_UPLOAD),
-            lambda: _record(transaction, _results(blocks, new_customers, new_products, new_lines), clock),
-        )
+        load.record(*concurrently(warehouse.spark, load.customers, load.products, partial(load.lines, intake)))
     return reported("process_uploads", intake.counts())
 
 
-def _read(routed: DataFrame) -> DataFrame:
-    """Split the files once for all four feeds. The blocks are dealt out anew, so many tasks clean a huge file."""
-    needed = routed.select("upload_id", "file_path", "file_name", "entity_type", "route", "content")
-    return checkpoint(read_blocks(needed).repartition("upload_id", "first_row_no"))
+def load_registered_files(
+    warehouse: Warehouse,
+    column_rules: DataFrame,
+    clock: LoadClock,
+    file_ids: Collection[int] | None = None,
+    *,
+    entity_type: str | None = None,
+    file_format: Column | str | None = None,
+    fetch: Callable[[DataFrame], DataFrame] = read_paths,
+) -> Counts:
+    """Load the registered files of those ids, or all pending ones, from the paths that the registry holds.
 
+    ``entity_type`` overrides the registered one. ``file_format``, which may be an expression over the
+    registry's columns, beats the ending of the name. ``fetch`` gives the ``content`` of each ``file_path``.
+    Customers and products load first, and lines then resolve against the records of the enlarged tables.
+    Ids that are not registered are logged and counted. All else is as in ``process_uploads``.
+    """
+    with warehouse.transaction() as transaction:
+        files, unknown = transaction.read(REGISTRY_TABLE), []
+        files = registry.pending(files) if file_ids is None else registry.with_ids(files, file_ids)
+        if file_ids and (unknown := sorted(set(file_ids) - {no for (no,) in files.select("file_id").collect()})):
+            log.warning("load_registered_files: no files are registered under the ids %s", unknown)
+        chosen = files.select(
+            F.col("file_id").alias("upload_id"),
+            "file_path",
+            "file_name",
+            (F.lit(entity_type) if entity_type else F.col("entity_type_guess")).alias("entity_type"),
+            F.lit(file_format).cast("string").alias("file_format"),
+        )
+        uploads = lookup(chosen, fetch(distinct_keys(files, "file_path")), ["file_path"])
+        load = _UploadLoad(transaction, uploads, column_rules, clock)
+        masters = concurrently(warehouse.spark, load.customers, load.products)
+        intake = LineIntake(KnownKeys.of(transaction.read("customers"), transaction.read("products")))
+        load.record(*masters, load.lines(intake), ids_are_file_ids=True)
+    return reported("load_registered_files", {**intake.counts(), "unregistered_ids": len(unknown)})
+
+
+class _UploadLoad:
+    """The steps of loading uploads. Each replaces what the paths had in its tables, and returns the new rows."""
+
+    def __init__(self, transaction: Transaction, uploads: DataFrame, column_rules: DataFrame, clock: LoadClock):
+        self._transaction, self._clock = transaction, clock
+        needed = routing.with_route(uploads).drop("uploaded_at", "confirmed_mappings")
+        # The blocks are dealt out anew, so that many tasks clean a huge file.
+        self._blocks = checkpoint(read_blocks(needed).repartition("upload_id", "first_row_no"))
+        loadable = self._blocks.where(F.col("route").isNotNull() & (F.col("file_state") == OK))
+        self._paths = distinct_keys(loadable, "file_path").toDF(OWNER)
+        self._feed = partial(routing.as_feed, self._blocks, column_rules)
+        transaction.create("customers", CUSTOMERS)
+        transaction.create("products", PRODUCTS)
+
+    def customers(self) -> DataFrame:
+        return self._replace("customers", customers.unify(self._feed(CUSTOMER_FEED), self._clock.day, _PER_UPLOAD))
+
+    def products(self) -> DataFrame:
+        feed = self._feed(PRODUCT_FEED)
+        write_claims(self._transaction, feed, self._paths, [OWNER])
+        return self._replace("products", products.unify(feed, _PER_UPLOAD))
+
+    def lines(self, intake: LineIntake) -> DataFrame:
+        lines = checkpoint(intake.both(self._feed(ORDER_FEED), self._feed(RECON_FEED), "upload_id", OWNER))
+        write_orders_by_file(self._transaction, lines, self._paths, self._clock, _PER_UPLOAD)
+        return lines
+
+    def record(self, *loaded: DataFrame, ids_are_file_ids: bool = False) -> None:
+        """Note how each upload ended, also in the registry, where it is found by its path or its id."""
+        transaction = self._transaction
+        results = checkpoint(_results(self._blocks, *loaded).withColumn("finished_at", self._clock.column()))
+        transaction.create(RESULTS_TABLE, results.schema)
+        transaction.upsert(RESULTS_TABLE, results, ["file_path"])
+        if REGISTRY_TABLE not in transaction:
+            return
+        if ids_are_file_ids:
+            known_files = results.withColumn("file_id", F.col("upload_id"))
+        else:
+            known_files = results.join(transaction.read(REGISTRY_TABLE).select("file_path", "file_id"), "file_path")
+        as_outcome = {
+            "outcome_id": F.col("upload_id"),
+            "succeeded": F.col("processing_status") == registry.PROCESSED,
+            "message": F.col("error_message"),
+        }
+        write_outcomes(transaction, known_files.withColumns(as_outcome))
 
-def _in_upload_order(feed: DataFrame) -> DataFrame:
-    """Make ``row_id``, which starts anew in each upload, an order over all of them."""
-    return feed.withColumn("row_id", F.struct("upload_id", "row_id"))
+    def _replace(self, table: str, unified: DataFrame) -> DataFrame:
+        rows = staged(table, unified, *_PER_UPLOAD)
+        business_id = rows.columns[0]
+        replace_records(self._transaction, table, rows, self._paths, [*_PER_UPLOAD, business_id], self._clock)
+        return rows
 
 
 def _results(blocks: DataFrame, *loaded: DataFrame) -> DataFrame:
@@ -112,17 +174,3 @@ def _failure() -> Column:
         .when(F.col("row_count") == 0, "The file has no records")
         .otherwise("No record has the ids that its load needs")
     )
-
-
-def _record(transaction: Transaction, results: DataFrame, clock: LoadClock) -> None:
-    results = results.withColumn("finished_at", clock.column())
-    transaction.create(RESULTS_TABLE, results.schema)
-    transaction.upsert(RESULTS_TABLE, results, ["file_path"])
-    if REGISTRY_TABLE in transaction:
-        known_files = results.join(transaction.read(REGISTRY_TABLE).select("file_path", "file_id"), "file_path")
-        as_outcome = {
-            "outcome_id": F.col("upload_id"),
-            "succeeded": F.col("processing_status") == registry.PROCESSED,
-            "message": F.col("error_message"),
-        }
-        write_outcomes(transaction, known_files.withColumns(as_outcome))

@@ -3,13 +3,14 @@
 The model sees column names only, never cells, and each distinct header once, however many files have it.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmend.mapping.model_client import Model, Patience, answer_prompts
+from feedmend.mapping.model_client import ChatCompletionsModel, Model, Patience, answer_prompts
 from feedmend.mapping.name_similarity import NO_CLEAR_TARGET, routed_column_names, suggest_mappings
 from feedmend.operators.joins import lookup
 from feedmend.schemas import SOURCE, UNIFIED_TABLES, business_columns
@@ -23,51 +24,78 @@ TARGETS = tuple(
 )
 
 _INSTRUCTIONS = f"""\
-A retailer loads files into tables with these columns: {", ".join(TARGETS)}.
+A retailer loads files into tables with these columns: %s.
 Say which of them each column of the file below feeds, or {NO_CLEAR_TARGET} if none does.
 Answer with one JSON object that has the file's column names as its keys.
 The file: """
+_SETTING = "spark.feedmend.model.{}"
+_PARALLEL_REQUESTS = 4
+
+_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
+# An object with at least one key. Its values may be objects too, but no deeper.
+_JSON_OBJECT = rf'\{{\s*+(?=")(?:{_JSON_STRING}|[^"{{}}]|\{{(?:{_JSON_STRING}|[^"{{}}])*+\}})*+\}}'
+
+
+def configured_model(spark: SparkSession) -> dict:
+    """The arguments of ``model_mappings`` that the settings ``spark.feedmend.model.*`` give.
+
+    These are ``url``, ``name`` and ``parallelRequests``. Without a URL there is no model.
+    """
+    url, requests = (spark.conf.get(_SETTING.format(name), None) for name in ("url", "parallelRequests"))
+    model = ChatCompletionsModel(url, spark.conf.get(_SETTING.format("name"))) if url else None
+    return {"model": model, "parallel_requests": int(requests or _PARALLEL_REQUESTS)}
 
 
 def model_mappings(
     profiles: DataFrame,
     rules: DataFrame,
     model: Model | None,
-    parallel_requests: int = 4,
+    parallel_requests: int = _PARALLEL_REQUESTS,
     patience: Patience = Patience(),
+    targets: Sequence[str] = TARGETS,
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``target`` for each column of each distinct header among routed, profiled uploads.
+    """One of ``targets`` for each column of each distinct header among routed, profiled uploads.
 
-    Where the model is absent, fails, or names no real column, name similarity decides instead;
-    ``decided_by`` tells which, and ``problem`` why.
+    Without a model, the latest usable one of the ``recorded`` replies to a header stands in for it. Where
+    there is no reply, or it names no real target, name similarity decides instead; ``decided_by`` tells
+    which, and ``problem`` why.
     """
     headers = profiles.where(F.size("header") > 0).groupBy("route", "header").agg(F.count("*").alias("upload_count"))
+    answered = _asked(headers, model, targets, parallel_requests, patience) if model else _looked_up(headers, recorded)
     # The checkpoint keeps later stages, and their retries, from asking again.
-    replies = checkpoint(_with_replies(headers, model, parallel_requests, patience))
-    parsed = replies.withColumns(
-        {
-            "header_id": F.sha2(F.to_json(F.struct("route", "header")), 256),
-            "answers": F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), "map<string,string>"),
-        }
-    )
-    columns = parsed.select("*", F.posexplode("header").alias("column_no", "column_name"))
-    suggestions = suggest_mappings(routed_column_names(replies), rules).select("route", "column_name", "target")
+    answered = checkpoint(answered.withColumn("header_id", F.sha2(F.to_json(F.struct("route", "header")), 256)))
+    columns = answered.select("*", F.posexplode("header").alias("column_no", "column_name"))
+    suggestions = suggest_mappings(routed_column_names(answered), rules).select("route", "column_name", "target")
     answer = F.col("answers")[F.col("column_name")]
-    usable = answer.isin(*TARGETS, NO_CLEAR_TARGET).eqNullSafe(True)
+    usable = answer.isin(*targets, NO_CLEAR_TARGET).eqNullSafe(True)
     return lookup(columns, suggestions, ["route", "column_name"]).select(
         "header_id", "route", "upload_count", "column_no", "column_name",
         F.when(usable, answer).otherwise(F.coalesce("target", F.lit(NO_CLEAR_TARGET))).alias("target"),
-        F.when(usable, "language_model").otherwise("name_similarity").alias("decided_by"),
+        F.when(usable, "language_model" if model else "recorded_reply").otherwise("name_similarity").alias("decided_by"),
         F.when(~usable, F.coalesce("problem", F.lit("The reply names no known target"))).alias("problem"),
     )
 
 
-def _with_replies(headers: DataFrame, model: Model | None, parallel_requests: int, patience: Patience) -> DataFrame:
-    if model is None:
-        return headers.withColumns({"reply": F.lit(None).cast("string"), "problem": F.lit("No model is configured")})
+def _answers() -> Column:
+    """The first JSON object in a ``reply``, whatever prose surrounds it, that speaks of a column of the ``header``."""
+    found = F.regexp_extract_all("reply", F.lit(_JSON_OBJECT), 0)
+    objects = F.transform(found, lambda text: F.from_json(text, "map<string,string>"))
+    return F.get(F.filter(objects, lambda answers: F.arrays_overlap(F.map_keys(answers), "header")), 0)
+
+
+def _asked(headers: DataFrame, model: Model, targets: Sequence[str], tasks: int, patience: Patience) -> DataFrame:
     file = F.to_json(F.struct(F.col("route").alias("kind"), F.col("header").alias("columns")))
-    prompts = headers.withColumn(
-        "prompt", F.concat(F.lit(_INSTRUCTIONS), file)
-    ).repartition(parallel_requests, "header")
+    prompts = headers.withColumn("prompt", F.concat(F.lit(_INSTRUCTIONS % ", ".join(targets)), file))
     schema = StructType(list(headers.schema)).add("reply", "string").add("problem", "string")
-    return prompts.mapInArrow(partial(answer_prompts, model=model, patience=patience), schema)
+    replies = prompts.repartition(tasks, "header").mapInArrow(partial(answer_prompts, model=model, patience=patience), schema)
+    return replies.withColumn("answers", _answers()).drop("reply")
+
+
+def _looked_up(headers: DataFrame, recorded: DataFrame | None) -> DataFrame:
+    if recorded is None:
+        headers = headers.withColumn("answers", F.lit(None).cast("map<string,string>"))
+    else:
+        usable = recorded.select("reply_id", "header", _answers().alias("answers")).where(F.col("answers").isNotNull())
+        headers = lookup(headers, usable.groupBy("header").agg(F.max_by("answers", "reply_id").alias("answers")), ["header"])
+    return headers.withColumn("problem", F.when(F.col("answers").isNull(), "No model is configured"))

@@ -1,11 +1,13 @@
 """Suggesting a unified column for an uploaded one from its name alone."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.operators.joins import without_match
 from feedmend.operators.numbering import largest_id, number_rows
-from feedmend.schemas import COLUMN_RULES
+from feedmend.schemas import COLUMN_RULES, FEEDS
 from feedmend.sources.column_rules import LOAD
 from feedmend.sources.scratch import checkpoint
 
@@ -25,6 +27,12 @@ def routed_column_names(profiles: DataFrame) -> DataFrame:
     return profiles.select("route", F.explode("header").alias("column_name")).dropna().distinct()
 
 
+def rules_for_targets(spark: SparkSession, targets: Sequence[str]) -> DataFrame:
+    """Rules that suggest a caller's own ``table.column`` targets, each by its column's name, on every route."""
+    rules = [(LOAD, feed.entity, *[target.rpartition(".")[2]] * 2, target) for feed in FEEDS for target in targets]
+    return spark.createDataFrame([(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)], COLUMN_RULES)
+
+
 def _nearest_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Each name with the load rule of its route that is nearest, its ``distance``, and whether that is ``near``.
 

@@ -16,21 +16,51 @@ from feedmend.sources.scratch import checkpoint
 
 # monotonically_increasing_id holds the partition above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
+# One key in this many is sampled, and a slice spans this many sampled keys: at least 16,000 rows or so.
+_SAMPLE_EVERY = 512
+_SAMPLES_PER_SLICE = 32
 
 
-def number_rows(rows: DataFrame, order: Columns, name: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0, descending: bool = False) -> DataFrame:
     """Add a first column ``name`` that counts on from ``after``, without gaps, in a unique ``order``.
 
-    ``rows`` are read twice, first to sample the bounds of the slices. These are checkpointed so that
-    they cannot move between counting and numbering, which makes the result cheap to read again.
+    Two narrow passes over ``rows`` sample the bounds of the slices and count them, so the rows should be
+    cheap to read. The bounds are then constants of the plan: no retry can move a row to another slice,
+    and nothing has to be stored in between. Null comes before every value.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
-    slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(sliced.groupBy(slice_no).count().collect())
-    firsts = itertools.accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=after + 1)
-    shifts = F.lit([first - (no << _PLACE_BITS) for no, first in enumerate(firsts)])
-    return sliced.select((F.col("_place") + F.get(shifts, slice_no)).alias(name), "*").drop("_place")
+    key = F.struct(*order)
+    bounds = _slice_bounds(rows, key)
+    sliced, slices = _with_slice(rows, key, bounds), len(bounds) + 1
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if bounds else {}
+    numbers = sorted(range(slices), reverse=descending)
+    firsts = dict(zip(numbers, itertools.accumulate((sizes.get(no, 0) for no in numbers), initial=after + 1)))
+    ordered = sliced.repartitionById(slices, "_slice").sortWithinPartitions(*order, ascending=not descending)
+    place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
+    first = F.get(F.lit([firsts[no] for no in range(slices)]), "_slice")
+    return ordered.select((first + place).alias(name), "*").drop("_slice")
+
+
+def _slice_bounds(rows: DataFrame, key: Column) -> list[Column]:
+    """Keys that cut the rows into at most as many similar slices as a shuffle has partitions."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SAMPLES_PER_SLICE
+    keys, lot = rows.select(key.alias("key")), F.xxhash64("key")
+    sample = keys.where(lot % _SAMPLE_EVERY == 0).orderBy(lot).limit(most).agg(F.sort_array(F.collect_list("key")))
+    found, key_type = sample.collect()[0][0], keys.schema["key"].dataType
+    slices = max(1, len(found) // _SAMPLES_PER_SLICE)
+    return [_literal(found[no * len(found) // slices]).cast(key_type) for no in range(1, slices)]
+
+
+def _literal(value: object) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, tuple) else F.lit(value)
+
+
+def _with_slice(rows: DataFrame, key: Column, bounds: list[Column]) -> DataFrame:
+    """Add ``_slice``, the number of bounds up to each row's key, by a binary search of one column per step."""
+    rows, ordered = rows.withColumn("_slice", F.lit(0)), F.sort_array(F.array(*bounds))
+    for step in (1 << power for power in reversed(range(len(bounds).bit_length()))):
+        further = F.col("_slice") + step
+        rows = rows.withColumn("_slice", F.when(F.get(ordered, further - 1) <= key, further).otherwise(F.col("_slice")))
+    return rows
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: Columns, weight: str, **totals: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.functions.dates import parse_date, parse_timestamp
@@ -57,14 +57,17 @@ def standardize(records: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     return with_parsed(with_attributes(records, rules), fields)
 
 
+def best_per_id(records: DataFrame, per: Sequence[str] = (SOURCE,)) -> DataFrame:
+    """One whole record per file and product: the lowest item number, a missing one last, then the earliest."""
+    return first_per_key(records, [*per, "product_id"], [F.asc_nulls_last("source_item_id_int"), "row_id"])
+
+
 def unify(feed: DataFrame, per: Sequence[str] = (SOURCE,)) -> DataFrame:
     """The surviving record of each product in each file, with the columns of the products table added.
 
-    The lowest item number survives, a missing one last, and then the earliest record. ``per`` names
-    the columns that tell files apart.
+    ``per`` names the columns that tell files apart.
     """
-    order = [F.asc_nulls_last("source_item_id_int"), "row_id"]
-    return standardize(first_per_key(identify(feed), [*per, "product_id"], order))
+    return standardize(best_per_id(identify(feed), per))
 
 
 def first_seen(records: DataFrame) -> DataFrame:
@@ -79,10 +82,29 @@ def crosswalk(feed: DataFrame) -> DataFrame:
     unless an item number has the same text. All records count, so that the item numbers of
     duplicates still resolve.
     """
-    keys = F.array(F.col("source_item_id_int").cast("string"), "product_id")
-    claims = identify(feed).select("row_id", "product_id", F.posexplode(keys).alias("precedence", "source_key"))
-    return (
-        first_per_key(claims.dropna(subset=["source_key"]), ["source_key"], ["precedence", F.desc("row_id")])
-        .withColumn("key_kind", F.when(F.col("precedence") == 0, "item_number").otherwise("product_id"))
-        .select("source_key", "product_id", "key_kind")
-    )
+    return winning_claims(_every_claim(feed, F.lit(0), ()))
+
+
+def claims(feed: DataFrame, load_no: Column, per: Sequence[str] = (SOURCE,)) -> DataFrame:
+    """What each file of a feed says that each ``source_key`` stands for. A higher ``load_no`` beats a later record."""
+    return strongest_claims(_every_claim(feed, load_no, per), [*per, "source_key"])
+
+
+def strongest_claims(claimed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One claim per key: an item number before a product id, and then the latest."""
+    return first_per_key(claimed, key, ["precedence", *map(F.desc, ("load_no", "upload_id", "row_id"))])
+
+
+def winning_claims(claimed: DataFrame) -> DataFrame:
+    """The crosswalk that follows from the claims of all files."""
+    key_kind = F.when(F.col("precedence") == 0, "item_number").otherwise("product_id").alias("key_kind")
+    return strongest_claims(claimed, ["source_key"]).select("source_key", "product_id", key_kind)
+
+
+def _every_claim(feed: DataFrame, load_no: Column, per: Sequence[str]) -> DataFrame:
+    """``row_id`` starts anew in each upload, so a feed made of uploads is ordered by their ids first."""
+    upload_id = F.col("upload_id") if "upload_id" in feed.columns else F.lit(0)
+    arrival = load_no.cast("long").alias("load_no"), upload_id.cast("long").alias("upload_id"), "row_id"
+    keys = F.posexplode(F.array(F.col("source_item_id_int").cast("string"), "product_id"))
+    claimed = identify(feed).select(*per, *arrival, "product_id", keys.alias("precedence", "source_key"))
+    return claimed.dropna(subset=["source_key"]).select("source_key", *claimed.drop("source_key").columns)

@@ -19,7 +19,7 @@ from feedmend.functions.identifiers import (
 from feedmend.functions.numbers import parse_whole_number
 from feedmend.functions.text import first_filled, is_blank
 from feedmend.operators.conform import with_parsed
-from feedmend.operators.joins import chain_lookups, distinct_keys, lookup
+from feedmend.operators.joins import chain_lookups, distinct_keys, lookup, without_match
 from feedmend.plans.customers import with_customer_id
 
 MISSING_ORDER, UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT = REJECTIONS = ("missing_order", "unknown_customer", "unknown_product")
@@ -41,6 +41,11 @@ class KnownKeys(NamedTuple):
         item_numbers = _stored_item_numbers(products) if crosswalk is None else _crosswalk_item_numbers(crosswalk)
         return cls(_own_ids(customers, "customer_id"), _own_ids(products, "product_id"), item_numbers)
 
+    def with_stored_item_numbers(self, products: DataFrame) -> "KnownKeys":
+        """Let the item numbers that the crosswalk lacks resolve through the product records."""
+        others = without_match(_stored_item_numbers(products), self.item_numbers, ["key"])
+        return self._replace(item_numbers=self.item_numbers.unionByName(others))
+
 
 def _own_ids(table: DataFrame, column: str) -> DataFrame:
     return distinct_keys(table.where(F.col(column) != ""), column).select(column, column).toDF("key", "id")

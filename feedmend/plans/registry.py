@@ -1,11 +1,14 @@
 """The file registry: one row per known path, with where the file stands in loading."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.operators.joins import lookup
-from feedmend.operators.numbering import largest_id, number_rows
+from feedmend.operators.numbering import number_rows
 from feedmend.schemas import FILE_REGISTRY
+from feedmend.sources.scratch import checkpoint
 
 UPLOADED = "raw_uploaded"
 PROCESSED = "processed"
@@ -23,9 +26,14 @@ def pending(registry: DataFrame) -> DataFrame:
     return registry.where(F.col("processing_status").isin(*PENDING_STATUSES))
 
 
+def with_ids(registry: DataFrame, file_ids: Collection[int]) -> DataFrame:
+    """The files of those ids, whatever their status."""
+    return registry.where(F.col("file_id").isin(list(file_ids)))
+
+
 def newest_first(files: DataFrame) -> DataFrame:
     """Add ``queue_position``: the newest upload first, undated files last."""
-    return number_rows(files, [F.desc_nulls_last("upload_timestamp"), F.desc("file_id")], "queue_position")
+    return number_rows(files, ["upload_timestamp", "file_id"], "queue_position", descending=True)
 
 
 def arrivals(profiles: DataFrame) -> DataFrame:
@@ -48,15 +56,15 @@ def merge_arrivals(parts: DataFrame) -> DataFrame:
     )
 
 
-def registered(registry: DataFrame, arrived: DataFrame) -> DataFrame:
+def registered(registry: DataFrame, arrived: DataFrame, last_id: int) -> DataFrame:
     """The new registry rows of the paths in ``arrived``.
 
-    A known path keeps its id and returns to ``raw_uploaded``. New paths are numbered on from the
-    largest id, in the order of their first upload.
+    A known path keeps its id and returns to ``raw_uploaded``. New paths are numbered on from
+    ``last_id``, in the order of their first upload.
     """
-    merged = arrived.join(registry, "file_path", "left")
-    new_paths_first = [F.col("file_id").isNotNull(), "first_upload_id", "file_path"]
-    numbered = number_rows(merged, new_paths_first, "next_id", after=largest_id(registry, "file_id"))
+    merged = checkpoint(arrived.join(registry, "file_path", "left"))
+    new_paths_first = ["file_id", "first_upload_id", "file_path"]
+    numbered = number_rows(merged, new_paths_first, "next_id", after=last_id)
     changes = {
         "file_id": F.coalesce("file_id", "next_id"),
         **{name: F.col("latest")[name] for name in ("file_name", "file_size_bytes", "row_count", "col_count")},

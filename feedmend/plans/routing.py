@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmend.operators.conform import with_parsed
 from feedmend.operators.joins import lookup, with_match
-from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, Feed
+from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, OWNER, PRODUCT_FEED, RECON_FEED, SOURCE, Feed
 from feedmend.sources.column_rules import ANY_ORDER, CHECK, LOAD
 from feedmend.sources.uploads import records
 
@@ -101,4 +101,4 @@ def as_feed(blocks: DataFrame, rules: DataFrame, feed: Feed) -> DataFrame:
     column_nos = sourced.withColumns({name: F.col("sources")[name] for name in feed.columns})
     cells = with_parsed(records(column_nos), {name: F.col("record")[F.col(name)] for name in feed.columns})
     position = F.col("row_no").alias("row_id"), F.col("file_name").alias(SOURCE), "row_no"
-    return cells.select("upload_id", *position, *feed.columns)
+    return cells.select("upload_id", F.col("file_path").alias(OWNER), *position, *feed.columns)

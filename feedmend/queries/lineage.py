@@ -27,8 +27,9 @@ WHERE source_file_name = (SELECT arg_max(source_file_name, order_item_record_id)
 
 def rows_from_source(spark: SparkSession, folder: str) -> DataFrame:
     """The order items of the file that was loaded last."""
-    items = TableFolder(spark, folder).read("order_items").drop("loaded_at")
-    return lineage.rows_from_source(items, lineage.last_loaded_file(items, "order_item_record_id"))
+    tables = TableFolder(spark, folder)
+    file_name = lineage.last_loaded_file(tables.read("order_items"), "order_item_record_id")
+    return lineage.rows_from_source(tables.read_around("order_items", file_name), file_name).drop("loaded_at")
 
 
 PREVIEW_SOURCE_FILES_SQL = """

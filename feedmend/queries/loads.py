@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmend.jobs import full_load as rebuild
-from feedmend.jobs import incremental, masters, orders
+from feedmend.jobs import incremental, masters, orders, quarantine
 from feedmend.operators.conform import union_labelled
 from feedmend.operators.numbering import largest_id
+from feedmend.plans.references import KnownKeys
 from feedmend.queries.common import CLOCK
 from feedmend.schemas import CUSTOMERS, FEEDS, PRODUCTS, SOURCE, business_columns, record_id_of
 from feedmend.sources.landing import land_feeds, read_landed_feed
@@ -119,6 +120,19 @@ def incremental_master_load(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled(listings, "table_name")
 
 
+def replay_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lines with a quarantine, then the pending customers and products, and try the rejected lines again."""
+    tables = TableFolder(spark, folder)
+    warehouse = tables.trial_warehouse("customers", "products", "file_registry")
+    quarantine.load_with_quarantine(warehouse, *_line_feeds(tables), CLOCK)
+    incremental.load_pending_masters(warehouse, tables.read("customer_feed"), tables.read("product_feed"), CLOCK)
+    recorded_keys = KnownKeys.of(warehouse.read("customers"), warehouse.read("products"))
+    return quarantine.replay_rejected_lines(warehouse, CLOCK, recorded_keys).select(
+        "feed", "row_id", SOURCE, "first_reason", "outcome", "order_id", "customer_id", "product_id", "order_date",
+        "quantity", "unit_price", "line_item_total_value", "original_line_identifier",
+    )
+
+
 DROP_ORPHAN_ITEMS_SQL = """
 WITH kept AS (
     SELECT * FROM stored_orders

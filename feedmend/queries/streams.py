@@ -1,15 +1,17 @@
 """Each stream as a backfill: a table is replayed in batches into a temporary warehouse until it is drained."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmend.jobs.common import REGISTRY_TABLE
 from feedmend.jobs.orders import SHOP_LINES_TABLE
+from feedmend.operators.joins import lookup
 from feedmend.queries.common import CLOCK
 from feedmend.queries.uploads import REGISTRY_LISTING
-from feedmend.schemas import SOURCE
+from feedmend.schemas import FEEDS, ORDERS, SOURCE, UNIFIED_TABLES, business_columns
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.tables import TableFolder
-from feedmend.streaming import customers, files, orders, registry
+from feedmend.streaming import customers, files, orders, registry, unified
 from feedmend.streaming.sink import WarehouseSink
 
 
@@ -20,6 +22,18 @@ def _backfill(spark: SparkSession, folder: str, table: str, *stored: str) -> tup
     return stream, WarehouseSink(tables.trial_warehouse(*stored), table)
 
 
+def stream_unified_load(spark: SparkSession, folder: str) -> DataFrame:
+    """All orders, old and new, after the four feeds have been streamed into copies of the stored tables."""
+    tables, order = TableFolder(spark, folder), ["order_id", SOURCE]
+    warehouse = tables.trial_warehouse(*UNIFIED_TABLES)
+    feeds = {feed.name: files.replay(tables.read_as_written(feed.name), scratch_folder(spark, "arrivals")) for feed in FEEDS}
+    unified.stream_unified_load(warehouse, feeds, CLOCK)
+    items = warehouse.read("order_items").groupBy(*order).agg(F.count("*").alias("items"))
+    headers = lookup(lookup(warehouse.read("orders"), items, order), unified.streamed_files(warehouse, "orders"), [SOURCE])
+    facts = F.zeroifnull("items").alias("line_count"), F.col("version").isNotNull().alias("is_new")
+    return headers.select(*business_columns(ORDERS), *facts)
+
+
 def stream_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted shop lines, appended batch by batch."""
     stream, sink = _backfill(spark, folder, "order_feed", "customers", "products")

@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from feedmend.jobs import registry as registry_jobs
 from feedmend.jobs import uploads as upload_jobs
 from feedmend.jobs.common import REGISTRY_TABLE
-from feedmend.mapping import language_model, learned, name_similarity
-from feedmend.mapping.model_client import ChatCompletionsModel
+from feedmend.mapping import column_types, language_model, learned, name_similarity
+from feedmend.operators.joins import with_match
 from feedmend.plans import registry, routing
 from feedmend.queries.common import CLOCK
+from feedmend.schemas import UNIFIED_TABLES
 from feedmend.sources import uploads
 from feedmend.sources.tables import TableFolder
 
-MODEL_URL_SETTING = "spark.feedmend.model.url"
-MODEL_NAME_SETTING = "spark.feedmend.model.name"
-
 REGISTRY_LISTING = (
     "file_path", "file_id", "file_name", "upload_timestamp", "processing_status", "entity_type_guess",
     "file_size_bytes", "row_count", "col_count",
@@ -59,6 +57,11 @@ def upload_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.column_catalog(uploads.read_blocks(_files(TableFolder(spark, folder))))
 
 
+def infer_upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of every uploaded column, with its gaps, its misfits and whether it could be a key."""
+    return column_types.infer_column_types(uploads.read_blocks(_files(TableFolder(spark, folder))))
+
+
 def schema_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """The essential column groups that each upload lacks, and its unexpected columns."""
     tables = TableFolder(spark, folder)
@@ -80,6 +83,26 @@ def process_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(upload_jobs.RESULTS_TABLE).drop("entity_type", "finished_at")
 
 
+def load_registered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the uploads, load every pending file into copies of the stored tables, and list how each stands.
+
+    A path's file is its latest upload, and names that end in ``.txt`` are read as tab-separated.
+    """
+    tables = TableFolder(spark, folder)
+    warehouse, stored = tables.trial_warehouse(REGISTRY_TABLE, *UNIFIED_TABLES), tables.read_for_parsing("uploads")
+    registry_jobs.register_uploads(warehouse, stored)
+
+    def fetch(paths: DataFrame) -> DataFrame:
+        return with_match(routing.latest_uploads(stored), paths, ["file_path"]).select("file_path", "content")
+
+    tabs = F.when(F.lower("file_name").endswith(".txt"), "tsv")
+    upload_jobs.load_registered_files(warehouse, tables.read("column_rules"), CLOCK, file_format=tabs, fetch=fetch)
+    loaded = ("route", "rows_loaded", "orders_loaded")
+    results = warehouse.read(upload_jobs.RESULTS_TABLE).select(F.col("upload_id").alias("file_id"), *loaded)
+    files = warehouse.read(REGISTRY_TABLE).join(results, "file_id", "left")
+    return files.select("file_id", "file_path", "file_name", *loaded, "processing_status", "error_message")
+
+
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The file registry after all uploads have been profiled and upserted into a temporary copy."""
     tables = TableFolder(spark, folder)
@@ -151,12 +174,13 @@ def suggest_column_rules(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_mappings(spark: SparkSession, folder: str) -> DataFrame:
     """A unified column for each column of each distinct header, from the model that the session names.
 
-    Unless ``spark.feedmend.model.url`` is set, no request is made and name similarity decides.
+    Unless ``spark.feedmend.model.url`` is set, no request is made: the folder's recorded ``model_replies``
+    stand in for the model if there are any, and name similarity decides the rest.
     """
     tables = TableFolder(spark, folder)
-    url = spark.conf.get(MODEL_URL_SETTING, None)
-    model = ChatCompletionsModel(url, spark.conf.get(MODEL_NAME_SETTING)) if url else None
-    return language_model.model_mappings(uploads.profile(_files(tables, "route")), tables.read("column_rules"), model)
+    recorded = tables.read("model_replies") if tables.has("model_replies") else None
+    profiles, rules = uploads.profile(_files(tables, "route")), tables.read("column_rules")
+    return language_model.model_mappings(profiles, rules, **language_model.configured_model(spark), recorded=recorded)
 
 
 def learn_column_mappings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ DATE = T.DateType()
 MOMENT = T.TimestampNTZType()
 
 SOURCE = "source_file_name"
+# Two uploads may have one name, so the warehouse also notes the path of the upload that a row came from.
+OWNER = "upload_path"
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -81,6 +83,11 @@ RECON_FEED = Feed(
     ),
 )
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, ORDER_FEED, RECON_FEED)
+# The feed columns that hold counts or identifiers, in which a number has no fraction.
+WHOLE_NUMBER_COLUMNS = _names(
+    """cust_id customer_id phone phone_number postal_code zip_code total_orders loyalty_points age product_id item_id
+    stock_quantity stock_level reorder_level order_id ord_id quantity qty quantity_ordered item_reference"""
+)
 
 # The unified tables. The first column of each is its record id, which counts in load order.
 CUSTOMERS = _schema(
@@ -207,6 +214,7 @@ UPLOADS = _schema(
 LOAD_OUTCOMES = _schema(
     outcome_id=WHOLE, file_id=WHOLE, finished_at=MOMENT, entity_type=TEXT, succeeded=FLAG, message=TEXT
 )
+MODEL_REPLIES = _schema(reply_id=WHOLE, header=T.ArrayType(TEXT), reply=TEXT, error_message=TEXT)
 COLUMN_RULES = _schema(rule_id=WHOLE, kind=TEXT, entity=TEXT, field=TEXT, variant=TEXT, target=TEXT)
 
 

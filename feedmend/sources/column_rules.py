@@ -1,10 +1,8 @@
 """The column names that the loads accept out of the box. Pass your own rules table to accept others."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmend.schemas import COLUMN_RULES, CUSTOMER_FEED, FEEDS, POSITION, PRODUCT_FEED, Feed
+from feedmend.schemas import COLUMN_RULES, CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, Feed
 
 CHECK, LOAD = "check", "load"
 ANY_ORDER = "order"
@@ -79,6 +77,62 @@ ESSENTIAL_GROUPS = {
     },
 }
 
+# The unified column that a column of a master feed informs, where it is not the one of the same name.
+_MASTER_TARGETS = {
+    "customer_id": ("cust_id",),
+    "customer_name": ("full_name",),
+    "email": ("email_address",),
+    "phone": ("phone_number",),
+    "address_street": ("address",),
+    "address_city": ("city",),
+    "address_state": ("state",),
+    "address_postal_code": ("postal_code", "zip_code"),
+    "registration_date": ("reg_date",),
+    "status": ("customer_status",),
+    "preferred_payment_method": ("preferred_payment",),
+    "source_item_id_int": ("item_id",),
+    "product_name": ("item_name",),
+    "category": ("product_category",),
+    "price": ("list_price",),
+    "weight_kg": ("weight",),
+    "dim_length_cm": ("dimensions",),
+    "stock_quantity": ("stock_level",),
+    "product_created_date": ("created_date",),
+    "product_last_updated_source": ("last_updated",),
+}
+# The columns of the two line feeds that inform each unified column.
+_LINE_TARGETS = {
+    "orders.order_id": ("order_id", "ord_id", "transaction_ref"),
+    "orders.customer_id": ("cust_id", "customer_id", "client_reference"),
+    "orders.order_date": ("order_datetime", "order_date", "transaction_date"),
+    "orders.order_status": ("status", "order_status"),
+    "orders.payment_method": ("payment_method",),
+    "orders.payment_status": ("payment_status",),
+    "orders.delivery_status": ("delivery_status",),
+    "orders.shipping_address_full": ("shipping_address",),
+    "orders.order_total_value_gross": ("order_total",),
+    "orders.amount_paid_total": ("amount_paid",),
+    "orders.tracking_number": ("tracking_number",),
+    "orders.notes": ("notes", "notes_comments"),
+    "order_items.product_id": ("product_id", "item_id", "item_reference"),
+    "order_items.quantity": ("quantity", "qty", "quantity_ordered"),
+    "order_items.unit_price": ("unit_price", "price", "unit_cost"),
+    "order_items.line_item_total_value": ("total_amount", "total_value"),
+    "order_items.line_item_discount": ("discount", "discount_applied"),
+    "order_items.line_item_tax": ("tax", "tax_amount"),
+    "order_items.line_item_shipping_fee": ("shipping_cost", "shipping_fee"),
+    "customers.customer_name": ("full_customer_name",),
+    "customers.email": ("contact_email",),
+    "customers.segment": ("customer_segment",),
+    "products.category": ("product_line",),
+}
+
+
+def _target_of(entity: str, field: str) -> str | None:
+    if entity in (ORDER_FEED.entity, RECON_FEED.entity):
+        return next((target for target, fields in _LINE_TARGETS.items() if field in fields), None)
+    return f"{entity}s." + next((column for column, fields in _MASTER_TARGETS.items() if field in fields), field)
+
 
 def accepted_names(feed: Feed) -> dict[str, tuple[str, ...]]:
     """The lower-case names accepted for each data column of a feed, its own first."""
@@ -86,20 +140,14 @@ def accepted_names(feed: Feed) -> dict[str, tuple[str, ...]]:
     return {column: (column, *others.get(column, ())) for column in feed.columns}
 
 
-def unknown_columns(columns: Iterable[str], feed: Feed) -> list[str]:
-    """Those of ``columns`` that the feed does not accept under any name."""
-    known = set(POSITION.names).union(*accepted_names(feed).values())
-    return [name for name in columns if name.lower() not in known]
-
-
 def default_column_rules(spark: SparkSession) -> DataFrame:
-    """The built-in names as a rules table. Its ``target`` column, which only mapping suggestions read, is null."""
+    """The built-in names as a rules table, each load rule with the unified column that it informs."""
     rule_sets = [(CHECK, entity, groups) for entity, groups in ESSENTIAL_GROUPS.items()]
     rule_sets += [(LOAD, feed.entity, accepted_names(feed)) for feed in FEEDS]
     rules = [
-        (kind, entity, field, name)
+        (kind, entity, field, name, _target_of(entity, field) if kind == LOAD else None)
         for kind, entity, fields in rule_sets
         for field, names in fields.items()
         for name in names
     ]
-    return spark.createDataFrame([(rule_id, *rule, None) for rule_id, rule in enumerate(rules, start=1)], COLUMN_RULES)
+    return spark.createDataFrame([(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)], COLUMN_RULES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmend import schemas
 from feedmend.operators.conform import conform
 from feedmend.operators.sizing import spread
+from feedmend.sources.filesystem import Folder
 from feedmend.sources.scratch import scratch_folder
 from feedmend.sources.warehouse import Snapshot, Warehouse
 
@@ -18,6 +19,7 @@ TABLE_SCHEMAS = {
     "file_registry": schemas.FILE_REGISTRY,
     "load_outcomes": schemas.LOAD_OUTCOMES,
     "column_rules": schemas.COLUMN_RULES,
+    "model_replies": schemas.MODEL_REPLIES,
 }
 
 
@@ -43,12 +45,21 @@ class TableFolder:
     def path(self, table: str) -> str:
         return f"{self.location}/{file_name_of(table)}"
 
+    def has(self, table: str) -> bool:
+        return table in self._committed or Folder(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema: an absent column is null, an unknown one is left out."""
         if table in self._committed:
             return conform(self._committed.read(table), TABLE_SCHEMAS[table])
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def read_around(self, table: str, source: str | None) -> DataFrame:
+        """A part of a unified table that holds all rows of one source file. A warehouse skips its other files."""
+        if table in self._committed:
+            return conform(self._committed.read_key(table, source), TABLE_SCHEMAS[table])
+        return self.read(table)
+
     def read_as_written(self, table: str) -> DataFrame:
         """The table with whatever columns its files have."""
         return self.spark.read.parquet(self.path(table))

@@ -1,9 +1,10 @@
 """Parquet tables that a load changes all together or not at all.
 
 Overwriting a Parquet folder in place is not atomic, and neither is writing two tables in turn.
-So every write goes to a new folder, and a load ends by publishing one small JSON file that lists
-the folders of each table. A load that stops earlier leaves the previous list, and thus the
-previous tables. Nothing is ever deleted; ``Warehouse.unused_folders`` tells what may go.
+So every write goes to a new folder, and a load ends by publishing one JSON file that lists the
+files of each table. A load that stops earlier leaves the previous list, and thus the previous
+tables. Reading a table is one plain scan: replacing rows rewrites just the files that hold them.
+Nothing is ever deleted; ``Warehouse.unused_folders`` tells what may go.
 """
 
 import bisect
@@ -13,38 +14,48 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from feedmend.operators.conform import conform, no_rows, union_all
-from feedmend.operators.joins import without_match
-from feedmend.session import concurrently
-from feedmend.sources.filesystem import Folder
+from feedmend.operators.conform import conform, no_rows, union_labelled
+from feedmend.operators.joins import with_match, without_match
+from feedmend.schemas import OWNER, SOURCE, TEXT, WHOLE
+from feedmend.sources.filesystem import Folder, literal_path, path_of_uri
+from feedmend.sources.scratch import scratch_table
 
-# Each upsert adds an anti join to reading its table. Beyond this many they are merged into one.
-MAX_UPSERT_LAYERS = 6
+# No data file holds more rows, which bounds what replacing one row can cost.
+FILE_ROWS = 2_000_000
+# The first of these columns that a table has is its key. Rewritten rows are clustered by it.
+KEY_COLUMNS = (SOURCE, "file_path", "order_id", "source_key")
 
 
 class UnknownTableError(LookupError):
     """The warehouse has no table of that name."""
 
 
-class Layer(TypedDict, total=False):
-    """Parquet folders of ``rows``. They replace the older rows that match the folder ``keys`` in the columns ``on``."""
+class StreamMismatchError(RuntimeError):
+    """A stream runs from another checkpoint than the one whose batches the warehouse holds."""
 
-    rows: list[str]
-    keys: str
-    on: list[str]
+
+class DataFile(TypedDict):
+    """A Parquet file with the range of the table's key in it, and the largest value of a leading id column."""
+
+    path: str
+    rows: int
+    first_key: str | None
+    last_key: str | None
+    last_id: int | None
 
 
 class Table(TypedDict):
-    """A schema in Spark's JSON form, and the layers from the oldest, which alone has no keys."""
+    """A schema in Spark's JSON form, the known ``files``, and the ``folders`` not yet looked into."""
 
     schema: dict
-    layers: list[Layer]
+    files: list[DataFile]
+    folders: list[str]
 
 
 class Snapshot:
@@ -53,7 +64,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, contents: dict):
         self.spark = spark
         self._tables: dict[str, Table] = contents.get("tables", {})
-        self._last_batches: dict[str, int] = contents.get("last_batches", {})
+        self._streams: dict[str, dict] = contents.get("streams", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -62,99 +73,183 @@ class Snapshot:
         return sorted(self._tables)
 
     def schema(self, table: str) -> StructType:
-        if table not in self:
-            raise UnknownTableError(f"No table {table!r}; there are {self.table_names()}")
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._table(table)["schema"])
 
     def read(self, table: str) -> DataFrame:
-        schema = self.schema(table)
-        return self._read_layers(schema, self._tables[table]["layers"])
+        return self._scan(self.schema(table), self._paths(table))
+
+    def read_key(self, table: str, key: str | None) -> DataFrame:
+        """The rows with one value of the table's key, such as one source file. Other files are not opened."""
+        rows = self._scan(self.schema(table), self._paths(table, key, key))
+        return rows.where(F.col(self._key_of(table)) == key)
 
-    def has_batch(self, stream: str, batch_id: int) -> bool:
-        """Whether that batch of that stream is in the tables already."""
-        return batch_id <= self._last_batches.get(stream, -1)
+    def has_batch(self, stream: str, query_id: str, batch_id: int) -> bool:
+        """Whether that batch of that stream is in the tables already.
+
+        Batch numbers start anew with every checkpoint, so they mean nothing under another query id.
+        """
+        last = self._streams.get(stream, {"query_id": query_id, "batch_id": -1})
+        if last["query_id"] != query_id:
+            raise StreamMismatchError(f"The checkpoint of stream {stream!r} is new: restore it, or rename the stream")
+        return batch_id <= last["batch_id"]
 
     def folders(self) -> set[str]:
         """Every folder that some table reads."""
-        layers = [layer for table in self._tables.values() for layer in table["layers"]]
-        return {folder for layer in layers for folder in (*layer["rows"], layer.get("keys")) if folder}
+        whole = {folder for table in self._tables.values() for folder in table["folders"]}
+        return whole | {file["path"].rpartition("/")[0] for table in self._tables.values() for file in table["files"]}
+
+    def _table(self, table: str) -> Table:
+        if table not in self:
+            raise UnknownTableError(f"No table {table!r}; there are {self.table_names()}")
+        return self._tables[table]
 
-    def _read_layers(self, schema: StructType, layers: list[Layer]) -> DataFrame:
-        oldest, *newer = layers
-        rows = self._scan(schema, oldest["rows"])
-        for layer in newer:
-            kept = without_match(rows, self._read_keys(schema, layer), layer["on"])
-            rows = kept.unionByName(self._scan(schema, layer["rows"]))
-        return rows
+    def _key_of(self, table: str) -> str | None:
+        return next((name for name in KEY_COLUMNS if name in self.schema(table).names), None)
 
-    def _read_keys(self, schema: StructType, layer: Layer) -> DataFrame:
-        return self._scan(StructType([schema[name] for name in layer["on"]]), [layer["keys"]])
+    def _paths(self, table: str, first_key: str | None = None, last_key: str | None = None) -> list[str]:
+        """What has to be read for the whole table, or for a range of its key."""
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+        def may_hold(file: DataFile) -> bool:
+            if first_key is None or file["first_key"] is None:
+                return True
+            return file["first_key"] <= last_key and first_key <= file["last_key"]
+
+        return [file["path"] for file in self._table(table)["files"] if may_hold(file)] + self._table(table)["folders"]
+
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths)) if paths else no_rows(self.spark, schema)
 
 
 class Transaction(Snapshot):
-    """A snapshot being changed. It reads its own writes; others see them after the commit."""
+    """A snapshot being changed into the given ``version``. It reads its own writes; others see them after the commit.
+
+    Rows may come with the column ``OWNER``. It is stored with them, and can be matched when replacing
+    rows, but it is no part of the table.
+    """
 
-    def __init__(self, spark: SparkSession, contents: dict, data_folder: str):
+    def __init__(self, spark: SparkSession, contents: dict, data_folder: str, version: int):
         super().__init__(spark, contents)
+        self.version = version
         self._data_folder = data_folder
+        self._written: set[str] = set()
 
     def create(self, table: str, schema: StructType, *existing: str) -> None:
         """Add a table unless there is one: empty, or made of ``existing`` Parquet files, which are not copied."""
-        rows = [Folder(self.spark, location).location for location in existing]
-        self._tables.setdefault(table, Table(schema=schema.jsonValue(), layers=[Layer(rows=rows)]))
+        folders = [Folder(self.spark, location).location for location in existing]
+        self._tables.setdefault(table, Table(schema=_without_owner(schema).jsonValue(), files=[], folders=folders))
 
     def adopt(self, table: str, other: Snapshot) -> None:
         """Add a table unless there is one, made of the files that it has in another warehouse."""
-        self._tables.setdefault(table, copy.deepcopy(other._tables[table]))
+        self._tables.setdefault(table, copy.deepcopy(other._table(table)))
+
+    def drop(self, *tables: str) -> None:
+        """Forget those of the tables that exist."""
+        for table in tables:
+            self._tables.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if need be."""
-        self._tables[table] = Table(schema=rows.schema.jsonValue(), layers=[Layer(rows=[self._write(table, rows)])])
+        schema = _without_owner(rows.schema).jsonValue()
+        self._tables[table] = Table(schema=schema, files=[], folders=[self._write(table, rows)])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, fitted to the table's columns, without rewriting the old ones."""
-        folder = self._write(table, conform(rows, self.schema(table)))
-        self._tables[table]["layers"][-1]["rows"].append(folder)
+        folder = self._write(table, conform(rows, self._stored_schema(table)))
+        self._table(table)["folders"].append(folder)
 
     def upsert(self, table: str, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None) -> None:
         """Replace the stored rows that match ``keys`` in the columns ``on`` by ``rows``.
 
-        ``keys`` defaults to those of ``rows``; a key without rows is a deletion. Only the change is written.
+        ``keys`` defaults to those of ``rows``; a key without rows is a deletion.
         """
-        changes = [conform(rows, self.schema(table))] + ([] if keys is None else [keys.select(*on)])
-        folders = concurrently(self.spark, *(partial(self._write, table, change) for change in changes))
-        self._add_layer(table, Layer(rows=[folders[0]], keys=folders[-1], on=list(on)))
+        schema = self._stored_schema(table)
+        folder = self._write(table, conform(rows, schema))
+        if self._paths(table):
+            self._remove(table, self._scan(schema, [folder]) if keys is None else scratch_table(keys.select(*on)), on)
+        self._table(table)["folders"].append(folder)
 
     def delete(self, table: str, keys: DataFrame) -> int:
         """Delete the rows that match ``keys`` in all its columns, and return the number of keys."""
-        layer = Layer(rows=[], keys=self._write(table, keys), on=keys.columns)
-        self._add_layer(table, layer)
-        return self._read_keys(self.schema(table), layer).count()
+        keys = scratch_table(keys)
+        if count := keys.count():
+            self._remove(table, keys, keys.columns)
+        return count
 
-    def record_batch(self, stream: str, batch_id: int) -> None:
-        self._last_batches[stream] = batch_id
+    def compact(self, table: str, below_rows: int = FILE_ROWS) -> None:
+        """Merge the files of fewer than so many rows."""
+        self._look_into_folders(table)
+        small = [file["path"] for file in self._table(table)["files"] if file["rows"] < below_rows]
+        if len(small) > 1:
+            self._rewrite(table, small, self._scan(self._stored_schema(table), small))
 
-    def to_json(self) -> str:
-        return json.dumps({"tables": self._tables, "last_batches": self._last_batches})
+    def last_id(self, table: str) -> int:
+        """The largest value of the table's first column, or 0 if there is none. Known files are not read for it."""
+        self._look_into_folders(table)
+        return max((file["last_id"] for file in self._table(table)["files"] if file["last_id"] is not None), default=0)
 
-    def _add_layer(self, table: str, layer: Layer) -> None:
-        schema, layers = self.schema(table), self._tables[table]["layers"]
-        layers.append(layer)
-        recent = layers[-MAX_UPSERT_LAYERS - 1 :]
-        if all(earlier.get("on") == layer["on"] for earlier in recent):
-            del layers[-len(recent) :]
-            all_keys = union_all(self._read_keys(schema, earlier) for earlier in recent).distinct()
-            self.upsert(table, self._read_layers(schema, recent), layer["on"], all_keys)
+    def record_batch(self, stream: str, query_id: str, batch_id: int) -> None:
+        self._streams[stream] = {"query_id": query_id, "batch_id": batch_id}
+
+    def written_tables(self) -> list[str]:
+        return sorted(self._written & set(self._tables))
+
+    def to_json(self) -> str:
+        self._look_into_folders(*self.written_tables())
+        return json.dumps({"tables": self._tables, "streams": self._streams})
+
+    def _stored_schema(self, table: str) -> StructType:
+        return StructType([*self.schema(table), StructField(OWNER, TEXT)])
+
+    def _remove(self, table: str, keys: DataFrame, on: Sequence[str]) -> None:
+        """Key ranges rule out most files; the key columns of the others tell which really hold a match."""
+        self._look_into_folders(table)
+        schema, key = self._stored_schema(table), self._key_of(table)
+        candidates = self._paths(table)
+        if key in on and len(candidates) > 1:
+            candidates = self._paths(table, *keys.agg(F.min(key), F.max(key)).first())
+        if not candidates:
+            return
+        matches = with_match(self._scan(schema, candidates).select(*on, F.col("_metadata.file_path").alias("_uri")), keys, on)
+        if affected := [path for (path,) in matches.select("_uri").distinct().select(path_of_uri(F.col("_uri"))).collect()]:
+            self._rewrite(table, affected, without_match(self._scan(schema, affected), keys, on))
+
+    def _rewrite(self, table: str, paths: list[str], rows: DataFrame) -> None:
+        """The first column follows the key in the order, so that the rows of a hot key still part."""
+        order = [name for name in (self._key_of(table), rows.columns[0]) if name]
+        stored, replaced = self._table(table), set(paths)
+        stored["folders"].append(self._write(table, rows.orderBy(*order)))
+        stored["files"] = [file for file in stored["files"] if file["path"] not in replaced]
+
+    def _look_into_folders(self, *tables: str) -> None:
+        """Describe the files of new folders, from two of their columns. One row per file comes back."""
+        scans = {}
+        for table in tables:
+            if folders := self._table(table)["folders"]:
+                schema, key = self.schema(table), self._key_of(table)
+                scans[table] = self._scan(schema, folders).select(
+                    F.col("_metadata.file_path").alias("uri"),
+                    (F.col(key) if key else F.lit(None)).cast(TEXT).alias("key"),
+                    (F.col(schema.names[0]) if schema[0].dataType == WHOLE else F.lit(None)).cast(WHOLE).alias("id"),
+                )
+        if not scans:
+            return
+        facts = union_labelled(scans, "table").groupBy("table", "uri").agg(F.count("*"), F.min("key"), F.max("key"), F.max("id"))
+        for table, *file in facts.withColumn("uri", path_of_uri(F.col("uri"))).collect():
+            self._table(table)["files"].append(DataFile(zip(DataFile.__annotations__, file)))
+        for table in scans:
+            self._table(table)["folders"] = []
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{self._data_folder}/{table}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+        self._written.add(table)
         return folder
 
 
+def _without_owner(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != OWNER])
+
+
 class Warehouse:
     """A folder of tables for one writer at a time and any number of readers. It records absolute paths."""
 
@@ -178,7 +273,7 @@ class Warehouse:
         Raises ``FileExistsError`` if another writer committed in the meantime.
         """
         version = self._latest_version()
-        transaction = Transaction(self.spark, self._contents(version), self._data.location)
+        transaction = Transaction(self.spark, self._contents(version), self._data.location, version + 1)
         yield transaction
         self._commits.publish_text(_commit_name(version + 1), transaction.to_json())
 

@@ -6,6 +6,7 @@ holds its email. A batch rewrites only the ids it names and the emails they have
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmend.operators.joins import distinct_keys, with_match, without_match
 from feedmend.plans import customers
 from feedmend.schemas import CUSTOMERS, SOURCE, business_columns
-from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint
 from feedmend.sources.warehouse import Transaction
 from feedmend.streaming.sink import WarehouseSink
@@ -25,24 +25,37 @@ _ID = [SOURCE, "customer_id"]
 _RIVALRY = [SOURCE, "email_rivalry"]
 
 
+class Merge(NamedTuple):
+    """What a batch changes: the ``contested`` emails, all their ``rivals``, and those of them who are ``current``."""
+
+    contested: DataFrame
+    rivals: DataFrame
+    current: DataFrame
+
+
 def maintain_customers(customer_feed: DataFrame, sink: WarehouseSink, as_of: date) -> StreamingQuery:
     """Keep ``current_customers`` equal to a batch load of all the records that have arrived."""
+
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        merge = merge_candidates(transaction, CANDIDATES_TABLE, batch)
+        transaction.create(CURRENT_CUSTOMERS_TABLE, batch.schema)
+        transaction.upsert(CURRENT_CUSTOMERS_TABLE, merge.current, _RIVALRY, keys=merge.contested)
+
+    return sink.start(as_candidates(customer_feed, as_of), apply)
+
+
+def as_candidates(customer_feed: DataFrame, as_of: date) -> DataFrame:
+    """The cleaned records, each with what it competes for."""
     cleaned = customers.standardize(customers.identify(customer_feed), as_of)
-    rivalry = customers.email_rivalry().alias("email_rivalry")
-    return sink.start(cleaned.select("row_id", *business_columns(CUSTOMERS), rivalry), _merge)
+    return cleaned.select("row_id", *business_columns(CUSTOMERS), customers.email_rivalry().alias("email_rivalry"))
 
 
-def _merge(transaction: Transaction, batch: DataFrame) -> None:
-    for table in (CANDIDATES_TABLE, CURRENT_CUSTOMERS_TABLE):
-        transaction.create(table, batch.schema)
-    batch = checkpoint(batch)
-    candidates = transaction.read(CANDIDATES_TABLE)
+def merge_candidates(transaction: Transaction, table: str, batch: DataFrame) -> Merge:
+    """Merge a batch of ``as_candidates`` into the table of each id's best record."""
+    transaction.create(table, batch.schema)
+    batch, candidates = checkpoint(batch), transaction.read(table)
     contenders = checkpoint(with_match(candidates, batch, _ID).unionByName(batch))
     winners, contested = customers.best_per_id(contenders), distinct_keys(contenders, *_RIVALRY)
-    bystanders = without_match(with_match(candidates, contested, _RIVALRY), batch, _ID)
-    current = customers.best_per_email(bystanders.unionByName(winners))
-    concurrently(
-        transaction.spark,
-        lambda: transaction.upsert(CANDIDATES_TABLE, winners, _ID),
-        lambda: transaction.upsert(CURRENT_CUSTOMERS_TABLE, current, _RIVALRY, keys=contested),
-    )
+    rivals = without_match(with_match(candidates, contested, _RIVALRY), batch, _ID).unionByName(winners)
+    transaction.upsert(table, winners, _ID)
+    return Merge(contested, rivals, customers.best_per_email(rivals))

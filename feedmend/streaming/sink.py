@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmend.sources.warehouse import Transaction, Warehouse
+from feedmend.sources.warehouse import FILE_ROWS, Transaction, Warehouse
+
+# Where Spark tells a batch the id of its query, which lasts as long as the checkpoint.
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -14,11 +17,13 @@ class WarehouseSink:
     """Where a stream writes. Starting a stream again under the same ``name`` resumes it.
 
     Without an ``interval``, such as ``"1 minute"``, the stream processes what has arrived and stops.
+    Every ``compact_every`` batches it merges the small files of the tables that it writes.
     """
 
     warehouse: Warehouse
     name: str
     interval: str | None = None
+    compact_every: int = 100
 
     def start(
         self, stream: DataFrame, apply: Callable[[Transaction, DataFrame], None], output_mode: str = "append"
@@ -26,17 +31,22 @@ class WarehouseSink:
         """Call ``apply`` on each batch, in a transaction that also records the batch's number.
 
         Spark repeats a batch if it stopped before noting it as done; the recorded number tells
-        whether its changes are in the tables already.
+        whether its changes are in the tables already. If the checkpoint was lost, the stream fails with a
+        ``StreamMismatchError`` rather than guess which files it has seen.
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            if self.warehouse.snapshot().has_batch(self.name, batch_id):
+            query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+            if self.warehouse.snapshot().has_batch(self.name, query_id, batch_id):
                 # A stateful stream advances its state only when the batch is read.
                 batch.write.format("noop").mode("append").save()
                 return
             with self.warehouse.transaction() as transaction:
                 apply(transaction, batch)
-                transaction.record_batch(self.name, batch_id)
+                transaction.record_batch(self.name, query_id, batch_id)
+                if (batch_id + 1) % self.compact_every == 0:
+                    for table in transaction.written_tables():
+                        transaction.compact(table, below_rows=FILE_ROWS // 20)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

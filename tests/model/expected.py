@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import time
 from functools import cache, cached_property
 from operator import itemgetter
 
@@ -192,6 +193,43 @@ class Loads(Tables):
             for row in self._after_pending(f"{kind}s", [f"{kind}_feed"], loaded, f"{kind}_record_id", f"{kind}_id")
         ]
 
+    def replay_rejected_lines(self):
+        customers, products = (
+            self._after_pending(f"{kind}s", [f"{kind}_feed"], loaded, f"{kind}_record_id", f"{kind}_id")
+            for kind, loaded in (("customer", self.load_customers()), ("product", self.load_products()))
+        )
+        keys, rows = loads.Keys(customers, products, loads.item_numbers(products, "product_record_id")), []
+        no_line = dict.fromkeys(
+            "order_id customer_id product_id order_date quantity unit_price line_item_total_value".split()
+        ) | {"original_line_identifier": None}
+        for feed, resolve, load in (
+            ("recon_feed", loads.recon_references, loads.recon_lines),
+            ("order_feed", loads.shop_references, loads.shop_lines),
+        ):
+            for raw in self._table(feed):
+                if (reason := resolve(raw, self._keys)["fate"]) != "resolved":
+                    verdicts = {"feed": feed, "first_reason": reason, "outcome": resolve(raw, keys)["fate"]}
+                    rows.append(raw | next(iter(load([raw], keys)), no_line) | verdicts)
+        return rows
+
+    def stream_unified_load(self):
+        def remaining(table, *feeds):
+            streamed = {raw[FILE] for feed in feeds for raw in self._table(feed)}
+            return [row for row in self._table(table) if row[FILE] not in streamed]
+
+        products = remaining("products", "product_feed")
+        numbers = loads.item_numbers(products, "product_record_id")
+        numbers |= {entry["source_key"]: entry["product_id"] for entry in self.product_crosswalk()}
+        customers = remaining("customers", "customer_feed") + self.load_customers()
+        keys = loads.Keys(customers, products + self.load_products(), numbers)
+        lines = loads.recon_lines(self._table("recon_feed"), keys) + loads.shop_lines(self._table("order_feed"), keys)
+        items = Counter(map(itemgetter("order_id", FILE), remaining("order_items", "order_feed", "recon_feed") + lines))
+        return [
+            order | {"is_new": is_new, "line_count": items[order["order_id"], order[FILE]]}
+            for is_new, orders in ((False, remaining("orders", "order_feed", "recon_feed")), (True, loads.orders(lines, FILE)))
+            for order in orders
+        ]
+
     def order_status_cascade(self):
         rows = []
         for order_id, lines in grouped(self._recon_lines + self._shop_lines, "order_id").items():
@@ -486,33 +524,72 @@ class Uploads(Tables):
             for row_no, record in enumerate(file.records)
         ]
 
-    def process_uploads(self):
+    def _loaded(self, upload, file, keys):
+        """The rows that an upload gives, and how it ends."""
         loaders = {
             "customer": loads.customers,
             "product": loads.products,
-            "order_items_reconciliation": lambda feed: loads.recon_lines(feed, self._keys),
-            "order_items_unstructured": lambda feed: loads.shop_lines(feed, self._keys),
+            "order_items_reconciliation": lambda feed: loads.recon_lines(feed, keys),
+            "order_items_unstructured": lambda feed: loads.shop_lines(feed, keys),
             None: lambda feed: [],
         }
-        latest = {}
+        sources = files.sources(upload, file.header, self._table("column_rules"))
+        feed = [
+            {"row_id": row_no, "row_no": row_no, FILE: "", **{name: record.get(no) for name, no in sources.items()}}
+            for row_no, record in enumerate(file.records)
+        ]
+        rows = loaders[files.route(upload)](feed)
+        status = "processed" if rows else "error_processing"
+        return rows, {
+            "route": files.route(upload),
+            "rows_loaded": len(rows),
+            "orders_loaded": len({row["order_id"] for row in rows if "order_id" in row}),
+            "processing_status": status if upload["entity_type"] else "error_entity_unknown",
+            "error_message": not rows,
+        }
+
+    def process_uploads(self):
+        latest = {upload["file_path"]: (upload, file) for upload, file in self._files}
+        return [upload | self._loaded(upload, file, self._keys)[1] for upload, file in latest.values()]
+
+    def load_registered_files(self):
+        contents = {upload["file_path"]: upload["content"] for upload, _ in self._files}
+        registry = by(self.register_uploads(), "file_name", "file_id")
+
+        def load(file, keys):
+            if file["processing_status"] not in PENDING:
+                return [], dict.fromkeys(["route", "rows_loaded", "orders_loaded"]) | {"error_message": file["error_message"] is not None}
+            upload = file | {"entity_type": file["entity_type_guess"], "content": contents.get(file["file_path"])}
+            return self._loaded(upload, files.read(upload, file["file_name"].lower().endswith(".txt") and "tsv"), keys)
+
+        tables = {"customer": list(self._table("customers")), "product": by(self._table("products"), "product_record_id")}
+        for rows, ending in (load(file, self._keys) for file in registry):
+            if ending["route"] in tables:
+                tables[ending["route"]] += by(rows, f"{ending['route']}_id")
+        keys = loads.Keys(*tables.values(), loads.item_numbers(numbered(tables["product"], "place"), "place"))
+        return [file | load(file, keys)[1] for file in registry]
+
+    def infer_upload_schemas(self):
+        fits = {
+            "integer": lambda value: v.number(value) is not None and v.number(value).is_integer(),
+            "number": lambda value: v.number(value) is not None,
+            "date": lambda value: v.timestamp(value) is not None and v.timestamp(value).time() == time.min,
+            "timestamp": lambda value: v.timestamp(value) is not None,
+            "boolean": lambda value: v.boolean(value) is not None,
+        }
+        rows = []
         for upload, file in self._files:
-            sources = files.sources(upload, file.header, self._table("column_rules"))
-            feed = [
-                {"row_id": row_no, "row_no": row_no, FILE: "", **{name: record.get(no) for name, no in sources.items()}}
-                for row_no, record in enumerate(file.records)
-            ]
-            loaded = loaders[files.route(upload)](feed)
-            status = "error_entity_unknown" if not upload[
-                "entity_type"
-            ] else "processed" if loaded else "error_processing"
-            latest[upload["file_path"]] = upload | {
-                "route": files.route(upload),
-                "rows_loaded": len(loaded),
-                "orders_loaded": len({row["order_id"] for row in loaded if "order_id" in row}),
-                "processing_status": status,
-                "error_message": not loaded,
-            }
-        return list(latest.values())
+            for no, name in enumerate(file.header):
+                values = list(filter(None, (v.trimmed(record.get(no)) for record in file.records)))
+                best, most = max(((kind, sum(map(fit, values))) for kind, fit in fits.items()), key=itemgetter(1))
+                typed = 2 * most > len(values)
+                rows.append(
+                    {"upload_id": upload["upload_id"], "column_no": no, "column_name": name}
+                    | {"inferred_type": best if typed else "text" if values else "empty"}
+                    | {"missing_cells": len(file.records) - len(values), "misfit_cells": typed * (len(values) - most)}
+                    | {"distinct_values": len(set(values)), "is_unique": len(set(values)) == len(file.records)}
+                )
+        return rows
 
     def register_uploads(self):
         registry = {file["file_path"]: dict(file) for file in self._table("file_registry")}

@@ -20,6 +20,14 @@ class File:
     records: list[dict[int, str | None]] = field(default_factory=list)
 
 
+def _tsv(text):
+    """Tabs and commas trade places, and trade back in the cells."""
+    swap = str.maketrans(",\t", "\t,")
+    file = _csv(text.translate(swap))
+    records = [{no: cell and cell.translate(swap) for no, cell in record.items()} for record in file.records]
+    return File(file.state, [name.translate(swap) for name in file.header], records)
+
+
 def _csv(text):
     rows, row, place = [], [], 0
     while place < len(text) or row:
@@ -69,12 +77,12 @@ def file_format(upload):
     return next((name for name in ("csv", "json") if upload["file_name"].lower().endswith("." + name)), None)
 
 
-def read(upload):
+def read(upload, stated_format=None):
     if not upload["content"]:
         return File("missing" if upload["content"] is None else "empty")
-    if not file_format(upload):
+    if not (chosen := stated_format or file_format(upload)):
         return File("unsupported")
-    return {"csv": _csv, "json": _json}[file_format(upload)](upload["content"].removeprefix("\ufeff"))
+    return {"csv": _csv, "tsv": _tsv, "json": _json}[chosen](upload["content"].removeprefix("\ufeff"))
 
 
 def route(upload):

@@ -66,3 +66,20 @@ def test_uploads_are_checked_registered_and_processed(warehouse, tmp_path, capsy
     main(["files", warehouse.location, "--pending"])
     pending = capsys.readouterr().out
     assert "bad.csv" in pending and "good.csv" not in pending
+
+
+def test_loading_pending_files_leaves_processed_ones_unopened(warehouse, tmp_path):
+    inbox = write(tmp_path / "in", {"customer_feed/crm.json": '[{"id": 1}]'})
+    main(["register", inbox, warehouse.location, "--entity-type", "customer"])
+    main(["load-files", warehouse.location, "--file-id", "1"])
+    write(tmp_path / "in", {"customer_feed/crm.json": "[{ cut off", "customer_feed/new.csv": "id\n2\n"})
+    main(["register", f"{inbox}/customer_feed/new.csv", warehouse.location])
+    main(["load-pending", inbox, warehouse.location])
+    assert tuples_of(warehouse.read("customers"), "customer_id") == [("CUST_0001",), ("CUST_0002",)]
+
+
+def test_columns_are_suggested_from_the_built_in_or_the_callers_schema(spark, tmp_path, capsys):
+    arguments = ["suggest", write(tmp_path, {"a.csv": "post_code,shoe size\n1,2\n"}), "--entity-type", "customer"]
+    for more, target in (([], "customers.address_postal_code"), (["--target", "feet.shoe_size"], "feet.shoe_size")):
+        main(arguments + more)
+        assert target in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Reading feeds and uploads from real files. Their contents are made up."""
 
+import gzip
 import json
 
 import pytest
@@ -17,6 +18,7 @@ from tests.helpers import assert_same_rows, read_table, rows_of, tuples_of
 
 def write_files(folder, files):
     for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
     return str(folder)
 
@@ -43,7 +45,7 @@ def test_exports_are_each_read_by_their_own_header_or_keys(spark, tmp_path, capl
         "d.jsonl": '{"id": 5}\n\n{"id": "6", "city": null}\n',
         "e.json": '{"id": 7}\n{"id": 8}\n',
         "empty.csv": "",
-        "notes.txt": "not a feed",
+        "_SUCCESS": "",
     }
     feed = read_feed_files(spark, write_files(tmp_path, files), CUSTOMER_FEED, null_texts=["NA"])
     assert feed.dtypes == [(field.name, field.dataType.simpleString()) for field in CUSTOMER_FEED.schema]
@@ -77,9 +79,57 @@ def test_a_missing_feed_folder_is_an_empty_feed(spark, tmp_path):
         assert read(spark, str(tmp_path / "nothing"), ORDER_FEED).count() == 0
 
 
-def test_a_broken_export_fails_the_job(spark, tmp_path):
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_feed_files(spark, write_files(tmp_path, {"cut.json": '[{"id": 1}, {"id"'}), CUSTOMER_FEED)
+@pytest.mark.parametrize(
+    ("files", "complaint"),
+    [
+        ({"cut.json": '[{"id": 1}, {"id"'}, "MALFORMED_RECORD"),
+        ({"open.json": '[{"id": 1}'}, "not closed"),
+        ({"cut.jsonl": '{"id": 1}\n{"id": 2'}, "MALFORMED_RECORD"),
+        ({"quote.csv": 'id,name\n1,"Ann\n2,Bo\n'}, "MALFORMED_RECORD"),
+        ({"long.csv": "id,name,email\n1,Doe, Ann,a@x\n"}, "more fields"),
+        ({"a.csv": "id\n1", "notes.txt": "not a feed"}, "notes.txt"),
+        ({"old/_export.csv": "id\n1"}, "_export.csv"),
+        ({"a/same.csv": "id\n1", "b/same.csv": "id\n2"}, "same.csv"),
+    ],
+)
+def test_a_broken_or_unread_export_fails_the_job(spark, tmp_path, files, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_feed_files(spark, write_files(tmp_path, files), CUSTOMER_FEED)
+
+
+def test_a_long_record_is_noticed_in_a_later_split_too(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1kb"})
+    folder = write_files(tmp_path, {"a.csv": "qty\n" + "1\n" * 1000 + "2,3\n"})
+    with pytest.raises(Exception, match="more fields"):
+        read_feed_files(spark, folder, ORDER_FEED, multi_line=False)
+
+
+def test_compressed_and_nested_exports_keep_their_values_as_written(spark, tmp_path):
+    files = {
+        "2024/a.csv.gz": gzip.compress(b'id,"two\nlines",phone\n1,x,007\n'),
+        "b.json": '\ufeff[{"id": 0, "id": 2, "phone": 2125550100.0}, {"id": 1.50, "phone": {"a:": [true]}}]',
+        "c.tsv": "id\tphone\r3\t1,2\r",
+    }
+    feed = read_feed_files(spark, write_files(tmp_path, files), CUSTOMER_FEED)
+    assert tuples_of(feed, "source_file_name", "row_no", "cust_id", "phone") == [
+        ("a.csv.gz", 0, "1", "007"),
+        ("b.json", 0, "2", "2125550100.0"),
+        ("b.json", 1, "1.50", '{"a:":[true]}'),
+        ("c.tsv", 0, "3", "1,2"),
+    ]
+
+
+def test_files_that_cannot_be_split_stream_through_in_small_chunks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4kb", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    notes = [f"é: {{{number}}}\n\n," for number in range(400)]
+    files = {"a.csv": "notes\n" + "".join(f'"{note}"\n' for note in notes), "b.json": json.dumps([{"notes": note} for note in notes])}
+    feed = read_feed_files(spark, write_files(tmp_path, files), ORDER_FEED)
+    assert tuples_of(feed, "row_id", "notes") == list(enumerate(notes * 2))
+
+
+def test_a_stated_format_beats_the_ending_and_unwanted_files_stay_closed(spark, tmp_path):
+    folder = write_files(tmp_path, {"a b.txt": "id\n1\n", "broken.gz": "not compressed at all"})
+    assert tuples_of(read_feed_files(spark, folder, CUSTOMER_FEED, file_format="csv", only=["a b.txt"]), "cust_id") == [("1",)]
 
 
 def test_uploads_in_a_folder_are_read_or_reported(spark, tmp_path):
@@ -90,11 +140,12 @@ def test_uploads_in_a_folder_are_read_or_reported(spark, tmp_path):
         "cut.json": "[{",
         "latin.csv": b"a\n\xe9",
     }
-    found = uploads.read_upload_folder(spark, write_files(tmp_path, {**files, "zero.csv": ""}))
+    found = uploads.read_upload_folder(spark, write_files(tmp_path, {**files, "zero.csv": "", "_export.csv": "a\n1"}))
     cells = uploads.present_cells(uploads.read_blocks(found)).where(F.col("column_name") == "a")
     assert tuples_of(cells, "file_name", "cell") == [("a b.csv", "1"), ("b.csv", "4"), ("c.json", "1.50")]
     reported = rows_of(uploads.unreadable(uploads.profile(found)))
     states = {file["file_path"].rpartition("/")[2]: (file["file_state"], bool(file["problem"])) for file in reported}
+    assert states.pop("_export.csv") == ("missing", False)
     assert states == {"cut.json": ("unreadable", True), "latin.csv": ("unreadable", True), "zero.csv": ("empty", False)}
 
 
@@ -111,6 +162,6 @@ def test_deeply_nested_json_is_kept_as_text():
 def test_the_built_in_column_rules_equal_the_configured_ones(spark, test_data):
     def by_field(rules):
         ordered = sorted(rules, key=lambda rule: (rule["kind"], rule["entity"], rule["field"], rule["rule_id"]))
-        return [(rule["kind"], rule["entity"], rule["field"], rule["variant"]) for rule in ordered]
+        return [(rule["kind"], rule["entity"], rule["field"], rule["variant"], rule["target"]) for rule in ordered]
 
     assert by_field(rows_of(default_column_rules(spark))) == by_field(read_table(test_data / "sf0.001", "column_rules"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmend import schemas
-from feedmend.jobs import full_load, incremental, masters, orders, registry, uploads
+from feedmend.jobs import full_load, incremental, masters, orders, quarantine, registry, uploads
 from feedmend.jobs.common import LoadClock
 from feedmend.reports import audits
 from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, WRITTEN_TABLES
@@ -142,7 +142,7 @@ def test_broken_constraints_stop_the_commit(stocked):
 def test_loading_customers_again_replaces_only_that_file(spark, warehouse, caplog):
     masters.load_customers(warehouse, feed_frame(spark, CUSTOMER_FEED, CUSTOMERS, file="a"), CLOCK)
     masters.load_customers(warehouse, feed_frame(spark, CUSTOMER_FEED, CUSTOMERS[:1], file="b"), CLOCK)
-    sparse = spark.createDataFrame([(1, "a", 0, "9", "x")], ["row_id", SOURCE, "row_no", "Client_ID", "shoe_size"])
+    sparse = spark.createDataFrame([(1, "a", 0, "9", "x")], ["row_id", SOURCE, "row_no", "Cust_ID", "shoe_size"])
     masters.load_customers(warehouse, sparse, CLOCK)
     assert tuples_of(warehouse.read("customers"), "customer_record_id", SOURCE, "customer_id", "total_orders") == [
         (3, "b", "CUST_0001", 0),
@@ -151,6 +151,25 @@ def test_loading_customers_again_replaces_only_that_file(spark, warehouse, caplo
     assert "['shoe_size']" in caplog.text
 
 
+def test_an_absent_column_is_null_and_typed_numbers_are_cut(spark, warehouse, feeds):
+    typed = feeds[CUSTOMER_FEED.name].drop("postal_code").withColumns({"total_orders": F.lit(2.7), "age": F.lit("2.7")})
+    masters.load_customers(warehouse, typed, CLOCK)
+    masters.load_products(warehouse, feeds[PRODUCT_FEED.name].drop("product_name"), CLOCK)
+    assert set(tuples_of(warehouse.read("customers"), "address_postal_code", "total_orders", "age")) == {(None, 2, 3)}
+    assert tuples_of(warehouse.read("products"), "product_name") == [(None,)]
+
+
+def test_a_reloaded_file_withdraws_its_item_numbers_and_overridden_ones_hold_again(spark, warehouse):
+    def load(file, product, *numbers):
+        records = [{"product_id": product, "item_id": number} for number in numbers]
+        masters.load_products(warehouse, feed_frame(spark, PRODUCT_FEED, records, file), CLOCK)
+        return tuples_of(warehouse.read("product_crosswalk").where("key_kind = 'item_number'"), "source_key", "product_id")
+
+    assert load("b", "B", "6") == [("6", "B")]
+    assert load("a", "A", "6", "7") == [("6", "A"), ("7", "A")]
+    assert load("a", "A", "8") == [("6", "B"), ("8", "A")]
+
+
 def test_a_feed_without_positions_is_refused(warehouse, feeds):
     with pytest.raises(ValueError, match="row_id"):
         masters.load_customers(warehouse, feeds[CUSTOMER_FEED.name].drop("row_id"), CLOCK)
@@ -215,7 +234,8 @@ def test_dropping_orphans_reports_its_counts_and_spares_anonymous_orders(spark,
 
 def upload_frame(spark, *files):
     rows = [
-        {"upload_id": no, "file_path": f"/in/{name}", "file_name": name, "entity_type": entity, "content": content}
+        {"upload_id": no, "file_path": f"/in/{name}", "entity_type": entity, "content": content}
+        | {"file_name": name.rpartition("/")[2]}
         for no, (name, entity, content) in enumerate(files)
     ]
     return frame(spark, schemas.UPLOADS, [row | {"uploaded_at": CLOCK.loaded_at} for row in rows])
@@ -258,3 +278,56 @@ def test_an_upload_can_be_processed_again_under_another_entity_type(spark, stock
     ended = [("/in/cut.json", "error_processing"), ("/in/lines.csv", "processed")]
     assert tuples_of(stocked.read("upload_results"), "file_path", "processing_status") == ended
     assert set(ended) < set(tuples_of(stocked.read("file_registry"), "file_path", "processing_status"))
+
+
+def test_uploads_of_one_name_replace_only_their_own_rows(spark, warehouse):
+    contents = ("a/export.csv", "customer", "id\n1"), ("b/export.csv", "customer", "id\n2"), ("c/export.csv", "product", "item_code\nP")
+    for path in (None, "/in/a/export.csv"):
+        uploads.process_uploads(warehouse, upload_frame(spark, *contents), default_column_rules(spark), CLOCK, file_path=path)
+    assert tuples_of(warehouse.read("customers"), "customer_record_id", "customer_id") == [(2, "CUST_0002"), (3, "CUST_0001")]
+    assert tuples_of(warehouse.read("products"), SOURCE, "product_id") == [("export.csv", "P")]
+    assert warehouse.read("customers").columns == schemas.CUSTOMERS.names
+
+
+def test_registered_files_load_from_their_paths_with_masters_first(spark, warehouse, tmp_path):
+    files = {
+        "lines.txt": ("order", "order_id\tcust_id\tproduct_id\nN\t1\tP\n"),
+        "people [1].txt": ("customer", "id\n1\n"),
+        "goods.txt": ("product", "item_code\nP\n"),
+        "lost.txt": ("product", None),
+        "unasked.txt": ("customer", "id\n2\n"),
+    }
+    registered = [
+        {"file_id": no, "file_name": name, "file_path": str(tmp_path / name), "entity_type_guess": entity}
+        for no, (name, (entity, _)) in enumerate(files.items())
+    ]
+    for name, (_, content) in files.items():
+        if content:
+            (tmp_path / name).write_text(content)
+    with warehouse.transaction() as transaction:
+        transaction.replace("file_registry", frame(spark, schemas.FILE_REGISTRY, registered))
+    counts = uploads.load_registered_files(warehouse, default_column_rules(spark), CLOCK, [0, 1, 2, 3, 9], file_format="tsv")
+    assert counts["unregistered_ids"] == 1
+    assert tuples_of(warehouse.read("orders"), SOURCE, "order_id", "customer_id") == [("lines.txt", "N", "CUST_0001")]
+    statuses = [status for _, status in tuples_of(warehouse.read("file_registry"), "file_id", "processing_status")]
+    assert statuses == ["processed", "processed", "processed", "error_processing", None]
+
+
+def test_quarantined_lines_join_their_orders_once_their_customer_arrives(spark, warehouse, feeds, monkeypatch):
+    masters.load_customers(warehouse, feeds[CUSTOMER_FEED.name], CLOCK)
+    masters.load_products(warehouse, feeds[PRODUCT_FEED.name], CLOCK)
+    late = {"order_id": "A", "cust_id": "2", "product_id": "p", "price": "100"}
+    quarantine.load_with_quarantine(warehouse, feed_frame(spark, ORDER_FEED, [*SHOP_LINES, late]), feeds[RECON_FEED.name], CLOCK)
+    assert (5, "2", "p", "unknown_customer") in tuples_of(
+        warehouse.read("rejected_order_feed"), "row_id", "cust_id", "product_id", "reason"
+    )
+    masters.load_customers(warehouse, feed_frame(spark, CUSTOMER_FEED, CUSTOMERS[1:2], "late"), CLOCK)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_when_writing(patch, "orders")
+        quarantine.replay_rejected_lines(warehouse, CLOCK)
+    for tried in (4, 2):
+        assert quarantine.replay_rejected_lines(warehouse, CLOCK).count() == tried
+        totals = tuples_of(warehouse.read("orders"), "order_id", "line_count", "order_total_value_net")
+        assert totals == [("A", 3, 148.0), ("B", 1, 0.0), ("T", 1, 5.0)]
+        assert tuples_of(warehouse.read("order_items"), "order_item_record_id") == [(no,) for no in range(1, 6)]
+    assert tuples_of(warehouse.read("rejected_order_feed"), "reason") == [("missing_order",), ("unknown_product",)]

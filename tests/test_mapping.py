@@ -5,14 +5,15 @@ import json
 import logging
 import urllib.request
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedmend.mapping import learned
 from feedmend.mapping.language_model import TARGETS, model_mappings
-from feedmend.mapping.model_client import KEY_VARIABLE, ChatCompletionsModel, Patience
+from feedmend.mapping.model_client import KEY_VARIABLE, ChatCompletionsModel, Patience, answer_prompts
 from feedmend.queries import uploads as queries
-from feedmend.schemas import COLUMN_RULES
+from feedmend.schemas import COLUMN_RULES, MODEL_REPLIES, UPLOADS
 from feedmend.sources.tables import TableFolder
 from tests.helpers import frame, read_table, rows_of, tuples_of
 from tests.model.expected import Expected
@@ -69,9 +70,9 @@ def test_without_labels_every_column_has_no_clear_target(spark, awkward_folder):
     assert files == sorted({(upload_id,) for upload_id, _ in columns})
 
 
-def test_without_a_model_name_similarity_maps_every_header(spark, test_data):
+def test_without_a_model_recorded_replies_and_name_similarity_map_every_header(spark, test_data):
     mappings = rows_of(queries.language_model_mappings(spark, str(test_data / "sf0.001")))
-    assert {row["decided_by"] for row in mappings} == {"name_similarity"}
+    assert {row["decided_by"] for row in mappings} == {"recorded_reply", "name_similarity"}
     assert {"NO_CLEAR_TARGET"} < {row["target"] for row in mappings} <= {*TARGETS, "NO_CLEAR_TARGET"}
 
 
@@ -120,3 +121,41 @@ def test_the_chat_client_sends_the_prompt_with_the_key_from_the_environment(monk
     assert ChatCompletionsModel("https://model.invalid/chat", "small")("ping") == "pong"
     assert requests[0].get_header("Authorization") == "Bearer made-up-key"
     assert json.loads(requests[0].data)["messages"] == [{"role": "user", "content": "ping"}]
+
+
+def test_every_prompt_is_still_asked_after_an_outage():
+    def model(prompt):
+        if int(prompt) < 5:
+            raise TimeoutError
+        return prompt
+
+    prompts = pa.record_batch({"prompt": [str(number) for number in range(1000)]})
+    (answered,) = answer_prompts([prompts], model, Patience(first_pause_seconds=0))
+    assert answered["reply"].to_pylist() == [None] * 5 + prompts["prompt"].to_pylist()[5:]
+
+
+def test_the_latest_usable_recorded_reply_stands_in_for_the_model(spark):
+    texts = ['{"a": "customers.age"}', 'As {column: target}, not {"b": 1}: ```{"a": "customers.email"}``` {ok}', '{"a": "cu', None]
+    recorded = frame(spark, MODEL_REPLIES, [{"reply_id": no, "header": ["a"], "reply": text} for no, text in enumerate(texts)])
+    profiles = spark.createDataFrame([("customer", ["a"])], ["route", "header"])
+    mappings = model_mappings(profiles, frame(spark, COLUMN_RULES, []), None, recorded=recorded)
+    assert tuples_of(mappings, "target", "decided_by") == [("customers.email", "recorded_reply")]
+
+
+def test_thousands_of_different_targets_are_learned(spark):
+    names = [f"n{number:04d}x{number * 7919 % 10_000:04d}" for number in range(2001)]
+    uploads = [
+        {"upload_id": 5 * no + 1, "file_name": "a.csv", "content": f"{name}\n1"}
+        | {"confirmed_mappings": [{"column_name": name, "target": f"t.{name}"}]}
+        for no, name in enumerate(names)
+    ]
+    predicted = learned.learn_column_mappings(frame(spark, UPLOADS, uploads))
+    assert tuples_of(predicted, "predicted_target") == [(f"t.{name}",) for name in names]
+
+
+def test_equal_contents_get_equal_entity_types_whatever_their_names(spark):
+    either = '{"sku": "email"}\n{"sku": "phone"}'
+    files = [("a.csv", "customer", "email,phone\n1,2"), ("b.csv", "product", "sku\n1"), ("c.csv", None, either), ("c.json", None, either)]
+    uploads = [dict(zip(("upload_id", "file_name", "entity_type", "content"), (no, *file))) for no, file in enumerate(files, 1)]
+    predicted = tuples_of(learned.learn_entity_type(frame(spark, UPLOADS, uploads)), "upload_id", "predicted_type", "confidence")
+    assert predicted[2][1:] == predicted[3][1:]

@@ -57,14 +57,23 @@ def test_a_hot_key_is_split_when_the_keyed_table_is_too_large_to_broadcast(spark
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("size", [0, 1, 5, 3000])
+@pytest.mark.parametrize("size", [0, 1, 5, 3000, 100_000])
 def test_rows_are_numbered_without_gaps_across_slices(spark, like_a_cluster, size):
     keys = random.Random(size).sample(range(-(10**15), 10**15), size)
     rows = table(spark, key=pa.array(keys, pa.int64())).repartition(5)
-    numbered = number_rows(rows, [F.desc("key")], "no", after=10**10)
+    numbered = number_rows(rows, ["key"], "no", after=10**10, descending=True)
     assert tuples_of(numbered) == list(enumerate(sorted(keys, reverse=True), start=10**10 + 1))
 
 
+def test_a_hot_or_null_leading_key_is_numbered_in_several_slices(spark):
+    name = F.when(F.col("id") % 3 > 0, F.when(F.col("id") % 100 == 1, "é").otherwise("hot"))
+    numbered = number_rows(spark.range(120_000).select(name.alias("name"), F.struct("id").alias("at")), ["name", "at"], "no")
+    found = numbered.select("no", "name", "at.id", F.spark_partition_id().alias("task")).toArrow().sort_by("no")
+    assert found["no"].to_pylist() == list(range(1, 120_001))
+    assert found == found.sort_by([("name", "ascending"), ("id", "ascending")], null_placement="at_start")
+    assert max(found["task"].value_counts().field("counts").to_pylist()) < 35_000
+
+
 def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, like_a_cluster):
     groups = {"hot": range(1000), "small": range(3), "single": range(1)}
     pairs = [(group, key) for group, keys in groups.items() for key in keys]
@@ -128,3 +137,27 @@ def test_only_a_scan_of_few_row_groups_is_spread(spark, tmp_path):
     one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "many"))
     assert spread(many, "id") is many
     assert (spread(one, "id") is one) == (spark.sparkContext.defaultParallelism == 1)
+
+
+def test_long_texts_that_share_a_prefix_are_not_compared_pairwise(spark, monkeypatch):
+    dice, prefix = random.Random(4), "the very long name of one and the same company "
+    names = [prefix + "".join(dice.choices("abcdefghijklmnop", k=14)) for _ in range(300)]
+    levenshtein = F.levenshtein
+    with monkeypatch.context() as patch:
+        # Without its threshold the distance lets every compared pair through.
+        patch.setattr(F, "levenshtein", lambda left, right, _: levenshtein(left, right))
+        compared = tuples_of(similar_texts(table(spark, block=["z"] * 301, text=[*names, "x" + names[0]]), 50))
+    assert compared == [("z", names[0], "x" + names[0], 1)]
+
+
+def test_unreadable_texts_are_folded_before_the_values_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def counting(rows, *arguments, **totals):
+        ranked.append(rows.count())
+        return running_total(rows, *arguments, **totals)
+
+    monkeypatch.setattr("feedmend.operators.statistics.running_total", counting)
+    counts = table(spark, column_name=["a"] * 1002, value=[None] * 1000 + [1.0, 1.0], frequency=[1] * 1002)
+    assert tuples_of(describe_numbers(counts), "value_count", "median_value") == [(2, 1.0)]
+    assert ranked == [2]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedmend.queries import ready_made_queries, sql_statement_of
 from feedmend.queries.profiles import ITEM_AMOUNTS, ORDER_LINE_KEYS
@@ -19,8 +20,12 @@ WITH_SQL = [name for name in QUERIES if sql_statement_of(QUERIES[name])]
 MODELLED = [name for name in QUERIES if hasattr(Expected, name)]
 # Columns whose exact value is open. The model only says whether they are filled.
 OPEN_COLUMNS = {
-    "process_uploads": "error_message", "unreadable_uploads": "problem", "stream_upload_registry": "file_id"
+    "process_uploads": "error_message",
+    "load_registered_files": "error_message",
+    "unreadable_uploads": "problem",
+    "stream_upload_registry": "file_id",
 }
+SCHEMAS = dict(line.split(": ") for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines())
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +53,12 @@ def expected(folder):
     return Expected(folder)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_exactly_its_columns_and_types(results, name):
+    fields = from_arrow_schema(results[name].result().schema, prefer_timestamp_ntz=True)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == SCHEMAS[name]
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, database, name):
     result = results[name].result()

@@ -57,5 +57,5 @@ def test_numbers_stay_whole_when_tasks_fail_and_are_retried(spark, like_a_cluste
         if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:
             raise OSError("a failure made up for the test")
 
-    flaky = spark.range(1000, numPartitions=4).mapInArrow(fail_on_first_attempt, "id long")
-    assert tuples_of(number_rows(flaky, ["id"], "no")) == [(number + 1, number) for number in range(1000)]
+    flaky = spark.range(50_000, numPartitions=4).mapInArrow(fail_on_first_attempt, "id long")
+    assert tuples_of(number_rows(flaky, ["id"], "no")) == [(number + 1, number) for number in range(50_000)]

@@ -1,6 +1,7 @@
 """The streams, restarted between batches and stopped at the worst moment. The records are made up."""
 
 import itertools
+import shutil
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -10,8 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedmend import schemas
+from feedmend.jobs.common import LoadClock
+from feedmend.queries import sales
 from feedmend.sources.filesystem import Folder
-from feedmend.streaming import customers, orders, registry
+from feedmend.sources.warehouse import Warehouse
+from feedmend.streaming import customers, orders, registry, unified
 from feedmend.streaming.files import arriving_files, replay
 from feedmend.streaming.sink import WarehouseSink
 from tests.helpers import feed_rows, frame, tuples_of
@@ -115,3 +119,33 @@ def test_an_order_years_late_still_corrects_its_month(run, warehouse):
     run(orders.maintain_monthly_revenue, schemas.ORDERS, [order(2020, 1.0), order(2030, None)], crash_first=True)
     run(orders.maintain_monthly_revenue, schemas.ORDERS, [order(2020, 2.0)])
     assert tuples_of(warehouse.read("monthly_revenue")) == [("2020-01", 2, 3.0), ("2030-01", 1, None)]
+
+
+def test_a_warehouse_copied_without_its_checkpoint_refuses_the_stream(spark, warehouse, tmp_path):
+    def append(transaction, batch):
+        transaction.create("t", batch.schema)
+        transaction.append("t", batch)
+
+    stream = replay(spark.range(9, numPartitions=1), str(tmp_path / "files"))
+    WarehouseSink(warehouse, "test", compact_every=3).start(stream, append).awaitTermination()
+    assert (warehouse.read("t").count(), len(warehouse.read("t").inputFiles())) == (9, 1)
+    shutil.copytree(f"{warehouse.location}/commits", tmp_path / "copy/commits")
+    with pytest.raises(StreamingQueryException, match="StreamMismatchError"):
+        WarehouseSink(Warehouse(spark, str(tmp_path / "copy")), "test").start(stream, append).awaitTermination()
+
+
+def test_a_streamed_customers_line_reaches_the_reports_across_restarts(spark, warehouse, tmp_path):
+    def deliver_and_load(row_id, **records):
+        streams = {}
+        for feed, record in records.items():
+            rows = spark.createDataFrame(pa.Table.from_pylist(feed_rows([record], feed, row_id)))
+            rows.write.parquet(str(tmp_path / feed), "append")
+            streams[feed] = arriving_files(spark, str(tmp_path / feed), rows.schema)
+        unified.stream_unified_load(warehouse, streams, LoadClock())
+        return tuples_of(sales.monthly_revenue(spark, warehouse.location))
+
+    line = {"order_id": "O", "customer_id": 7.0, "item_id": 5, "order_date": "2024-02-01", "qty": 2.7, "price": 1.5}
+    masters = {"customer_feed": {"cust_id": "7"}, "product_feed": {"product_id": "P", "item_id": 5.9}}
+    assert deliver_and_load(0, **masters, order_feed=line) == [("2024-02", 3.0)]
+    assert deliver_and_load(1, order_feed=line | {"order_date": "2024-01-31"}) == [("2024-01", 6.0)]
+    assert tuples_of(warehouse.read("order_items"), "order_item_record_id", "quantity") == [(1, 2), (2, 2)]

@@ -1,8 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql.types import StructType
 
+from feedmend.schemas import SOURCE
 from feedmend.sources.scratch import checkpoint, scratch_folder
-from feedmend.sources.warehouse import MAX_UPSERT_LAYERS, UnknownTableError
+from feedmend.sources.warehouse import StreamMismatchError, UnknownTableError, Warehouse
 from tests.helpers import frame, tuples_of
 
 SCHEMA = StructType().add("key", "string").add("value", "long")
@@ -40,10 +43,12 @@ def test_the_slower_of_two_writers_fails(spark, stocked):
 
 def test_the_latest_of_many_commits_is_read(warehouse):
     for batch_id in range(20):
-        assert not warehouse.snapshot().has_batch("stream", batch_id)
+        assert not warehouse.snapshot().has_batch("stream", "query", batch_id)
         with warehouse.transaction() as transaction:
-            transaction.record_batch("stream", batch_id)
-        assert warehouse.snapshot().has_batch("stream", batch_id)
+            transaction.record_batch("stream", "query", batch_id)
+        assert warehouse.snapshot().has_batch("stream", "query", batch_id)
+    with pytest.raises(StreamMismatchError):
+        warehouse.snapshot().has_batch("stream", "another query", 0)
 
 
 def test_append_fits_the_columns_and_keeps_the_old_files(spark, stocked):
@@ -60,20 +65,48 @@ def test_append_needs_an_existing_table(spark, warehouse):
         transaction.append("t", pairs(spark, a=1))
 
 
-def test_many_upserts_and_deletions_are_merged_without_rewriting_the_base(spark, stocked):
-    old_files, expected = set(stocked.read("t").inputFiles()), {"c": 3, "late": 7}
+def test_after_many_upserts_and_deletions_a_read_is_one_scan(spark, stocked):
+    dice, expected = random.Random(0), {"a": 1, "c": 3, "late": 7}
     with stocked.transaction() as transaction:
         assert transaction.delete("t", pairs(spark, b=0).select("key")) == 1
         transaction.upsert("t", pairs(spark, gone=0), ["key"])
         transaction.append("t", pairs(spark, late=7))
         transaction.upsert("t", pairs(spark), ["key"], keys=pairs(spark, gone=0))
-        for number in range(MAX_UPSERT_LAYERS):
-            change = {"a": number, f"new{number}": number}
-            transaction.upsert("t", pairs(spark, **change), ["key"])
-            expected |= change
+        for number in range(10, 56):
+            if number % 5:
+                change = {f"new{dice.randrange(25)}": number}
+                transaction.upsert("t", pairs(spark, **change), ["key"])
+                expected |= change
+            else:
+                transaction.delete("t", pairs(spark, any=number - 2).select("value"))
+                expected = {key: value for key, value in expected.items() if value != number - 2}
     assert tuples_of(stocked.read("t")) == sorted(expected.items())
-    assert old_files < set(stocked.read("t").inputFiles())
-    assert len(stocked.snapshot().folders()) <= MAX_UPSERT_LAYERS + 1
+    assert len(stocked.read("t")._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 1
+
+
+def test_only_the_files_that_hold_a_key_are_rewritten_or_opened(spark, warehouse):
+    def load(name, *ids):
+        rows = spark.createDataFrame([(no, name) for no in ids], f"id long, {SOURCE} string").coalesce(1)
+        with warehouse.transaction() as transaction:
+            transaction.create("t", rows.schema)
+            transaction.upsert("t", rows, [SOURCE])
+        return set(warehouse.read("t").inputFiles())
+
+    first, both, reloaded = load("a", 1, 2), load("b", 3), load("b", 4)
+    assert both & reloaded == first and len(reloaded) == 2
+    assert set(warehouse.snapshot().read_key("t", "a").inputFiles()) == first
+    assert tuples_of(warehouse.snapshot().read_key("t", "b")) == [(4, "b")]
+    with warehouse.transaction() as transaction:
+        transaction.compact("t")
+        assert transaction.last_id("t") == 4
+    assert (len(warehouse.read("t").inputFiles()), warehouse.read("t").count()) == (1, 3)
+
+
+def test_rows_are_replaced_under_a_path_with_odd_characters(spark, tmp_path):
+    with Warehouse(spark, str(tmp_path / "a [1]+%20")).transaction() as transaction:
+        transaction.replace("t", pairs(spark, a=1, b=2))
+        transaction.upsert("t", pairs(spark, a=3), ["key"])
+        assert tuples_of(transaction.read("t")) == [("a", 3), ("b", 2)]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
