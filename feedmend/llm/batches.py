@@ -15,6 +15,7 @@ Built = TypeVar("Built")
 
 # A slice of texts holds about this many bytes, or one text that is longer.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -28,10 +29,13 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], dict[str, Any]], f
     """Replace the column ``text`` by ``fields``, which ``function`` computes for a slice of texts.
 
     Null texts reach it as empty ones. It returns one value per text for each field, or any number of
-    values together with ``row``, the position of the text that each belongs to.
+    values together with ``row``, the position of the text that each belongs to. Other columns are passed on,
+    unless a field has their name. A session that does not limit the bytes of Arrow batches is given a limit.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     added = StructType.fromDDL(fields)
-    arrow_fields = to_arrow_schema(added)
+    rows, arrow_fields = rows.drop(*added.names), to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

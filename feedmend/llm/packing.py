@@ -10,8 +10,6 @@ result does not depend on how the documents were partitioned.
 """
 
 import math
-import os
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
 
-from feedmend.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, per_worker, ranges
-from feedmend.llm.word_cache import TOKEN_IDS, WordCache, read_vocabulary
+from feedmend.llm.batches import cut_bytes, map_texts, offsets_of, per_worker, ranges
+from feedmend.llm.byte_pairs import ByteLevelEncoder
+from feedmend.llm.word_cache import read_vocabulary
 
 ID_BYTES = 4
-_WORDS_PER_CALL = 4096
-
-
-class ByteLevelEncoder:
-    """A byte-level BPE tokenizer of the ``tokenizers`` library, run once per distinct word."""
-
-    def __init__(self, definition: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        by_word = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not by_word or splitter.add_prefix_space or self._tokenizer.normalizer:
-            raise ValueError("Packing needs a byte-level tokenizer without a normalizer or a prefix space")
-        self._cache = WordCache(self._encode_words)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """No token runs from a visible character into white space, so the texts are cut there."""
-        data, offsets = flat_bytes(texts)
-        follows_visible = np.zeros(len(data), bool)
-        follows_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        follows_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        return self._cache.encode(data, offsets, follows_visible & ((data == 0x20) | (data == 0x0A)))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        calls = (encode(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL))
-        return pa.array([encoding.ids for encodings in calls for encoding in encodings], TOKEN_IDS)
 
 
 class OpenSequences:

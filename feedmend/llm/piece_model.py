@@ -21,7 +21,7 @@ _PIECES_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL_PIECE, _UNSUPPORTED_PIECES = 1, {4, 5}
 _UNKNOWN_PENALTY = 10.0
-_MEMO_BITS = 20
+_SLOT_BITS = 20
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -44,10 +44,24 @@ def _key(piece: str) -> int:
     return key
 
 
-def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands among the sorted ones, or -1."""
-    places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[places] == keys, places, -1)
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys * np.uint64(HASH_BASE) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+class _SortedKeys:
+    """Most substrings are no piece. A table of the slots in use spares them the binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._in_use = keys, np.zeros(1 << _SLOT_BITS, bool)
+        self._in_use[_slots(keys)] = True
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands among the sorted ones, or -1."""
+        places, possible = np.full(keys.shape, -1), self._in_use[_slots(keys)]
+        probes = keys[possible]
+        found = np.minimum(np.searchsorted(self._keys, probes), len(self._keys) - 1)
+        places[possible] = np.where(self._keys[found] == probes, found, -1)
+        return places
 
 
 class PieceModel:
@@ -71,24 +85,24 @@ class PieceModel:
         self._key_of = np.array([_key(piece) for piece in pieces], np.uint64)
         self._shift_of = self.powers[[min(len(piece), self.longest) for piece in pieces]]
         by_key = sorted(ids.values(), key=self._key_of.tolist().__getitem__)
-        self._sorted_keys, self._sorted_ids = self._key_of[by_key], np.array([*by_key, NO_PIECE], np.int32)
+        self._sorted_keys, self._sorted_ids = _SortedKeys(self._key_of[by_key]), np.array([*by_key, NO_PIECE], np.int32)
         pairs = {piece[place : place + 2] for piece in ids for place in range(len(piece) - 1)}
-        self._pair_keys = np.array(sorted({0, *map(_key, pairs)}), np.uint64)
+        self._pair_keys = _SortedKeys(np.array(sorted(map(_key, pairs)), np.uint64))
         self._scores = np.array([*self.processor.get_score(list(range(len(pieces)))), -np.inf])
         self._scores[self.unknown] = self._scores[by_key].min() - _UNKNOWN_PENALTY
         self._is_bpe = model_type == _BPE
         if self._is_bpe:
             self._record_merges(ids)
-            self._memo_pairs, self._memo_answers = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, bool)
+            self._memo_pairs, self._memo_answers = np.full(1 << _SLOT_BITS, -1), np.zeros(1 << _SLOT_BITS, bool)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The pieces with these hashes, or ``NO_PIECE``."""
-        return self._sorted_ids[_places(self._sorted_keys, keys)]
+        return self._sorted_ids[self._sorted_keys.places(keys)]
 
     def joinable(self, codes: np.ndarray) -> np.ndarray:
         """For each two neighbouring code points, whether some piece holds them side by side."""
         keys = codes.astype(np.uint64) + np.uint64(1)
-        return _places(self._pair_keys, keys[:-1] * np.uint64(HASH_BASE) + keys[1:]) >= 0
+        return self._pair_keys.places(keys[:-1] * np.uint64(HASH_BASE) + keys[1:]) >= 0
 
     def step_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What each piece scores after its ``previous`` one, which is ``NO_PIECE`` at the start of a word."""
@@ -118,7 +132,7 @@ class PieceModel:
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``_replay`` behind a table of fixed size that remembers recent pairs."""
         pairs = left.astype(np.int64) << 32 | right
-        slots = pairs.view(np.uint64) * np.uint64(HASH_BASE) >> np.uint64(64 - _MEMO_BITS)
+        slots = _slots(pairs.view(np.uint64))
         answers = self._memo_answers[slots]
         if (new := np.flatnonzero(self._memo_pairs[slots] != pairs)).size:
             answers[new] = self._replay(left[new], right[new])

@@ -7,6 +7,7 @@ normalises the text. Neither direction needs a shuffle.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +61,10 @@ class PieceEncoder:
         is_mark[3:] &= ~is_mark[:-3]
         return self._cache.encode(data, offsets, is_mark)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Words are cut further wherever no piece could span the cut, so scripts without spaces batch well too."""
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        codes = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        word_offsets = offsets_of(pc.utf8_length(words).to_numpy())
         is_cut = np.ones(len(codes) + 1, bool)
         is_cut[1:-1] = ~self._model.joinable(codes)
         is_cut[word_offsets] = True
@@ -109,15 +110,23 @@ class PieceDecoder:
         return pa.concat_arrays(decoded)
 
 
-def encode_pieces(documents: DataFrame, model_path: str = DEFAULT_MODEL) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str = DEFAULT_MODEL, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its ``ids`` under a unigram or BPE SentencePiece model.
 
+    With ``verify`` the ids are decoded again at once, and ``round_trip`` tells whether that gave the text.
+
     A null or empty text has no ids, and texts of any length are encoded whole. Of equally good unigram
     paths, the one with the longer last piece wins. Each row is encoded on its own, repeated or not.
-    Other columns are kept, except one named ``ids``, and no documents give no rows.
+    Other columns are kept, unless they bear the name of a result, and no documents give no rows.
     """
-    encoder = per_worker(documents.sparkSession, PieceEncoder, read_vocabulary(model_path))
-    return map_texts(documents.drop("ids"), lambda texts: {"ids": encoder().encode(texts)}, "ids array<int>")
+    definition = read_vocabulary(model_path)
+    encoder, decoder = (per_worker(documents.sparkSession, coder, definition) for coder in (PieceEncoder, PieceDecoder))
+
+    def encoded(texts: pa.Array) -> dict:
+        ids = encoder().encode(texts)
+        return {"ids": ids, "round_trip": verify and pc.equal(decoder().decode(ids), texts)}
+
+    return map_texts(documents, encoded, "ids array<int>" + ", round_trip boolean" * verify)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str = DEFAULT_MODEL) -> DataFrame:

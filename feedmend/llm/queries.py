@@ -10,7 +10,7 @@ from feedmend.llm.near_duplicates import near_duplicate_groups
 from feedmend.llm.neighbours import PermutationIndex
 from feedmend.llm.packing import pack_documents
 from feedmend.llm.personal_data import DISCOVERED, SEED_KINDS, find_personal_data
-from feedmend.llm.pieces import decode_pieces, encode_pieces
+from feedmend.llm.pieces import encode_pieces
 from feedmend.llm.quality import judge_quality
 from feedmend.llm.repeats import remove_repeats
 from feedmend.llm.toxicity import score_toxicity, train_toxicity_model
@@ -82,11 +82,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives its text back."""
-    documents = read_table(spark, folder, "documents", "doc_id", "text")
-    digest = F.md5(F.coalesce("text", F.lit("")))
-    decoded = decode_pieces(encode_pieces(documents.withColumn("original", digest)))
-    round_trip = (digest == F.col("original")).alias("round_trip")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip)
+    encoded = encode_pieces(read_table(spark, folder, "documents", "doc_id", "text"), verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def read_vocabulary(path: str) -> bytes:
 class WordCache:
     """Encodes texts word by word, and remembers words and their ids until they fill ``capacity`` bytes."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 32 << 20):
+    def __init__(self, encode_words: Callable[[pa.StringArray], pa.ListArray], capacity: int = 16 << 20):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
@@ -43,7 +43,7 @@ class WordCache:
         known = np.flatnonzero(wanted_as >= 0)
         new = np.delete(np.arange(len(words)), wanted_as[known])
         new_words = words.take(new)
-        new_ids = self._encode_words(new_words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        new_ids = self._encode_words(new_words.cast(pa.string()))
         ids = pa.concat_arrays([self._ids.take(known), new_ids])
         if self._words.nbytes + self._ids.nbytes < self._capacity:
             self._words = pa.concat_arrays([self._words, new_words])

@@ -37,7 +37,8 @@ def test_under_a_unigram_model_the_search_finds_a_path_of_the_best_score(library
     texts = ["a" + "".join(text.split()) for text in texts]
     found = PieceEncoder(definition).encode(pa.array(texts)).to_pylist()
     assert unigram.decode(found) == texts and found != library.encode(texts)
-    assert [sum(unigram.get_score(ids)) for ids in found] == [sum(unigram.get_score(ids)) for ids in unigram.encode(texts)]
+    for ids, best in zip(found, unigram.encode(texts)):
+        assert sum(unigram.get_score(ids)) == sum(unigram.get_score(best))
 
 
 def test_odd_and_long_texts_survive_the_round_trip(spark, library):
@@ -49,6 +50,11 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, library):
         assert (row["text"], row["ids"]) == (row["before"] or "", library.encode(row["before"] or ""))
 
 
+def test_verifying_reveals_the_one_character_that_cannot_come_back(spark):
+    encoded = encode_pieces(documents(spark, numbered([None, " a ", "a▁b"])), verify=True)
+    assert tuples_of(encoded, "doc_id", "round_trip") == [(0, True), (1, True), (2, False)]
+
+
 def test_ids_that_no_text_gave_still_decode(spark, library):
     word, half_a_character = library.encode("word"), library.piece_to_id("<0xC3>")
     cases = [(0, None), (1, []), (2, [library.bos_id(), *word, None, library.eos_id()]), (3, [half_a_character])]
