@@ -54,7 +54,8 @@ def patterns_around(words_before: Column, words_after: Column) -> Column:
         described = F.struct(F.lit(places[0] < 0).alias("precedes"), phrase.alias("phrase"))
         return F.when(F.size(words) >= len(places), described)
 
-    return F.array_compact(F.array(pattern(words_before, -1), pattern(words_before, -2, -1), pattern(words_after, 1, 2)))
+    shapes = pattern(words_before, -1), pattern(words_before, -2, -1), pattern(words_after, 1, 2)
+    return F.array_compact(F.array(*shapes))
 
 
 def discover(mentions: DataFrame, corpus: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -80,8 +81,9 @@ def _pattern_statistics(edges: DataFrame, corpus: DataFrame, settings: Bootstrap
     flagged = counted.withColumn("is_cue", F.col("precedes") & F.col("phrase").isin(cues))
     supported = flagged.where(F.col("is_cue") | (F.col("instances") >= settings.min_instances))
 
-    words = corpus.select("words", F.posexplode_outer("words").alias("place", "word"))
-    following = F.coalesce(F.get("words", F.col("place") + 1), F.lit(""))
+    neighbours = F.arrays_zip("words", F.slice("words", 2, F.array_size("words")))
+    words = corpus.select(F.inline_outer(neighbours).alias("word", "next_word"))
+    following = F.coalesce("next_word", F.lit(""))
     phrases = words.select(F.explode(F.array(F.xxhash64("word"), F.xxhash64("word", following))).alias("phrase"))
     uses = sieve(phrases, supported, "phrase").groupBy("phrase").agg(F.count("*").alias("uses"))
     plain_uses = F.greatest(F.col("uses") - F.col("mentions"), F.lit(0))

@@ -55,7 +55,8 @@ def train_language_model(labelled: DataFrame, centroids: int = 4, texts_per_lang
         return _cluster(texts, idf, centroids)
 
     sample = sample_per_label(examples, "text", texts_per_language).groupBy("label")
-    fitted = materialize(sample.applyInArrow(cluster, "label string, no int, centre array<float>, typical array<float>"))
+    fields = "label string, no int, centre array<float>, typical array<float>"
+    fitted = materialize(sample.applyInArrow(cluster, fields))
     if fitted.count() > MAX_CENTROIDS:
         raise ValueError(f"A model holds at most {MAX_CENTROIDS} centroids: use fewer per language")
     found = fitted.toArrow().sort_by([("label", "ascending"), ("no", "ascending")])
@@ -83,7 +84,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, min_closeness:
         verdicts = (_nearest(shared(), *subwords().counts(text), min_closeness) for text in texts.to_pylist())
         return dict(zip(results, zip(*verdicts)))
 
-    return map_texts(documents.drop(*results), identified, "lang_pred string, score double, rejected boolean")
+    return map_texts(documents, identified, "lang_pred string, score double, rejected boolean")
 
 
 def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:

@@ -101,7 +101,8 @@ def _circles(signed: DataFrame) -> DataFrame:
 def _compared_with_leader(circles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Add whether each member is ``linked`` to its leader."""
     pairs = lookup(lookup(circles, sets, ["id"], "inner"), sets.toDF("leader", "led_by"), ["leader"], "inner")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "led_by"), "shingles", "led_by"))
+    shared = F.array_intersect("shingles", "led_by")
+    sizes = (F.size(shingles).cast("long") for shingles in (shared, "shingles", "led_by"))
     return pairs.select("leader", "id", _is_similar(*sizes, similarity).alias("linked"))
 
 
@@ -113,7 +114,8 @@ def _unsettled(compared: DataFrame, sets: DataFrame, similarity: Fraction) -> Da
     parents = compared.where("linked").groupBy("id").agg(F.min("leader").alias("parent"))
     ancestors = lookup(parents, parents.toDF("parent", "grandparent"), ["parent"])
     label = F.least("id", "parent", "grandparent").alias("label")
-    members = materialize(_in_mixed_circles(lookup(compared, ancestors, ["id"]).select("leader", "id", "linked", label)))
+    members = lookup(compared, ancestors, ["id"]).select("leader", "id", "linked", label)
+    members = materialize(_in_mixed_circles(members))
 
     labelled = lookup(sets, members.select("id", "label").distinct(), ["id"], "inner")
     postings = labelled.select("id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
@@ -125,7 +127,8 @@ def _unsettled(compared: DataFrame, sets: DataFrame, similarity: Fraction) -> Da
 
 def _in_mixed_circles(members: DataFrame) -> DataFrame:
     is_mixed = (F.min("label") != F.max("label")) & ~F.bool_and("linked")
-    return lookup(members, members.groupBy("leader").agg(is_mixed.alias("mixed")).where("mixed"), ["leader"], "left_semi")
+    mixed = members.groupBy("leader").agg(is_mixed.alias("mixed")).where("mixed")
+    return lookup(members, mixed, ["leader"], "left_semi")
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:

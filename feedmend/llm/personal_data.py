@@ -88,7 +88,8 @@ def mask_personal_data(documents: DataFrame, bootstrapping: Bootstrapping = Boot
 
     def between(start: Column, end: Column) -> Column:
         # UTF-32 is cut without a scan from the start. The added byte-order mark protects one in the text.
-        return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), part), "UTF-32")
 
     def mask_and_rest(span: Column, no: Column) -> Column:
         until = F.coalesce(F.get(spans, no + 1)["start"], "length")
@@ -118,7 +119,8 @@ def _with_spans(
     discovered = discover(mentions, rows.select(_plain_words(F.col("text")).alias("words")), bootstrapping)
     found = mentions.where("is_seed").unionByName(discovered).select(*_DOCUMENT, "kind", "start", "end")
 
-    ranked = F.struct(F.array_position(F.lit(list(FORMS)), F.col("kind")), F.struct("kind", "start", "end").alias("span"))
+    kind_no = F.array_position(F.lit(list(FORMS)), F.col("kind"))
+    ranked = F.struct(kind_no, F.struct("kind", "start", "end").alias("span"))
     spans = tidy(found).groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
     joined = lookup(rows.where(is_suspect), spans, _DOCUMENT).unionByName(rows.where(~is_suspect), True)
     return joined.withColumn("spans", F.coalesce("spans", F.array()))

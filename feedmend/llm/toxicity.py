@@ -81,7 +81,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     named ``score``, and no documents give no rows.
     """
     scorer = per_worker(documents.sparkSession, _Scorer, *model)
-    return map_texts(documents.drop("score"), lambda texts: {"score": scorer().scores(texts)}, "score double")
+    return map_texts(documents, lambda texts: {"score": scorer().scores(texts)}, "score double")
 
 
 class _Scorer:

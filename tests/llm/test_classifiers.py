@@ -76,7 +76,8 @@ def test_misspellings_that_training_never_saw_are_toxic_too(spark):
 @pytest.mark.parametrize(("known", "is_toxic"), [([], False), ([0, 0], False), ([1, 1], True)])
 def test_labels_of_one_class_or_none_give_one_score(spark, known, is_toxic):
     corpus = documents(spark, numbered(["first", "second"]))
-    (score,) = {row["score"] for row in rows_of(score_toxicity(corpus, train_toxicity_model(corpus, labels(spark, known))))}
+    model = train_toxicity_model(corpus, labels(spark, known))
+    (score,) = {row["score"] for row in rows_of(score_toxicity(corpus, model))}
     assert (score >= 0.5) == is_toxic
 
 

@@ -44,7 +44,8 @@ def test_induced_suffix_arrays_are_sorted_and_know_their_common_prefixes():
 def test_repeats_match_brute_force_however_crowded_the_keys(spark, length, keep_first, runs_per_sort):
     dice = random.Random(length)
     passages = [prose(seed, dice.randint(1, 25)) for seed in range(8)] + ["ab" * 45, "\0" * 75, "é🙂" * 20]
-    pasted = ["".join(dice.choice(passages)[dice.randrange(9) :] + dice.choice("xyz") for _ in "1234") for _ in range(50)]
+    parts = [dice.choice(passages)[dice.randrange(9) :] + dice.choice("xyz") for _ in range(200)]
+    pasted = ["".join(parts[start : start + 4]) for start in range(0, 200, 4)]
     texts = [*ODD_TEXTS, *pasted, *pasted[:5], "".join(dice.choices("ab", k=3000))]
     result = remove_repeats(documents(spark, numbered(texts)), length, keep_first, runs_per_sort)
     assert outcomes(result) == brute_force.without_repeats(texts, length, keep_first)
