@@ -154,9 +154,9 @@ class Commands:
 
         def arrivals(feed: Feed) -> DataFrame:
             folder = f"{options.input}/{feed.name}"
-            if options.parquet:
-                return arriving_files(self._spark, folder, self._spark.read.parquet(folder).schema, options.files_per_batch)
-            return arriving_files(self._spark, folder, feed.schema, options.files_per_batch, feed.file_format)
+            schema = self._spark.read.parquet(folder).schema if options.parquet else feed.schema
+            file_format = "parquet" if options.parquet else feed.file_format
+            return arriving_files(self._spark, folder, schema, options.files_per_batch, file_format)
 
         stream_unified_load(self._warehouse, {feed.name: arrivals(feed) for feed in self._present_feeds()}, self._clock)
 
@@ -208,7 +208,8 @@ class Commands:
         if self._options.layout == "landed":
             return read_landed_feed(self._spark, f"{folder}/{feed.name}", feed)
         dialect = {"multi_line": not self._options.single_line, "null_texts": self._options.null_text}
-        return read_feed_files(self._spark, f"{folder}/{feed.name}", feed, **dialect, file_format=self._options.format, only=only)
+        choice = {"file_format": self._options.format, "only": only}
+        return read_feed_files(self._spark, f"{folder}/{feed.name}", feed, **dialect, **choice)
 
 
 def _option(name: str, description: str, **details: object) -> tuple[str, dict]:

@@ -6,7 +6,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedmend.jobs.common import CROSSWALK_TABLE, Counts, LoadClock, admit, as_records, replace_records, reported, staged
+from feedmend.jobs.common import (
+    CROSSWALK_TABLE,
+    Counts,
+    LoadClock,
+    admit,
+    as_records,
+    replace_records,
+    reported,
+    staged,
+)
 from feedmend.operators.joins import with_match
 from feedmend.plans import lines, orders, references
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules

@@ -28,7 +28,9 @@ _RESOLVERS = {RECON_FEED: references.resolve_recon_lines, ORDER_FEED: references
 _ORDER = [SOURCE, "order_id"]
 
 
-def load_with_quarantine(warehouse: Warehouse, order_feed: DataFrame, recon_feed: DataFrame, clock: LoadClock) -> Counts:
+def load_with_quarantine(
+    warehouse: Warehouse, order_feed: DataFrame, recon_feed: DataFrame, clock: LoadClock
+) -> Counts:
     """Replace the orders and items of the feeds' files, and keep each rejected row with its reason."""
     feeds = {RECON_FEED: recon_feed, ORDER_FEED: order_feed}
     with warehouse.transaction() as transaction:
@@ -81,18 +83,19 @@ def _resolved(feed: Feed, rows: DataFrame, known: KnownKeys) -> DataFrame:
 
 
 def _rejected(resolved: DataFrame) -> DataFrame:
-    return resolved.where(F.col("rejection").isNotNull()).select("raw.*", "first_reason", F.col("rejection").alias("reason"))
+    reason = F.col("rejection")
+    return resolved.where(reason.isNotNull()).select("raw.*", "first_reason", reason.alias("reason"))
 
 
 def _add_accepted(
     transaction: Transaction, resolved: Mapping[Feed, DataFrame], known: KnownKeys, clock: LoadClock, *also: str
 ) -> DataFrame:
     """Append the accepted rows as lines and items, recompute just their orders, and return the lines."""
-    both = (
+    recon, shop = (
         resolved[feed] if feed in resolved else resolve(no_rows(transaction.spark, feed.schema), known)
         for feed, resolve in _RESOLVERS.items()
     )
-    added = checkpoint(lines.combine(lines.recon_lines(next(both)), lines.shop_lines(next(both)), *also))
+    added = checkpoint(lines.combine(lines.recon_lines(recon), lines.shop_lines(shop), *also))
     transaction.create(LINES_TABLE, added.drop(*also).schema)
     transaction.create("order_items", ORDER_ITEMS)
     earlier = with_match(transaction.read(LINES_TABLE), added, _ORDER)

@@ -68,11 +68,12 @@ def model_mappings(
     columns = answered.select("*", F.posexplode("header").alias("column_no", "column_name"))
     suggestions = suggest_mappings(routed_column_names(answered), rules).select("route", "column_name", "target")
     answer = F.col("answers")[F.col("column_name")]
+    replier = "language_model" if model else "recorded_reply"
     usable = answer.isin(*targets, NO_CLEAR_TARGET).eqNullSafe(True)
     return lookup(columns, suggestions, ["route", "column_name"]).select(
         "header_id", "route", "upload_count", "column_no", "column_name",
         F.when(usable, answer).otherwise(F.coalesce("target", F.lit(NO_CLEAR_TARGET))).alias("target"),
-        F.when(usable, "language_model" if model else "recorded_reply").otherwise("name_similarity").alias("decided_by"),
+        F.when(usable, replier).otherwise("name_similarity").alias("decided_by"),
         F.when(~usable, F.coalesce("problem", F.lit("The reply names no known target"))).alias("problem"),
     )
 
@@ -88,7 +89,8 @@ def _asked(headers: DataFrame, model: Model, targets: Sequence[str], tasks: int,
     file = F.to_json(F.struct(F.col("route").alias("kind"), F.col("header").alias("columns")))
     prompts = headers.withColumn("prompt", F.concat(F.lit(_INSTRUCTIONS % ", ".join(targets)), file))
     schema = StructType(list(headers.schema)).add("reply", "string").add("problem", "string")
-    replies = prompts.repartition(tasks, "header").mapInArrow(partial(answer_prompts, model=model, patience=patience), schema)
+    ask = partial(answer_prompts, model=model, patience=patience)
+    replies = prompts.repartition(tasks, "header").mapInArrow(ask, schema)
     return replies.withColumn("answers", _answers()).drop("reply")
 
 
@@ -97,5 +99,6 @@ def _looked_up(headers: DataFrame, recorded: DataFrame | None) -> DataFrame:
         headers = headers.withColumn("answers", F.lit(None).cast("map<string,string>"))
     else:
         usable = recorded.select("reply_id", "header", _answers().alias("answers")).where(F.col("answers").isNotNull())
-        headers = lookup(headers, usable.groupBy("header").agg(F.max_by("answers", "reply_id").alias("answers")), ["header"])
+        latest = usable.groupBy("header").agg(F.max_by("answers", "reply_id").alias("answers"))
+        headers = lookup(headers, latest, ["header"])
     return headers.withColumn("problem", F.when(F.col("answers").isNull(), "No model is configured"))

@@ -65,7 +65,8 @@ def _headers_by_content(uploads: DataFrame) -> DataFrame:
     """The uploads that have columns, each with the header that its content shows whatever its name ends in."""
     looks_like_json = F.col("content").cast("string").rlike(r"^\ufeff?\s*[\[{]")
     looks_like, has_columns = F.when(looks_like_json, "json").otherwise("csv"), F.size("header") > 0
-    well_named, misnamed = (uploads.where((looks_like == file_format_of(F.col("file_name"))) == so) for so in (True, False))
+    is_well_named = looks_like == file_format_of(F.col("file_name"))
+    well_named, misnamed = uploads.where(is_well_named), uploads.where(~is_well_named)
     reread = profile(misnamed.withColumn("file_format", looks_like))
     readable = with_match(reread, profile(misnamed).where(has_columns), ["upload_id"])
     return profile(well_named).where(has_columns).unionByName(readable)
@@ -95,8 +96,8 @@ def _train_and_predict(task: str, examples: DataFrame, clues: list[str], tokens:
     case = [*clues, "label", "held_out"]
     distinct = examples.groupBy(*case).count()
     cases = scratch_table(distinct.withColumns({"tokens": tokens, "case_id": F.monotonically_increasing_id()}))
-    verdict = F.coalesce("predicted", F.lit(fallback)).alias("predicted"), F.zeroifnull("confidence").alias("confidence")
-    predicted = scratch_table(lookup(cases, _predictions(cases), ["case_id"]).select(*case, "count", *verdict))
+    judged = lookup(cases, _predictions(cases), ["case_id"]).fillna({"predicted": fallback, "confidence": 0.0})
+    predicted = scratch_table(judged.select(*case, "count", "predicted", "confidence"))
     _log_accuracy(task, predicted)
     return lookup(examples, predicted, case)
 
@@ -111,7 +112,8 @@ def _predictions(cases: DataFrame) -> DataFrame:
     seen = training.select("label", "count", F.explode("tokens").alias("token")).groupBy("label", "token")
     evidence = seen.agg(F.log1p(F.sum("count") / SMOOTHING).alias("evidence"))
     all_tokens = F.sum(F.col("count") * F.size("tokens")) + SMOOTHING * SMOOTHED_TOKENS
-    labels = training.groupBy("label").agg(F.ln(F.sum("count")).alias("prior"), F.ln(SMOOTHING / all_tokens).alias("unseen"))
+    prior, unseen = F.ln(F.sum("count")).alias("prior"), F.ln(SMOOTHING / all_tokens).alias("unseen")
+    labels = training.groupBy("label").agg(prior, unseen)
 
     tokens = cases.select("case_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     summed = lookup(tokens, evidence, ["token"], "inner").groupBy("case_id", "size", "label")

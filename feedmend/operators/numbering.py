@@ -21,7 +21,9 @@ _SAMPLE_EVERY = 512
 _SAMPLES_PER_SLICE = 32
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0, descending: bool = False) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, descending: bool = False
+) -> DataFrame:
     """Add a first column ``name`` that counts on from ``after``, without gaps, in a unique ``order``.
 
     Two narrow passes over ``rows`` sample the bounds of the slices and count them, so the rows should be

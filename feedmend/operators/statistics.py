@@ -74,7 +74,8 @@ def describe_numbers(counts: DataFrame) -> DataFrame:
     group = _group_of(counts)
     value, frequency = F.col("value"), F.col("frequency")
     # Many texts may have given the same number, or none. Equal values cannot be sliced, so they are folded.
-    weighed = counts.groupBy(*group, "value").agg(F.sum(F.when(value.isNotNull(), frequency).otherwise(0)).alias("frequency"))
+    weight = F.sum(F.when(value.isNotNull(), frequency).otherwise(0))
+    weighed = counts.groupBy(*group, "value").agg(weight.alias("frequency"))
     ranked = running_total(weighed, group, ["value"], "frequency", group_sum=value * frequency)
     size, mean = F.max("group_total"), F.try_divide("group_sum", "group_total")
     # Rounding must not give a constant column a spread.

@@ -26,10 +26,12 @@ def stream_unified_load(spark: SparkSession, folder: str) -> DataFrame:
     """All orders, old and new, after the four feeds have been streamed into copies of the stored tables."""
     tables, order = TableFolder(spark, folder), ["order_id", SOURCE]
     warehouse = tables.trial_warehouse(*UNIFIED_TABLES)
-    feeds = {feed.name: files.replay(tables.read_as_written(feed.name), scratch_folder(spark, "arrivals")) for feed in FEEDS}
-    unified.stream_unified_load(warehouse, feeds, CLOCK)
+    feeds = {feed.name: tables.read_as_written(feed.name) for feed in FEEDS}
+    streams = {name: files.replay(rows, scratch_folder(spark, "arrivals")) for name, rows in feeds.items()}
+    unified.stream_unified_load(warehouse, streams, CLOCK)
     items = warehouse.read("order_items").groupBy(*order).agg(F.count("*").alias("items"))
-    headers = lookup(lookup(warehouse.read("orders"), items, order), unified.streamed_files(warehouse, "orders"), [SOURCE])
+    streamed = unified.streamed_files(warehouse, "orders")
+    headers = lookup(lookup(warehouse.read("orders"), items, order), streamed, [SOURCE])
     facts = F.zeroifnull("items").alias("line_count"), F.col("version").isNotNull().alias("is_new")
     return headers.select(*business_columns(ORDERS), *facts)
 

@@ -66,8 +66,8 @@ def parse_chunks(batches: Iterator[pa.RecordBatch], json_keys: Sequence[str]) ->
         count = 0
         try:
             while some := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-                nothing = [None] * len(some)
-                columns = [[file] * len(some), [split] * len(some), range(count, count + len(some)), some, nothing, nothing]
+                places, nothing = range(count, count + len(some)), [None] * len(some)
+                columns = [[file] * len(some), [split] * len(some), places, some, nothing, nothing]
                 yield pa.record_batch(columns, schema=RECORD_FIELDS)
                 count += len(some)
         except (ValueError, csv.Error, RecursionError) as error:

@@ -60,8 +60,8 @@ class Folder:
     def hidden_data(self) -> list[str]:
         """The entries at any depth that Spark's readers pass over for their names, except mere markers."""
         levels = itertools.takewhile(lambda above: self.count(f"{above}*"), ("*/" * no for no in itertools.count()))
-        found = (entry for above in levels for entry in self._files.globStatus(self._new_path(self._path, f"{above}[_.]*")))
-        paths = (entry.getPath().toString() for entry in found)
+        found = (self._files.globStatus(self._new_path(self._path, f"{above}[_.]*")) for above in levels)
+        paths = (entry.getPath().toString() for entries in found for entry in entries)
         return [path for path in paths if not any(map(_MARKER.fullmatch, path.removeprefix(self.location).split("/")))]
 
     def is_file(self) -> bool:

@@ -100,7 +100,8 @@ def read_upload_folder(spark: SparkSession, folder: str, entity_type: str | None
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     empty = listed_files(scan).join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
-    hidden = spark.range(1).select(F.explode(F.lit(Folder(spark, folder).hidden_data()).cast("array<string>")).alias("path"))
+    hidden_paths = F.lit(Folder(spark, folder).hidden_data()).cast("array<string>")
+    hidden = spark.range(1).select(F.explode(hidden_paths).alias("path"))
     return union_all([scan, empty, hidden]).select(
         F.xxhash64("path").alias("upload_id"),
         F.col("path").alias("file_path"),

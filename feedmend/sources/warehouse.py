@@ -117,7 +117,9 @@ class Snapshot:
         return [file["path"] for file in self._table(table)["files"] if may_hold(file)] + self._table(table)["folders"]
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(literal_path, paths)) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
 class Transaction(Snapshot):
@@ -209,8 +211,9 @@ class Transaction(Snapshot):
             candidates = self._paths(table, *keys.agg(F.min(key), F.max(key)).first())
         if not candidates:
             return
-        matches = with_match(self._scan(schema, candidates).select(*on, F.col("_metadata.file_path").alias("_uri")), keys, on)
-        if affected := [path for (path,) in matches.select("_uri").distinct().select(path_of_uri(F.col("_uri"))).collect()]:
+        stored_keys = self._scan(schema, candidates).select(*on, F.col("_metadata.file_path").alias("_uri"))
+        files = with_match(stored_keys, keys, on).select("_uri").distinct()
+        if affected := [path for (path,) in files.select(path_of_uri(F.col("_uri"))).collect()]:
             self._rewrite(table, affected, without_match(self._scan(schema, affected), keys, on))
 
     def _rewrite(self, table: str, paths: list[str], rows: DataFrame) -> None:
@@ -233,7 +236,8 @@ class Transaction(Snapshot):
                 )
         if not scans:
             return
-        facts = union_labelled(scans, "table").groupBy("table", "uri").agg(F.count("*"), F.min("key"), F.max("key"), F.max("id"))
+        by_file = union_labelled(scans, "table").groupBy("table", "uri")
+        facts = by_file.agg(F.count("*"), F.min("key"), F.max("key"), F.max("id"))
         for table, *file in facts.withColumn("uri", path_of_uri(F.col("uri"))).collect():
             self._table(table)["files"].append(DataFile(zip(DataFile.__annotations__, file)))
         for table in scans:

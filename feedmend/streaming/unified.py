@@ -85,7 +85,8 @@ def _merge_products(transaction: Transaction, batch: DataFrame, clock: LoadClock
         earlier = with_match(transaction.read(PRODUCT_CANDIDATES_TABLE), arrived, key)
         best = checkpoint(products.best_per_id(earlier.unionByName(arrived)))
         transaction.upsert(PRODUCT_CANDIDATES_TABLE, best, key)
-        replace_records(transaction, "products", staged("products", products.standardize(best)), best.select(key), key, clock)
+        unified = staged("products", products.standardize(best))
+        replace_records(transaction, "products", unified, best.select(key), key, clock)
 
     def merge_claims() -> None:
         # The whole stream counts as one load, so that its claims rank by row_id and not by their batch.

@@ -223,10 +223,11 @@ class Loads(Tables):
         customers = remaining("customers", "customer_feed") + self.load_customers()
         keys = loads.Keys(customers, products + self.load_products(), numbers)
         lines = loads.recon_lines(self._table("recon_feed"), keys) + loads.shop_lines(self._table("order_feed"), keys)
+        old_orders = remaining("orders", "order_feed", "recon_feed")
         items = Counter(map(itemgetter("order_id", FILE), remaining("order_items", "order_feed", "recon_feed") + lines))
         return [
             order | {"is_new": is_new, "line_count": items[order["order_id"], order[FILE]]}
-            for is_new, orders in ((False, remaining("orders", "order_feed", "recon_feed")), (True, loads.orders(lines, FILE)))
+            for is_new, orders in ((False, old_orders), (True, loads.orders(lines, FILE)))
             for order in orders
         ]
 
@@ -558,11 +559,12 @@ class Uploads(Tables):
 
         def load(file, keys):
             if file["processing_status"] not in PENDING:
-                return [], dict.fromkeys(["route", "rows_loaded", "orders_loaded"]) | {"error_message": file["error_message"] is not None}
+                no_load = dict.fromkeys(["route", "rows_loaded", "orders_loaded"])
+                return [], no_load | {"error_message": file["error_message"] is not None}
             upload = file | {"entity_type": file["entity_type_guess"], "content": contents.get(file["file_path"])}
             return self._loaded(upload, files.read(upload, file["file_name"].lower().endswith(".txt") and "tsv"), keys)
 
-        tables = {"customer": list(self._table("customers")), "product": by(self._table("products"), "product_record_id")}
+        tables = {kind: by(self._table(f"{kind}s"), f"{kind}_record_id") for kind in ("customer", "product")}
         for rows, ending in (load(file, self._keys) for file in registry):
             if ending["route"] in tables:
                 tables[ending["route"]] += by(rows, f"{ending['route']}_id")

@@ -122,14 +122,18 @@ def test_compressed_and_nested_exports_keep_their_values_as_written(spark, tmp_p
 def test_files_that_cannot_be_split_stream_through_in_small_chunks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "4kb", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     notes = [f"é: {{{number}}}\n\n," for number in range(400)]
-    files = {"a.csv": "notes\n" + "".join(f'"{note}"\n' for note in notes), "b.json": json.dumps([{"notes": note} for note in notes])}
+    files = {
+        "a.csv": "notes\n" + "".join(f'"{note}"\n' for note in notes),
+        "b.json": json.dumps([{"notes": note} for note in notes]),
+    }
     feed = read_feed_files(spark, write_files(tmp_path, files), ORDER_FEED)
     assert tuples_of(feed, "row_id", "notes") == list(enumerate(notes * 2))
 
 
 def test_a_stated_format_beats_the_ending_and_unwanted_files_stay_closed(spark, tmp_path):
     folder = write_files(tmp_path, {"a b.txt": "id\n1\n", "broken.gz": "not compressed at all"})
-    assert tuples_of(read_feed_files(spark, folder, CUSTOMER_FEED, file_format="csv", only=["a b.txt"]), "cust_id") == [("1",)]
+    feed = read_feed_files(spark, folder, CUSTOMER_FEED, file_format="csv", only=["a b.txt"])
+    assert tuples_of(feed, "cust_id") == [("1",)]
 
 
 def test_uploads_in_a_folder_are_read_or_reported(spark, tmp_path):

@@ -163,7 +163,8 @@ def test_a_reloaded_file_withdraws_its_item_numbers_and_overridden_ones_hold_aga
     def load(file, product, *numbers):
         records = [{"product_id": product, "item_id": number} for number in numbers]
         masters.load_products(warehouse, feed_frame(spark, PRODUCT_FEED, records, file), CLOCK)
-        return tuples_of(warehouse.read("product_crosswalk").where("key_kind = 'item_number'"), "source_key", "product_id")
+        item_numbers = warehouse.read("product_crosswalk").where("key_kind = 'item_number'")
+        return tuples_of(item_numbers, "source_key", "product_id")
 
     assert load("b", "B", "6") == [("6", "B")]
     assert load("a", "A", "6", "7") == [("6", "A"), ("7", "A")]
@@ -281,10 +282,12 @@ def test_an_upload_can_be_processed_again_under_another_entity_type(spark, stock
 
 
 def test_uploads_of_one_name_replace_only_their_own_rows(spark, warehouse):
-    contents = ("a/export.csv", "customer", "id\n1"), ("b/export.csv", "customer", "id\n2"), ("c/export.csv", "product", "item_code\nP")
+    people = ("a/export.csv", "customer", "id\n1"), ("b/export.csv", "customer", "id\n2")
+    files = upload_frame(spark, *people, ("c/export.csv", "product", "item_code\nP"))
     for path in (None, "/in/a/export.csv"):
-        uploads.process_uploads(warehouse, upload_frame(spark, *contents), default_column_rules(spark), CLOCK, file_path=path)
-    assert tuples_of(warehouse.read("customers"), "customer_record_id", "customer_id") == [(2, "CUST_0002"), (3, "CUST_0001")]
+        uploads.process_uploads(warehouse, files, default_column_rules(spark), CLOCK, file_path=path)
+    customers = tuples_of(warehouse.read("customers"), "customer_record_id", "customer_id")
+    assert customers == [(2, "CUST_0002"), (3, "CUST_0001")]
     assert tuples_of(warehouse.read("products"), SOURCE, "product_id") == [("export.csv", "P")]
     assert warehouse.read("customers").columns == schemas.CUSTOMERS.names
 
@@ -306,7 +309,8 @@ def test_registered_files_load_from_their_paths_with_masters_first(spark, wareho
             (tmp_path / name).write_text(content)
     with warehouse.transaction() as transaction:
         transaction.replace("file_registry", frame(spark, schemas.FILE_REGISTRY, registered))
-    counts = uploads.load_registered_files(warehouse, default_column_rules(spark), CLOCK, [0, 1, 2, 3, 9], file_format="tsv")
+    rules = default_column_rules(spark)
+    counts = uploads.load_registered_files(warehouse, rules, CLOCK, [0, 1, 2, 3, 9], file_format="tsv")
     assert counts["unregistered_ids"] == 1
     assert tuples_of(warehouse.read("orders"), SOURCE, "order_id", "customer_id") == [("lines.txt", "N", "CUST_0001")]
     statuses = [status for _, status in tuples_of(warehouse.read("file_registry"), "file_id", "processing_status")]
@@ -317,7 +321,8 @@ def test_quarantined_lines_join_their_orders_once_their_customer_arrives(spark,
     masters.load_customers(warehouse, feeds[CUSTOMER_FEED.name], CLOCK)
     masters.load_products(warehouse, feeds[PRODUCT_FEED.name], CLOCK)
     late = {"order_id": "A", "cust_id": "2", "product_id": "p", "price": "100"}
-    quarantine.load_with_quarantine(warehouse, feed_frame(spark, ORDER_FEED, [*SHOP_LINES, late]), feeds[RECON_FEED.name], CLOCK)
+    order_feed = feed_frame(spark, ORDER_FEED, [*SHOP_LINES, late])
+    quarantine.load_with_quarantine(warehouse, order_feed, feeds[RECON_FEED.name], CLOCK)
     assert (5, "2", "p", "unknown_customer") in tuples_of(
         warehouse.read("rejected_order_feed"), "row_id", "cust_id", "product_id", "reason"
     )

@@ -135,8 +135,9 @@ def test_every_prompt_is_still_asked_after_an_outage():
 
 
 def test_the_latest_usable_recorded_reply_stands_in_for_the_model(spark):
-    texts = ['{"a": "customers.age"}', 'As {column: target}, not {"b": 1}: ```{"a": "customers.email"}``` {ok}', '{"a": "cu', None]
-    recorded = frame(spark, MODEL_REPLIES, [{"reply_id": no, "header": ["a"], "reply": text} for no, text in enumerate(texts)])
+    amid_prose = 'As {column: target}, not {"b": 1}: ```{"a": "customers.email"}``` {ok}'
+    texts = enumerate(['{"a": "customers.age"}', amid_prose, '{"a": "cu', None])
+    recorded = frame(spark, MODEL_REPLIES, [{"reply_id": no, "header": ["a"], "reply": text} for no, text in texts])
     profiles = spark.createDataFrame([("customer", ["a"])], ["route", "header"])
     mappings = model_mappings(profiles, frame(spark, COLUMN_RULES, []), None, recorded=recorded)
     assert tuples_of(mappings, "target", "decided_by") == [("customers.email", "recorded_reply")]
@@ -155,7 +156,12 @@ def test_thousands_of_different_targets_are_learned(spark):
 
 def test_equal_contents_get_equal_entity_types_whatever_their_names(spark):
     either = '{"sku": "email"}\n{"sku": "phone"}'
-    files = [("a.csv", "customer", "email,phone\n1,2"), ("b.csv", "product", "sku\n1"), ("c.csv", None, either), ("c.json", None, either)]
-    uploads = [dict(zip(("upload_id", "file_name", "entity_type", "content"), (no, *file))) for no, file in enumerate(files, 1)]
-    predicted = tuples_of(learned.learn_entity_type(frame(spark, UPLOADS, uploads)), "upload_id", "predicted_type", "confidence")
+    files = [
+        {"upload_id": 1, "file_name": "a.csv", "entity_type": "customer", "content": "email,phone\n1,2"},
+        {"upload_id": 2, "file_name": "b.csv", "entity_type": "product", "content": "sku\n1"},
+        {"upload_id": 3, "file_name": "c.csv", "content": either},
+        {"upload_id": 4, "file_name": "c.json", "content": either},
+    ]
+    uploads = frame(spark, UPLOADS, files)
+    predicted = tuples_of(learned.learn_entity_type(uploads), "upload_id", "predicted_type", "confidence")
     assert predicted[2][1:] == predicted[3][1:]

@@ -67,7 +67,8 @@ def test_rows_are_numbered_without_gaps_across_slices(spark, like_a_cluster, siz
 
 def test_a_hot_or_null_leading_key_is_numbered_in_several_slices(spark):
     name = F.when(F.col("id") % 3 > 0, F.when(F.col("id") % 100 == 1, "é").otherwise("hot"))
-    numbered = number_rows(spark.range(120_000).select(name.alias("name"), F.struct("id").alias("at")), ["name", "at"], "no")
+    rows = spark.range(120_000).select(name.alias("name"), F.struct("id").alias("at"))
+    numbered = number_rows(rows, ["name", "at"], "no")
     found = numbered.select("no", "name", "at.id", F.spark_partition_id().alias("task")).toArrow().sort_by("no")
     assert found["no"].to_pylist() == list(range(1, 120_001))
     assert found == found.sort_by([("name", "ascending"), ("id", "ascending")], null_placement="at_start")
