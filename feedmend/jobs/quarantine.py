@@ -10,14 +10,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedmend.jobs.common import Counts, LoadClock, admit, as_records, replace_records, reported, staged
 from feedmend.jobs.orders import LINES_TABLE, QUARANTINE_TABLES, forget_files, known_keys
-from feedmend.operators.conform import no_rows, union_all, union_labelled
+from feedmend.operators.conform import conform, union_all, union_labelled
 from feedmend.operators.joins import distinct_keys, with_match
 from feedmend.plans import lines, orders, references
 from feedmend.plans.references import KnownKeys
-from feedmend.schemas import ORDER_FEED, ORDER_ITEMS, RECON_FEED, SOURCE, Feed
+from feedmend.schemas import ORDER_FEED, ORDER_ITEMS, RECON_FEED, SOURCE, TEXT, Feed
 from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint, scratch_table
 from feedmend.sources.warehouse import Transaction, Warehouse
@@ -51,7 +52,7 @@ def take_lines(transaction: Transaction, feeds: Mapping[Feed, DataFrame], clock:
         transaction.append(QUARANTINE_TABLES[feed], rejected)
         fates = rows.agg(*references.rejection_counts()).first().asDict()
         counts |= {f"{feed.name}_{fate}": count for fate, count in fates.items()}
-    _add_accepted(transaction, resolved, known, clock)
+    _add_accepted(transaction, resolved, clock)
     return counts
 
 
@@ -64,10 +65,10 @@ def replay_rejected_lines(warehouse: Warehouse, clock: LoadClock, known: KnownKe
     with warehouse.transaction() as transaction:
         known, resolved = known or known_keys(transaction), {}
         for feed, table in QUARANTINE_TABLES.items():
-            transaction.create(table, feed.schema.add("first_reason", "string").add("reason", "string"))
+            transaction.create(table, feed.schema.add("first_reason", TEXT).add("reason", TEXT))
             resolved[feed] = _resolved(feed, transaction.read(table), known)
             transaction.replace(table, _rejected(resolved[feed]))
-        recovered = _add_accepted(transaction, resolved, known, clock, "first_reason")
+        recovered = _add_accepted(transaction, resolved, clock, "first_reason")
     feed_name = F.get(F.lit([feed.name for feed in _RESOLVERS]), "feed_no")
     waiting = {
         feed.name: _rejected(rows).select("row_id", SOURCE, "first_reason", F.col("reason").alias("outcome"))
@@ -88,15 +89,17 @@ def _rejected(resolved: DataFrame) -> DataFrame:
 
 
 def _add_accepted(
-    transaction: Transaction, resolved: Mapping[Feed, DataFrame], known: KnownKeys, clock: LoadClock, *also: str
+    transaction: Transaction, resolved: Mapping[Feed, DataFrame], clock: LoadClock, *also: str
 ) -> DataFrame:
     """Append the accepted rows as lines and items, recompute just their orders, and return the lines."""
-    recon, shop = (
-        resolved[feed] if feed in resolved else resolve(no_rows(transaction.spark, feed.schema), known)
-        for feed, resolve in _RESOLVERS.items()
+    schema = StructType([*lines.COMBINED_LINES, *(StructField(name, TEXT) for name in also)])
+    typed = (
+        conform(typed_lines(resolved[feed]).withColumn("feed_no", F.lit(feed_no)), schema)
+        for feed_no, (feed, typed_lines) in enumerate(zip(_RESOLVERS, (lines.recon_lines, lines.shop_lines)))
+        if feed in resolved
     )
-    added = checkpoint(lines.combine(lines.recon_lines(recon), lines.shop_lines(shop), *also))
-    transaction.create(LINES_TABLE, added.drop(*also).schema)
+    added = checkpoint(union_all(typed))
+    transaction.create(LINES_TABLE, lines.COMBINED_LINES)
     transaction.create("order_items", ORDER_ITEMS)
     earlier = with_match(transaction.read(LINES_TABLE), added, _ORDER)
 

@@ -36,4 +36,4 @@ def write_arrivals(transaction: Transaction, arrived: DataFrame) -> None:
 def write_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
     """Rewrite the registry rows of just those files that have outcomes."""
     changed = registry.after_outcomes(transaction.read(REGISTRY_TABLE), outcomes)
-    transaction.upsert(REGISTRY_TABLE, changed, ["file_path"])
+    transaction.upsert(REGISTRY_TABLE, changed, ["file_path", "file_id"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedmend.functions.categories import standardize_category
 from feedmend.functions.dates import parse_timestamp
@@ -9,7 +10,7 @@ from feedmend.functions.numbers import round_money
 from feedmend.functions.text import first_filled
 from feedmend.operators.conform import union_all, with_parsed
 from feedmend.plans.cleaning_rules import STRICT, CleaningRules
-from feedmend.schemas import SOURCE
+from feedmend.schemas import NUMBER, ORDER_ITEMS, ORDERS, SOURCE, TEXT, WHOLE
 from feedmend.vocabularies import ORDER_STATUSES, PAYMENT_STATUSES, UNKNOWN
 
 _TYPED = (
@@ -36,6 +37,11 @@ SHOP_LINE_COLUMNS = (
 )
 # The order in which combined lines count: the accounts system first, then each feed as it arrived.
 LINE_ORDER = ("feed_no", "row_id")
+_TYPES = {field.name: field.dataType for field in (*ORDERS, *ORDER_ITEMS)}
+_TYPES |= {"feed_no": WHOLE, "row_id": WHOLE, "amount_paid": NUMBER, "line_status": TEXT}
+COMBINED_LINES = StructType(
+    [StructField(name, _TYPES[name]) for name in dict.fromkeys([*RECON_LINE_COLUMNS, *SHOP_LINE_COLUMNS, *LINE_ORDER])]
+)
 
 # Two line totals may differ by this much, plus this share of the trusted one.
 TOTAL_ABSOLUTE_TOLERANCE = 1e-8
