@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-Each pass points every node at the member of its neighbourhood with the lowest hash, and merges it into
-the node that this one points at. That shrinks every component by a constant factor, so even a chain of
-n links needs O(log n) passes (Boegeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020). A pass is made of aggregations and lookups, so a node with very many links is no bottleneck.
+In each pass a node goes to its neighbour of lowest hash, and from there to that one's, and is merged into
+the lower of the two. That dissolves a star or a clique at once and shrinks any other component by a
+constant factor, so even a chain of n links needs O(log n) passes (after Boegeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020). A pass is made of aggregations and lookups, so a
+node with very many links is no bottleneck.
 """
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = scratch_table(_simplified(links))
     merges = []
     while not merges or not links.isEmpty():
-        targets = _merge_targets(links, seed=len(merges))
-        merges.append(scratch_table(_relabelled(targets, "component", targets)))
+        merges.append(scratch_table(_merge_targets(links, seed=len(merges))))
         links = scratch_table(_simplified(_relabelled(_relabelled(links, "a", merges[-1]), "b", merges[-1])))
     labels = merges.pop()
     for merge in reversed(merges):
@@ -37,14 +37,12 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node of lowest hash among itself and its neighbours."""
-    hash_a, hash_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(hash_a, hash_b).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("component"))
+    """The ``component`` that each ``node`` is merged into."""
+    hashes = {name: F.xxhash64(name, F.lit(seed)) for name in ("neighbour", "beyond")}
+    both_ways = links.toDF("node", "neighbour").union(links.select("b", "a"))
+    steps = both_ways.groupBy("node").agg(F.min_by("neighbour", hashes["neighbour"]).alias("neighbour"))
+    lower = F.when(hashes["neighbour"] < hashes["beyond"], F.col("neighbour")).otherwise(F.col("beyond"))
+    return lookup(steps, steps.toDF("neighbour", "beyond"), ["neighbour"]).select("node", lower.alias("component"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
