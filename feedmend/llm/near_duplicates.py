@@ -6,9 +6,9 @@ No bucket is capped and none is expanded into pairs. Instead the work shrinks in
 2. Each bucket is led by its best-connected member. The *circle* of a leader is everyone in the buckets
    it leads, and each of them is compared with the leader. That settles a group of near copies of any
    size with about one comparison per member.
-3. Members of a circle may still resemble each other and not the leader. But a member that shares too
-   few shingles with everyone it is not yet linked to cannot gain a link. That empties the circles which
-   a common template or passage has filled.
+3. Members of a circle may still resemble each other and not the leader. But a shingle that a member
+   shares with nobody it is not yet linked to can only lower a similarity, and members with too many of
+   those cannot gain a link. That empties the circles which a common template or passage has filled.
 4. What remains is compared block against block, each tile in its own task, skipping the pairs that
    are both linked to the leader. A tile returns a spanning forest, not its pairs.
 """
@@ -18,13 +18,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmend.llm.frames import materialize, restore, set_aside, sieve
 from feedmend.llm.minhash import MinHash
 from feedmend.operators.components import connected_components
-from feedmend.operators.joins import lookup, with_match, without_match
+from feedmend.operators.joins import lookup, without_match
 
 # A block holds about this many shingles. Each member is charged some more, which bounds their number too.
 BLOCK_SHINGLES = 1 << 19
@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     circles = materialize(_circles(comparable.groupBy("digest", "buckets").agg(F.min("id").alias("id"))))
     involved = circles.select(F.explode(F.array("leader", "id")).alias("id"))
-    sets = materialize(minhash.shingle(with_match(sieve(texts, involved, "id"), involved, ["id"]).distinct()))
+    fetched = sieve(texts, involved, "id").dropDuplicates(["id"]).join(involved.distinct(), "id")
+    sets = materialize(minhash.shingle(fetched))
     compared = materialize(_compared_with_leader(circles, sets, similarity))
     unsettled = _unsettled(compared, sets, similarity)
     links = compared.where("linked").select(F.col("leader").alias("a"), F.col("id").alias("b"))
@@ -63,7 +64,7 @@ def near_duplicate_groups(
 
     smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
     representatives = comparable.groupBy("digest").agg(F.min("id").alias("node"))
-    groups = lookup(representatives, lookup(nodes, smallest, ["component"]), ["node"])
+    groups = representatives.join(lookup(nodes, smallest, ["component"]), "node", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("smallest", "node", "id"))
     return lookup(signed, groups, ["digest"]).select(
         F.col("id").alias("doc_id"),
@@ -87,48 +88,47 @@ def _is_similar(shared, size, other_size, similarity: Fraction):
 
 
 def _circles(signed: DataFrame) -> DataFrame:
-    """Each ``leader`` with the ``id`` of everyone else in the buckets that it leads."""
+    """Each ``leader`` with the ``id`` of everyone else in the buckets that it leads.
+
+    The member of the lowest ``rank`` leads: the one whose buckets are fullest. A window over an id sees
+    at most one row per band.
+    """
     postings = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = postings.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(lookup(postings, shared, ["bucket"], "inner"))
-    reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
-    best = F.min(F.struct(-F.col("reach"), "id"))["id"].alias("leader")
-    leaders = lookup(members, reach, ["id"], "inner").groupBy("bucket").agg(best)
-    led = lookup(members, leaders, ["bucket"], "inner")
-    return led.where(F.col("id") != F.col("leader")).select("leader", "id").distinct()
+    rank = F.struct((-F.sum("size").over(Window.partitionBy("id"))).alias("isolation"), "id").alias("rank")
+    members = materialize(lookup(postings, shared, ["bucket"], "inner").select("id", "bucket", rank))
+    led = lookup(members.drop("rank"), members.groupBy("bucket").agg(F.min("rank").alias("rank")), ["bucket"], "inner")
+    return led.select(F.col("rank.id").alias("leader"), "rank", "id").where(F.col("id") != F.col("leader")).distinct()
 
 
 def _compared_with_leader(circles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add whether each member is ``linked`` to its leader."""
-    pairs = lookup(lookup(circles, sets, ["id"], "inner"), sets.toDF("leader", "led_by"), ["leader"], "inner")
+    """Add whether each member is ``linked`` to its leader. Members with the same ``label`` are connected."""
+    pairs = lookup(circles.join(sets, "id"), sets.toDF("leader", "led_by"), ["leader"], "inner")
     shared = F.array_intersect("shingles", "led_by")
     sizes = (F.size(shingles).cast("long") for shingles in (shared, "shingles", "led_by"))
-    return pairs.select("leader", "id", _is_similar(*sizes, similarity).alias("linked"))
+    compared = pairs.select("leader", "rank", "id", _is_similar(*sizes, similarity).alias("linked"))
+    best_link = F.min(F.when(F.col("linked"), F.col("rank"))).over(Window.partitionBy("id"))
+    return compared.select("leader", "id", "linked", F.coalesce(best_link["id"], "id").alias("label"))
 
 
 def _unsettled(compared: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The members that could still gain a link within their circle, with the ``size`` of their sets.
+    """The members that could still gain a link within their circle, with the ``size`` of their sets."""
+    is_mixed = F.min("label") != F.max("label")
+    is_open = (is_mixed & ~F.bool_and("linked")).alias("is_open")
+    members = lookup(compared, compared.groupBy("leader").agg(is_open).where("is_open"), ["leader"], "left_semi")
 
-    Members with the same ``label`` are known to be connected.
-    """
-    parents = compared.where("linked").groupBy("id").agg(F.min("leader").alias("parent"))
-    ancestors = lookup(parents, parents.toDF("parent", "grandparent"), ["parent"])
-    label = F.least("id", "parent", "grandparent").alias("label")
-    members = lookup(compared, ancestors, ["id"]).select("leader", "id", "linked", label)
-    members = materialize(_in_mixed_circles(members))
-
-    labelled = lookup(sets, members.select("id", "label").distinct(), ["id"], "inner")
+    labelled = sets.join(members.groupBy("id").agg(F.min("label").alias("label")), "id")
     postings = labelled.select("id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    contested = postings.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-    overlaps = lookup(postings, contested, ["shingle"], "left_semi").groupBy("id", "size").count()
-    hopeful = overlaps.where(_is_similar(F.col("count"), F.col("size"), F.col("count"), similarity))
-    return materialize(_in_mixed_circles(lookup(members, materialize(hopeful.drop("count")), ["id"], "inner")))
-
+    contested = postings.groupBy("shingle").agg(is_mixed.alias("is_mixed")).where("is_mixed")
+    overlaps = lookup(postings, contested, ["shingle"], "left_semi").groupBy("id")
+    counted = overlaps.agg(F.min("size").cast("long").alias("size"), F.count("*").alias("contested"))
 
-def _in_mixed_circles(members: DataFrame) -> DataFrame:
-    is_mixed = (F.min("label") != F.max("label")) & ~F.bool_and("linked")
-    mixed = members.groupBy("leader").agg(is_mixed.alias("mixed")).where("mixed")
-    return lookup(members, mixed, ["leader"], "left_semi")
+    size, shared = F.col("size"), F.col("contested")
+    hopeful = materialize(compared.join(counted.where(_is_similar(shared, size, shared, similarity)), "id"))
+    circles = hopeful.groupBy("leader").agg(is_open, F.min(size - shared).alias("least_private")).where("is_open")
+    best_partner = shared + F.col("least_private")
+    members = lookup(hopeful, circles, ["leader"], "inner").where(_is_similar(shared, size, best_partner, similarity))
+    return members.select("leader", "id", "linked", "size")
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:
@@ -140,7 +140,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Fraction, b
 
     counts = members.groupBy("leader").agg(blocks_for(~linked).alias("loose"), blocks_for(linked).alias("bound"))
     loose, bound, lot = F.col("loose"), F.col("bound"), F.xxhash64("id")
-    dealt = lookup(lookup(members, counts, ["leader"], "inner"), sets, ["id"], "inner").select(
+    dealt = lookup(members, counts, ["leader"], "inner").join(sets, "id").select(
         "leader",
         "id",
         "shingles",
