@@ -32,7 +32,8 @@ REPEAT_WINDOW = 5
 BUCKET_RATIO = 1.02
 SMALLEST_VALUE = 1e-4
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# In Java this is anything but a space and the characters from tab to carriage return.
+_WORD_CHARACTER = r"\S"
 
 
 class Signal(NamedTuple):
