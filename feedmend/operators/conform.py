@@ -42,7 +42,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def with_parsed(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for many large expressions, about twice as fast on large tables.
+    """``withColumns`` for many large expressions, which saves over a quarter of the time on large tables.
 
     Spark compiles a whole projection into one Java method, and the JVM only interprets methods of
     more than 8,000 bytes. An expression that occurs twice, as in ``least(x, x)``, is evaluated once
