@@ -44,7 +44,7 @@ class PermutationIndex:
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         dimensions = commonest["length"] if commonest else 1
         usable = usable.where(F.size("embedding") == dimensions)
-        sample = sample_per_label(usable.withColumn("label", F.lit("pivot")), "embedding", pivots)
+        sample = sample_per_label(usable.withColumn("label", F.size("embedding")), "embedding", pivots)
         chosen = np.unique(_matrix(sample.toArrow()["embedding"], dimensions), axis=0).astype(np.float64)
         prefix = max(1, min(prefix, len(chosen)))
         return cls(chosen, prefix, materialize(_with_nearest_pivots(usable, chosen, prefix)))
