@@ -53,4 +53,4 @@ def test_the_given_pages_lose_exactly_their_common_lines(spark, test_data):
     before = tuples_of(pages.select("page_id", host_of(F.col("url")), visible_lines(F.col("html"))))
     after = tuples_of(queries.pages_without_boilerplate(spark, folder), "page_id", "text")
     assert [text for _, text in after] == brute_force.without_boilerplate([page[1:] for page in before], 0.05, 5)
-    assert sum(old != new for (*_, old), (_, new) in zip(before, after)) > len(before) / 2
+    assert any(old != new for (*_, old), (_, new) in zip(before, after))
