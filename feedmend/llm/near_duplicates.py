@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedmend.llm.frames import materialize, restore, set_aside, sieve
 from feedmend.llm.minhash import MinHash
 from feedmend.operators.components import connected_components
-from feedmend.operators.joins import lookup, without_match
+from feedmend.operators.joins import distinct_keys, lookup
 
 # A block holds about this many shingles. Each member is charged some more, which bounds their number too.
 BLOCK_SHINGLES = 1 << 19
@@ -78,7 +78,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, minhash:
     """The documents that ``near_duplicate_groups`` keeps, with their own columns. Of repeated rows one stays."""
     copies = near_duplicate_groups(documents, threshold, minhash).where(~F.col("kept"))
     rows, has_id = set_aside(documents, doc_id="doc_id"), F.col("doc_id").isNotNull()
-    originals = without_match(rows.where(has_id).dropDuplicates(["doc_id"]), copies, ["doc_id"])
+    # No id is hot once repeats are gone, so a plain join can reuse their shuffle and the texts move only once.
+    originals = rows.where(has_id).dropDuplicates(["doc_id"]).join(distinct_keys(copies, "doc_id"), "doc_id", "anti")
     return restore(originals.unionByName(rows.where(~has_id)), documents)
 
 

@@ -34,6 +34,7 @@ SMALLEST_VALUE = 1e-4
 
 # In Java this is anything but a space and the characters from tab to carriage return.
 _WORD_CHARACTER = r"\S"
+_OTHER_BLANKS = "\t\n\x0b\x0c\r"
 
 
 class Signal(NamedTuple):
@@ -97,16 +98,17 @@ def measure(rows: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     split = rows.withColumns(
         {
-            "words": F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0),
+            "words": _words(text),
+            "unusual": F.regexp_replace(text, r"[\p{Ll} ]+", ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)),
         }
     ).withColumn("distinct_lines", F.array_distinct("lines"))
     counts = {
         "n_words": F.size("words"),
         "word_chars": _characters("words"),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("unusual", F.lit(r"[^\p{L}\s\p{M}]")),
         "n_dup_lines": F.size("lines") - F.size("distinct_lines"),
         "line_chars": _characters("lines"),
         "dup_line_chars": _characters("lines") - _characters("distinct_lines"),
@@ -118,6 +120,13 @@ def measure(rows: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words))
 
 
+def _words(text: Column) -> Column:
+    """Splitting at one plain character needs no regular expression, so all blanks become spaces first."""
+    for blank in _OTHER_BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _characters(strings: str) -> Column:
     return F.length(F.concat_ws("", strings))
 
@@ -127,18 +136,20 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
 
     Each step is a column of its own, since an expression inside a lambda is evaluated per element.
     """
-    words, windows, ordered = F.col("words"), F.col("windows"), F.col("ordered")
+    windows, ordered = F.col("windows"), F.col("ordered")
 
-    def window_at(start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
+    def hashed(values: Column) -> Column:
+        return F.transform(values, lambda value: F.xxhash64(value))
 
     def has_twin(entry: Column, place: Column) -> Column:
         return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
 
-    starts = F.when(F.size(words) > REPEAT_WINDOW, F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW))
+    n_windows = F.greatest(F.size("word_hashes") - REPEAT_WINDOW + 1, F.lit(0))
+    shifted = (F.slice("word_hashes", 1 + step, n_windows) for step in range(REPEAT_WINDOW))
     entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     return (
-        rows.withColumn("windows", F.transform(starts, window_at))
+        rows.withColumn("word_hashes", hashed(F.col("words")))
+        .withColumn("windows", hashed(F.arrays_zip(*shifted)))
         .withColumn("ordered", F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(entries)))
         .withColumn("repeat_starts", F.sort_array(F.filter(ordered, has_twin)["start"]))
     )
