@@ -1,8 +1,7 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding.
 
-Texts are cut into words, each distinct word is encoded once, and words of equal length advance through
-the search together as the rows of a matrix. The ``sentencepiece`` library only reads the model and
-normalises the text. Neither direction needs a shuffle.
+Texts are cut into words, and each distinct word goes once through ``feedmend.llm.viterbi``. The
+``sentencepiece`` library only reads the model and normalises the text. Neither direction needs a shuffle.
 """
 
 import numpy as np
@@ -14,37 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedmend.llm.batches import SLICE_BYTES, cut_bytes, flat_bytes, map_texts, offsets_of, per_worker, ranges, slices
-from feedmend.llm.piece_model import HASH_BASE, NO_PIECE, WORD_START, PieceModel
+from feedmend.llm.piece_model import NO_PIECE, WORD_START, PieceModel
+from feedmend.llm.viterbi import segment
 from feedmend.llm.word_cache import WordCache, read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
-def viterbi(model: PieceModel, words: np.ndarray) -> np.ndarray:
-    """Segment each row of code points. A cell of the result holds the piece that ends there, or ``NO_PIECE``."""
-    count, length = words.shape
-    rows, codes = np.arange(count), words.astype(np.uint64) + np.uint64(1)
-    prefix_keys, best = np.zeros((count, length + 1), np.uint64), np.zeros((count, length + 1))
-    last_piece, back = np.full((count, length + 1), NO_PIECE, np.int32), np.zeros((count, length + 1), np.int32)
-    for end in range(1, length + 1):
-        prefix_keys[:, end] = prefix_keys[:, end - 1] * np.uint64(HASH_BASE) + codes[:, end - 1]
-        starts = slice(max(0, end - model.longest), end)
-        keys = prefix_keys[:, end, None] - prefix_keys[:, starts] * model.powers[end - starts.start : 0 : -1]
-        pieces = model.find(keys)
-        totals = best[:, starts] + model.step_scores(last_piece[:, starts], pieces)
-        choice = totals.argmax(axis=1)
-        best[:, end], last_piece[:, end] = totals[rows, choice], pieces[rows, choice]
-        back[:, end] = starts.start + choice
-
-    path, ends = np.full((count, length), NO_PIECE, np.int32), np.full(count, length)
-    while rows.size:
-        pieces = last_piece[rows, ends]
-        path[rows, ends - 1] = np.where(pieces == NO_PIECE, model.unknown, pieces)
-        ends = back[rows, ends]
-        rows, ends = rows[ends > 0], ends[ends > 0]
-    return path
-
-
 class PieceEncoder:
     """Turns texts into ids. A character without a piece becomes its bytes, or the unknown id if bytes have none."""
 
@@ -68,12 +43,7 @@ class PieceEncoder:
         is_cut = np.ones(len(codes) + 1, bool)
         is_cut[1:-1] = ~self._model.joinable(codes)
         is_cut[word_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        lengths, path = np.diff(cuts), np.empty(len(codes), np.int32)
-        for length in np.unique(lengths):
-            cells = cuts[:-1][lengths == length, None] + np.arange(length)
-            path[cells] = viterbi(self._model, codes[cells])
-        return self._spelt_out(path, codes, word_offsets)
+        return self._spelt_out(segment(self._model, codes, np.flatnonzero(is_cut)), codes, word_offsets)
 
     def _spelt_out(self, path: np.ndarray, codes: np.ndarray, word_offsets: np.ndarray) -> pa.ListArray:
         as_bytes = (path == self._model.unknown) & (self._byte_ids[0] != self._model.unknown)

@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from feedmend.llm import queries
+from feedmend.llm import queries, viterbi
+from feedmend.llm.piece_model import PieceModel
 from feedmend.llm.pieces import DEFAULT_MODEL, PieceEncoder, decode_pieces, encode_pieces
 from feedmend.llm.word_cache import read_vocabulary
 from tests.helpers import rows_of, tuples_of
@@ -25,6 +26,12 @@ def glued_pieces(library, count):
     return ["".join(dice.choices(pieces[: dice.choice([300, 40_000])], k=dice.randint(1, 6))) for _ in range(count)]
 
 
+def unbroken_runs(length):
+    dice = random.Random(length)
+    drawn = ["".join(dice.choices(alphabet, k=length)) for alphabet in ("ACGT", "aenrst", "-=")]
+    return [*drawn, *((unit * length)[:length] for unit in ("a", " ", "=", "ha"))]
+
+
 def test_the_search_finds_the_ids_that_merging_gives(library):
     runs = [character * count for character in " -a=." for count in range(1, 70)]
     texts = [*glued_pieces(library, 20_000), *runs, *ODD_TEXTS[1:]]
@@ -41,6 +48,23 @@ def test_under_a_unigram_model_the_search_finds_a_path_of_the_best_score(library
         assert sum(unigram.get_score(ids)) == sum(unigram.get_score(best))
 
 
+def test_unbroken_runs_get_the_librarys_ids_without_a_probe_per_character(library, monkeypatch):
+    texts = [run for length in (*range(15, 300, 7), 4095, 4096, 4097, 8192, 30_000) for run in unbroken_runs(length)]
+    probes, step_scores = [], PieceModel.step_scores
+    monkeypatch.setattr(PieceModel, "step_scores", lambda *arguments: probes.append(1) or step_scores(*arguments))
+    assert PieceEncoder(read_vocabulary(DEFAULT_MODEL)).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert len(probes) < 2 * viterbi.LONGEST_BATCHED
+
+
+@pytest.mark.parametrize("suffix", [b"", AS_UNIGRAM], ids=["bpe", "unigram"])
+def test_a_word_gets_the_same_path_alone_as_in_a_batch(library, monkeypatch, suffix):
+    definition = read_vocabulary(DEFAULT_MODEL) + suffix
+    texts = pa.array([*glued_pieces(library, 200), *unbroken_runs(100), ""])
+    together = PieceEncoder(definition).encode(texts)
+    monkeypatch.setattr(viterbi, "LONGEST_BATCHED", 1)
+    assert PieceEncoder(definition).encode(texts) == together
+
+
 def test_odd_and_long_texts_survive_the_round_trip(spark, library):
     rows = numbered([*ODD_TEXTS, prose(0, 400_000), "ab" * 5000]) + [{"doc_id": None, "text": "same"}] * 2
     corpus = with_clashing_columns(documents(spark, rows), "ids")
