@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any, TypeVar
 
 import numpy as np
@@ -70,6 +70,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """One list per array, of which there must be at least one."""
+    return pa.ListArray.from_arrays(offsets_of([len(values) for values in arrays]), np.concatenate(arrays))
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges of those starts and lengths, one after another."""
     offsets = offsets_of(lengths)

@@ -8,17 +8,20 @@ A few words make a whole text toxic, while all others are noise that a small tra
 fitted to. So only the n-grams that lean most towards toxic texts get an embedding, on a scale that
 grows with their leaning; all others count in the average as zero.
 
-The model is fitted in one task on a bounded sample. Its size is fixed, and it is applied without a shuffle.
+The texts of a bounded sample are counted and reduced to bags by many tasks. The task that fits the model
+gets only the bags, so long texts cannot fill it. The model's size is fixed, and it is applied without a shuffle.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.llm.batches import map_texts, per_worker
+from feedmend.llm.batches import as_lists, map_texts, per_worker
 from feedmend.llm.frames import materialize, sample_per_label
 from feedmend.llm.subwords import Subwords
 from feedmend.operators.joins import lookup
@@ -33,6 +36,8 @@ _PADDING_GRAMS = 300
 _PER = 1000
 # In finding an n-gram's leaning, one text counts with at most this frequency.
 _FREQUENCY_CEILING = 0.5
+# Frequencies are added up as whole multiples of this, so that their order does not matter.
+_FREQUENCY_UNIT = 2.0**-32
 _COMMONNESS_PENALTY = 30
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 200, 0.05, 3e-4
 
@@ -59,18 +64,21 @@ def train_toxicity_model(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     labelled = materialize(lookup(texts.drop("text"), known.distinct(), ["doc_id"], "inner"))
     sample = F.broadcast(sample_per_label(labelled, "text_hash", texts_per_class))
+    chosen = materialize(texts.join(sample, "text_hash").select("label", "text_hash", "text").distinct())
+    class_sizes = np.array(chosen.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
+    if not class_sizes.all():
+        return _constant_model(class_sizes)
+    leanings = _leanings(chosen, class_sizes)
+    buckets = np.argsort(-leanings, kind="stable")[:vocabulary]
+    scales = leanings[buckets, None] / (leanings.max() or 1)
 
-    def fit(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by([("label", "ascending"), ("text", "ascending")])
-        model = fit_toxicity_model(examples["text"], examples["label"].to_numpy(), vocabulary)
-        return pa.table({name: [values.ravel().astype(np.float64)] for name, values in model._asdict().items()})
+    def fit(bags: pa.Table) -> pa.Table:
+        fitted = _fit(bags.sort_by([("label", "ascending"), ("text_hash", "ascending")]), scales)
+        return pa.table([[values.ravel()] for values in fitted], names=["embeddings", "weights", "bias"])
 
-    chosen = texts.join(sample, "text_hash").select("label", "text").distinct()
-    fields = ", ".join(f"{name} array<double>" for name in ToxicityModel._fields)
-    if not (fitted := chosen.groupBy().applyInArrow(fit, fields).collect()):
-        return _constant_model(np.zeros(2))
-    buckets, embeddings, weights, bias = map(np.array, fitted[0])
-    return ToxicityModel(buckets.astype(int), embeddings.reshape(-1, DIMENSIONS), weights.reshape(-1, 2), bias)
+    fields = "embeddings array<double>, weights array<double>, bias array<double>"
+    embeddings, weights, bias = map(np.array, _bags(chosen, buckets).groupBy().applyInArrow(fit, fields).collect()[0])
+    return ToxicityModel(buckets, embeddings.reshape(-1, DIMENSIONS), weights.reshape(-1, 2), bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,36 +104,41 @@ class _Scorer:
         return _softmax(averages @ self._weights + self._bias)[:, 1]
 
 
-def fit_toxicity_model(texts: pa.ChunkedArray, labels: np.ndarray, vocabulary: int) -> ToxicityModel:
-    """Minimise the cross-entropy, with both classes weighing the same, by full-batch Adam."""
-    class_sizes = np.bincount(labels, minlength=2)
-    if not class_sizes.all():
-        return _constant_model(class_sizes)
-    subwords = Subwords(GRAM_SIZES, GRAM_BITS)
-    leanings = _leanings(texts, labels, subwords)
-    buckets = np.argsort(-leanings, kind="stable")[:vocabulary]
-    scales, rows_of = leanings[buckets, None] / (leanings.max() or 1), _rows_of(buckets)
-    bags = [_bag(subwords.buckets(text.as_py()), rows_of) for text in texts]
-    owners = np.repeat(np.arange(len(bags)), [len(rows) for rows, _ in bags])
-    rows, frequencies = map(np.concatenate, zip(*bags))
+def _bags(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """Replace ``text`` by the ``rows`` and ``frequencies`` of its bag, which has at most one entry per bucket."""
+    spark = examples.sparkSession
+    subwords, rows_of = per_worker(spark, Subwords, GRAM_SIZES, GRAM_BITS), per_worker(spark, _rows_of, buckets)
+
+    def bagged(texts: pa.Array) -> dict:
+        rows, frequencies = zip(*(_bag(subwords().buckets(text), rows_of()) for text in texts.to_pylist()))
+        return {"rows": as_lists(rows), "frequencies": as_lists(frequencies)}
+
+    return map_texts(examples, bagged, "rows array<int>, frequencies array<double>")
+
+
+def _fit(bags: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The embeddings, weights and bias of least cross-entropy, both classes weighing the same, by full-batch Adam."""
+    labels, owners = bags["label"].to_numpy(), pc.list_parent_indices(bags["rows"]).to_numpy()
+    rows, frequencies = (pc.list_flatten(bags[name]).to_numpy() for name in ("rows", "frequencies"))
+    rows, class_sizes = rows.astype(np.intp), np.bincount(labels)
 
     def summed(values: np.ndarray, taken: np.ndarray, into: np.ndarray, size: int) -> np.ndarray:
         return np.stack([np.bincount(into, frequencies * column[taken], size) for column in values.T], axis=1)
 
-    unscaled, bias = np.zeros((len(buckets), DIMENSIONS)), np.zeros(2)
+    unscaled, bias = np.zeros((len(scales), DIMENSIONS)), np.zeros(2)
     weights = np.random.default_rng(0).normal(0, 0.5, (DIMENSIONS, 2))
     optimiser = _Adam([unscaled, weights, bias])
     for _ in range(_STEPS):
         embeddings = unscaled * scales
         probabilities = _softmax(summed(embeddings @ weights, rows, owners, len(bags)) + bias)
         errors = (probabilities - np.eye(2)[labels]) / (2 * class_sizes[labels, None])
-        by_gram = summed(errors, owners, rows, len(buckets))
+        by_gram = summed(errors, owners, rows, len(scales))
         optimiser.step(
             by_gram @ weights.T * scales + _WEIGHT_DECAY * unscaled,
             embeddings.T @ by_gram + _WEIGHT_DECAY * weights,
             errors.sum(axis=0),
         )
-    return ToxicityModel(buckets, unscaled * scales, weights, bias)
+    return unscaled * scales, weights, bias
 
 
 def _constant_model(class_sizes: np.ndarray) -> ToxicityModel:
@@ -147,14 +160,23 @@ def _bag(buckets: np.ndarray, rows_of: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return rows, counts * _PER / (len(buckets) + _PADDING_GRAMS)
 
 
-def _leanings(texts: pa.ChunkedArray, labels: np.ndarray, subwords: Subwords) -> np.ndarray:
+def _leanings(examples: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
     """Each n-gram's part in the divergence of toxic from clean texts, less the more common it is in clean ones."""
-    means, class_sizes = np.zeros((2, 1 << GRAM_BITS)), np.bincount(labels)
-    for text, label in zip(texts, labels):
-        buckets, counts = subwords.counts(text.as_py())
-        frequencies = counts * _PER / (counts.sum() + _PADDING_GRAMS)
-        means[label, buckets] += np.minimum(frequencies, _FREQUENCY_CEILING) / class_sizes[label]
-    (clean, toxic), one_text = means, _FREQUENCY_CEILING / class_sizes[1]
+    shape = (2, 1 << GRAM_BITS)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, sums = Subwords(GRAM_SIZES, GRAM_BITS), np.zeros(shape, np.int64)
+        for batch in batches:
+            for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+                buckets, counts = subwords.counts(text.as_py())
+                frequencies = np.minimum(counts * _PER / (counts.sum() + _PADDING_GRAMS), _FREQUENCY_CEILING)
+                sums[label, buckets] += (frequencies / _FREQUENCY_UNIT).astype(np.int64)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "units": sums[sums > 0]})
+
+    partial_sums = examples.select("label", "text").mapInArrow(add_up, "cell long, units long")
+    totals, sums = partial_sums.groupBy("cell").agg(F.sum("units").alias("units")).toArrow(), np.zeros(shape)
+    sums.flat[totals["cell"].to_numpy()] = totals["units"].to_numpy() * _FREQUENCY_UNIT
+    (clean, toxic), one_text = sums / class_sizes[:, None], _FREQUENCY_CEILING / class_sizes[1]
     divergence = np.maximum(toxic - clean, 0) * np.log((toxic + one_text) / (clean + one_text))
     return divergence / (1 + _COMMONNESS_PENALTY * clean)
 
