@@ -5,8 +5,8 @@ language are clustered by spherical k-means, so that a language written in sever
 gets a centroid for each, and a text belongs to the centroid of the largest cosine.
 
 Document frequencies are counted over all training texts. Each language is clustered in its own task,
-on a bounded sample. The model's size depends on the number of languages alone, and it is applied
-without a shuffle.
+which gets the vectors of a bounded sample and no text. The model's size depends on the number of
+languages alone, and it is applied without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,15 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmend.llm.batches import map_texts, per_worker
+from feedmend.llm.batches import as_lists, map_texts, per_worker
 from feedmend.llm.frames import materialize, sample_per_label
 from feedmend.llm.subwords import Subwords
 
 UNDETERMINED = "und"
 GRAM_SIZES = (1, 2, 3, 4)
 GRAM_BITS = 16
-# At 256 KB each, this many centroids are the most that is collected and broadcast.
-MAX_CENTROIDS = 1024
 
 _CLUSTERING_PASSES = 8
 # Short texts lie further from every centroid, so typical cosines are kept by the logarithm of the number of n-grams.
@@ -42,24 +40,27 @@ class LanguageModel(NamedTuple):
     typical_cosines: np.ndarray
 
 
-def train_language_model(labelled: DataFrame, centroids: int = 4, texts_per_language: int = 2000) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, centroids: int = 4, texts_per_language: int = 2000, max_centroids: int = 1024
+) -> LanguageModel:
     """Fit up to ``centroids`` per ``lang`` on at most ``texts_per_language`` distinct values of ``text``.
 
     Rows without a language or a letter teach nothing. Without any other rows the model knows no language.
+    The model is collected and broadcast, at 256 KB a centroid, so one that could exceed ``max_centroids`` is
+    refused before any work is done. No language is ever left out to fit.
     """
     has_letter = F.col("text").rlike(r"\p{L}")
     examples = labelled.select(F.col("lang").alias("label"), "text").where(F.col("label").isNotNull() & has_letter)
+    if (needed := centroids * examples.select("label").distinct().count()) > max_centroids:
+        raise ValueError(f"These languages need up to {needed} centroids: raise max_centroids, or use fewer for each")
     idf = _inverse_document_frequencies(examples)
 
-    def cluster(texts: pa.Table) -> pa.Table:
-        return _cluster(texts, idf, centroids)
+    def cluster(vectors: pa.Table) -> pa.Table:
+        return _cluster(vectors, centroids)
 
-    sample = sample_per_label(examples, "text", texts_per_language).groupBy("label")
+    sample = _vectors(sample_per_label(examples, "text", texts_per_language), idf).groupBy("label")
     fields = "label string, no int, centre array<float>, typical array<float>"
-    fitted = materialize(sample.applyInArrow(cluster, fields))
-    if fitted.count() > MAX_CENTROIDS:
-        raise ValueError(f"A model holds at most {MAX_CENTROIDS} centroids: use fewer per language")
-    found = fitted.toArrow().sort_by([("label", "ascending"), ("no", "ascending")])
+    found = sample.applyInArrow(cluster, fields).toArrow().sort_by([("label", "ascending"), ("no", "ascending")])
     centres = pc.list_flatten(found["centre"]).to_numpy().reshape(-1, len(idf))
     typical = pc.list_flatten(found["typical"]).to_numpy().reshape(-1, len(_SIZE_CLASSES))
     return LanguageModel(idf, found["label"].to_pylist(), np.ascontiguousarray(centres.T), typical)
@@ -112,14 +113,27 @@ def _unit_weights(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> n
     return weights / (np.linalg.norm(weights) or 1)
 
 
-def _cluster(examples: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
-    """Spherical k-means on the texts of one language, starting from an arbitrary but fixed partition."""
-    counted = map(Subwords(GRAM_SIZES, GRAM_BITS).counts, sorted(examples["text"].to_pylist()))
-    vectors = [(buckets, _unit_weights(buckets, counts, idf)) for buckets, counts in counted]
+def _vectors(examples: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Replace ``text`` by its ``text_hash``, and the ``buckets`` and ``weights`` of its unit vector."""
+    subwords = per_worker(examples.sparkSession, Subwords, GRAM_SIZES, GRAM_BITS)
+
+    def weighted(texts: pa.Array) -> dict:
+        counted = [subwords().counts(text) for text in texts.to_pylist()]
+        weights = [_unit_weights(buckets, counts, idf) for buckets, counts in counted]
+        return {"buckets": as_lists([buckets for buckets, _ in counted]), "weights": as_lists(weights)}
+
+    hashed = examples.withColumn("text_hash", F.xxhash64("text"))
+    return map_texts(hashed, weighted, "buckets array<int>, weights array<float>")
+
+
+def _cluster(examples: pa.Table, count: int) -> pa.Table:
+    """Spherical k-means on the vectors of one language, starting from an arbitrary but fixed partition."""
+    order = pc.sort_indices(examples["text_hash"]).to_pylist()
+    vectors = [[examples[name][no].values.to_numpy() for name in ("buckets", "weights")] for no in order]
     clusters = np.random.default_rng(0).permutation(len(vectors)) % count
     for _ in range(_CLUSTERING_PASSES):
         used, clusters = np.unique(clusters, return_inverse=True)
-        centres = np.zeros((len(idf), len(used)), np.float32)
+        centres = np.zeros((1 << GRAM_BITS, len(used)), np.float32)
         for (buckets, weights), cluster in zip(vectors, clusters):
             centres[buckets, cluster] += weights
         centres /= np.maximum(np.linalg.norm(centres, axis=0), 1e-9)

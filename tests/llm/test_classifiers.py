@@ -50,6 +50,13 @@ def test_without_training_texts_no_language_is_determined(spark):
     assert rows_of(identify_language(documents(spark, []), model)) == []
 
 
+def test_a_model_too_large_to_broadcast_is_refused_until_the_bound_is_raised(spark):
+    corpus = documents(spark, [{"text": prose(no, 30), "lang": f"l{no}"} for no in range(5)])
+    with pytest.raises(ValueError, match="max_centroids"):
+        train_language_model(corpus, centroids=2, max_centroids=9)
+    assert len(set(train_language_model(corpus, centroids=2, max_centroids=10).languages)) == 5
+
+
 def test_held_out_documents_get_their_language(spark, test_data):
     truth = {row["doc_id"]: row["lang"] for row in given_table(test_data, "documents")}
     found = rows_of(queries.document_languages(spark, str(test_data / "sf0.01")))
@@ -73,6 +80,14 @@ def test_misspellings_that_training_never_saw_are_toxic_too(spark):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_training_on_long_and_odd_texts_does_not_depend_on_the_partitioning(spark, settings):
+    texts = [*(f"{prose(no, 30)} {INSULTS[0] * (no % 2)}" for no in range(20)), prose(20, 100_000), *ODD_TEXTS]
+    corpus, known = documents(spark, numbered(texts)), labels(spark, [no % 2 for no in range(len(texts))])
+    in_one_task = train_toxicity_model(corpus, known, vocabulary=64)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert all(map(np.array_equal, in_one_task, train_toxicity_model(corpus, known, vocabulary=64)))
+
+
 @pytest.mark.parametrize(("known", "is_toxic"), [([], False), ([0, 0], False), ([1, 1], True)])
 def test_labels_of_one_class_or_none_give_one_score(spark, known, is_toxic):
     corpus = documents(spark, numbered(["first", "second"]))
