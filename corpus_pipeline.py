@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the previous one left, and the folder of tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. ``python corpus_pipeline.py TABLES WAREHOUSE`` runs them
+all, and resumes where it stopped.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +20,9 @@ from feedmend.llm.packing import pack_documents
 from feedmend.llm.personal_data import mask_personal_data
 from feedmend.llm.quality import filter_quality
 from feedmend.llm.queries import read_table
+from feedmend.llm.staging import run_stages
+from feedmend.session import build_session
+from feedmend.sources.warehouse import Warehouse
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -63,3 +72,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Like ``run``, but each result stays in the warehouse, and a stage that is there already is not run again."""
+    spark = warehouse.spark
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(warehouse, spark.read.parquet(f"{sf_dir}/documents.parquet"), stages)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus from the command line, in the active session if there is one."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("warehouse", help="the folder for the result of every stage; name it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedmend").setLevel(logging.INFO)
+    prepare(Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse), options.tables)
+
+
+if __name__ == "__main__":
+    main()

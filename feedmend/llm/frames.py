@@ -1,6 +1,9 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on the executors."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmend.operators.joins import lookup
@@ -11,15 +14,21 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SIEVE_WORDS = 1 << 19
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each query as soon as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return scratch_table(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def _aside(position: int) -> str:
