@@ -82,6 +82,11 @@ def total_disagrees() -> Column:
 
 def recon_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """The accepted lines of ``resolve_recon_lines``, with all of ``RECON_LINE_COLUMNS``."""
+    return parse_recon_lines(_accepted(resolved), rules)
+
+
+def parse_recon_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
+    """Like ``recon_lines``, but rejected lines stay."""
     parsed = {
         "order_date": parse_timestamp(F.col("transaction_date")),
         **recon_total_fields(rules),
@@ -95,11 +100,16 @@ def recon_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame
         "delivery_status": standardize_category(F.col("delivery_status"), ORDER_STATUSES),
         "original_line_identifier": F.concat_ws("_", "transaction_ref", F.lit("RECON"), "item_reference", "row_no"),
     }
-    return with_parsed(_accepted(resolved), parsed).withColumns(derived)
+    return with_parsed(resolved, parsed).withColumns(derived)
 
 
 def shop_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
-    """The accepted lines of ``resolve_shop_lines``, with all of ``SHOP_LINE_COLUMNS``.
+    """The accepted lines of ``resolve_shop_lines``, with all of ``SHOP_LINE_COLUMNS``."""
+    return parse_shop_lines(_accepted(resolved), rules)
+
+
+def parse_shop_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
+    """Like ``shop_lines``, but rejected lines stay.
 
     Of two redundant columns one is chosen before parsing, so an unreadable value does not fall back.
     """
@@ -122,7 +132,7 @@ def shop_lines(resolved: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
         "line_status": standardize_category(F.col("order_status"), ORDER_STATUSES),
         "original_line_identifier": F.concat_ws("_", "order_id", F.lit("UNSTR"), "product_id", item, "row_no"),
     }
-    typed = _accepted(resolved)
+    typed = resolved
     for step in (chosen, parsed, derived):
         typed = with_parsed(typed, step)
     return typed.withColumn("amount_paid", round_money(amount_due()))

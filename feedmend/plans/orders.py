@@ -63,6 +63,11 @@ def _cascaded_status() -> Column:
     return F.coalesce("delivery_status", "line_status")
 
 
+def _first_value(name: str) -> Column:
+    """Aggregate: the value on the first line that has one."""
+    return F.min(F.when(F.col(name).isNotNull(), F.struct(*LINE_ORDER, name)))[name]
+
+
 def roll_up(lines: DataFrame, per: Sequence[str] = (), *, cascade_status: bool = False) -> DataFrame:
     """One order per ``order_id`` of combined lines, or per id and file if ``per`` names the file's columns.
 
@@ -72,12 +77,13 @@ def roll_up(lines: DataFrame, per: Sequence[str] = (), *, cascade_status: bool =
     """
     position = F.struct(*LINE_ORDER)
     first_values = (
-        or_default(F.min_by(name, F.when(F.col(name).isNotNull(), position)), default).alias(name)
+        or_default(_first_value(name), default).alias(name)
         for name, default in _FIRST_VALUES.items()
         if name not in per
     )
     totals = _rounded_with_net({total: sum_money(F.col(amount)) for total, amount in _TOTALS.items()})
-    orders = lines.groupBy(*per, "order_id").agg(
+    # Spark sorts the lines to group them. Names and ids begin alike, so a hash in front tells them apart sooner.
+    orders = lines.groupBy(F.xxhash64(*per, "order_id").alias("_hash"), *per, "order_id").agg(
         *first_values,
         *(total.alias(name) for name, total in totals.items()),
         F.min("order_date").alias("order_date"),
@@ -87,7 +93,7 @@ def roll_up(lines: DataFrame, per: Sequence[str] = (), *, cascade_status: bool =
         F.array_join(F.sort_array(F.collect_set("notes")), "; ").alias("notes"),
     )
     finished = {"order_status": _winner(F.col("tally")), "notes": F.nullif("notes", F.lit(""))}
-    return orders.withColumns(finished).drop("tally")
+    return orders.withColumns(finished).drop("_hash", "tally")
 
 
 def running_orders(parts: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from feedmend.operators.joins import chain_lookups, distinct_keys, lookup, witho
 from feedmend.plans.customers import with_customer_id
 
 MISSING_ORDER, UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT = REJECTIONS = ("missing_order", "unknown_customer", "unknown_product")
+# The columns that resolving overwrites in a feed that has them.
+SETTLED_COLUMNS = ("order_id", "cust_id", "customer_id", "product_id")
 
 
 class KnownKeys(NamedTuple):

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from feedmend.operators.conform import conform, no_rows, union_labelled
 from feedmend.operators.joins import with_match, without_match
+from feedmend.operators.sizing import fits_broadcast
 from feedmend.schemas import OWNER, SOURCE, TEXT, WHOLE
 from feedmend.sources.filesystem import Folder, literal_path, path_of_uri
 from feedmend.sources.scratch import scratch_table
@@ -154,10 +155,22 @@ class Transaction(Snapshot):
         schema = _without_owner(rows.schema).jsonValue()
         self._tables[table] = Table(schema=schema, files=[], folders=[self._write(table, rows)])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, fitted to the table's columns, without rewriting the old ones."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows, fitted to the table's columns, without rewriting the old ones. Returns them as stored."""
         folder = self._write(table, conform(rows, self._stored_schema(table)))
         self._table(table)["folders"].append(folder)
+        return self._scan(self.schema(table), [folder])
+
+    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, which should be cheap to read, in all its columns.
+
+        Of a large table only those columns are searched, and only the files with a match are read whole.
+        """
+        rows = self.read(table)
+        if not fits_broadcast(rows):
+            paths, keys = self._find(table, keys)
+            rows = self._scan(self.schema(table), paths)
+        return with_match(rows, keys, keys.columns)
 
     def upsert(self, table: str, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None) -> None:
         """Replace the stored rows that match ``keys`` in the columns ``on`` by ``rows``.
@@ -182,7 +195,7 @@ class Transaction(Snapshot):
         self._look_into_folders(table)
         small = [file["path"] for file in self._table(table)["files"] if file["rows"] < below_rows]
         if len(small) > 1:
-            self._rewrite(table, small, self._scan(self._stored_schema(table), small))
+            self._rewrite(table, small, self._clustered(table, self._scan(self._stored_schema(table), small)))
 
     def last_id(self, table: str) -> int:
         """The largest value of the table's first column, or 0 if there is none. Known files are not read for it."""
@@ -202,25 +215,55 @@ class Transaction(Snapshot):
     def _stored_schema(self, table: str) -> StructType:
         return StructType([*self.schema(table), StructField(OWNER, TEXT)])
 
-    def _remove(self, table: str, keys: DataFrame, on: Sequence[str]) -> None:
-        """Key ranges rule out most files; the key columns of the others tell which really hold a match."""
+    def _find(self, table: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The files that hold some of the ``keys``, and the keys to look for in them.
+
+        Key ranges rule out most files; the key columns of the others tell which really hold a match. Many keys
+        are narrowed to the stored ones, which are often few enough to meet the wide rows without a shuffle.
+        """
         self._look_into_folders(table)
-        schema, key = self._stored_schema(table), self._key_of(table)
-        candidates = self._paths(table)
+        key, on = self._key_of(table), keys.columns
+        candidates, may_match = self._paths(table), F.lit(True)
         if key in on and len(candidates) > 1:
-            candidates = self._paths(table, *keys.agg(F.min(key), F.max(key)).first())
+            first, last = keys.agg(F.min(key), F.max(key)).first()
+            candidates = [] if first is None else self._paths(table, first, last)
+            if ranges := self._key_ranges(table, candidates):
+                firsts, lasts = zip(*ranges)
+                may_match = F.col(key).between(max(first, min(firsts)), min(last, max(lasts)))
         if not candidates:
+            return [], keys
+        stored = self._scan(self._stored_schema(table), candidates).where(may_match)
+        found = _matching(stored.select(*on, F.col("_metadata.file_path").alias("_uri")), keys.where(may_match))
+        if not fits_broadcast(keys):
+            found = scratch_table(found)
+            keys = found.select(*on)
+        # Spark groups long texts much faster as bytes.
+        files = found.select(F.col("_uri").cast("binary")).distinct().select(path_of_uri(F.col("_uri").cast(TEXT)))
+        return [path for (path,) in files.collect()], keys
+
+    def _key_ranges(self, table: str, paths: list[str]) -> list[tuple[str, str]]:
+        """The first and last key of each of those files that has any, sorted."""
+        wanted = set(paths)
+        files = (file for file in self._table(table)["files"] if file["path"] in wanted)
+        return sorted((file["first_key"], file["last_key"]) for file in files if file["first_key"] is not None)
+
+    def _remove(self, table: str, keys: DataFrame, on: Sequence[str]) -> None:
+        """The other rows are sorted anew only if their files overlap, or if the join has to deal them out."""
+        affected, keys = self._find(table, keys.select(*on))
+        if not affected:
             return
-        stored_keys = self._scan(schema, candidates).select(*on, F.col("_metadata.file_path").alias("_uri"))
-        files = with_match(stored_keys, keys, on).select("_uri").distinct()
-        if affected := [path for (path,) in files.select(path_of_uri(F.col("_uri"))).collect()]:
-            self._rewrite(table, affected, without_match(self._scan(schema, affected), keys, on))
+        rest = without_match(self._scan(self._stored_schema(table), affected), keys, on)
+        ranges = self._key_ranges(table, affected)
+        apart = len(ranges) == len(affected) and all(one[1] <= other[0] for one, other in itertools.pairwise(ranges))
+        self._rewrite(table, affected, rest if apart and fits_broadcast(keys) else self._clustered(table, rest))
 
-    def _rewrite(self, table: str, paths: list[str], rows: DataFrame) -> None:
+    def _clustered(self, table: str, rows: DataFrame) -> DataFrame:
         """The first column follows the key in the order, so that the rows of a hot key still part."""
-        order = [name for name in (self._key_of(table), rows.columns[0]) if name]
+        return rows.orderBy(*(name for name in (self._key_of(table), rows.columns[0]) if name))
+
+    def _rewrite(self, table: str, paths: list[str], rows: DataFrame) -> None:
         stored, replaced = self._table(table), set(paths)
-        stored["folders"].append(self._write(table, rows.orderBy(*order)))
+        stored["folders"].append(self._write(table, rows))
         stored["files"] = [file for file in stored["files"] if file["path"] not in replaced]
 
     def _look_into_folders(self, *tables: str) -> None:
@@ -250,6 +293,13 @@ class Transaction(Snapshot):
         return folder
 
 
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``with_match`` in all columns of ``keys``. Names and ids begin alike, so the join sorts by their hash first."""
+    texts = [field.name for field in keys.schema if field.dataType == TEXT == rows.schema[field.name].dataType]
+    hashed = (side.withColumn("_hash", F.xxhash64(F.lit(0), *texts)) for side in (rows, keys))
+    return with_match(*hashed, ["_hash", *keys.columns]).drop("_hash")
+
+
 def _without_owner(schema: StructType) -> StructType:
     return StructType([field for field in schema if field.name != OWNER])
 

@@ -336,3 +336,20 @@ def test_quarantined_lines_join_their_orders_once_their_customer_arrives(spark,
         assert totals == [("A", 3, 148.0), ("B", 1, 0.0), ("T", 1, 5.0)]
         assert tuples_of(warehouse.read("order_items"), "order_item_record_id") == [(no,) for no in range(1, 6)]
     assert tuples_of(warehouse.read("rejected_order_feed"), "reason") == [("missing_order",), ("unknown_product",)]
+
+
+def test_rejected_rows_stay_whole_without_going_through_the_joins_twice(spark, stocked, monkeypatch):
+    def resolve_and_note_columns(rows, known):
+        joined.append(rows.schema.simpleString())
+        return resolve(rows, known)
+
+    joined, resolve = [], quarantine._RESOLVERS[ORDER_FEED]
+    monkeypatch.setitem(quarantine._RESOLVERS, ORDER_FEED, resolve_and_note_columns)
+    raw = {
+        feed: feed_frame(spark, feed, [{name: f" raw  {name}" for name in feed.columns}, {}])
+        for feed in (ORDER_FEED, RECON_FEED)
+    }
+    quarantine.load_with_quarantine(stocked, *raw.values(), CLOCK)
+    for feed, rows in raw.items():
+        assert tuples_of(stocked.read(f"rejected_{feed.name}"), *rows.columns) == tuples_of(rows)
+    assert [columns.count("shipping_address") for columns in joined] == [1]

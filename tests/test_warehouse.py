@@ -1,11 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmend.schemas import SOURCE
 from feedmend.sources.scratch import checkpoint, scratch_folder
-from feedmend.sources.warehouse import StreamMismatchError, UnknownTableError, Warehouse
+from feedmend.sources.warehouse import StreamMismatchError, Transaction, UnknownTableError, Warehouse
 from tests.helpers import frame, tuples_of
 
 SCHEMA = StructType().add("key", "string").add("value", "long")
@@ -102,6 +103,37 @@ def test_only_the_files_that_hold_a_key_are_rewritten_or_opened(spark, warehouse
     assert (len(warehouse.read("t").inputFiles()), warehouse.read("t").count()) == (1, 3)
 
 
+def test_many_keys_that_match_few_rows_do_not_shuffle_the_other_rows(spark, warehouse, settings, monkeypatch):
+    def write_and_note_plan(transaction, table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(transaction, table, rows)
+
+    with warehouse.transaction() as transaction:
+        transaction.replace("t", pairs(spark, a=1, b=2, c=3).toDF(SOURCE, "value").coalesce(1))
+    plans, write = [], Transaction._write
+    monkeypatch.setattr(Transaction, "_write", write_and_note_plan)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    keys = spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    with warehouse.transaction() as transaction:
+        transaction.delete("t", keys.union(pairs(spark, b=0).select("key")).toDF(SOURCE))
+    assert tuples_of(warehouse.read("t")) == [("a", 1), ("c", 3)]
+    assert [plan.partition("FileScan")[0].count("Exchange") for plan in plans] == [0]
+
+
+def test_matching_rows_of_a_large_table_are_read_from_their_files_alone(spark, stocked, like_a_cluster):
+    def rows(*keys):
+        return frame(spark, SCHEMA, [{"key": key, "value": 7} for key in keys]).coalesce(1)
+
+    with stocked.transaction() as transaction:
+        transaction.append("t", rows(None))
+        transaction.append("t", rows("d", "z"))
+        holder = transaction.append("t", rows("m", "m", "n", "o", None))
+        found = transaction.read_matching("t", rows("e", "m", "o", "o", None).select("key"))
+        assert tuples_of(found) == [("m", 7), ("m", 7), ("o", 7)]
+        assert set(found.inputFiles()) & set(transaction.read("t").inputFiles()) == set(holder.inputFiles())
+        assert tuples_of(transaction.read_matching("t", rows(None).select("key"))) == []
+
+
 def test_rows_are_replaced_under_a_path_with_odd_characters(spark, tmp_path):
     with Warehouse(spark, str(tmp_path / "a [1]+%20")).transaction() as transaction:
         transaction.replace("t", pairs(spark, a=1, b=2))
