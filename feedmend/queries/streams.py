@@ -26,8 +26,7 @@ def stream_unified_load(spark: SparkSession, folder: str) -> DataFrame:
     """All orders, old and new, after the four feeds have been streamed into copies of the stored tables."""
     tables, order = TableFolder(spark, folder), ["order_id", SOURCE]
     warehouse = tables.trial_warehouse(*UNIFIED_TABLES)
-    feeds = {feed.name: tables.read_as_written(feed.name) for feed in FEEDS}
-    streams = {name: files.replay(rows, scratch_folder(spark, "arrivals"), batches=2) for name, rows in feeds.items()}
+    streams = {feed.name: files.replay_parquet(spark, tables.path(feed.name), batches=2) for feed in FEEDS}
     unified.stream_unified_load(warehouse, streams, CLOCK)
     items = warehouse.read("order_items").groupBy(*order).agg(F.count("*").alias("items"))
     streamed = unified.streamed_files(warehouse, "orders")

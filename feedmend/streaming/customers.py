@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmend.operators.joins import distinct_keys, with_match, without_match
+from feedmend.operators.joins import distinct_keys, without_match
 from feedmend.plans import customers
 from feedmend.schemas import CUSTOMERS, SOURCE, business_columns
-from feedmend.sources.scratch import checkpoint
+from feedmend.sources.scratch import checkpoint, scratch_table
 from feedmend.sources.warehouse import Transaction
 from feedmend.streaming.sink import WarehouseSink
 
@@ -53,9 +53,11 @@ def as_candidates(customer_feed: DataFrame, as_of: date) -> DataFrame:
 def merge_candidates(transaction: Transaction, table: str, batch: DataFrame) -> Merge:
     """Merge a batch of ``as_candidates`` into the table of each id's best record."""
     transaction.create(table, batch.schema)
-    batch, candidates = checkpoint(batch), transaction.read(table)
-    contenders = checkpoint(with_match(candidates, batch, _ID).unionByName(batch))
-    winners, contested = customers.best_per_id(contenders), distinct_keys(contenders, *_RIVALRY)
-    rivals = without_match(with_match(candidates, contested, _RIVALRY), batch, _ID).unionByName(winners)
-    transaction.upsert(table, winners, _ID)
-    return Merge(contested, rivals, customers.best_per_email(rivals))
+    batch = checkpoint(batch)
+    earlier = scratch_table(transaction.read_matching(table, batch.select(*_ID)))
+    contenders = earlier.unionByName(batch)
+    winners = checkpoint(customers.best_per_id(contenders))
+    others = without_match(transaction.read_matching(table, contenders.select(*_RIVALRY)), earlier, _ID)
+    rivals = others.unionByName(winners)
+    transaction.upsert(table, winners, _ID, keys=earlier)
+    return Merge(distinct_keys(contenders, *_RIVALRY), rivals, customers.best_per_email(rivals))

@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedmend.operators.sizing import useful_tasks
+from feedmend.operators.sizing import keeps_cores_busy, useful_tasks
 from feedmend.sources.filesystem import Folder
 from feedmend.sources.landing import read_options
+from feedmend.sources.scratch import scratch_folder
 
 
 def arriving_files(
@@ -33,3 +34,12 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     rows_per_file = math.ceil(table.count() / (batches * useful_tasks(table)))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return arriving_files(spark, folder, table.schema, math.ceil(Folder(spark, folder).count("part-*") / batches))
+
+
+def replay_parquet(spark: SparkSession, location: str, batches: int = 3) -> DataFrame:
+    """Backfill from a Parquet table. It is streamed where it lies, unless it has too few parts for the batches."""
+    table = spark.read.parquet(location)
+    files = len(table.inputFiles())
+    if files >= max(batches, 2) and keeps_cores_busy(table, batches):
+        return arriving_files(spark, location, table.schema, math.ceil(files / batches))
+    return replay(table, scratch_folder(spark, "arrivals"), batches)

@@ -5,17 +5,18 @@ the tables end up as a batch load would leave them, however the files were cut i
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.jobs.common import CLAIMS_TABLE, LoadClock, admit, replace_records, reported, staged
 from feedmend.jobs.masters import write_crosswalk
-from feedmend.jobs.orders import forget_files
+from feedmend.jobs.orders import forget_files, known_keys
 from feedmend.jobs.quarantine import take_lines
 from feedmend.operators.joins import distinct_keys, with_match, without_match
 from feedmend.plans import products
+from feedmend.plans.references import KnownKeys
 from feedmend.schemas import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, RECON_FEED, SOURCE, Feed
 from feedmend.session import concurrently
 from feedmend.sources.scratch import checkpoint, scratch_table
@@ -34,10 +35,17 @@ def stream_unified_load(warehouse: Warehouse, streams: Mapping[str, DataFrame],
     Each batch is committed on its own. Lines that it rejects are counted in the log and wait in the
     quarantine for ``replay_rejected_lines``. Running the job again resumes it.
     """
+
+    @cache
+    def known() -> KnownKeys:
+        """Customers and products are drained before the first line, so their keys are gathered once a run."""
+        gather = (partial(checkpoint, keys) for keys in known_keys(warehouse.snapshot()))
+        return KnownKeys(*concurrently(warehouse.spark, *gather))
+
     steps: dict[Feed, Callable[..., None]] = {
         CUSTOMER_FEED: _merge_customers,
         PRODUCT_FEED: _merge_products,
-        **{feed: partial(_merge_lines, feed=feed) for feed in (RECON_FEED, ORDER_FEED)},
+        **{feed: partial(_merge_lines, feed=feed, known=known) for feed in (RECON_FEED, ORDER_FEED)},
     }
     for feed, merge in steps.items():
         if feed.name in streams:
@@ -100,6 +108,8 @@ def _merge_products(transaction: Transaction, batch: DataFrame, clock: LoadClock
     concurrently(transaction.spark, merge_records, merge_claims)
 
 
-def _merge_lines(transaction: Transaction, batch: DataFrame, feed: Feed, clock: LoadClock) -> None:
+def _merge_lines(
+    transaction: Transaction, batch: DataFrame, feed: Feed, known: Callable[[], KnownKeys], clock: LoadClock
+) -> None:
     forget_files(transaction, _new_files(transaction, batch, "orders"), "orders", "order_items")
-    reported("stream_unified_load", take_lines(transaction, {feed: batch}, clock))
+    reported("stream_unified_load", take_lines(transaction, {feed: batch}, clock, known()))

@@ -16,7 +16,7 @@ from feedmend.queries import sales
 from feedmend.sources.filesystem import Folder
 from feedmend.sources.warehouse import Warehouse
 from feedmend.streaming import customers, orders, registry, unified
-from feedmend.streaming.files import arriving_files, replay
+from feedmend.streaming.files import arriving_files, replay, replay_parquet
 from feedmend.streaming.sink import WarehouseSink
 from tests.helpers import feed_rows, frame, tuples_of
 
@@ -60,6 +60,19 @@ def test_a_replay_takes_several_batches_and_loses_nothing(spark, warehouse, tmp_
     assert (len(sizes), sum(sizes)) == (3, 100)
 
 
+@pytest.mark.parametrize(("parts", "in_place"), [(4, True), (1, False)])
+def test_a_parquet_table_is_copied_for_a_replay_only_if_it_has_too_few_parts(
+    spark, warehouse, tmp_path, parts, in_place
+):
+    batches, location = [], str(tmp_path / "table")
+    spark.range(100, numPartitions=parts).write.parquet(location)
+    stream = replay_parquet(spark, location, batches=2).select("id", "_metadata.file_path")
+    WarehouseSink(warehouse, "test").start(stream, lambda _, batch: batches.append(batch.collect())).awaitTermination()
+    assert [len(batch) for batch in batches] == [50, 50]
+    read = sorted((number, location in path) for batch in batches for number, path in batch)
+    assert read == [(number, in_place) for number in range(100)]
+
+
 def test_shop_lines_are_appended_exactly_once(run, with_masters):
     line = {"order_id": "O", "cust_id": "A", "product_id": "P"}
     run(orders.append_shop_lines, schemas.ORDER_FEED.schema, feed_rows([line, {}, line]), crash_first=True)
@@ -149,3 +162,27 @@ def test_a_streamed_customers_line_reaches_the_reports_across_restarts(spark, wa
     assert deliver_and_load(0, **masters, order_feed=line) == [("2024-02", 3.0)]
     assert deliver_and_load(1, order_feed=line | {"order_date": "2024-01-31"}) == [("2024-01", 6.0)]
     assert tuples_of(warehouse.read("order_items"), "order_item_record_id", "quantity") == [(1, 2), (2, 2)]
+
+
+def test_batches_of_large_tables_join_earlier_ones_and_share_the_known_keys(
+    spark, with_masters, tmp_path, settings, monkeypatch
+):
+    def arriving(feed, *batches):
+        for no, records in enumerate(batches):
+            rows = frame(spark, feed.schema, feed_rows(records, feed.name, 10 * no))
+            rows.coalesce(1).write.parquet(str(tmp_path / feed.name), "append")
+        return {feed.name: arriving_files(spark, str(tmp_path / feed.name), feed.schema, files_per_batch=1)}
+
+    gathered, known_keys = [], unified.known_keys
+    monkeypatch.setattr(unified, "known_keys", lambda snapshot: gathered.append(snapshot) or known_keys(snapshot))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rivals = [{"cust_id": "C", "customer_id": "9", "email": "x"}, {"cust_id": "D", "email": "x"}]
+    line = {"order_id": "O", "cust_id": "D", "product_id": "P", "price": "2"}
+    streams = arriving(schemas.CUSTOMER_FEED, rivals, [{"cust_id": "C", "customer_id": "1"}])
+    streams |= arriving(schemas.ORDER_FEED, [line, line | {"order_id": "N"}], [line, line | {"order_id": "Q"}])
+    unified.stream_unified_load(with_masters, streams, LoadClock())
+    emails = tuples_of(with_masters.read("customers"), "customer_id", "email")
+    assert emails == [("A", None), ("B", None), ("C", None), ("D", "x")]
+    totals = tuples_of(with_masters.read("orders"), "order_id", "line_count", "order_total_value_net")
+    assert totals == [("N", 1, 2.0), ("O", 2, 4.0), ("Q", 1, 2.0)]
+    assert len(gathered) == 1
