Leave file contents where they are read in process_uploads

Symptom: process_uploads shuffled 123 MB for 0.03 GB of input.
Evidence: Every file was shuffled twice before any cleaning: 25 MB of contents in the join that picks each path's latest upload, and 37 MB of parsed blocks, dealt out anew whatever the file's size.
Fix: Drop the superseded uploads by id in the scan, and deal out only the blocks past a file's first 20,000 records. No broadcast is forced: once the superseded ids outgrow Spark's threshold, the earlier join runs.
Effect: at 1 GB of input CPU 1158 -> 1078 s, shuffle 1.03 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3422 -> 3266 s, shuffle 7.66 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.37 GB, longest task 37 -> 42 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1061 -> 1065 s, shuffle 1.03 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmend.jobs.common import REGISTRY_TABLE, Counts, LoadClock, replace_records, reported, staged
@@ -27,6 +27,8 @@ RESULTS_TABLE = "upload_results"
 
 # Two paths may end in the same file name; each upload is still loaded on its own.
 _PER_UPLOAD = (SOURCE, "upload_id", OWNER)
+# So many records of a file, a few seconds of work, are cleaned in the partition that split it.
+_RECORDS_IN_PLACE = 20_000
 
 
 def process_uploads(
@@ -99,8 +101,7 @@ class _UploadLoad:
     def __init__(self, transaction: Transaction, uploads: DataFrame, column_rules: DataFrame, clock: LoadClock):
         self._transaction, self._clock = transaction, clock
         needed = routing.with_route(uploads).drop("uploaded_at", "confirmed_mappings")
-        # The blocks are dealt out anew, so that many tasks clean a huge file.
-        self._blocks = checkpoint(read_blocks(needed).repartition("upload_id", "first_row_no"))
+        self._blocks = _staged_blocks(needed)
         loadable = self._blocks.where(F.col("route").isNotNull() & (F.col("file_state") == OK))
         self._paths = distinct_keys(loadable, "file_path").toDF(OWNER)
         self._feed = partial(routing.as_feed, self._blocks, column_rules)
@@ -146,6 +147,16 @@ class _UploadLoad:
         return rows
 
 
+def _staged_blocks(uploads: DataFrame) -> DataFrame:
+    """Split the uploads once. Only the later blocks of a huge file are dealt out anew, so that many tasks clean it."""
+    seen, is_surplus = Observation(), F.col("first_row_no") >= _RECORDS_IN_PLACE
+    blocks = checkpoint(read_blocks(uploads).observe(seen, F.count_if(is_surplus).alias("surplus")))
+    if not seen.get["surplus"]:
+        return blocks
+    surplus = checkpoint(blocks.where(is_surplus).repartition("upload_id", "first_row_no"))
+    return blocks.where(~is_surplus).unionByName(surplus)
+
+
 def _results(blocks: DataFrame, *loaded: DataFrame) -> DataFrame:
     counts = (
         union_all(loaded)

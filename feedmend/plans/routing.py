@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmend.operators.conform import with_parsed
-from feedmend.operators.joins import lookup, with_match
+from feedmend.operators.joins import lookup, with_match, without_match
+from feedmend.operators.sizing import fits_broadcast
 from feedmend.schemas import CUSTOMER_FEED, FEEDS, ORDER_FEED, OWNER, PRODUCT_FEED, RECON_FEED, SOURCE, Feed
 from feedmend.sources.column_rules import ANY_ORDER, CHECK, LOAD
+from feedmend.sources.scratch import scratch_table
 from feedmend.sources.uploads import records
 
 
@@ -30,9 +32,17 @@ def with_route(uploads: DataFrame) -> DataFrame:
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The last upload of each path. It is chosen from ids and times, so that contents are not sorted."""
+    """The last upload of each path. It is chosen from ids and times, so that contents are not sorted.
+
+    Most paths are uploaded once. The superseded ids are written out, so that Spark sees how few they are and drops
+    them where the contents lie. Only if they are too many for that do the contents go through a shuffle.
+    """
     latest_id = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
-    return with_match(uploads, uploads.groupBy("file_path").agg(latest_id), ["upload_id"])
+    key, latest = ["upload_id"], uploads.groupBy("file_path").agg(latest_id)
+    superseded = scratch_table(without_match(uploads.select(*key), latest, key))
+    if fits_broadcast(superseded):
+        return without_match(uploads.dropna(subset=key), superseded, key)
+    return with_match(uploads, latest, key)
 
 
 def _accepted_names(rules: DataFrame, kind: str, key: str) -> DataFrame:
